@@ -20,6 +20,9 @@ USAGE_EVENT = columns("""event_id string, event_ts timestamp, event_date date, o
     resource_has_pii boolean""")
 DAILY_KEY = ("org_id", "usage_date", "service")
 
+# The Silver events and their quarantine share a folder, so that one pass over the largest input writes both.
+JUDGED_EVENTS = "judged_events"
+
 # Landing and Bronze
 
 INBOX_LINES = BatchTableSpec("landing", "usage_lines", schemas.USAGE_LINES, ("source_file", "line_no"))
@@ -56,6 +59,7 @@ REJECTED_EVENTS = TableSpec(
     "silver_usage_events",
     VERDICT | columns("flag_cost_anomaly boolean") | RAW_EVENT,
     partition="event_date",
+    shared_folder=JUDGED_EVENTS,
 )
 LATE_EVENTS = TableSpec(
     "quarantine", "late_events", VERDICT | RAW_EVENT | columns("line_text string"), ("source_file", "line_no")
@@ -96,7 +100,9 @@ FACT_BILLING = TableSpec(
     ("invoice_id", "billing_month"),
     "billing_month",
 )
-FACT_USAGE = TableSpec("silver", "fact_usage_events", USAGE_EVENT | EVENT_ARRIVAL, ("event_id",), "event_date")
+FACT_USAGE = TableSpec(
+    "silver", "fact_usage_events", USAGE_EVENT | EVENT_ARRIVAL, ("event_id",), "event_date", shared_folder=JUDGED_EVENTS
+)
 FACT_TICKETS = TableSpec(
     "silver",
     "fact_tickets",

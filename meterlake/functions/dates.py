@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions import ColumnOrName, as_column
+from meterlake.functions import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
@@ -22,6 +22,8 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
-def on_dates(day: ColumnOrName, dates: Collection[date | None]) -> Column:
+def on_dates(column: str, dates: Collection[date | None]) -> Column:
     """Whether a date is one of those given, where None stands for rows without a date. Never null."""
-    return F.coalesce(as_column(day).isin([known for known in dates if known is not None]), F.lit(None in dates))
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
+    is_listed = f"`{column}` IN ({listed})" if listed else "false"
+    return F.expr(f"`{column}` IS NULL OR {is_listed}" if None in dates else f"`{column}` IS NOT NULL AND {is_listed}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,9 +16,8 @@ from meterlake.plans import events as event_plans
 from meterlake.plans.events import Dimensions
 from meterlake.plans.usage import daily_usage
 from meterlake.session import side_by_side
-from meterlake.storage.scratch import cached, materialize
-
-type Dates = Collection[date | None] | None
+from meterlake.storage.scratch import materialize
+from meterlake.storage.table import Dates, Table
 
 
 def rebuild(lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None) -> None:
@@ -28,9 +26,11 @@ def rebuild(lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates
     _write_mart(lake, lake[FACT_USAGE].read(dates), dates, batch_id)
 
 
-def rebuild_range(lake: Lake, events: DataFrame, dimensions: Dimensions, first_day: date, last_day: date) -> None:
-    """Rebuild the dates from one day to another, both included. The files of all other dates stay as they are."""
-    rebuild(lake, events, dimensions, [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)])
+def rebuild_range(lake: Lake, events: DataFrame, dimensions: Dimensions, first_day: date, last_day: date) -> list[date]:
+    """Rebuild and return the dates from one day to another, both included. The files of other dates stay as they are."""
+    dates = [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
+    rebuild(lake, events, dimensions, dates)
+    return dates
 
 
 def rebuild_silver(
@@ -40,15 +40,11 @@ def rebuild_silver(
     with lake.log.step("silver_events", FACT_USAGE.name, batch_id) as step:
         events = events.selectExpr(*RAW_EVENT)
         in_scope = events if dates is None else events.where(on_dates("event_date", dates))
-        with cached(event_plans.judge(event_plans.flag_arrivals(events, dates), dimensions, lake.settings)) as judged:
-            step.rows_out, step.rows_quarantine, step.rows_in = side_by_side(
-                lake.spark,
-                [
-                    lambda: lake[FACT_USAGE].overwrite(event_plans.usage_facts(judged), _real(dates)),
-                    lambda: lake[REJECTED_EVENTS].overwrite(event_plans.rejects(judged), dates),
-                    in_scope.count,
-                ],
-            )
+        judged = event_plans.judge(event_plans.flag_arrivals(events, dates), dimensions, lake.settings)
+        tables, rows = [lake[FACT_USAGE], lake[REJECTED_EVENTS]], event_plans.facts_and_rejects(judged)
+        (step.rows_out, step.rows_quarantine), step.rows_in = side_by_side(
+            lake.spark, [lambda: Table.overwrite_together(tables, rows, dates), in_scope.count]
+        )
         if step.rows_in != step.rows_out + step.rows_quarantine:
             raise CheckFailedError(f"Silver and its quarantine do not add up to their input: {step}")
 
@@ -81,7 +77,7 @@ def replay_quarantine(lake: Lake, dimensions: Dimensions) -> DataFrame:
 def _write_mart(lake: Lake, events: DataFrame, dates: Dates, batch_id: int | None = None) -> None:
     with lake.log.step("gold_usage", DAILY_USAGE.name, batch_id) as step:
         step.rows_out, step.rows_in = side_by_side(
-            lake.spark, [lambda: lake[DAILY_USAGE].overwrite(daily_usage(events), _real(dates)), events.count]
+            lake.spark, [lambda: lake[DAILY_USAGE].overwrite(daily_usage(events), dates), events.count]
         )
 
 
@@ -89,8 +85,3 @@ def _under_current_names(events: DataFrame, dimensions: Dimensions) -> DataFrame
     """Events of one date that were enriched at different times must agree before they are summed."""
     orgs = dimensions.orgs.where("is_current").select("org_id", "org_name", "plan_tier")
     return join_on(events.drop("org_name", "plan_tier"), orgs, ["org_id"], "left")
-
-
-def _real(dates: Dates) -> Dates:
-    """Only quarantine holds rows without a date."""
-    return None if dates is None else [day for day in dates if day is not None]

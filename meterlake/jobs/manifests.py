@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterlake.operators.checksums import checksum_files, compare_checksums
+from meterlake.sources.text_files import checksum_folder
 from meterlake.storage.csv_export import read_csv, write_csv
 from meterlake.storage.location import Location
 
+EXPORT_NAME = "file_manifest"
 
-def store(lines: DataFrame, folder: Location) -> Location:
-    """Write the manifest of the files that these lines make up, and return where it is."""
-    return write_csv(checksum_files(lines), folder, "file_manifest")
 
+def store(files: DataFrame | Location, folder: Location) -> Location:
+    """Write the manifest of some files, given as a table of their lines or as their folder, and return its place."""
+    return write_csv(_checksums(files), folder, EXPORT_NAME)
 
-def verify(lines: DataFrame, manifest: Location) -> DataFrame:
+
+def verify(files: DataFrame | Location, manifest: Location) -> DataFrame:
     """Say for each file whether it is ok, has changed, is missing or is new since the manifest was stored."""
-    return compare_checksums(read_csv(manifest), checksum_files(lines))
+    return compare_checksums(read_csv(manifest), _checksums(files))
+
+
+def _checksums(files: DataFrame | Location) -> DataFrame:
+    return checksum_folder(files) if isinstance(files, Location) else checksum_files(files)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from meterlake import catalog
 from meterlake.lake import Lake
 from meterlake.plans import usage
 from meterlake.storage.serving_table import ServingTableSpec
+from meterlake.storage.table import Dates
 
 STAGE = "serving"
 
@@ -27,10 +27,12 @@ def replace(lake: Lake, spec: ServingTableSpec, rows: DataFrame) -> None:
         step.rows_in = step.rows_out = lake[spec].overwrite(rows)
 
 
-def publish_daily_usage(lake: Lake, dates: Collection[date | None] | None = None, batch_id: int | None = None) -> None:
+def publish_daily_usage(lake: Lake, dates: Dates = None, batch_id: int | None = None) -> None:
     """Make the served daily usage equal the stored mart, on all dates or those given. Rows that vanished go too."""
-    with lake.log.step(STAGE, catalog.SERVING_DAILY.name, batch_id) as step:
-        step.rows_out = lake[catalog.SERVING_DAILY].overwrite(lake[catalog.DAILY_USAGE].read(dates), dates)
+    served = lake[catalog.SERVING_DAILY]
+    with lake.log.step(STAGE, served.spec.name, batch_id) as step:
+        dates = dates if served.exists() else None
+        step.rows_out = served.overwrite(lake[catalog.DAILY_USAGE].read(dates), dates)
 
 
 def publish_trailing_cost(lake: Lake, daily: DataFrame, as_of: date | None = None) -> None:

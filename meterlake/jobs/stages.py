@@ -118,5 +118,5 @@ def _build_customer_marts(lake: Lake) -> None:
 
 
 def _streamed_rows(lake: Lake) -> int:
-    steps = lake.log.read().where((F.col("run_id") == lake.run_id) & F.col("stage").isin(ingest.STAGE, refresh.STAGE))
+    steps = lake.log.this_run().where(F.col("stage").isin(ingest.STAGE, refresh.STAGE))
     return steps.agg(F.sum("rows_in")).first()[0] or 0

@@ -12,8 +12,10 @@ from meterlake import catalog
 from meterlake.session import prepare
 from meterlake.settings import DEFAULTS, Settings
 from meterlake.storage import scratch
+from meterlake.storage.batch_table import BatchTable, BatchTableSpec
 from meterlake.storage.journal import Journal, RunLog
 from meterlake.storage.location import Location
+from meterlake.storage.serving_table import ServingTable, ServingTableSpec
 from meterlake.storage.table import Table, TableSpec
 
 
@@ -40,7 +42,9 @@ class Lake:
         return Lake(self.spark, self.root, self.settings, self.log.location)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return spec.open(self.root, self.run_id, self.settings.serving_buckets)
+        if isinstance(spec, ServingTableSpec):
+            return ServingTable(spec, self.root, self.run_id, self.settings.serving_buckets)
+        return (BatchTable if isinstance(spec, BatchTableSpec) else Table)(spec, self.root, self.run_id)
 
     def contents(self, spec: TableSpec) -> DataFrame:
         """A stored table's declared columns, without the run id and write time."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +15,7 @@ from meterlake.functions.measures import named
 
 # Lines are joined into blocks of at most this many consecutive line numbers.
 _BLOCK_LINES = 64
+_FILES_PER_BATCH = 4096
 
 
 def checksum_files(lines: DataFrame) -> DataFrame:
@@ -41,15 +42,18 @@ def checksum_files(lines: DataFrame) -> DataFrame:
                 for name, start, end in zip(files.values.to_pylist(), [0, *ends], ends):
                     yield name, batch.slice(start, end - start)
 
-        for name, parts in groupby(stretches(), key=lambda stretch: stretch[0]):
-            state, line_count, total_bytes = hashlib.sha256(), 0, 0
-            for _, part in parts:
-                line_count += pc.sum(part["line_count"]).as_py()
-                for block in part["content"]:
-                    state.update(block.as_buffer())
-                    total_bytes += block.as_buffer().size
-            row = dict(source_file=name, line_count=line_count, total_bytes=total_bytes, sha256=state.hexdigest())
-            yield pa.RecordBatch.from_pylist([row])
+        def checksums() -> Iterator[dict]:
+            for name, parts in groupby(stretches(), key=lambda stretch: stretch[0]):
+                state, line_count, total_bytes = hashlib.sha256(), 0, 0
+                for _, part in parts:
+                    line_count += pc.sum(part["line_count"]).as_py()
+                    for block in part["content"]:
+                        state.update(block.as_buffer())
+                        total_bytes += block.as_buffer().size
+                yield dict(source_file=name, line_count=line_count, total_bytes=total_bytes, sha256=state.hexdigest())
+
+        for rows in batched(checksums(), _FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(rows))
 
     return blocks.mapInArrow(digest, "source_file string, line_count bigint, total_bytes bigint, sha256 string")
 

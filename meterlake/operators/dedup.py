@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import ColumnOrName
@@ -16,7 +16,7 @@ HOT_KEY_ROWS = 20_000
 _PROBE_BUCKETS = 4096
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Iterable[ColumnOrName]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Collection[ColumnOrName]) -> DataFrame:
     """The first row of each key.
 
     Spark applies the limit before the shuffle as well, so a hot key sends one row per input partition.
@@ -25,34 +25,40 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Iterable[ColumnOrNam
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def flag_first_salted(rows: DataFrame, keys: Sequence[str], order: Collection[ColumnOrName]) -> DataFrame:
+    """All rows, with `is_first` true for exactly one row per key, even among identical rows.
+
+    Later copies are kept here, so they cannot be dropped before the shuffle. Instead a key's rows are ranked within
+    each input partition, and then only those winners are ranked against each other. That is one scan and two shuffles.
+    """
+    return (
+        rows.withColumn("_salt", F.spark_partition_id())
+        .withColumn("_finalist", _leads([*keys, "_salt"], order))
+        .withColumn("_salt", F.expr("CASE WHEN NOT _finalist THEN _salt END"))
+        .withColumn("is_first", F.col("_finalist") & _leads([*keys, "_salt"], order))
+        .drop("_salt", "_finalist")
+    )
+
+
 def flag_first(
-    rows: DataFrame, keys: Sequence[str], order: Iterable[ColumnOrName], hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Collection[ColumnOrName], hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """All rows, with `is_first` true for exactly one row per key, even among identical rows.
+    """The result of `flag_first_salted` with one shuffle less, for wide rows whose keys are cheap to scan.
 
-    Later copies are kept here, so they cannot be dropped before the shuffle. A scan of the key columns first finds the
-    hash buckets that hold a hot key. Their rows are ranked in two steps, within each input partition and then among the
-    winners. All other rows take a single shuffle. The scan only picks the route; the result is the same on both.
+    A scan of the keys finds the hash buckets that hold a hot key, and only their rows are salted. The scan just picks
+    the route; the result is the same on both.
     """
-    order = list(order)
     bucket = hash_bucket(_PROBE_BUCKETS, *keys)
     hot = _overfull(dict(rows.groupBy(bucket).count().collect()), hot_key_rows)
-
-    def leads(*groups: ColumnOrName):
-        return F.row_number().over(Window.partitionBy(*keys, *groups).orderBy(*order)) == 1
-
     if not hot:
-        return rows.withColumn("is_first", leads())
+        return rows.withColumn("is_first", _leads(keys, order))
     is_hot = bucket.isin(hot)
-    salted = (
-        rows.where(is_hot)
-        .withColumn("_salt", F.spark_partition_id())
-        .withColumn("_finalist", leads("_salt"))
-        .withColumn("_salt", F.when(~F.col("_finalist"), F.col("_salt")))
-        .withColumn("is_first", F.col("_finalist") & leads("_salt"))
-        .drop("_salt", "_finalist")
-    )
-    return rows.where(~is_hot).withColumn("is_first", leads()).unionByName(salted)
+    plain = rows.where(~is_hot).withColumn("is_first", _leads(keys, order))
+    return plain.unionByName(flag_first_salted(rows.where(is_hot), keys, order))
+
+
+def _leads(keys: Sequence[str], order: Collection[ColumnOrName]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
 
 
 def _overfull(bucket_rows: dict[int, int], excess: int) -> list[int]:

@@ -1,9 +1,9 @@
 """Exact quantiles for groups of any size.
 
 Spark's `percentile` gathers all distinct values of a group in one task's memory. Here rows are first reduced to a
-histogram of distinct values. If a group still has more of those than one task should sort, its range is cut into bins,
-and only the bins that hold a wanted rank are cut again, until each holds a single value. Every such pass is a scan and
-a pre-aggregated count, and it narrows the range some thousand times.
+histogram of distinct values, whose size is measured. If a group has more values than one task should hold, its range is
+cut into bins, and only the bins with a wanted rank are cut again, until each holds a single value. Every such pass is a
+scan and a pre-aggregated count, and it narrows the range some thousand times.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from meterlake.functions.measures import named
 from meterlake.operators.joins import join_on
 from meterlake.storage.scratch import materialize
 
-VALUES_PER_TASK = 1_000_000
+VALUES_PER_TASK = 500_000
 _BINS = 8192
 
 
@@ -62,16 +62,13 @@ class Histogram:
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
         """Per group, its `total` count and the named quantiles, interpolated linearly between neighbours."""
-        positions = {name: (F.col("total") - 1) * share for name, share in shares.items()}
-        ranks = {f"{name}_below": F.floor(position) for name, position in positions.items()}
-        ranks |= {f"{name}_above": F.ceil(position) for name, position in positions.items()}
-
-        def between(name: str) -> Column:
-            below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-            step = positions[name] - F.floor(positions[name])
-            return F.when(below == above, below).otherwise(below * (1 - step) + above * step).alias(name)
-
-        return self.values_at(ranks).select(*self.keys, "total", *map(between, shares))
+        rows = self.rows
+        if not self.fits_a_task:
+            positions = [(F.col("total") - 1) * share for share in shares.values()]
+            rows = self._narrowed([*map(F.floor, positions), *map(F.ceil, positions)])
+        found = F.percentile("value", list(shares.values()), F.col("weight"))
+        quantiles = [found[place].alias(name) for place, name in enumerate(shares)]
+        return rows.groupBy(*self.keys).agg(F.sum("weight").alias("total"), *quantiles)
 
     def values_at(self, ranks: Mapping[str, Column]) -> DataFrame:
         """Per group, its `total` weight and, for each rank, the smallest value whose running weight exceeds it.

@@ -20,12 +20,11 @@ class Rule:
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the `rule_id` and `reason` of the first rule that each row fails; both are null if it passes all."""
-    return rows.withColumns(
-        {
-            "rule_id": F.coalesce(*[F.when(rule.fails, rule.rule_id) for rule in rules]),
-            "reason": F.coalesce(*[F.when(rule.fails, rule.reason) for rule in rules]),
-        }
-    )
+    first, *others = rules
+    rule_id, reason = F.when(first.fails, first.rule_id), F.when(first.fails, first.reason)
+    for rule in others:
+        rule_id, reason = rule_id.when(rule.fails, rule.rule_id), reason.when(rule.fails, rule.reason)
+    return rows.withColumns({"rule_id": rule_id, "reason": reason})
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.hashing import record_hash
-from meterlake.operators.dedup import flag_first
+from meterlake.operators.dedup import flag_first_salted
 from meterlake.operators.rules import Rule, apply_rules
 from meterlake.operators.snapshots import POSITION
 from meterlake.sources import csv_records
@@ -51,7 +51,7 @@ def _judge(records: DataFrame) -> DataFrame:
         Rule("B01", "null_key", F.col("natural_key").isNull()),
         Rule("B02", "duplicate_key", ~F.col("is_first")),
     ]
-    return apply_rules(flag_first(records, ["natural_key", "source_name", "ingest_date"], POSITION), rules)
+    return apply_rules(flag_first_salted(records, ["natural_key", "source_name", "ingest_date"], POSITION), rules)
 
 
 def _with_hash(judged: DataFrame, source: Source) -> DataFrame:

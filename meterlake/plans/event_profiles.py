@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import MICROS_PER_DAY
 from meterlake.functions.measures import named
 from meterlake.functions.parsing import parse_json, parse_number
+from meterlake.operators.joins import join_on
 from meterlake.operators.profiling import count_values
 from meterlake.operators.quantiles import Histogram
 from meterlake.operators.ranking import number_rows
 from meterlake.plans.anomalies import score_costs
 from meterlake.plans.events import first_arrivals, own_unit
 from meterlake.settings import DEFAULTS, Settings
-from meterlake.sources.json_events import is_json_number, json_records
+from meterlake.sources.json_events import json_number_test, json_records
 from meterlake.storage.scratch import materialize
 
 WIDE_FILE_DAYS = 50
@@ -39,7 +40,7 @@ def quality_profile(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
             value_null=F.count_if(F.isnull("value_raw")),
             value_unparseable=F.count("value_raw") - F.count(parse_number("value_raw")),
             unit_null=F.count_if(F.isnull("unit")),
-            unit_mismatch=F.count("unit") - F.count_if(F.col("unit") == own_unit("metric")),
+            unit_mismatch=F.count("unit") - F.count_if(F.col("unit") == own_unit()),
             cost_negative=F.count_if(cost < 0),
             cost_below_floor=F.count_if(cost < settings.cost_floor),
         )
@@ -184,6 +185,28 @@ def arrival_lag(events: DataFrame) -> DataFrame:
     return histogram.agg(F.count("*").alias("events")).withColumn("cumulative_share", share)
 
 
+def conflicting_copies(events: DataFrame) -> DataFrame:
+    """The ids whose copies disagree on time or cost, with the range of each and the cost that the first copy fixed.
+
+    Deduplication keeps the first copy in silence, so these are the events to look at when a charge is disputed.
+    """
+    disagree = [
+        f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1" for name in ("event_ts", _COST)
+    ]
+    measures = named(
+        copies=F.count("*"),
+        earliest_ts=F.min("event_ts"),
+        latest_ts=F.max("event_ts"),
+        min_cost_usd=F.min(_COST),
+        max_cost_usd=F.max(_COST),
+        disagree=F.expr(" OR ".join(disagree)),
+    )
+    ids = events.where("event_id IS NOT NULL").groupBy("event_id").agg(*measures)
+    disputed = materialize(ids.where("disagree").drop("disagree"))
+    firsts = first_arrivals(join_on(events, disputed, ["event_id"]))
+    return firsts.select(*disputed.columns, F.col(_COST).alias("first_cost_usd"))
+
+
 def affected_dates(events: DataFrame) -> DataFrame:
     """The dates that each delivery touches, and how many rows a refresh of each then has to read."""
     touched = events.groupBy("ingest_ts", "event_date").agg(F.count("event_date").alias("new_rows"))
@@ -199,14 +222,9 @@ def json_shapes(lines: DataFrame) -> DataFrame:
     records = json_records(lines, {"value": "string"}).withColumn(
         "kind", F.schema_of_variant(parse_json("line_text", "struct<value: variant>")["value"])
     )
-    kind, text = F.col("kind"), F.col("record.value")
-    value_type = (
-        F.when(text.isNull(), "null")
-        .when(is_json_number(kind), "number")
-        .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
-        .when(text.startswith("["), "array")
-        .otherwise("object")
-    )
+    value_type = F.expr(f"""CASE WHEN record.value IS NULL THEN 'null' WHEN {json_number_test("kind")} THEN 'number'
+        WHEN kind = 'STRING' THEN 'string' WHEN kind = 'BOOLEAN' THEN 'boolean'
+        WHEN startswith(record.value, '[') THEN 'array' ELSE 'object' END""")
     key_set = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("line_text"))), ",")
     shapes = F.when(F.isnull("record"), F.expr("map('line', 'invalid')")).otherwise(
         F.create_map(F.lit("line"), F.lit("object"), F.lit("key_set"), key_set, F.lit("value_type"), value_type)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.catalog import FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
-from meterlake.functions import ColumnOrName
 from meterlake.functions.dates import on_dates
 from meterlake.functions.parsing import parse_number
 from meterlake.functions.text import normalised
@@ -37,9 +36,10 @@ class Dimensions:
         return cls(masters.org_history(orgs, settings=settings), masters.resources(resources))
 
 
-def own_unit(metric: ColumnOrName) -> Column:
-    """The unit that a metric is measured in; null for an unknown metric."""
-    return F.try_element_at(F.create_map(*[F.lit(text) for pair in METRIC_UNITS.items() for text in pair]), metric)
+def own_unit() -> Column:
+    """The unit that an event's metric is measured in; null for an unknown metric."""
+    cases = " ".join(f"WHEN '{metric}' THEN '{unit}'" for metric, unit in METRIC_UNITS.items())
+    return F.expr(f"CASE metric {cases} END")
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:
@@ -91,37 +91,29 @@ def judge(arrivals: DataFrame, dimensions: Dimensions, settings: Settings = DEFA
         Rule(MASTER_DATA_RULE, "unknown_resource", F.isnull("resource_known")),
     ]
     enriched = join_on(join_on(arrivals, resources, ["resource_id"], "left"), orgs, ["org_id"], "left")
-    return apply_rules(enriched, rules).drop("is_first", "org_known", "resource_known")
+    judged = apply_rules(enriched, rules).drop("is_first", "org_known", "resource_known")
+    return judged.withColumn("flag_cost_anomaly", F.col("rule_id") == COST_RULE)
 
 
 def usage_facts(judged: DataFrame) -> DataFrame:
-    """The accepted events, corrected. No correction drops a row, and each leaves a flag."""
-    cleaned = accepted(judged).withColumns(
-        {
-            "service": normalised("service"),
-            "cloud_region": normalised("cloud_region"),
-            "metric": normalised("metric"),
-            "usage_value": parse_number("value_raw"),
-            "schema_version": F.expr("coalesce(schema_version, 1)"),
-            "cost_usd": F.col("cost_usd_increment"),
-        }
-    )
-    amounts = {name: F.expr(f"IF(metric = '{name}', coalesce(usage_value, 0D), 0D)") for name in METRIC_UNITS}
-    return cleaned.withColumns(
-        {
-            **amounts,
-            "unit": F.coalesce("unit", own_unit("metric")),
-            "flag_unit_derived": F.expr("unit IS NULL AND metric IS NOT NULL"),
-            "flag_value_unparseable": F.expr("value_raw IS NOT NULL AND usage_value IS NULL"),
-            "flag_cost_negative": F.expr("cost_usd < 0"),
-        }
-    ).selectExpr(*FACT_USAGE.columns)
+    """The accepted events, corrected."""
+    return _corrected(accepted(judged)).selectExpr(*FACT_USAGE.columns)
 
 
 def rejects(judged: DataFrame) -> DataFrame:
     """The rejected events, unchanged, so that they can be judged again later."""
-    flagged = rejected(judged).withColumn("flag_cost_anomaly", F.col("rule_id") == COST_RULE)
-    return flagged.selectExpr(*REJECTED_EVENTS.columns)
+    return rejected(judged).selectExpr(*REJECTED_EVENTS.columns)
+
+
+def facts_and_rejects(judged: DataFrame) -> DataFrame:
+    """The rows of `usage_facts` and of `rejects` from a single pass, each with the `zone` of its table."""
+    as_sent = ("service", "cloud_region", "metric", "unit", "schema_version")
+    return _corrected(judged.withColumn("sent", F.struct(*as_sent))).withColumns(
+        {
+            "zone": F.expr(f"IF(rule_id IS NULL, '{FACT_USAGE.zone}', '{REJECTED_EVENTS.zone}')"),
+            **{name: F.expr(f"IF(rule_id IS NULL, {name}, sent.{name})") for name in as_sent},
+        }
+    )
 
 
 def valid_events(events: DataFrame, dimensions: Dimensions, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,3 +125,26 @@ def judge_again(quarantined: DataFrame, dimensions: Dimensions, settings: Settin
     """New verdicts for the rejects that only lacked master data. `first_reason` keeps the stored one."""
     orphans = quarantined.where(F.col("rule_id") == MASTER_DATA_RULE)
     return judge(orphans.selectExpr(*RAW_EVENT, "reason AS first_reason", "true AS is_first"), dimensions, settings)
+
+
+def _corrected(events: DataFrame) -> DataFrame:
+    """Both schema versions in one shape. No correction drops a row, and each guess leaves a flag."""
+    cleaned = events.withColumns(
+        {
+            "service": normalised("service"),
+            "cloud_region": normalised("cloud_region"),
+            "metric": normalised("metric"),
+            "usage_value": parse_number("value_raw"),
+            "schema_version": F.expr("coalesce(schema_version, 1)"),
+            "cost_usd": F.col("cost_usd_increment"),
+        }
+    )
+    return cleaned.withColumns(
+        {
+            **{name: F.expr(f"IF(metric = '{name}', coalesce(usage_value, 0D), 0D)") for name in METRIC_UNITS},
+            "unit": F.coalesce("unit", own_unit()),
+            "flag_unit_derived": F.expr("unit IS NULL AND metric IS NOT NULL"),
+            "flag_value_unparseable": F.expr("value_raw IS NOT NULL AND usage_value IS NULL"),
+            "flag_cost_negative": F.expr("cost_usd < 0"),
+        }
+    )

@@ -14,7 +14,7 @@ from meterlake.functions.measures import named, rounded_total
 from meterlake.functions.parsing import parse_number
 from meterlake.functions.text import normalised
 from meterlake.operators.comparison import compare_tables
-from meterlake.operators.dedup import flag_first, keep_first
+from meterlake.operators.dedup import flag_first_salted, keep_first
 from meterlake.settings import DEFAULTS, Settings
 from meterlake.sources.json_events import json_records
 from meterlake.sources.schemas import EVENT_ARRIVAL, METRIC_UNITS
@@ -43,14 +43,12 @@ def read_raw_events(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def verdicts(raw_events: DataFrame) -> DataFrame:
     """A `verdict` for every raw event: its fault, or else `accepted` for an id's earliest copy and `duplicate`."""
-    sound = flag_first(raw_events.where("fault IS NULL"), ["event_id"], _EARLIEST)
-    everything = sound.unionByName(raw_events.where("fault IS NOT NULL").withColumn("is_first", F.lit(False)))
-    return everything.selectExpr(
+    return flag_first_salted(raw_events, ["event_id", "fault"], _EARLIEST).selectExpr(
         "source_file",
         "line_no",
         "coalesce(fault, IF(is_first, 'accepted', 'duplicate')) AS verdict",
         "event_id",
-        "CASE WHEN is_first THEN cost_usd END AS cost_usd",
+        "CASE WHEN is_first AND fault IS NULL THEN cost_usd END AS cost_usd",
     )
 
 

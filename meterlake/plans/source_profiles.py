@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import named, outside
+from meterlake.functions.hashing import record_hash
+from meterlake.functions.measures import named, outside, total
 from meterlake.functions.parsing import parse_json
 from meterlake.functions.text import currency_code, is_blank
 from meterlake.operators.checksums import checksum_files
+from meterlake.operators.comparison import audit_keys
 from meterlake.operators.joins import union_all
 from meterlake.operators.profiling import profile_text
-from meterlake.operators.snapshots import newest_snapshot
+from meterlake.operators.snapshots import admitted, newest_snapshot
 from meterlake.plans.masters import PERSONAL_DATA_TAG
 from meterlake.settings import DEFAULTS, Settings
 from meterlake.sources import csv_records, schemas
@@ -29,29 +31,29 @@ def column_profile(csv_lines: DataFrame) -> DataFrame:
 
 def source_inventory(csv_lines: DataFrame, usage_lines: DataFrame) -> DataFrame:
     """Per source: its files, bytes, records, columns, and records that repeat a natural key."""
-    exported = csv_records.split_fields(csv_records.classify_lines(csv_lines)).withColumns(
-        {
-            "column_count": csv_records.by_source(lambda source: F.lit(len(source.fields))),
-            "key": F.concat(F.col("ingest_date").cast("string"), csv_records.by_source(csv_records.natural_key)),
-        }
-    )
-    streamed = usage_lines.withColumns(
-        {
-            "source_name": F.lit("usage_lines"),
-            "is_record": ~is_blank("line_text"),
-            "column_count": F.lit(len(schemas.EVENT_FIELDS)),
-            "key": parse_json("line_text", "struct<event_id: string>")["event_id"],
-        }
+
+    def measures(column_count: Column) -> list[Column]:
+        key = F.expr("CASE WHEN is_record THEN key END")
+        return named(
+            file_count=F.count_distinct("source_file"),
+            total_bytes=total(F.octet_length("line_text") + 1),
+            record_count=F.count_if("is_record"),
+            column_count=column_count,
+            duplicate_keys=F.count(key) - F.count_distinct(key),
+        )
+
+    key_in_snapshot = F.concat(F.col("ingest_date").cast("string"), csv_records.by_source(csv_records.natural_key))
+    exported = (
+        csv_records.split_fields(csv_records.classify_lines(csv_lines))
+        .withColumn("key", key_in_snapshot)
+        .groupBy("source_name")
+        .agg(*measures(csv_records.by_source(lambda source: F.lit(len(source.fields)))))
     )
-    lines = union_all([exported, streamed]).withColumn("key", F.expr("CASE WHEN is_record THEN key END"))
-    measures = named(
-        file_count=F.count_distinct("source_file"),
-        total_bytes=F.sum(F.octet_length("line_text") + 1),
-        record_count=F.count_if("is_record"),
-        column_count=F.max("column_count"),
-        duplicate_keys=F.count("key") - F.count_distinct("key"),
+    event_id = parse_json("line_text", "struct<event_id: string>")["event_id"]
+    streamed = usage_lines.withColumns({"is_record": ~is_blank("line_text"), "key": event_id}).agg(
+        F.lit("usage_lines").alias("source_name"), *measures(F.lit(len(schemas.EVENT_FIELDS)))
     )
-    return lines.groupBy("source_name").agg(*measures)
+    return exported.unionByName(streamed)
 
 
 def header_check(csv_lines: DataFrame) -> DataFrame:
@@ -80,6 +82,53 @@ def domain_checks(snapshots: Callable[[schemas.Source], DataFrame], settings: Se
     return union_all(findings)
 
 
+def key_audit(events: DataFrame, snapshots: Callable[[schemas.Source], DataFrame]) -> DataFrame:
+    """Rows and repeated natural keys of every typed feed. A snapshot source may repeat a key on another date."""
+    audits = {"usage_events": audit_keys(events, ["event_id"])}
+    audits |= {source.name: audit_keys(snapshots(source), [*source.key, "ingest_date"]) for source in schemas.SOURCES}
+    return union_all([audit.select(F.lit(name).alias("table_name"), "*") for name, audit in audits.items()])
+
+
+def snapshot_changes(snapshots: Callable[[schemas.Source], DataFrame]) -> DataFrame:
+    """Per source and snapshot, its keys and how many were added, changed or removed since the snapshot before.
+
+    Dimensions follow the newest snapshot, so a truncated export would quarantine good events; it shows here as a mass
+    removal. Each key is compared only with its own last sighting, and snapshots are lined up after counting.
+    """
+    sightings = union_all(
+        [
+            admitted(snapshots(source), source.key).select(
+                "ingest_date",
+                *named(
+                    table_name=F.lit(source.name), key=F.concat_ws("|", *source.key), hash=record_hash(source.fields)
+                ),
+            )
+            for source in schemas.SOURCES
+        ]
+    )
+    by_key = Window.partitionBy("table_name", "key").orderBy("ingest_date")
+    earlier = Window.partitionBy("table_name").orderBy("ingest_date").rangeBetween(Window.unboundedPreceding, -1)
+    carried = "last_seen = snapshot_before"
+    keys_before = F.lag("keys", default=0).over(Window.partitionBy("table_name").orderBy("ingest_date"))
+    return (
+        sightings.withColumn("last_seen", F.lag("ingest_date").over(by_key))
+        .withColumn("differs", F.lag("hash").over(by_key) != F.col("hash"))
+        .groupBy("table_name", "ingest_date", "last_seen", "differs")
+        .count()
+        .withColumn("snapshot_before", F.max("ingest_date").over(earlier))
+        .groupBy("table_name", "ingest_date")
+        .agg(
+            *named(
+                keys=F.sum("count"),
+                carried=F.expr(f"sum(IF({carried}, count, 0))"),
+                changed=F.expr(f"sum(IF({carried} AND differs, count, 0))"),
+            )
+        )
+        .withColumns({"added": F.expr("keys - carried"), "removed": keys_before - F.col("carried")})
+        .select("table_name", "ingest_date", "keys", "added", "changed", "removed")
+    )
+
+
 def currency_profile(invoices: DataFrame) -> DataFrame:
     """Volume, range of rates, missing credits and negative subtotals per currency as written."""
     measures = named(

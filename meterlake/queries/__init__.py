@@ -3,3 +3,22 @@
 A query that needs stored tables builds them in a temporary lake of its own, under `spark.checkpoint.dir`, and leaves
 the landing area untouched. To work on a lasting lake, call the jobs in `meterlake.jobs` and `meterlake.streaming`.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from types import ModuleType
+
+TOPICS = ("ingestion", "masters", "usage", "quality", "anomalies", "customers", "profiles", "streams", "operations")
+
+
+def by_name() -> dict[str, Callable]:
+    """Every query under its function's name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The queries that a module defines itself."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}

@@ -45,6 +45,22 @@ def domain_checks(spark: SparkSession, folder: str) -> DataFrame:
     return source_profiles.domain_checks(Landing(spark, folder).snapshots)
 
 
+def key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and repeated natural keys of the raw events and of each source's snapshots."""
+    landing = Landing(spark, folder)
+    return source_profiles.key_audit(landing.usage_events(), landing.snapshots)
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that each export added, changed and removed, which shows up a truncated one."""
+    return source_profiles.snapshot_changes(Landing(spark, folder).snapshots)
+
+
+def conflicting_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The event ids whose copies disagree on time or cost, with the cost of the copy that counts."""
+    return event_profiles.conflicting_copies(Landing(spark, folder).usage_events())
+
+
 def currency_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Raw invoices per currency: volume, range of rates, missing credits and negative subtotals."""
     return source_profiles.currency_profile(Landing(spark, folder).snapshots(BILLING))

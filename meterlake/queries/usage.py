@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import catalog
+from meterlake.functions.measures import rounded_total
 from meterlake.jobs import events as event_jobs
 from meterlake.jobs import marts, reports, serving
 from meterlake.lake import Lake
@@ -50,8 +51,7 @@ def top_cost_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_services(spark: SparkSession, folder: str) -> DataFrame:
     """Every organisation's five costliest services over the last 14 days."""
-    daily = materialize(daily_usage(spark, folder).select(*catalog.DAILY_KEY, "daily_cost_usd", "requests"))
-    return usage.top_services(usage.trailing_cost(daily))
+    return usage.top_services(usage.trailing_cost(_stored_daily_costs(spark, folder)))
 
 
 def usage_range(
@@ -71,6 +71,16 @@ def usage_range(
     return serving.look_up_usage(lake, org_id, first_day, last_day)
 
 
+def top_services_lookup(spark: SparkSession, folder: str, org_id: str | None = None, count: int = 5) -> DataFrame:
+    """Publish the 14-day costs and look up one organisation's costliest services, by default the biggest spender's."""
+    lake = Lake.temporary(spark)
+    serving.publish_trailing_cost(lake, _stored_daily_costs(spark, folder))
+    orgs = lake[catalog.SERVING_TRAILING].read().groupBy("org_id", "as_of_date")
+    spenders = orgs.agg(rounded_total("cost_14d_usd", 4).alias("cost")).orderBy(F.desc("cost"), "org_id")
+    biggest, as_of, _ = spenders.first() or (None, date.today(), 0)
+    return serving.look_up_top_services(lake, biggest if org_id is None else org_id, as_of, count)
+
+
 def genai_tokens_by_org_date(spark: SparkSession, folder: str) -> DataFrame:
     """Store and publish the tokens and cost of the generative AI service per organisation and day."""
     lake = Lake.temporary(spark)
@@ -93,7 +103,7 @@ def cost_by_plan_at_use(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_event_screen(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on each JSON usage line: invalid JSON, missing key, invalid cost, duplicate or accepted."""
-    return raw_usage.verdicts(materialize(raw_usage.read_raw_events(Landing(spark, folder).usage_lines())))
+    return raw_usage.verdicts(raw_usage.read_raw_events(Landing(spark, folder).usage_lines()))
 
 
 def daily_usage_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +117,7 @@ def gold_vs_raw_diff(spark: SparkSession, folder: str) -> DataFrame:
     lines = landing.usage_lines()
     mart = usage.daily_usage(valid_events(parse_events(lines), dimensions_of(landing)))
     return raw_usage.compare_with_mart(mart, raw_usage.daily_usage(raw_usage.read_raw_events(lines)))
+
+
+def _stored_daily_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(daily_usage(spark, folder).select(*catalog.DAILY_KEY, "daily_cost_usd", "requests"))

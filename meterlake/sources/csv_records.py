@@ -13,6 +13,7 @@ from meterlake.functions.parsing import parse_as
 from meterlake.functions.text import is_blank
 from meterlake.operators.joins import join_on
 from meterlake.sources.schemas import SOURCES, Source
+from meterlake.storage.scratch import materialize
 
 # Inner quotes are doubled, so a backslash is plain text.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "ragged"}
@@ -30,7 +31,7 @@ def by_source(expression: Callable[[Source], Column], sources: Sequence[Source]
 
 def classify_lines(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """The lines of the sources, with `is_header` for each file's first and `is_record` for others with content."""
-    headers = lines.groupBy("source_file").agg(F.min("line_no").alias("header_no"))
+    headers = materialize(lines.groupBy("source_file").agg(F.min("line_no").alias("header_no")))
     wanted = lines.where(F.col("source_name").isin([source.name for source in sources]))
     is_header = F.col("line_no") == F.col("header_no")
     return (
@@ -45,15 +46,16 @@ def split_fields(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataF
 
     def split(source: Source) -> Column:
         names = [f"field_{position}" for position in range(len(source.fields))]
-        parsed = F.from_csv("line_text", ", ".join(f"{name} string" for name in [*names, "ragged"]), _DIALECT)
-        return F.transform(
-            F.array(parsed),
-            lambda row: F.struct(
-                F.array(*[row[name] for name in names]).alias("fields"), row["ragged"].isNotNull().alias("is_ragged")
-            ),
-        )
-
-    return lines.select("*", F.inline(by_source(split, sources)))
+        schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
+        return F.when(F.col("source_name") == source.name, F.from_csv("line_text", schema, _DIALECT))
+
+    def listed(source: Source) -> Column:
+        fields = ", ".join(f"{source.name}.field_{position}" for position in range(len(source.fields)))
+        return F.expr(f"struct(array({fields}) AS fields, {source.name}.ragged IS NOT NULL AS is_ragged)")
+
+    parsed = {source.name: split(source) for source in sources}
+    # Behind a generator, the split is not copied into every later filter on one of its fields.
+    return lines.withColumns(parsed).select("*", F.inline(F.array(by_source(listed, sources)))).drop(*parsed)
 
 
 def split_records(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,23 +37,25 @@ def parse_events(lines: DataFrame) -> DataFrame:
     unreadable fields are null. Numeric fields are read as variants, which remember what JSON type they had.
     """
     keys = {name: EVENT_JSON_KEYS.get(name, name) for name in EVENT_FIELDS}
-    numeric = [name for name, data_type in EVENT_FIELDS.items() if data_type != "string"]
+    numeric = {name: data_type for name, data_type in EVENT_FIELDS.items() if data_type != "string"}
     records = json_records(lines, {key: "variant" if name in numeric else "string" for name, key in keys.items()})
-
-    fields = {name: F.col(f"record.{key}") for name, key in keys.items()}
-    faults = [F.col("record").isNull()]
-    for name in numeric:
-        kind = F.schema_of_variant(fields[name])
-        if EVENT_FIELDS[name] == "int":
-            number = F.when(kind == "BIGINT", fields[name].try_cast("int"))
-            fields[name] = number
-        else:
-            number = F.when(is_json_number(kind), fields[name].try_cast("double"))
-            fields[name] = finite(number)
-        faults.append(F.coalesce(kind != "VOID", F.lit(False)) & number.isNull())
-    return with_event_time(records.withColumns({**fields, "is_corrupt": reduce(or_, faults)}).drop("record"))
-
-
-def is_json_number(kind: Column) -> Column:
-    """Whether the result of `schema_of_variant` describes a JSON number."""
-    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
+    kinds = [f"schema_of_variant(record.{name}) AS {name}_kind" for name in numeric]
+
+    fields = {name: F.expr(f"record.`{key}`") for name, key in keys.items()}
+    faults = ["record IS NULL"]
+    for name, data_type in numeric.items():
+        fits = f"{name}_kind = 'BIGINT'" if data_type == "int" else json_number_test(f"{name}_kind")
+        fields[name] = F.expr(f"CASE WHEN {fits} THEN try_cast(record.{name} AS {data_type}) END")
+        faults.append(f"({name} IS NULL AND coalesce({name}_kind, 'VOID') != 'VOID')")
+    events = (
+        records.selectExpr("*", *kinds)
+        .withColumns(fields)
+        .selectExpr(*lines.columns, *EVENT_FIELDS, f"{' OR '.join(faults)} AS is_corrupt")
+        .withColumns({name: finite(name) for name, data_type in numeric.items() if data_type == "double"})
+    )
+    return with_event_time(events)
+
+
+def json_number_test(kind: str) -> str:
+    """SQL for whether a column with the result of `schema_of_variant` describes a JSON number."""
+    return f"({kind} LIKE 'DECIMAL%' OR {kind} IN ('BIGINT', 'DOUBLE'))"

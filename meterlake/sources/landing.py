@@ -1,4 +1,4 @@
-"""The landing area: immutable input, as one Parquet table per feed."""
+"""The landing area: input as it was delivered, which no job ever changes."""
 
 from __future__ import annotations
 
@@ -8,33 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.parsing import finite
 from meterlake.session import prepare
-from meterlake.sources import schemas
-from meterlake.sources.json_events import with_event_time
+from meterlake.sources import schemas, text_files
+from meterlake.sources.csv_records import typed_records
+from meterlake.sources.json_events import parse_events, with_event_time
+from meterlake.storage.location import Location
+
+_ONE_TASK_BYTES = 32 * 2**20
 
 
 class Landing:
-    """Reads the tables `<folder>/<name>.parquet`. NaN and infinite readings come back as null."""
+    """Reads each feed from the table `<folder>/<feed>.parquet` or, without it, from the text files in the folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = prepare(spark)
-        self.folder = folder
+    NaN and infinite readings come back as null.
+    """
 
-    def usage_events(self) -> DataFrame:
-        """Typed but uncleaned usage events, with `event_ts` and `event_date` where their time is valid."""
-        return with_event_time(self._read("usage_events", schemas.EVENT_FIELDS | schemas.EVENT_ARRIVAL))
+    def __init__(self, spark: SparkSession, folder: object):
+        self.spark = prepare(spark)
+        self.folder = Location(spark, folder)
 
     def usage_lines(self) -> DataFrame:
         """Usage events that are still JSON text, one row per line."""
-        return self._read("usage_lines", schemas.USAGE_LINES)
+        return self._lines("usage_lines", schemas.USAGE_LINES) or text_files.read_usage_lines(self.folder)
 
     def csv_lines(self) -> DataFrame:
         """Snapshots that are still CSV text, one row per line."""
-        return self._read("csv_lines", schemas.CSV_LINES)
+        return self._lines("csv_lines", schemas.CSV_LINES) or text_files.read_csv_lines(self.folder)
 
-    def snapshots(self, source: schemas.Source) -> DataFrame:
-        """All typed but uncleaned snapshots of a source."""
-        return self._read(source.name, source.fields | schemas.SNAPSHOT_ARRIVAL)
+    def usage_events(self) -> DataFrame:
+        """Typed but uncleaned usage events, with `event_ts` and `event_date` where their time is valid."""
+        if typed := self._table("usage_events", schemas.EVENT_FIELDS | schemas.EVENT_ARRIVAL):
+            return with_event_time(typed)
+        return parse_events(self.usage_lines()).drop("line_text", "is_corrupt")
 
-    def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
-        rows = self.spark.read.schema(schemas.ddl(types)).parquet(f"{self.folder}/{name}.parquet")
+    def snapshots(self, source: schemas.Source) -> DataFrame:
+        """All typed but uncleaned snapshots of a source. Malformed CSV records are not among them."""
+        if typed := self._table(source.name, source.fields | schemas.SNAPSHOT_ARRIVAL):
+            return typed
+        return typed_records(self.csv_lines(), source).where("corrupt_record IS NULL").drop("corrupt_record")
+
+    def _lines(self, name: str, types: Mapping[str, str]) -> DataFrame | None:
+        """Parsing text costs far more than reading it, so a table too small for Spark to split is spread by hand."""
+        lines = self._table(name, types)
+        if lines and (self.folder / f"{name}.parquet").is_smaller_than(_ONE_TASK_BYTES):
+            return lines.repartition(self.spark.sparkContext.defaultParallelism, "source_file", "line_no")
+        return lines
+
+    def _table(self, name: str, types: Mapping[str, str]) -> DataFrame | None:
+        table = self.folder / f"{name}.parquet"
+        if not table.exists():
+            return None
+        rows = self.spark.read.schema(schemas.ddl(types)).parquet(table.path)
         return rows.withColumns({column: finite(column) for column in types if types[column] == "double"})

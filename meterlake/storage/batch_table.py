@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.sources.schemas import ddl
 from meterlake.storage.location import Location
-from meterlake.storage.table import Table, TableSpec
+from meterlake.storage.table import Dates, Table, TableSpec
 
 _BATCH_PREFIX = "batch="
 _COVERED_FILE = "_batches.json"
@@ -22,9 +22,6 @@ _COVERED_FILE = "_batches.json"
 class BatchTableSpec(TableSpec):
     """A table laid out as `batch=<label>/<partition>=<date>/`."""
 
-    def open(self, root: Location, run_id: str, buckets: int) -> BatchTable:
-        return BatchTable(self, root, run_id)
-
 
 class BatchTable(Table):
     """A batch is written to a hidden folder and then renamed, so readers see all of it or none.
@@ -48,14 +45,14 @@ class BatchTable(Table):
         if self.has_batch(label):
             return 0
         draft = self.new_draft() / f"{_BATCH_PREFIX}{label}"
-        count, _ = self._write(self._stamped(rows), draft, "errorifexists", self._partition_columns())
+        count = self._write_new(self._stamped(rows), draft, self._partitions)
         self.commit(draft)
         return count
 
     def stage(self, rows: DataFrame) -> list[Location]:
         """Write rows as one batch per value of their `batch` column, in one job. None is visible before `commit`."""
         draft = self.new_draft()
-        self._write(self._stamped(rows, "batch"), draft, "errorifexists", ["batch", *self._partition_columns()])
+        self._write_new(self._stamped(rows, "batch"), draft, ["batch", *self._partitions])
         self.create()
         return [draft / name for name in draft.names(_BATCH_PREFIX)]
 
@@ -88,7 +85,7 @@ class BatchTable(Table):
         compacted = self._compacted()
         return [*([compacted] if compacted else []), *self._loose_batches()]
 
-    def overwrite(self, rows: DataFrame, dates: object = None) -> int:
+    def overwrite(self, rows: DataFrame, dates: Dates = None) -> int:
         raise TypeError(f"{self.spec.name} only grows by batches")
 
     def _scan(self) -> DataFrame:

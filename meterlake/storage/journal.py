@@ -11,13 +11,15 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterlake import __version__
 from meterlake.sources.schemas import columns, ddl
 from meterlake.storage.location import Location
 
 _RUN_LOG_COLUMNS = columns("""stage string, table_name string, batch_id bigint, rows_in bigint, rows_out bigint,
     rows_quarantine bigint, counts map<string,bigint>, status string, error string, started_at timestamp,
-    duration_s double""")
+    duration_s double, library_version string""")
 
 
 class Journal:
@@ -39,6 +41,10 @@ class Journal:
         self.location.make_folder()
         return self.location.spark.read.schema(ddl(self.types)).json(self.location.path)
 
+    def this_run(self) -> DataFrame:
+        """The records of this run."""
+        return self.read().where(F.col("run_id") == self.run_id)
+
 
 @dataclass
 class Step:
@@ -66,7 +72,7 @@ class RunLog(Journal):
             error = f"{type(failure).__name__}: {failure}"
             raise
         finally:
-            subject = {"stage": stage, "table_name": table_name, "batch_id": batch_id}
+            subject = {"stage": stage, "table_name": table_name, "batch_id": batch_id, "library_version": __version__}
             outcome = {"status": "FAILED" if error else "OK", "error": error}
             timing = {"started_at": started_at, "duration_s": time.monotonic() - started}
             self.append([subject | asdict(step) | outcome | timing])

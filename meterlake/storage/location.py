@@ -25,6 +25,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -40,6 +44,13 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_smaller_than(self, limit: int) -> bool:
+        """Whether the files here have fewer bytes than that. The listing ends as soon as the answer is known."""
+        files, seen = self._file_system.listFiles(self._hadoop_path, True), 0
+        while seen < limit and files.hasNext():
+            seen += files.next().getLen()
+        return seen < limit
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`, without dot files; none if it is missing."""
         if not self.exists():
@@ -59,7 +70,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file. Readers see all of it or nothing."""
-        draft = Location(self.spark, f"{self.path.removesuffix(self.name)}.draft-{uuid.uuid4().hex}")
+        draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode("utf-8"))

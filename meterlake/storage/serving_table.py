@@ -15,7 +15,7 @@ from meterlake.functions.hashing import hash_bucket
 from meterlake.operators.joins import lacking_key_in
 from meterlake.storage.location import Location
 from meterlake.storage.scratch import cached
-from meterlake.storage.table import Table, TableSpec
+from meterlake.storage.table import Dates, Table, TableSpec
 
 _UNDATED = "undated"
 
@@ -26,9 +26,6 @@ class ServingTableSpec(TableSpec):
 
     partition: str = "shard"
 
-    def open(self, root: Location, run_id: str, buckets: int) -> ServingTable:
-        return ServingTable(self, root, run_id, buckets)
-
 
 class ServingTable(Table):
     """Rows lie in one shard per month and hash bucket of the lookup column, sorted by key within files.
@@ -40,6 +37,7 @@ class ServingTable(Table):
     def __init__(self, spec: ServingTableSpec, root: Location, run_id: str, buckets: int):
         super().__init__(spec, root, run_id)
         self.types |= {"shard": "string"}
+        self._order = spec.key
         self._subject, self._day = spec.key[:2]
         self._buckets_if_new = buckets
 
@@ -55,7 +53,7 @@ class ServingTable(Table):
             rows = rows.where((month <= _month(last_day)) & (day <= last_day))
         return rows
 
-    def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, dates: Dates = None) -> DataFrame:
         rows = super().read()
         return rows if dates is None else rows.where(self._in_months_of(dates) & on_dates(self._day, dates))
 
@@ -73,15 +71,15 @@ class ServingTable(Table):
             shard_rows = dict(fresh.groupBy("shard").count().collect())
             if shard_rows:
                 touched = self.read().where(F.col("shard").isin(list(shard_rows)))
-                self._replace(lacking_key_in(touched, fresh, group).unionByName(fresh), ())
+                self._replace(lacking_key_in(touched, fresh, group).unionByName(fresh), set())
         return sum(shard_rows.values())
 
-    def overwrite(self, rows: DataFrame, dates: Collection[date | None] | None = None) -> int:
+    def overwrite(self, rows: DataFrame, dates: Dates = None) -> int:
         """Replace the whole table, or all rows of the given dates. Returns the rows in the rewritten shards."""
         if dates is None or not self.exists():
             return super().overwrite(rows)
         months = {_month(day) for day in dates}
-        shards = [shard for shard, _ in self.partition_folders() if shard.partition("_")[0] in months]
+        shards = {shard for shard, _ in self.partition_folders() if shard.partition("_")[0] in months}
         other_days = self.read().where(self._in_months_of(dates) & ~on_dates(self._day, dates))
         return self._replace(other_days.unionByName(self._stamped(rows)), shards)
 
@@ -99,9 +97,6 @@ class ServingTable(Table):
     def _in_months_of(self, dates: Collection[date | None]) -> Column:
         return F.substring_index("shard", "_", 1).isin(sorted({_month(day) for day in dates}))
 
-    def _sort_columns(self) -> Sequence[str]:
-        return self.spec.key
-
     def _stamped(self, rows: DataFrame, *extra: str) -> DataFrame:
         month = F.expr(f"coalesce(left(CAST(`{self._day}` AS string), 7), '{_UNDATED}')")
         shard = F.concat(month, self._bucket_suffix(F.col(self._subject)))

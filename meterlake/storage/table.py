@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,7 +15,9 @@ from meterlake.session import side_by_side
 from meterlake.sources.schemas import ddl
 from meterlake.storage.location import Location
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+type Dates = Collection[date | None] | None
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.ddl"
 _CUTOFFS_FOLDER = "_retained_from"
 _TIME_STAMPS = {"landing": "landed_at", "bronze": "loaded_at", "quarantine": "quarantined_at"}
@@ -27,28 +29,33 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. Every stored row also gets the `run_id` and the time of the write."""
+    """What a table holds. Every stored row also gets the `run_id` and the time of the write.
+
+    A table lies in `<zone>/<name>`, or in `<shared_folder>/zone=<zone>` if it is written together with others.
+    """
 
     zone: str
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     partition: str | None = None
-
-    def open(self, root: Location, run_id: str, buckets: int) -> Table:
-        return Table(self, root, run_id)
+    shared_folder: str | None = None
 
 
 class Table:
-    """One table of a lake, as seen by one run. Any Parquet reader can open its folder."""
+    """One table of a lake, as seen by one run."""
 
     def __init__(self, spec: TableSpec, root: Location, run_id: str):
         self.spec = spec
         self.spark = root.spark
-        self.location = root / spec.zone / spec.name
-        self.run_id = run_id
-        self.time_stamp = _TIME_STAMPS.get(spec.zone, "updated_at")
-        self.types = spec.columns | {"run_id": "string", self.time_stamp: "timestamp"}
+        folder = f"{spec.shared_folder}/zone={spec.zone}" if spec.shared_folder else f"{spec.zone}/{spec.name}"
+        self.location = root / folder
+        time_stamp = _TIME_STAMPS.get(spec.zone, "updated_at")
+        self.types = spec.columns | {"run_id": "string", time_stamp: "timestamp"}
+        self._stored_values = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in spec.columns.items()}
+        self._stored_values |= {"run_id": f"'{run_id}'", time_stamp: "current_timestamp()"}
+        self._partitions = [spec.partition] if spec.partition else []
+        self._order: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether a write has ever completed. An empty table exists."""
@@ -59,7 +66,7 @@ class Table:
         if not self.exists():
             (self.location / _SCHEMA_FILE).write_text(ddl(self.types) + "\n")
 
-    def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, dates: Dates = None) -> DataFrame:
         """The stored rows: all that have not expired, or those in the partitions of the given dates."""
         if not self.exists():
             raise MissingTableError(f"table {self.spec.zone}/{self.spec.name} has not been written yet")
@@ -70,22 +77,44 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
-        count, _ = self._write(self._stamped(rows), self.location, "append", self._partition_columns())
+        count = self._write_new(self._stamped(rows), self.location, self._partitions)
         self.create()
         return count
 
-    def overwrite(self, rows: DataFrame, dates: Collection[date | None] | None = None) -> int:
+    def overwrite(self, rows: DataFrame, dates: Dates = None) -> int:
         """Replace the whole table, or exactly the partitions of the given dates, and return the rows written.
 
-        A partition in that scope for which there is no new row ends up empty.
+        A partition in that scope for which there is no new row ends up empty. Partitions are swapped only once all
+        new files are written, so the new rows of a partitioned table may derive from its old ones.
         """
-        scope = [value for value, _ in self.partition_folders()] if dates is None else dates
-        return self._replace(self._stamped(rows), scope)
+        return self._replace(self._stamped(rows), self._scope(dates))
 
     def overwrite_covered(self, rows: DataFrame) -> int:
         """Replace only the partitions for which there are new rows, and return the rows written."""
         return self.overwrite(rows, dates=())
 
+    @staticmethod
+    def overwrite_together(tables: Sequence[Table], rows: DataFrame, dates: Dates = None) -> list[int]:
+        """Overwrite the tables of a shared folder in one pass, and return the rows written to each.
+
+        A row's `zone` names its table. Separate writes would have to cache the rows, or compute them once per table.
+        """
+        owners: dict[str, list[str]] = {}
+        measures = {}
+        for table in tables:
+            is_own = f"zone = '{table.spec.zone}'"
+            for name, value in table._stored_values.items():
+                owners.setdefault(name, []).append(f"WHEN {is_own} THEN {value}")
+            measures[f"{table.spec.zone}_rows"] = f"count_if({is_own})"
+            measures[table.spec.zone] = f"collect_set(CASE WHEN {is_own} THEN {table._partition_text()} END)"
+        stamped = rows.selectExpr("zone", *[f"CASE {' '.join(cases)} END AS `{name}`" for name, cases in owners.items()])
+
+        first, scopes = tables[0], [table._scope(dates) for table in tables]
+        seen = _write(stamped, first.location.parent, "overwrite", ["zone", *first._partitions], measures)
+        for table, scope in zip(tables, scopes):
+            table._finish_replacing(scope - set(seen[table.spec.zone]))
+        return [seen[f"{table.spec.zone}_rows"] for table in tables]
+
     def data_folders(self) -> list[Location]:
         """The folders under which all live data files lie."""
         return [self.location]
@@ -94,7 +123,7 @@ class Table:
         """Each partition's value, as text, with its folder."""
         prefix = f"{self.spec.partition}="
         return [
-            (None if name == prefix + NULL_PARTITION else name.removeprefix(prefix), folder / name)
+            (None if name == prefix + _NULL_PARTITION else name.removeprefix(prefix), folder / name)
             for folder in self.data_folders()
             for name in folder.names(prefix)
         ]
@@ -112,46 +141,58 @@ class Table:
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.types)).parquet(self.location.path)
 
-    def _partition_columns(self) -> list[str]:
-        return [self.spec.partition] if self.spec.partition else []
-
-    def _sort_columns(self) -> Sequence[str]:
-        return ()
-
     def _stamped(self, rows: DataFrame, *extra: str) -> DataFrame:
-        declared = [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items()]
-        stamps = {"run_id": F.lit(self.run_id), self.time_stamp: F.current_timestamp()}
-        return rows.selectExpr(*declared, *extra).withColumns(stamps)
+        return rows.selectExpr(*[f"{value} AS `{name}`" for name, value in self._stored_values.items()], *extra)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items()])
+        nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.types.items()]
+        return self.spark.range(0).selectExpr(*nulls)
 
-    def _replace(self, stamped: DataFrame, scope: Collection[object]) -> int:
-        """Partitions are swapped only once all new files are written, so the new rows may derive from the old."""
-        count, written = self._write(stamped, self.location, "overwrite", self._partition_columns())
-        emptied = {NULL_PARTITION if value is None else str(value) for value in scope} - written
-        side_by_side(self.spark, [partial(self._write_empty_partition, value) for value in sorted(emptied)])
-        self.create()
-        return count
+    def _partition_text(self) -> str:
+        return f"coalesce(CAST(`{self.spec.partition}` AS string), '{_NULL_PARTITION}')"
 
-    def _write_empty_partition(self, value: str) -> None:
-        folder = self.location / f"{self.spec.partition}={value}"
-        self._no_rows().drop(self.spec.partition).write.mode("overwrite").parquet(folder.path)
+    def _scope(self, dates: Dates) -> set[str]:
+        """The stored partitions among the dates, or all of them, as they are spelled in folder names."""
+        stored = {value or _NULL_PARTITION for value, _ in self.partition_folders()}
+        return stored if dates is None else stored & {str(day or _NULL_PARTITION) for day in dates}
 
-    def _write(self, rows: DataFrame, target: Location, mode: str, partitions: Sequence[str]) -> tuple[int, set[str]]:
-        """Write rows and return their number and the values of the last partition column, counted on the way.
+    def _write_new(self, stamped: DataFrame, target: Location, partitions: Sequence[str]) -> int:
+        return _write(stamped, target, "append", partitions, {"rows": "count(*)"}, self._order)["rows"]
 
-        Rebalancing gives a small partition one file and spreads a large one over as many tasks as its size needs.
-        """
-        measures = [F.count("*").alias("rows")]
-        if partitions:
-            rows = rows.hint("rebalance", *partitions)
-            value = f"coalesce(CAST(`{partitions[-1]}` AS string), '{NULL_PARTITION}')"
-            measures.append(F.expr(f"collect_set({value}) AS partitions"))
-        seen = Observation()
-        rows = rows.observe(seen, *measures)
-        if order := self._sort_columns():
-            rows = rows.sortWithinPartitions(*partitions, *order)
-        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(target.path)
-        counted = seen.get
-        return counted["rows"], set(counted.get("partitions", ()))
+    def _replace(self, stamped: DataFrame, scope: set[str]) -> int:
+        measures = {"rows": "count(*)"}
+        if scope:
+            measures["partitions"] = f"collect_set({self._partition_text()})"
+        seen = _write(stamped, self.location, "overwrite", self._partitions, measures, self._order)
+        self._finish_replacing(scope - set(seen.get("partitions", ())))
+        return seen["rows"]
+
+    def _finish_replacing(self, without_rows: set[str]) -> None:
+        """Spark's overwrite passes over a partition that gets no rows, so its empty result is written separately."""
+
+        def write_empty(value: str) -> None:
+            folder = self.location / f"{self.spec.partition}={value}"
+            self._no_rows().drop(self.spec.partition).write.mode("overwrite").parquet(folder.path)
+
+        side_by_side(self.spark, [partial(write_empty, value) for value in sorted(without_rows)])
+        self.create()
+
+
+def _write(
+    rows: DataFrame,
+    target: Location,
+    mode: str,
+    partitions: Sequence[str],
+    measures: Mapping[str, str],
+    order: Sequence[str] = (),
+) -> dict:
+    """Write rows and return the named aggregates of them, taken in the writing tasks so that retries count once.
+
+    Rebalancing gives a small partition one file, and spreads a large one over as many tasks as its size needs.
+    """
+    seen = Observation()
+    rows = rows.hint("rebalance", *partitions) if partitions else rows
+    rows = rows.observe(seen, *[F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()])
+    rows = rows.sortWithinPartitions(*partitions, *order) if order else rows
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(target.path)
+    return seen.get

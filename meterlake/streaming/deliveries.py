@@ -1,35 +1,36 @@
-"""Feeding a landed table to a stream in the order in which its rows arrived."""
+"""Getting landed rows into the batch tables that streams read, in the order in which they arrived."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.catalog import INBOX_LINES
+from meterlake.lake import Lake
+from meterlake.operators.joins import lacking_key_in
+from meterlake.sources import text_files
 from meterlake.storage.batch_table import BatchTable
 from meterlake.storage.location import Location
 from meterlake.streaming.running import RunningStream
 
-_LABEL_PREFIX = "until_"
-
 
 def stage_deliveries(table: BatchTable, rows: DataFrame, batches: int | None = None) -> list[Location]:
-    """Stage the rows that landed after those already in the table, and return the batches in arrival order.
+    """Stage the rows of the files that the table does not hold yet, and return the batches in arrival order.
 
-    Each `ingest_ts` becomes a batch or, given a number of batches, each of so many equal spans of landing time. A
-    batch is labelled with the end of its span, which tells a later run where to go on.
+    Each `ingest_ts` becomes a batch or, given a number of batches, each of so many equal spans of landing time.
     """
-    landed = F.unix_micros("ingest_ts")
-    if ends := [_end_of(label) for label in table.labels() if label.startswith(_LABEL_PREFIX)]:
-        rows = rows.where(F.col("ingest_ts") > F.timestamp_micros(F.lit(max(ends))))
-    end = landed
+    if table.labels():
+        rows = lacking_key_in(rows, table.read(), ["ingest_ts", "source_file"])
+    span_end = landed = F.unix_micros("ingest_ts")
     if batches:
         first, last = rows.agg(F.min(landed), F.max(landed)).first()
         if first is not None:
-            end = landed + (last - landed) % ((last - first) // batches + 1)
-    staged = table.stage(rows.withColumn("batch", F.concat(F.lit(_LABEL_PREFIX), end.cast("string"))))
-    return sorted(staged, key=lambda batch: _end_of(batch.name))
+            span_end = landed + (last - landed) % ((last - first) // batches + 1)
+    label = F.concat(F.lit(f"{uuid.uuid4().hex[:8]}_"), span_end.cast("string"))
+    return sorted(table.stage(rows.withColumn("batch", label)), key=lambda batch: int(batch.name.rpartition("_")[2]))
 
 
 def replay(stream: RunningStream, table: BatchTable, staged: Sequence[Location]) -> None:
@@ -43,5 +44,12 @@ def replay(stream: RunningStream, table: BatchTable, staged: Sequence[Location])
         stream.catch_up()
 
 
-def _end_of(label: str) -> int:
-    return int(label.rpartition("_")[2])
+def start_file_feed(
+    lake: Lake, folder: Location, every: str | None = None, files_per_batch: int | None = None
+) -> RunningStream:
+    """Start copying the numbered lines of new `.jsonl` files under a folder into the lake's inbox."""
+
+    def land(batch: DataFrame, batch_id: int) -> int:
+        return lake[INBOX_LINES].append_batch(text_files.number_lines(batch), f"files_{batch_id}")
+
+    return RunningStream(lake, "file_feed", text_files.stream_usage_files(folder, files_per_batch), land, every)

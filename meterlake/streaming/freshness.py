@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,27 @@ from pyspark.sql import functions as F
 from meterlake.catalog import BRONZE_EVENTS, DELIVERY_TIMES, INBOX_LINES
 from meterlake.functions.measures import named
 from meterlake.lake import Lake
-from meterlake.streaming.deliveries import stage_deliveries
+from meterlake.storage.location import Location
+from meterlake.streaming.deliveries import stage_deliveries, start_file_feed
 from meterlake.streaming.ingest import start_ingest
 from meterlake.streaming.refresh import start_refresh
+from meterlake.streaming.running import RunningStream
 
 TRIGGER_INTERVAL = "1 minute"
 TARGET_SECONDS = 300
 
 
+@contextmanager
+def following(lake: Lake, folder: Location, every: str = TRIGGER_INTERVAL) -> Iterator[list[RunningStream]]:
+    """For the length of a block, carry every new `.jsonl` file under a folder through to the mart and its lookups."""
+    with (
+        start_file_feed(lake, folder, every) as feed,
+        start_ingest(lake, every) as ingest,
+        start_refresh(lake, every, lake.settings.serving) as refresh,
+    ):
+        yield [feed, ingest, refresh]
+
+
 def measure_freshness(
     lake: Lake, lines: DataFrame, every: str = TRIGGER_INTERVAL, target_seconds: float = TARGET_SECONDS
 ) -> DataFrame:

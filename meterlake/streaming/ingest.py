@@ -27,7 +27,7 @@ from meterlake.plans.events import first_arrivals
 from meterlake.sources.json_events import is_keyed, parse_events
 from meterlake.storage.scratch import cached
 from meterlake.streaming.deliveries import replay, stage_deliveries
-from meterlake.streaming.running import AT_ONCE, RunningStream
+from meterlake.streaming.running import AT_ONCE, EVENT_TIMES, RunningStream
 
 STAGE = "bronze_stream"
 _LANES = 1024
@@ -49,6 +49,7 @@ def start_ingest(lake: Lake, every: str | None = None) -> RunningStream:
     events = (
         parse_events(lake[INBOX_LINES].stream())
         .where(is_keyed())
+        .observe(EVENT_TIMES, F.unix_millis(F.max("event_ts")).alias("newest_millis"))
         # A new watermark stands at 1970, which would make the events of an unset clock late from the very start.
         .selectExpr(*RAW_EVENT, "greatest(event_ts, timestamp_millis(1)) AS watermark_basis")
         .withWatermark("watermark_basis", f"{lake.settings.lateness_days} days")
@@ -92,7 +93,7 @@ def _newest_time_in_force(lake: Lake, events: DataFrame, batch_id: int) -> int |
     def noted(batch_no: int) -> int | None:
         return json.loads((notes / str(batch_no)).read_text()) if batch_no >= 0 else None
 
+    (newest,) = events.agg(F.greatest(F.max(F.unix_micros("event_ts")), F.lit(noted(batch_id - 1)))).first()
     if not (notes / str(batch_id)).exists():
-        (newest,) = events.agg(F.greatest(F.max(F.unix_micros("event_ts")), F.lit(noted(batch_id - 1)))).first()
         (notes / str(batch_id)).write_text(json.dumps(newest))
     return noted(batch_id - 2)

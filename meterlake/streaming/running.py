@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from meterlake.sources.schemas import columns
 
 # The trigger interval of a stream that takes each batch as soon as it appears.
 AT_ONCE = "0 seconds"
+# The name under which a stream may observe its `newest_millis`, for the record of its batches.
+EVENT_TIMES = "event_times"
 
 PROGRESS_COLUMNS = columns("""batch_no int, input_rows bigint, max_event_ts timestamp, watermark_ts timestamp,
     late_rows bigint, state_rows bigint, duration_ms bigint""")
 _JOURNAL_COLUMNS = columns("stream string, started_at timestamp") | PROGRESS_COLUMNS
-_NO_WATERMARK = "1970-01-01T00:00:00.000Z"
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _SAVE_EVERY_SECONDS = 5
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _starting = threading.Lock()
@@ -100,13 +103,14 @@ def _stream_conf(spark: SparkSession) -> dict[str, str]:
 
 
 def _figures(report: dict) -> dict:
-    times, states = report.get("eventTime", {}), report["stateOperators"]
+    watermark, states = report.get("eventTime", {}).get("watermark"), report["stateOperators"]
+    newest_millis = report.get("observedMetrics", {}).get(EVENT_TIMES, {}).get("newest_millis")
     return {
         "started_at": report["timestamp"],
         "batch_no": report["batchId"],
         "input_rows": report["numInputRows"],
-        "max_event_ts": times.get("max"),
-        "watermark_ts": None if times.get("watermark") == _NO_WATERMARK else times.get("watermark"),
+        "max_event_ts": None if newest_millis is None else _EPOCH + timedelta(milliseconds=newest_millis),
+        "watermark_ts": watermark if watermark and datetime.fromisoformat(watermark) > _EPOCH else None,
         "late_rows": sum(state["numRowsDroppedByWatermark"] for state in states) if states else None,
         "state_rows": states[0]["numRowsTotal"] if states else None,
         "duration_ms": report["durationMs"]["triggerExecution"],
