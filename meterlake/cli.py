@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake import catalog, queries
 from meterlake.jobs import CheckFailedError, audit, events, manifests, masters, reports, serving, stages
@@ -95,8 +96,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take landed input through all stages, or those chosen, and show the run's log."""
     lake = _lake(spark, args)
     stages.run(lake, Landing(spark, args.landing), args.stages)
-    steps = lake.log.this_run().orderBy("started_at")
-    return steps.selectExpr("stage", "table_name", "rows_in", "rows_out", "rows_quarantine", "round(duration_s, 1) AS s")
+    steps = lake.log.this_run().orderBy("started_at").withColumn("seconds", F.round("duration_s", 1))
+    return steps.select("stage", "table_name", "rows_in", "rows_out", "rows_quarantine", "seconds")
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:

@@ -20,14 +20,16 @@ from meterlake.storage.scratch import materialize
 from meterlake.storage.table import Dates, Table
 
 
-def rebuild(lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None) -> None:
+def rebuild(
+    lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None
+) -> None:
     """Rebuild Silver, its quarantine and the daily mart from all raw events: for every date, or only those given."""
     rebuild_silver(lake, events, dimensions, dates, batch_id)
     _write_mart(lake, lake[FACT_USAGE].read(dates), dates, batch_id)
 
 
 def rebuild_range(lake: Lake, events: DataFrame, dimensions: Dimensions, first_day: date, last_day: date) -> list[date]:
-    """Rebuild and return the dates from one day to another, both included. The files of other dates stay as they are."""
+    """Rebuild and return the dates from one day to another, both included. Other dates keep their files."""
     dates = [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
     rebuild(lake, events, dimensions, dates)
     return dates

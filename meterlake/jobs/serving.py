@@ -36,7 +36,7 @@ def publish_daily_usage(lake: Lake, dates: Dates = None, batch_id: int | None =
 
 
 def publish_trailing_cost(lake: Lake, daily: DataFrame, as_of: date | None = None) -> None:
-    """Publish the trailing window as of a date. Each organisation's earlier figures for that date are replaced whole."""
+    """Publish the trailing window as of a date. An organisation's old figures for that date are replaced whole."""
     with lake.log.step(STAGE, catalog.SERVING_TRAILING.name) as step:
         trailing = usage.trailing_cost(daily, as_of, lake.settings.trailing_days)
         step.rows_out = lake[catalog.SERVING_TRAILING].replace_groups(trailing, ("org_id", "as_of_date"))

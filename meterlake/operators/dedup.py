@@ -25,14 +25,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Collection[ColumnOrN
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def flag_first_salted(rows: DataFrame, keys: Sequence[str], order: Collection[ColumnOrName]) -> DataFrame:
+def flag_first_salted(
+    rows: DataFrame, keys: Sequence[str], order: Collection[ColumnOrName], salts: int = 4096
+) -> DataFrame:
     """All rows, with `is_first` true for exactly one row per key, even among identical rows.
 
     Later copies are kept here, so they cannot be dropped before the shuffle. Instead a key's rows are ranked within
-    each input partition, and then only those winners are ranked against each other. That is one scan and two shuffles.
+    salted groups, and then only those winners are ranked against each other. That is one scan and two shuffles. The
+    salt includes the input partition, which spreads identical rows too and is the same when a task is retried.
     """
     return (
-        rows.withColumn("_salt", F.spark_partition_id())
+        rows.withColumn("_salt", hash_bucket(salts, F.spark_partition_id(), *order))
         .withColumn("_finalist", _leads([*keys, "_salt"], order))
         .withColumn("_salt", F.expr("CASE WHEN NOT _finalist THEN _salt END"))
         .withColumn("is_first", F.col("_finalist") & _leads([*keys, "_salt"], order))
@@ -52,17 +55,17 @@ def flag_first(
     hot = _overfull(dict(rows.groupBy(bucket).count().collect()), hot_key_rows)
     if not hot:
         return rows.withColumn("is_first", _leads(keys, order))
-    is_hot = bucket.isin(hot)
+    is_hot = bucket.isin(list(hot))
     plain = rows.where(~is_hot).withColumn("is_first", _leads(keys, order))
-    return plain.unionByName(flag_first_salted(rows.where(is_hot), keys, order))
+    return plain.unionByName(flag_first_salted(rows.where(is_hot), keys, order, math.isqrt(max(hot.values()))))
 
 
 def _leads(keys: Sequence[str], order: Collection[ColumnOrName]) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
 
 
-def _overfull(bucket_rows: dict[int, int], excess: int) -> list[int]:
+def _overfull(bucket_rows: dict[int, int], excess: int) -> dict[int, int]:
     """The buckets that exceed the usual size by more than `excess` rows and by more than chance would explain."""
     usual = median(bucket_rows.get(bucket, 0) for bucket in range(_PROBE_BUCKETS))
     limit = usual + max(excess, 8 * math.sqrt(usual))
-    return [bucket for bucket, count in bucket_rows.items() if count > limit]
+    return {bucket: count for bucket, count in bucket_rows.items() if count > limit}

@@ -136,7 +136,7 @@ def forest_scores(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         cost_z=robust_z("cost_usd", "cost_usd_median", "cost_usd_mad"),
         usage_z=F.coalesce(robust_z("usage_value", "usage_value_median", "usage_value_mad"), F.lit(0.0)),
     )
-    axes = {f"{name}_axis": F.expr(f"sign({name}) * log1p(least(abs({name}), 1e300))") for name in ("cost_z", "usage_z")}
+    axes = {f"{z}_axis": F.expr(f"sign({z}) * log1p(least(abs({z}), 1e300))") for z in ("cost_z", "usage_z")}
     points = join_on(events, materialize(baselines), groups).select(*events.columns, *scores).withColumns(axes)
     return with_anomaly_score(points, "event_id", list(axes)).drop(*axes)
 

@@ -63,7 +63,7 @@ def flag_arrivals(events: DataFrame, dates: Collection[date | None] | None = Non
 
 
 def rival_copies(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The stored events that share their id with a candidate, with their `arrival` and the candidate's `own_arrival`."""
+    """The stored events that share an id with a candidate, with their `arrival` and the candidate's `own_arrival`."""
     arrival = F.struct(*EVENT_ARRIVAL)
     own = candidates.select("event_id", arrival.alias("own_arrival"))
     return join_on(stored.withColumn("arrival", arrival), own, ["event_id"])

@@ -20,7 +20,7 @@ from meterlake.sources.json_events import json_records
 from meterlake.sources.schemas import EVENT_ARRIVAL, METRIC_UNITS
 
 _TEXT_KEYS = ("event_id", "org_id", "timestamp", "service", "metric")
-_NUMBER_KEYS = {"cost_usd": "cost_usd_increment", "value": "value", "genai_tokens": "genai_tokens", "carbon_kg": "carbon_kg"}
+_NUMBER_KEYS = {"cost_usd": "cost_usd_increment"} | {key: key for key in ("value", "genai_tokens", "carbon_kg")}
 _EARLIEST = ("timestamp", *EVENT_ARRIVAL)
 _AMOUNTS = ("cost_usd", *METRIC_UNITS, "genai_tokens", "carbon_kg")
 

@@ -107,9 +107,10 @@ def snapshot_changes(snapshots: Callable[[schemas.Source], DataFrame]) -> DataFr
         ]
     )
     by_key = Window.partitionBy("table_name", "key").orderBy("ingest_date")
-    earlier = Window.partitionBy("table_name").orderBy("ingest_date").rangeBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy("table_name").orderBy(F.unix_date("ingest_date"))
+    earlier = by_date.rangeBetween(Window.unboundedPreceding, -1)
     carried = "last_seen = snapshot_before"
-    keys_before = F.lag("keys", default=0).over(Window.partitionBy("table_name").orderBy("ingest_date"))
+    keys_before = F.lag("keys", default=0).over(by_date)
     return (
         sightings.withColumn("last_seen", F.lag("ingest_date").over(by_key))
         .withColumn("differs", F.lag("hash").over(by_key) != F.col("hash"))

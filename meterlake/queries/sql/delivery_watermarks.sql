@@ -8,7 +8,8 @@ deliveries AS (
     SELECT *, (row_number() OVER in_turn - 1)::INT AS batch_no,
         max(max_event_ts) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 62 DAY
             AS watermark_ts,
-        max(max_event_ts) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 62 DAY AS late_until
+        max(max_event_ts) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 62 DAY
+            AS late_until
     FROM deliveries WINDOW in_turn AS (ORDER BY ingest_ts)
 )
 SELECT batch_no, input_rows, max_event_ts, watermark_ts,

@@ -98,7 +98,9 @@ def stream_event_merge(spark: SparkSession, folder: str) -> DataFrame:
     return lake.contents(catalog.MERGED_EVENTS).drop("event_ts", "event_date", "ingest_date")
 
 
-def stream_cost_alerts(spark: SparkSession, folder: str, since: datetime = datetime(2025, 8, 1, tzinfo=UTC)) -> DataFrame:
+def stream_cost_alerts(
+    spark: SparkSession, folder: str, since: datetime = datetime(2025, 8, 1, tzinfo=UTC)
+) -> DataFrame:
     """Stream the events that landed since an instant, and flag cost spikes against baselines from those before it."""
     landing = Landing(spark, folder)
     lake, events = lake_with_dimensions(landing), landing.usage_events()

@@ -27,14 +27,10 @@ FILE_NAMES = {
 def read_csv_lines(folder: Location) -> DataFrame:
     """The lines of all `.csv` files. A snapshot is dated by the first date in its path, or else by its file time."""
     lines = number_lines(_located(folder.spark.read.options(**_matching("*.csv")).text(folder.path), folder))
-    name = base_name("source_file")
+    sources = [F.when(base_name("source_file").rlike(f"^{start}"), source) for source, start in FILE_NAMES.items()]
     dated = parse_date(F.regexp_extract("source_file", r"\d{4}-\d\d-\d\d", 0))
-    return lines.withColumns(
-        {
-            "source_name": F.coalesce(*[F.when(name.rlike(f"^{start}"), source) for source, start in FILE_NAMES.items()]),
-            "ingest_date": F.coalesce(dated, utc_date("ingest_ts")),
-        }
-    ).select(*schemas.CSV_LINES)
+    snapshot = {"source_name": F.coalesce(*sources), "ingest_date": F.coalesce(dated, utc_date("ingest_ts"))}
+    return lines.withColumns(snapshot).select(*schemas.CSV_LINES)
 
 
 def read_usage_lines(folder: Location) -> DataFrame:
@@ -68,7 +64,8 @@ def number_lines(located: DataFrame) -> DataFrame:
 def checksum_folder(folder: Location) -> DataFrame:
     """The `total_bytes` and `sha256` of every file exactly as stored. Spark refuses files above 2 GB here."""
     files = folder.spark.read.format("binaryFile").options(**_matching("*")).load(folder.path)
-    return files.select(*named(source_file=_relative(folder), total_bytes=F.col("length"), sha256=F.sha2("content", 256)))
+    checksum = named(source_file=_relative(folder), total_bytes=F.col("length"), sha256=F.sha2("content", 256))
+    return files.select(*checksum)
 
 
 def _matching(pattern: str) -> dict[str, str]:

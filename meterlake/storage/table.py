@@ -99,15 +99,15 @@ class Table:
 
         A row's `zone` names its table. Separate writes would have to cache the rows, or compute them once per table.
         """
-        owners: dict[str, list[str]] = {}
+        cases: dict[str, list[str]] = {}
         measures = {}
         for table in tables:
             is_own = f"zone = '{table.spec.zone}'"
             for name, value in table._stored_values.items():
-                owners.setdefault(name, []).append(f"WHEN {is_own} THEN {value}")
+                cases.setdefault(name, []).append(f"WHEN {is_own} THEN {value}")
             measures[f"{table.spec.zone}_rows"] = f"count_if({is_own})"
             measures[table.spec.zone] = f"collect_set(CASE WHEN {is_own} THEN {table._partition_text()} END)"
-        stamped = rows.selectExpr("zone", *[f"CASE {' '.join(cases)} END AS `{name}`" for name, cases in owners.items()])
+        stamped = rows.selectExpr("zone", *[f"CASE {' '.join(cases[name])} END AS `{name}`" for name in cases])
 
         first, scopes = tables[0], [table._scope(dates) for table in tables]
         seen = _write(stamped, first.location.parent, "overwrite", ["zone", *first._partitions], measures)

@@ -78,8 +78,8 @@ class RunningStream:
     def save_progress(self) -> None:
         """Store the figures of the batches completed since the last call; Spark remembers only the latest hundred."""
         reports = [json.loads(progress.json) for progress in self.query.recentProgress]
-        new = [report for report in reports if "addBatch" in report["durationMs"] and report["batchId"] > self._last_saved]
-        if new:
+        completed = [report for report in reports if "addBatch" in report["durationMs"]]
+        if new := [report for report in completed if report["batchId"] > self._last_saved]:
             self._journal.append([{"stream": self.name, **_figures(report)} for report in new])
             self._last_saved = new[-1]["batchId"]
             self.rows_read += sum(report["numInputRows"] for report in new)

@@ -60,7 +60,8 @@ TABLES = {
         event_line("late-then-timely", "2025-01-05"),
         event_line("late-then-timely", "2025-08-15"),
         line('{"event_id": "first", "event_id": "last", "timestamp": "2025-08-10", "carbon_kg": "x", "carbon_kg": 1}'),
-        line('{"event_id": "undone", "timestamp": "2025-08-10", "carbon_kg": 1, "carbon_kg": "x", "value": {"a":1,"a":2}}'),
+        line('{"event_id": "undone", "timestamp": "2025-08-10", "carbon_kg": 1, "carbon_kg": "x"}'),
+        line('{"event_id": "nested-repeat", "timestamp": "2025-08-10", "value": {"a":1,"a":2}}'),
         line('\t{"EVENT_ID": "shouted", "event\\u005fid": "escaped", "nested": {"org_id": "inner"}} '),
         *map(line, ['{"event_id": "a"}{"event_id": "b"}', '{"event_id": "a"},{}', '{"event_id": "a"}]', "{'a': 1}"]),
         *map(line, ['[{"event_id": "listed"}]', "{}", "null", "7", "\t", "", "   "]),
@@ -89,7 +90,9 @@ TABLES = {
             ["half,acme,2025-08-01,0.005,-0.005,1e2,ars,0.00095", "huge,acme,,9999999999.995,,,USD,1"],
             _LAST_CSV_DAY,
         ),
-        *csv_file(schemas.SURVEYS, ["acme,2025-08-01,1,", "acme,2025-08-01,2,", "acme,2025-08-02,3,", "acme,,4,"], _CSV_DAY),
+        *csv_file(
+            schemas.SURVEYS, ["acme,2025-08-01,1,", "acme,2025-08-01,2,", "acme,2025-08-02,3,", "acme,,4,"], _CSV_DAY
+        ),
         *csv_file(schemas.USERS, [], _LAST_CSV_DAY),
         *csv_file(schemas.Source("price_list", (), {"sku": "string"}), ["a"], _CSV_DAY),
         *csv_file(schemas.Source("org_users", (), {"org_id": "string", "user_id": "string"}), [], _CSV_DAY, "swapped"),
@@ -125,8 +128,8 @@ TABLES = {
         {"user_id": "bo", "email": "", "created_at": date(2025, 2, 1), "last_login": date(2025, 1, 1), **export()},
     ],
     "support_tickets": [
-        {"ticket_id": f"t{number}", "org_id": "acme", "csat": csat, "created_at": day, **export()}
-        for number, (csat, day) in enumerate([(1.0, date(2025, 9, 1)), (5.5, date(2025, 8, 3)), (nan, date(2025, 8, 2))])
+        {"ticket_id": f"t-{day}", "org_id": "acme", "csat": csat, "created_at": day, **export()}
+        for csat, day in [(1.0, date(2025, 9, 1)), (5.5, date(2025, 8, 3)), (nan, date(2025, 8, 2))]
     ],
     "marketing_touches": [{"touch_id": "silent", "org_id": "acme", "converted": True, **export()}],
     "nps_surveys": [{"org_id": "acme", "survey_date": date(2024, 12, 31), "nps_score": -inf, **export()}],

@@ -51,7 +51,11 @@ def test_corrections_keep_the_row_and_leave_a_flag(spark):
     ).select("unit", "flag_unit_derived", "usage_value", "flag_value_unparseable", "cpu_hours", "schema_version")
     assert_same_rows(
         rows_of(corrected),
-        [("hours", True, None, True, 0.0, 1), (None, True, None, False, 0.0, 2), ("minutes", False, 2.5, False, 2.5, 2)],
+        [
+            ("hours", True, None, True, 0.0, 1),
+            (None, True, None, False, 0.0, 2),
+            ("minutes", False, 2.5, False, 2.5, 2),
+        ],
     )
 
 

@@ -71,7 +71,8 @@ def test_date_filters_can_select_rows_without_a_date(spark, chosen):
 
 
 @pytest.mark.parametrize(
-    ("number", "written"), [(12.0, "12.0"), (0.00095, "0.00095"), (1e7, "10000000.0"), (0.1 + 0.2, "0.30000000000000004")]
+    ("number", "written"),
+    [(12.0, "12.0"), (0.00095, "0.00095"), (1e7, "10000000.0"), (0.1 + 0.2, "0.30000000000000004")],
 )
 def test_record_hash_covers_the_plain_text_of_each_field(spark, number, written):
     types = {"name": "string", "gap": "string", "flag": "boolean", "day": "date", "number": "double"}

@@ -33,7 +33,8 @@ def test_reloading_a_snapshot_replaces_it_and_its_rejects_and_spares_other_dates
     load(AUG_2, "kept,2025-07-01,1,", "withdrawn,2025-07-01,1,", "mended,2025-07-01,high,")
     load(AUG_2, "kept,2025-07-01,1,", "mended,2025-07-01,9,")
 
-    assert_same_rows(stored(lake, catalog.BRONZE_SNAPSHOTS["nps_surveys"], "org_id"), [("old",), ("kept",), ("mended",)])
+    orgs = stored(lake, catalog.BRONZE_SNAPSHOTS["nps_surveys"], "org_id")
+    assert_same_rows(orgs, [("old",), ("kept",), ("mended",)])
     assert stored(lake, catalog.REJECTED_RECORDS["nps_surveys"], "line_text") == []
     assert untouched <= data_files(lake.root)
     steps = lake.log.read().where("table_name = 'nps_surveys'").orderBy("started_at")
@@ -67,14 +68,16 @@ def test_rebuilding_a_range_clears_emptied_dates_and_respects_copies_outside_it(
 
     assert_same_rows(stored(lake, catalog.DAILY_USAGE, "usage_date", "events"), [(AUG_1, 1), (AUG_3, 1)])
     assert_same_rows(
-        stored(lake, catalog.REJECTED_EVENTS, "event_id", "reason"), [("a", "duplicate_event_id"), ("b", "unknown_resource")]
+        stored(lake, catalog.REJECTED_EVENTS, "event_id", "reason"),
+        [("a", "duplicate_event_id"), ("b", "unknown_resource")],
     )
     assert len(outside) == 2 and outside <= data_files(lake.root)
 
 
 def test_replay_moves_events_that_now_pass_and_then_has_nothing_to_do(spark, lake):
     rows = [event("fine"), event("early", resource_id="vm-2"), event("half", org_id="newco", resource_id="vm-9")]
-    events.rebuild(lake, frame(spark, "usage_events", [*rows, event("free", cost_usd_increment=None)]), dimensions(spark))
+    rows.append(event("free", cost_usd_increment=None))
+    events.rebuild(lake, frame(spark, "usage_events", rows), dimensions(spark))
     newer = dimensions(spark, [org(org_name="Acme Renamed"), org("newco")], [resource(), resource("vm-2")])
 
     outcome = events.replay_quarantine(lake, newer)
@@ -83,7 +86,8 @@ def test_replay_moves_events_that_now_pass_and_then_has_nothing_to_do(spark, lak
         rows_of(outcome.select("event_id", "first_reason", "final_reason", "released")),
         [("early", "unknown_resource", None, True), ("half", "unknown_org", "unknown_resource", False)],
     )
-    assert_same_rows(stored(lake, catalog.FACT_USAGE, "event_id", "org_name"), [("fine", "Acme"), ("early", "Acme Renamed")])
+    silver = stored(lake, catalog.FACT_USAGE, "event_id", "org_name")
+    assert_same_rows(silver, [("fine", "Acme"), ("early", "Acme Renamed")])
     assert_same_rows(stored(lake, catalog.REJECTED_EVENTS, "reason"), [("missing_cost",), ("unknown_resource",)])
     assert stored(lake, catalog.DAILY_USAGE, "org_name", "events") == [("Acme Renamed", 2)]
     files = data_files(lake.root)
@@ -94,7 +98,8 @@ def test_replay_moves_events_that_now_pass_and_then_has_nothing_to_do(spark, lak
 def test_an_anomaly_is_withdrawn_when_the_baseline_catches_up_with_it(spark, lake):
     def publish(costs):
         rows = [event(str(number), cost_usd_increment=cost) for number, cost in enumerate(costs)]
-        serving.publish_anomalies(lake, anomaly_mart(valid_events(frame(spark, "usage_events", rows), dimensions(spark))))
+        silver = valid_events(frame(spark, "usage_events", rows), dimensions(spark))
+        serving.publish_anomalies(lake, anomaly_mart(silver))
         return stored(lake, catalog.SERVING_ANOMALIES, "anomalous_cost_usd")
 
     assert publish([1.0, 1.1, 1.2, 30.0]) == [(30.0,)]
@@ -105,7 +110,8 @@ def test_compaction_changes_no_row_even_if_it_is_interrupted_or_repeated(spark,
     bronze = lake[catalog.BRONZE_EVENTS]
 
     def deliver(number):
-        bronze.append_batch(frame(spark, "usage_events", [event("a", delivered=number), event(None, None, number)]), number)
+        rows = [event("a", delivered=number), event(None, None, number)]
+        bronze.append_batch(frame(spark, "usage_events", rows), number)
 
     def lose_power(*_):
         raise OSError("power cut")

@@ -52,7 +52,8 @@ def test_the_first_failed_rule_decides_and_null_passes(spark):
 
 def test_history_is_the_same_merged_at_once_in_turn_or_repeatedly(spark):
     draw = random.Random(2)
-    sightings = [(f"k{key}", draw.choice("ab"), day(n)) for key in range(30) for n in (1, 2, 3, 4) if draw.random() < 0.7]
+    sightings = [(f"k{key}", draw.choice("ab"), day(number)) for key in range(30) for number in (1, 2, 3, 4)]
+    sightings = [sighting for sighting in sightings if draw.random() < 0.7]
     expected = []
     for _, own in groupby(sightings, key=lambda row: row[0]):
         versions = [next(run) for _, run in groupby(own, key=lambda row: row[1])]

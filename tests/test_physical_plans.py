@@ -53,8 +53,8 @@ def test_a_hot_organisation_and_resource_are_split_when_dimensions_cannot_be_bro
 
 def test_the_copies_of_a_hot_key_stay_spread_over_tasks(spark):
     rows = spark.range(0, 90_000, numPartitions=32).selectExpr("IF(id % 3 = 0, id, -1) AS key", "xxhash64(id) AS place")
-    tasks = flag_first(rows, ["key"], ["place"]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("is_first"))
-    _, sizes, firsts = zip(*tasks.collect())
+    tasks = flag_first(rows, ["key"], ["place"]).groupBy(F.spark_partition_id())
+    _, sizes, firsts = zip(*tasks.agg(F.count("*"), F.count_if("is_first")).collect())
     assert sum(firsts) == 30_001
     assert max(sizes) < 30_000
 

@@ -38,8 +38,8 @@ def test_iterated_baselines_match_brute_force(spark, awkward_folder):
 
 
 def test_approximate_baselines_sit_at_the_middle_rank(spark, larger_folder):
-    groups = costs_by_group(larger_folder)
-    for service, metric, events, median, mad, outliers in rows_of(anomalies.approx_cost_baselines(spark, larger_folder)):
+    groups, baselines = costs_by_group(larger_folder), anomalies.approx_cost_baselines(spark, larger_folder)
+    for service, metric, events, median, mad, outliers in rows_of(baselines):
         costs = groups.pop((service, metric))
         distances = np.abs(costs - median)
         assert events == len(costs)
@@ -71,7 +71,8 @@ def test_the_forest_ranks_extreme_events_first_and_the_comparison_follows_from_i
         costly = brute_force.is_outlier(cost)
         alerts = int(costly.sum())
         both = int(costly[:alerts].sum())
-        expected.append((*group, len(members), alerts, both, alerts - both, both / (2 * alerts - both) if alerts else None))
+        jaccard = both / (2 * alerts - both) if alerts else None
+        expected.append((*group, len(members), alerts, both, alerts - both, jaccard))
         if len(members) >= 500 and (extreme := costly | brute_force.is_outlier(usage)).sum() >= 10:
             areas.append(brute_force.area_under_curve(score, extreme))
     assert len(areas) > 5 and min(areas) > 0.95
@@ -145,7 +146,7 @@ def test_the_log_has_every_table_and_the_failure(spark, awkward_folder):
     with connect(awkward_folder) as connection:
         newest = "SELECT count(DISTINCT org_id) FROM customer_orgs GROUP BY ingest_date ORDER BY ingest_date DESC"
         current_orgs = connection.sql(newest).fetchall()[0][0]
-    valid = rows("valid_events")
+    valid, rejected = rows("valid_events"), rows("silver_event_quarantine")
     assert_same_rows(
         rows_of(operations.run_log(spark, awkward_folder).drop("error", "started_at", "duration_s")),
         [
@@ -153,7 +154,7 @@ def test_the_log_has_every_table_and_the_failure(spark, awkward_folder):
             (1, "silver_masters", "dim_user", *[rows("silver_users")] * 2, None, "OK"),
             (1, "silver_masters", "dim_resource", *[rows("silver_resources")] * 2, None, "OK"),
             (1, "silver_masters", "fact_billing", *[rows("silver_billing")] * 2, None, "OK"),
-            (1, "silver_events", "fact_usage_events", rows("timed_events"), valid, rows("silver_event_quarantine"), "OK"),
+            (1, "silver_events", "fact_usage_events", rows("timed_events"), valid, rejected, "OK"),
             (1, "gold_usage", "gold_daily_usage", valid, rows("daily_usage"), None, "OK"),
             (1, "anomalies", "cost_anomaly_mart", valid, rows("cost_anomaly_mart"), None, "OK"),
             (2, "anomalies", "cost_anomaly_mart", None, None, None, "FAILED"),
@@ -176,7 +177,9 @@ def test_the_inventory_describes_the_stored_tables(spark, awkward_folder):
     assert not figures
 
 
-@pytest.mark.parametrize(("export", "reports"), [(operations.lake_evidence_export, 9), (profiles.landing_profile_export, 13)])
+@pytest.mark.parametrize(
+    ("export", "reports"), [(operations.lake_evidence_export, 9), (profiles.landing_profile_export, 13)]
+)
 def test_exported_reports_have_the_size_of_their_queries(spark, awkward_folder, export, reports):
     rows = rows_of(export(spark, awkward_folder))
     assert len(rows) == reports

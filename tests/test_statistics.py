@@ -65,7 +65,8 @@ def test_no_slope_has_a_smaller_absolute_error(spark):
     x = np.random.default_rng(5).uniform(0.1, 20, 400)
     y = 0.3 * x + np.where(np.arange(400) % 25, np.sin(x) / 10, 500)
     rows = [(None, *point) for point in zip(x.tolist(), y.tolist())] + [(None, 0.0, 9.0), (None, None, 9.0)]
-    fit = least_absolute_slope(spark.createDataFrame(rows, "name string, x double, y double"), ["name"], "x", "y").first()
+    points = spark.createDataFrame(rows, "name string, x double, y double")
+    fit = least_absolute_slope(points, ["name"], "x", "y").first()
     assert fit.points == 400
     assert fit.slope == pytest.approx(0.3, abs=0.01)
     assert fit.mean_abs_error == pytest.approx(min(np.abs(y - slope * x).mean() for slope in y / x))
