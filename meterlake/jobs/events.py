@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.catalog import DAILY_USAGE, FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
+from meterlake.catalog import BRONZE_EVENTS, DAILY_USAGE, FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
 from meterlake.functions.dates import on_dates
 from meterlake.jobs import CheckFailedError
 from meterlake.lake import Lake
@@ -24,6 +24,7 @@ def rebuild(
     lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None
 ) -> None:
     """Rebuild Silver, its quarantine and the daily mart from all raw events: for every date, or only those given."""
+    dates = _rebuildable(lake, dates)
     rebuild_silver(lake, events, dimensions, dates, batch_id)
     _write_mart(lake, lake[FACT_USAGE].read(dates), dates, batch_id)
 
@@ -40,7 +41,7 @@ def rebuild_silver(
 ) -> None:
     """Divide raw events between Silver and quarantine, and fail unless each of them went to exactly one."""
     with lake.log.step("silver_events", FACT_USAGE.name, batch_id) as step:
-        events = events.selectExpr(*RAW_EVENT)
+        events, dates = events.selectExpr(*RAW_EVENT), _rebuildable(lake, dates)
         in_scope = events if dates is None else events.where(on_dates("event_date", dates))
         judged = event_plans.judge(event_plans.flag_arrivals(events, dates), dimensions, lake.settings)
         tables, rows = [lake[FACT_USAGE], lake[REJECTED_EVENTS]], event_plans.facts_and_rejects(judged)
@@ -76,6 +77,17 @@ def replay_quarantine(lake: Lake, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def _rebuildable(lake: Lake, dates: Dates) -> Dates:
+    """Silver and Gold are kept for longer than Bronze. Rebuilding a date that has expired there would empty it."""
+    bronze = lake[BRONZE_EVENTS]
+    cutoff = bronze.retained_from()
+    if cutoff is None:
+        return dates
+    if dates is None:
+        dates = {day and date.fromisoformat(day) for day, _ in bronze.partition_folders()}
+    return [day for day in dates if day is None or day >= cutoff]
+
+
 def _write_mart(lake: Lake, events: DataFrame, dates: Dates, batch_id: int | None = None) -> None:
     with lake.log.step("gold_usage", DAILY_USAGE.name, batch_id) as step:
         step.rows_out, step.rows_in = side_by_side(

@@ -41,9 +41,9 @@ def run(lake: Lake, landing: Landing, stages: Sequence[str] = DEFAULT_STAGES) ->
     """Run stages in the order given. The first failure is logged and ends the run."""
     if unknown := sorted(set(stages) - {*DEFAULT_STAGES, *FURTHER_STAGES}):
         raise ValueError(f"unknown stages: {', '.join(unknown)}")
-    for stage in stages:
+    for place, stage in enumerate(stages):
         with lake.log.step(stage, "*"):
-            _run_stage(lake, landing, stage, serving_follows="serving" in stages[stages.index(stage) :])
+            _run_stage(lake, landing, stage, publish=lake.settings.serving and "serving" not in stages[place:])
 
 
 def check_reruns(lake: Lake, landing: Landing) -> DataFrame:
@@ -61,7 +61,8 @@ def check_reruns(lake: Lake, landing: Landing) -> DataFrame:
     return comparison
 
 
-def _run_stage(lake: Lake, landing: Landing, stage: str, serving_follows: bool) -> None:
+def _run_stage(lake: Lake, landing: Landing, stage: str, publish: bool) -> None:
+    """With `publish`, a stage that changes the daily mart also updates its serving table, as no later stage will."""
     match stage:
         case "bronze_batch":
             snapshots.ingest_csv_lines(lake, landing.csv_lines())
@@ -70,7 +71,7 @@ def _run_stage(lake: Lake, landing: Landing, stage: str, serving_follows: bool)
         case "bronze_stream":
             ingest.ingest_lines(lake, landing.usage_lines())
         case "silver_gold":
-            refresh.drain(lake, publish=lake.settings.serving and not serving_follows)
+            refresh.drain(lake, publish)
         case "reconcile":
             reconciliation.reconcile(lake, landing.usage_lines())
         case "anomalies":
@@ -89,6 +90,8 @@ def _run_stage(lake: Lake, landing: Landing, stage: str, serving_follows: bool)
             upkeep.compact_bronze(lake)
         case "purge":
             upkeep.purge(lake, datetime.now(UTC).date())
+    if publish and stage in ("backfill", "replay_quarantine"):
+        serving.publish_daily_usage(lake)
 
 
 def _publish_usage(lake: Lake) -> None:

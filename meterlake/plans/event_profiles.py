@@ -168,7 +168,8 @@ def daily_distincts(events: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(row_count), 0) AS row_count"), *[F.hll_union_agg(name).alias(name) for name in ids]
     )
     both = days.unionByName(overall, allowMissingColumns=True)
-    return both.withColumns({name: F.hll_sketch_estimate(name) for name in ids})
+    # Until a sketch has been merged, its estimate also depends on the order in which it saw the ids.
+    return both.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in ids})
 
 
 def arrival_lag(events: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from meterlake.settings import DEFAULTS, Settings
 from meterlake.sources.landing import Landing
 from meterlake.streaming import alerts, freshness, ingest, merge, refresh
 from meterlake.streaming.deliveries import replay, stage_deliveries
-from meterlake.streaming.running import AT_ONCE, PROGRESS_COLUMNS, stored_progress
+from meterlake.streaming.running import AT_ONCE, PROGRESS_COLUMNS
 
 # Where batch boundaries do not affect the result, a backlog is cheapest in few large batches.
 BACKLOG_BATCHES = 3
@@ -40,7 +40,7 @@ def bronze_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Input rows, event time, watermark, late rows, state size and duration of each ingested batch."""
-    return stored_progress(_ingested(Landing(spark, folder)), ingest.STAGE).select(*PROGRESS_COLUMNS)
+    return ingest.progress(_ingested(Landing(spark, folder))).select(*PROGRESS_COLUMNS)
 
 
 def reconcile_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.catalog import BRONZE_EVENTS, INBOX_LINES, RAW_EVENT
@@ -27,7 +27,7 @@ from meterlake.plans.events import first_arrivals
 from meterlake.sources.json_events import is_keyed, parse_events
 from meterlake.storage.scratch import cached
 from meterlake.streaming.deliveries import replay, stage_deliveries
-from meterlake.streaming.running import AT_ONCE, EVENT_TIMES, RunningStream
+from meterlake.streaming.running import AT_ONCE, EVENT_TIMES, RunningStream, stored_progress
 
 STAGE = "bronze_stream"
 _LANES = 1024
@@ -59,6 +59,14 @@ def start_ingest(lake: Lake, every: str | None = None) -> RunningStream:
     return RunningStream(lake, STAGE, events, partial(_append_first_arrivals, lake), every)
 
 
+def progress(lake: Lake) -> DataFrame:
+    """One row per ingested batch, of any run. Spark reports no watermark before 1970, so such a one is worked out."""
+    earlier_batches = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.unix_micros(F.max("max_event_ts").over(earlier_batches))
+    implied = F.timestamp_micros(newest - lake.settings.lateness_days * MICROS_PER_DAY)
+    return stored_progress(lake, STAGE).withColumn("watermark_ts", F.coalesce("watermark_ts", implied))
+
+
 def _unseen(events: DataFrame) -> DataFrame:
     """Spark's deduplication sends all copies of an id to one task, so they are thinned to one per lane first."""
     return (

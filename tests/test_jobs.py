@@ -150,6 +150,18 @@ def test_a_purge_removes_only_dates_before_the_cutoff(spark, lake, temporary):
     assert listed == (set() if temporary else {"event_date=2025-02-27"})
 
 
+@pytest.mark.parametrize("dates", [None, [AUG_1, AUG_3]], ids=["backfill", "chosen dates"])
+def test_a_rebuild_spares_the_dates_that_bronze_no_longer_has(spark, lake, dates):
+    bronze = lake[catalog.BRONZE_EVENTS]
+    bronze.append(frame(spark, "usage_events", [event("old", "2025-08-01"), event("new", "2025-08-03")]))
+    events.rebuild(lake, bronze.read(), dimensions(spark))
+    bronze.retain_from(AUG_2)
+
+    events.rebuild(lake, bronze.read(), dimensions(spark, [org(org_name="Renamed")]), dates)
+
+    assert_same_rows(stored(lake, catalog.DAILY_USAGE, "usage_date", "org_name"), [(AUG_1, "Acme"), (AUG_3, "Renamed")])
+
+
 def test_reports_are_written_even_when_empty_and_change_no_table(spark, lake, tmp_path):
     events.rebuild(lake, frame(spark, "usage_events", [event("a")]), dimensions(spark))
     lake[catalog.DIM_ORG].overwrite(dimensions(spark).orgs)

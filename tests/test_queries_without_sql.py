@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from meterlake.plans import event_profiles
 from meterlake.queries import anomalies, customers, operations, profiles, sql, streams
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
@@ -111,6 +112,17 @@ def test_distinct_counts_are_estimated_closely(spark, larger_folder):
         assert estimates[day] == (rows, *[pytest.approx(count, rel=0.03, abs=1) for count in distinct])
 
 
+def test_distinct_estimates_ignore_order_and_repetition(spark):
+    ids = "CAST(id AS string) AS event_id", "CAST(id % 5000 AS string) AS org_id", "'' AS resource_id"
+    events = spark.range(0, 30_000, numPartitions=1).selectExpr("DATE '2025-08-01' AS event_date", *ids)
+    once, *others = (
+        set(rows_of(event_profiles.daily_distincts(rows).drop("row_count")))
+        for rows in (events, events.sortWithinPartitions("org_id"), events.union(events).repartition(5))
+    )
+    assert others == [once, once]
+    assert {row[-1] for row in once} == {1}
+
+
 def test_bronze_holds_a_record_from_each_ids_first_timely_delivery(spark, awkward_folder):
     bronze = streams.bronze_event_stream(spark, awkward_folder)
     timely = stated(awkward_folder, "lagged_line_events", ", ".join(bronze.columns), "WHERE days_behind < 62")
