@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +26,8 @@ def rebuild(
     lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None
 ) -> None:
     """Rebuild Silver, its quarantine and the daily mart from all raw events: for every date, or only those given."""
-    dates = _rebuildable(lake, dates)
-    rebuild_silver(lake, events, dimensions, dates, batch_id)
-    _write_mart(lake, lake[FACT_USAGE].read(dates), dates, batch_id)
+    dates = rebuild_silver(lake, events, dimensions, dates, batch_id)
+    _write_mart(lake, dates, batch_id)
 
 
 def rebuild_range(lake: Lake, events: DataFrame, dimensions: Dimensions, first_day: date, last_day: date) -> list[date]:
@@ -38,18 +39,23 @@ def rebuild_range(lake: Lake, events: DataFrame, dimensions: Dimensions, first_d
 
 def rebuild_silver(
     lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None
+) -> Dates:
+    """Rebuild just Silver and its quarantine, and return the dates that this covered."""
+    dates = _rebuildable(lake, dates)
+    others = None
+    if dates is not None:
+        in_scope = on_dates("event_date", dates)
+        events, others = events.where(in_scope), events.where(~in_scope)
+    _write_silver(lake, events, others, dimensions, partial(Table.overwrite_together, dates=dates), batch_id)
+    return dates
+
+
+def extend(
+    lake: Lake, fresh: DataFrame, earlier: DataFrame, dimensions: Dimensions, dates: Dates, batch_id: int | None = None
 ) -> None:
-    """Divide raw events between Silver and quarantine, and fail unless each of them went to exactly one."""
-    with lake.log.step("silver_events", FACT_USAGE.name, batch_id) as step:
-        events, dates = events.selectExpr(*RAW_EVENT), _rebuildable(lake, dates)
-        in_scope = events if dates is None else events.where(on_dates("event_date", dates))
-        judged = event_plans.judge(event_plans.flag_arrivals(events, dates), dimensions, lake.settings)
-        tables, rows = [lake[FACT_USAGE], lake[REJECTED_EVENTS]], event_plans.facts_and_rejects(judged)
-        (step.rows_out, step.rows_quarantine), step.rows_in = side_by_side(
-            lake.spark, [lambda: Table.overwrite_together(tables, rows, dates), in_scope.count]
-        )
-        if step.rows_in != step.rows_out + step.rows_quarantine:
-            raise CheckFailedError(f"Silver and its quarantine do not add up to their input: {step}")
+    """Append raw events that arrived after all earlier ones to Silver or quarantine, and sum their dates again."""
+    _write_silver(lake, fresh, earlier, dimensions, Table.append_together, batch_id)
+    _write_mart(lake, dates, batch_id, names_from=dimensions)
 
 
 def replay_quarantine(lake: Lake, dimensions: Dimensions) -> DataFrame:
@@ -67,7 +73,7 @@ def replay_quarantine(lake: Lake, dimensions: Dimensions) -> DataFrame:
         if dates:
             silver.append(lacking_key_in(event_plans.usage_facts(judged), silver.read(dates), ["event_id"]))
             if lake[DAILY_USAGE].exists():
-                _write_mart(lake, _under_current_names(silver.read(dates), dimensions), dates)
+                _write_mart(lake, dates, names_from=dimensions)
             other_rejects = quarantine.read(dates).where(F.col("rule_id") != event_plans.MASTER_DATA_RULE)
             still_rejected = event_plans.rejects(judged).where(on_dates("event_date", dates))
             quarantine.overwrite(other_rejects.select(still_rejected.columns).unionByName(still_rejected), dates)
@@ -88,14 +94,34 @@ def _rebuildable(lake: Lake, dates: Dates) -> Dates:
     return [day for day in dates if day is None or day >= cutoff]
 
 
-def _write_mart(lake: Lake, events: DataFrame, dates: Dates, batch_id: int | None = None) -> None:
-    with lake.log.step("gold_usage", DAILY_USAGE.name, batch_id) as step:
-        step.rows_out, step.rows_in = side_by_side(
-            lake.spark, [lambda: lake[DAILY_USAGE].overwrite(daily_usage(events), dates), events.count]
+def _write_silver(
+    lake: Lake,
+    events: DataFrame,
+    others: DataFrame | None,
+    dimensions: Dimensions,
+    write: Callable[[Sequence[Table], DataFrame], list[int]],
+    batch_id: int | None,
+) -> None:
+    """Divide raw events between Silver and quarantine, and fail unless each of them went to exactly one."""
+    with lake.log.step("silver_events", FACT_USAGE.name, batch_id) as step:
+        arrivals = event_plans.flag_arrivals(events.selectExpr(*RAW_EVENT), others)
+        rows = event_plans.facts_and_rejects(event_plans.judge(arrivals, dimensions, lake.settings))
+        (step.rows_out, step.rows_quarantine), step.rows_in = side_by_side(
+            lake.spark, [lambda: write([lake[FACT_USAGE], lake[REJECTED_EVENTS]], rows), events.count]
         )
+        if step.rows_in != step.rows_out + step.rows_quarantine:
+            raise CheckFailedError(f"Silver and its quarantine do not add up to their input: {step}")
 
 
-def _under_current_names(events: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Events of one date that were enriched at different times must agree before they are summed."""
-    orgs = dimensions.orgs.where("is_current").select("org_id", "org_name", "plan_tier")
-    return join_on(events.drop("org_name", "plan_tier"), orgs, ["org_id"], "left")
+def _write_mart(lake: Lake, dates: Dates, batch_id: int | None = None, names_from: Dimensions | None = None) -> None:
+    """Sum the stored events of some dates. If they were enriched at different times, `names_from` must settle it."""
+    with lake.log.step("gold_usage", DAILY_USAGE.name, batch_id) as step:
+        events = lake[FACT_USAGE].read(dates)
+        if names_from is None:
+            mart = daily_usage(events)
+        else:
+            orgs = names_from.orgs.where("is_current").select("org_id", "org_name", "plan_tier")
+            mart = join_on(daily_usage(events, org_attributes=()), orgs, ["org_id"], "left")
+        step.rows_out, step.rows_in = side_by_side(
+            lake.spark, [lambda: lake[DAILY_USAGE].overwrite(mart, dates), events.count]
+        )

@@ -44,20 +44,28 @@ def flag_first_salted(
 
 
 def flag_first(
-    rows: DataFrame, keys: Sequence[str], order: Collection[ColumnOrName], hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Collection[str],
+    rivals: DataFrame | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The result of `flag_first_salted` with one shuffle less, for wide rows whose keys are cheap to scan.
 
     A scan of the keys finds the hash buckets that hold a hot key, and only their rows are salted. The scan just picks
-    the route; the result is the same on both.
+    the route; the result is the same on both. `rivals` are further rows that can come first but are not returned.
     """
     bucket = hash_bucket(_PROBE_BUCKETS, *keys)
     hot = _overfull(dict(rows.groupBy(bucket).count().collect()), hot_key_rows)
-    if not hot:
-        return rows.withColumn("is_first", _leads(keys, order))
+    if rivals is not None:
+        best_rivals = keep_first(rivals.select(*keys, *order), keys, order).withColumn("_rival", F.lit(True))
+        rows = rows.unionByName(best_rivals, allowMissingColumns=True)
+
     is_hot = bucket.isin(list(hot))
-    plain = rows.where(~is_hot).withColumn("is_first", _leads(keys, order))
-    return plain.unionByName(flag_first_salted(rows.where(is_hot), keys, order, math.isqrt(max(hot.values()))))
+    flagged = (rows.where(~is_hot) if hot else rows).withColumn("is_first", _leads(keys, order))
+    if hot:
+        flagged = flagged.unionByName(flag_first_salted(rows.where(is_hot), keys, order, math.isqrt(max(hot.values()))))
+    return flagged if rivals is None else flagged.where("_rival IS NULL").drop("_rival")
 
 
 def _leads(keys: Sequence[str], order: Collection[ColumnOrName]) -> Column:

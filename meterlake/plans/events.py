@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.catalog import FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
-from meterlake.functions.dates import on_dates
 from meterlake.functions.parsing import parse_number
 from meterlake.functions.text import normalised
 from meterlake.operators.dedup import flag_first, keep_first
-from meterlake.operators.joins import having_key_in, join_on, union_all
+from meterlake.operators.joins import having_key_in, join_on
 from meterlake.operators.rules import Rule, accepted, apply_rules, rejected
 from meterlake.plans import masters
 from meterlake.settings import DEFAULTS, Settings
@@ -48,18 +45,14 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return firsts.withColumn("is_first", F.lit(True))
 
 
-def flag_arrivals(events: DataFrame, dates: Collection[date | None] | None = None) -> DataFrame:
-    """All events, or those of some dates, with `is_first` true on the first copy of each id.
+def flag_arrivals(events: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The events, with `is_first` true on the first copy of each id.
 
-    An id can be sent again under another date, so the copies on other dates compete too. Of those, only the id and the
-    place of arrival are read.
+    An id can be sent again in another batch or under another date. When the events are only a part of all there are,
+    the `others` therefore compete too. Of those, only the id and the place of arrival are read.
     """
-    if dates is None:
-        return flag_first(events, ["event_id"], EVENT_ARRIVAL)
-    in_scope = on_dates("event_date", dates)
-    own = events.where(in_scope)
-    rivals = having_key_in(events.where(~in_scope).select("event_id", "event_date", *EVENT_ARRIVAL), own, ["event_id"])
-    return flag_first(union_all([own, rivals]), ["event_id"], EVENT_ARRIVAL).where(in_scope)
+    rivals = None if others is None else having_key_in(others, events, ["event_id"])
+    return flag_first(events, ["event_id"], EVENT_ARRIVAL, rivals)
 
 
 def rival_copies(stored: DataFrame, candidates: DataFrame) -> DataFrame:

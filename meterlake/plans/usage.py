@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,11 +25,11 @@ def daily_key_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in DAILY_KEY]
 
 
-def daily_usage(events: DataFrame) -> DataFrame:
+def daily_usage(events: DataFrame, org_attributes: Sequence[str] = ("org_name", "plan_tier")) -> DataFrame:
     """Cost and usage per organisation, day and service.
 
-    Name and plan follow from the organisation. Grouping by them, rather than aggregating them, keeps the aggregation
-    hash-based. The events of one date must therefore be enriched from the same master data, as every rebuild does.
+    The attributes must be the same on all events of an organisation and date. Grouping by them, rather than
+    aggregating them, keeps the aggregation hash-based.
     """
     measures = named(
         daily_cost_usd=rounded_total("cost_usd"),
@@ -41,7 +42,7 @@ def daily_usage(events: DataFrame) -> DataFrame:
         events_value_unparseable=F.count_if("flag_value_unparseable"),
         max_schema_version=F.max("schema_version"),
     )
-    return by_usage_date(events).groupBy(*DAILY_KEY, "org_name", "plan_tier").agg(*measures)
+    return by_usage_date(events).groupBy(*DAILY_KEY, *org_attributes).agg(*measures)
 
 
 def trailing_cost(daily: DataFrame, as_of: date | None = None, days: int = DEFAULTS.trailing_days) -> DataFrame:

@@ -99,21 +99,12 @@ class Table:
 
         A row's `zone` names its table. Separate writes would have to cache the rows, or compute them once per table.
         """
-        cases: dict[str, list[str]] = {}
-        measures = {}
-        for table in tables:
-            is_own = f"zone = '{table.spec.zone}'"
-            for name, value in table._stored_values.items():
-                cases.setdefault(name, []).append(f"WHEN {is_own} THEN {value}")
-            measures[f"{table.spec.zone}_rows"] = f"count_if({is_own})"
-            measures[table.spec.zone] = f"collect_set(CASE WHEN {is_own} THEN {table._partition_text()} END)"
-        stamped = rows.selectExpr("zone", *[f"CASE {' '.join(cases[name])} END AS `{name}`" for name in cases])
+        return Table._write_together(tables, rows, "overwrite", [table._scope(dates) for table in tables])
 
-        first, scopes = tables[0], [table._scope(dates) for table in tables]
-        seen = _write(stamped, first.location.parent, "overwrite", ["zone", *first._partitions], measures)
-        for table, scope in zip(tables, scopes):
-            table._finish_replacing(scope - set(seen[table.spec.zone]))
-        return [seen[f"{table.spec.zone}_rows"] for table in tables]
+    @staticmethod
+    def append_together(tables: Sequence[Table], rows: DataFrame) -> list[int]:
+        """Add rows to the tables of a shared folder in one pass, and return the number added to each."""
+        return Table._write_together(tables, rows, "append", [set() for _ in tables])
 
     def data_folders(self) -> list[Location]:
         """The folders under which all live data files lie."""
@@ -167,6 +158,24 @@ class Table:
         self._finish_replacing(scope - set(seen.get("partitions", ())))
         return seen["rows"]
 
+    @staticmethod
+    def _write_together(tables: Sequence[Table], rows: DataFrame, mode: str, scopes: Sequence[set[str]]) -> list[int]:
+        """The files have the columns of all the tables, null where a row's own table lacks them."""
+        cases: dict[str, list[str]] = {}
+        measures = {}
+        for table in tables:
+            is_own = f"zone = '{table.spec.zone}'"
+            for name, value in table._stored_values.items():
+                cases.setdefault(name, []).append(f"WHEN {is_own} THEN {value}")
+            measures[f"{table.spec.zone}_rows"] = f"count_if({is_own})"
+            measures[table.spec.zone] = f"collect_set(CASE WHEN {is_own} THEN {table._partition_text()} END)"
+        stamped = rows.selectExpr("zone", *[f"CASE {' '.join(cases[name])} END AS `{name}`" for name in cases])
+
+        seen = _write(stamped, tables[0].location.parent, mode, ["zone", *tables[0]._partitions], measures)
+        for table, scope in zip(tables, scopes):
+            table._finish_replacing(scope - set(seen[table.spec.zone]))
+        return [seen[f"{table.spec.zone}_rows"] for table in tables]
+
     def _finish_replacing(self, without_rows: set[str]) -> None:
         """Spark's overwrite passes over a partition that gets no rows, so its empty result is written separately."""
 

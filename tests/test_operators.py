@@ -35,12 +35,17 @@ def test_exactly_one_row_per_key_is_first(spark, hot_key_rows):
     firsts = {(key, min(place for other, place in rows if other == key)) for key, _ in rows}
     table = spark.createDataFrame(rows, "key string, place int")
 
-    flagged = rows_of(flag_first(table, ["key"], ["place"], hot_key_rows))
+    flagged = rows_of(flag_first(table, ["key"], ["place"], hot_key_rows=hot_key_rows))
 
     assert Counter(row[:2] for row in flagged) == Counter(rows)
     assert_same_rows([row[:2] for row in flagged if row[2]], firsts)
     assert_same_rows(rows_of(keep_first(table, ["key"], ["place"])), firsts)
 
+    rivals = spark.createDataFrame([("hot", 0), ("hot", 99), ("identical", 1), ("absent", 0)], table.schema)
+    contested = rows_of(flag_first(table, ["key"], ["place"], rivals, hot_key_rows))
+    assert len(contested) == len(rows)
+    assert_same_rows([row[:2] for row in contested if row[2]], [first for first in firsts if first[0] != "hot"])
+
 
 def test_the_first_failed_rule_decides_and_null_passes(spark):
     amount = F.col("amount")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from meterlake import catalog
-from meterlake.jobs import CheckFailedError, reconciliation, upkeep
+from meterlake.jobs import CheckFailedError, events, masters, reconciliation, upkeep
 from meterlake.lake import Lake
 from meterlake.settings import DEDUP_METHODS, Settings
 from meterlake.storage.batch_table import BatchTable
@@ -13,7 +13,7 @@ from meterlake.storage.location import Location
 from meterlake.streaming import alerts, freshness, ingest, merge, refresh
 from meterlake.streaming.running import stored_progress
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import data_files, event, event_line, frame, line, store_dimensions
+from tests.samples import data_files, event, event_line, frame, line, org, store_dimensions
 
 # Made up for the tests, with one line cut off on purpose. The limit is two days, so from delivery 2 on, events up to
 # and including 18 August at noon are late.
@@ -128,6 +128,37 @@ def test_a_refresh_touches_only_its_dates_and_those_of_displaced_copies(spark, l
     assert july <= data_files(lake.root)
 
 
+def test_a_batch_in_order_is_appended_once_even_after_a_stop(spark, lake, monkeypatch):
+    def deliver(number, *ids):
+        bronze.append(frame(spark, "usage_events", [event(name, delivered=number) for name in ids]))
+
+    def lose_power(*_, **__):
+        raise OSError("power cut")
+
+    bronze, silver = lake[catalog.BRONZE_EVENTS], lake[catalog.FACT_USAGE]
+    store_dimensions(lake)
+    deliver(0, "a")
+    drain(refresh.start_refresh(lake, publish=False))
+    first_files = data_files(silver.location)
+    masters.load_orgs(lake, frame(spark, "customer_orgs", [org(day=date(2025, 9, 5), org_name="Renamed")]))
+
+    deliver(1, "a", "b")
+    drain(refresh.start_refresh(lake, publish=False))
+    assert first_files < data_files(silver.location)
+    assert stored(lake, catalog.DAILY_USAGE, "org_name", "events") == [("Renamed", 2)]
+
+    deliver(2, "c", None)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(events, "daily_usage", lose_power)
+        drain(refresh.start_refresh(lake, publish=False))
+    deliver(3, "d")
+    drain(refresh.start_refresh(lake))
+
+    assert_same_rows(stored(lake, silver.spec, "event_id"), [(name,) for name in "abcd"])
+    assert_same_rows(stored(lake, catalog.REJECTED_EVENTS, "event_id"), [("a",), (None,)])
+    assert stored(lake, catalog.SERVING_DAILY, "events") == [(4,)]
+
+
 def test_merged_events_do_not_depend_on_batch_order_or_replays(spark, lake):
     early = frame(spark, "usage_events", [event("a", "first", 0), event("b", "first", 0), event(None)])
     late = frame(spark, "usage_events", [event("a", "second", 1), event("c", "first", 1), event("b", "second", 2)])
