@@ -52,7 +52,12 @@ class BatchTable(Table):
     def stage(self, rows: DataFrame) -> list[Location]:
         """Write rows as one batch per value of their `batch` column, in one job. None is visible before `commit`."""
         draft = self.new_draft()
-        self._write_new(self._stamped(rows, "batch"), draft, ["batch", *self._partitions])
+        stamped = self._stamped(rows, "batch")
+        if self._partitions:
+            self._write_new(stamped, draft, ["batch", *self._partitions])
+        else:
+            # Rows of one batch arrived together and already lie together, so a shuffle would only cost parallelism.
+            stamped.write.partitionBy("batch").parquet(draft.path)
         self.create()
         return [draft / name for name in draft.names(_BATCH_PREFIX)]
 
