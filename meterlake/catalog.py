@@ -219,9 +219,9 @@ SERVING_TICKETS = ServingTableSpec(
 )
 
 TABLES = (
-    *(INBOX_LINES, INBOX_EVENTS, BRONZE_EVENTS, MERGED_EVENTS, *BRONZE_SNAPSHOTS.values()),
-    *(*REJECTED_RECORDS.values(), REJECTED_EVENTS, LATE_EVENTS, UNIDENTIFIED_EVENTS),
-    *(DIM_ORG, DIM_USER, DIM_RESOURCE, FACT_BILLING, FACT_USAGE, FACT_TICKETS, FACT_MARKETING, FACT_NPS),
-    *(DAILY_USAGE, ANOMALY_MART, REVENUE, GENAI_TOKENS, DAILY_TICKETS, COST_BASELINES, COST_ALERTS, DELIVERY_TIMES),
-    *(SERVING_DAILY, SERVING_TRAILING, SERVING_ANOMALIES, SERVING_REVENUE, SERVING_GENAI, SERVING_TICKETS),
+    INBOX_LINES, INBOX_EVENTS, BRONZE_EVENTS, MERGED_EVENTS, *BRONZE_SNAPSHOTS.values(),
+    *REJECTED_RECORDS.values(), REJECTED_EVENTS, LATE_EVENTS, UNIDENTIFIED_EVENTS,
+    DIM_ORG, DIM_USER, DIM_RESOURCE, FACT_BILLING, FACT_USAGE, FACT_TICKETS, FACT_MARKETING, FACT_NPS,
+    DAILY_USAGE, ANOMALY_MART, REVENUE, GENAI_TOKENS, DAILY_TICKETS, COST_BASELINES, COST_ALERTS, DELIVERY_TIMES,
+    SERVING_DAILY, SERVING_TRAILING, SERVING_ANOMALIES, SERVING_REVENUE, SERVING_GENAI, SERVING_TICKETS,
 )

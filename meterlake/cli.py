@@ -19,6 +19,7 @@ from meterlake.sources.landing import Landing
 from meterlake.storage import scratch
 from meterlake.storage.csv_export import write_csv
 from meterlake.storage.location import Location
+from meterlake.storage.table import MissingTableError
 from meterlake.streaming import freshness
 
 _SHOWN_ROWS = 50
@@ -46,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         execute(spark, args)
+    except (CheckFailedError, MissingTableError) as error:
+        raise SystemExit(f"meterlake: {error}") from error
     finally:
         scratch.release(spark)
         spark.stop()

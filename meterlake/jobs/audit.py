@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from meterlake.session import side_by_side
 from meterlake.sources.schemas import columns
 from meterlake.storage.table import Table, TableSpec
 
-_AUDIT_COLUMNS = columns("label string, table_name string, row_count bigint, duplicate_keys bigint")
+_AUDIT_COLUMNS = columns("table_name string, row_count bigint, duplicate_keys bigint")
 
 
 def data_files(table: Table) -> DataFrame:
@@ -48,21 +48,22 @@ def inventory(lake: Lake, tables: Mapping[str, TableSpec]) -> DataFrame:
     )
 
 
-def record_audit(lake: Lake, tables: Mapping[str, TableSpec], label: str) -> None:
-    """Store each table's rows and repeated keys under a label, to be compared with other audits later."""
+def record_audit(lake: Lake, tables: Mapping[str, TableSpec]) -> None:
+    """Store each table's rows and repeated keys as this run leaves them."""
 
     def audit(name: str) -> dict:
         spec = tables[name]
-        return {"label": label, "table_name": name, **audit_keys(lake[spec].read(), spec.key).first().asDict()}
+        return {"table_name": name, **audit_keys(lake[spec].read(), spec.key).first().asDict()}
 
     lake.journal("audits", _AUDIT_COLUMNS).append(side_by_side(lake.spark, [partial(audit, name) for name in tables]))
 
 
-def compare_audits(lake: Lake, labels: Sequence[str]) -> DataFrame:
-    """Per table, `rows_<label>` of each audit, and whether it `passed`: the counts agree and no key repeats."""
-    audits = lake.journal("audits", _AUDIT_COLUMNS).read().where(F.col("label").isin(*labels))
-    counts = [F.max(F.when(F.col("label") == label, F.col("row_count"))).alias(f"rows_{label}") for label in labels]
-    passed = F.expr("min(row_count) = max(row_count) AND coalesce(max(duplicate_keys), 0) = 0")
+def compare_audits(lake: Lake, run_ids: Mapping[str, str]) -> DataFrame:
+    """Per table, `rows_<label>` of each labelled run, and whether it `passed`: the counts agree and no key repeats."""
+    run = F.col("run_id")
+    audits = lake.journal("audits", _AUDIT_COLUMNS).read().where(run.isin(*run_ids.values()))
+    counts = {f"rows_{label}": F.max(F.when(run == run_id, F.col("row_count"))) for label, run_id in run_ids.items()}
+    agree = F.expr("min(row_count) = max(row_count) AND coalesce(max(duplicate_keys), 0) = 0")
     return audits.groupBy("table_name").agg(
-        *counts, *named(duplicate_keys=F.max("duplicate_keys"), passed=passed & (F.count("*") >= len(labels)))
+        *named(**counts, duplicate_keys=F.max("duplicate_keys"), passed=agree & (F.count("*") == len(run_ids)))
     )

@@ -78,8 +78,8 @@ def replay_quarantine(lake: Lake, dimensions: Dimensions) -> DataFrame:
             still_rejected = event_plans.rejects(judged).where(on_dates("event_date", dates))
             quarantine.overwrite(other_rejects.select(still_rejected.columns).unionByName(still_rejected), dates)
     return judged.selectExpr(
-        *("event_id", "org_id", "resource_id", "event_date", "cost_usd_increment AS cost_usd"),
-        *("first_reason", "reason AS final_reason", "reason IS NULL AS released"),
+        "event_id", "org_id", "resource_id", "event_date", "cost_usd_increment AS cost_usd",
+        "first_reason", "reason AS final_reason", "reason IS NULL AS released",
     )
 
 

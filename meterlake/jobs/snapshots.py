@@ -62,3 +62,4 @@ def _store(lake: Lake, source: Source, judged: DataFrame, snapshot_sizes: Mappin
         step.rows_in = sum(snapshot_sizes.values())
         refuse = partial(quarantine.overwrite, rejected(judged), dates)
         step.rows_out, step.rows_quarantine = side_by_side(lake.spark, [admit, refuse])
+        step.counts["restated_since"] = step.rows_in - step.rows_out - step.rows_quarantine

@@ -49,13 +49,15 @@ def run(lake: Lake, landing: Landing, stages: Sequence[str] = DEFAULT_STAGES) ->
 def check_reruns(lake: Lake, landing: Landing) -> DataFrame:
     """Run everything, run it again and then backfill, and fail unless every table came out the same each time."""
     runs = {"fresh": DEFAULT_STAGES, "rerun": DEFAULT_STAGES, "backfill": ("backfill", "anomalies", "serving")}
+    run_ids = {}
     for label, stages in runs.items():
         lake = lake.next_run()
+        run_ids[label] = lake.run_id
         run(lake, landing, stages)
-        audit.record_audit(lake, AUDITED_TABLES, label)
+        audit.record_audit(lake, AUDITED_TABLES)
         if label == "rerun" and _streamed_rows(lake):
             raise CheckFailedError("the repeated run's streams read input again")
-    comparison = audit.compare_audits(lake, list(runs))
+    comparison = audit.compare_audits(lake, run_ids)
     if failed := sorted(row.table_name for row in comparison.where("NOT passed").collect()):
         raise CheckFailedError(f"these tables changed between runs or repeat a key: {', '.join(failed)}")
     return comparison
@@ -106,8 +108,11 @@ def _publish_usage(lake: Lake) -> None:
 
 def _build_customer_marts(lake: Lake) -> None:
     """The support, marketing and promoter facts, and the revenue, generative AI and support marts."""
-    loads = [(masters.load_tickets, schemas.TICKETS), (masters.load_marketing, schemas.TOUCHES)]
-    loads.append((masters.load_nps, schemas.SURVEYS))
+    loads = [
+        (masters.load_tickets, schemas.TICKETS),
+        (masters.load_marketing, schemas.TOUCHES),
+        (masters.load_nps, schemas.SURVEYS),
+    ]
     side_by_side(lake.spark, [partial(load, lake, snapshots.stored_snapshots(lake, source)) for load, source in loads])
     builds = (marts.build_revenue, marts.build_genai_tokens, marts.build_daily_tickets)
     side_by_side(lake.spark, [partial(build, lake) for build in builds])

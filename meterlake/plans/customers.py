@@ -46,10 +46,8 @@ def usage_against_billing(events: DataFrame, billing: DataFrame) -> DataFrame:
 
 def daily_tickets(tickets: DataFrame) -> DataFrame:
     """Tickets, SLA breaches and satisfaction per organisation, day of creation and severity."""
-    return (
-        tickets.groupBy("org_id", F.col("created_at").alias("ticket_date"), "severity")
-        .agg(*_sla_measures(), *named(open_tickets=F.count_if(F.isnull("resolved_at")), avg_csat=F.avg("csat")))
-    )
+    measures = [*_sla_measures(), *named(open_tickets=F.count_if(F.isnull("resolved_at")), avg_csat=F.avg("csat"))]
+    return tickets.groupBy("org_id", F.col("created_at").alias("ticket_date"), "severity").agg(*measures)
 
 
 def ticket_trend(tickets: DataFrame, days: int = TICKET_TREND_DAYS) -> DataFrame:

@@ -70,7 +70,7 @@ def quality_profile(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         "seen.days AS event_days",
         "try_divide(row_count, seen.files) AS rows_per_file",
         "try_divide(row_count, seen.days) AS rows_per_day",
-        *("value_null", "value_unparseable", "unit_null", "unit_mismatch", "cost_negative", "cost_below_floor"),
+        "value_null", "value_unparseable", "unit_null", "unit_mismatch", "cost_negative", "cost_below_floor",
         "token_services",
     )
 
@@ -147,7 +147,7 @@ def service_costs(events: DataFrame) -> DataFrame:
     services = events.groupBy("service").agg(*measures)
     return number_rows(services, [F.desc_nulls_last("total_cost"), F.asc_nulls_last("service")]).selectExpr(
         "CAST(row_no AS int) AS row_no",
-        *("service", "events", "total_cost", "percentiles[0] AS p50", "percentiles[1] AS p99", "max_cost"),
+        "service", "events", "total_cost", "percentiles[0] AS p50", "percentiles[1] AS p99", "max_cost",
     )
 
 

@@ -16,8 +16,8 @@ from meterlake.operators.ranking import top_rows
 def corrected_rows(events: DataFrame) -> DataFrame:
     """The Silver events whose unit was derived, or whose amount is missing or unreadable."""
     return events.where("flag_unit_derived OR usage_value IS NULL").selectExpr(
-        *("event_id", "schema_version", "metric", "value_raw", "usage_value", "unit"),
-        *("flag_unit_derived", "flag_value_unparseable", "carbon_kg", "genai_tokens", "org_name", "plan_tier"),
+        "event_id", "schema_version", "metric", "value_raw", "usage_value", "unit",
+        "flag_unit_derived", "flag_value_unparseable", "carbon_kg", "genai_tokens", "org_name", "plan_tier",
     )
 
 
@@ -37,8 +37,8 @@ def flag_counts(events: DataFrame) -> DataFrame:
 def reject_list(rejects: DataFrame) -> DataFrame:
     """Rejected events with the columns that explain their verdict and say where they came from."""
     return rejects.selectExpr(
-        *("rule_id", "reason", "flag_cost_anomaly", "event_id", "event_time", "event_date", "org_id", "resource_id"),
-        *("cost_usd_increment", "source_file", "line_no"),
+        "rule_id", "reason", "flag_cost_anomaly", "event_id", "event_time", "event_date", "org_id", "resource_id",
+        "cost_usd_increment", "source_file", "line_no",
     )
 
 
@@ -52,7 +52,7 @@ def quarantine_sample(rejects: DataFrame, count: int = 10) -> DataFrame:
     """The first rejected events by id, each with the name of its file."""
     order = [F.asc_nulls_last("event_id"), "source_file", "line_no", "reason"]
     return top_rows(rejects, order, count).select(
-        *("row_no", "rule_id", "reason", "event_id", "event_time", "org_id", "resource_id", "cost_usd_increment"),
+        "row_no", "rule_id", "reason", "event_id", "event_time", "org_id", "resource_id", "cost_usd_increment",
         base_name("source_file").alias("file_name"),
         "line_no",
     )

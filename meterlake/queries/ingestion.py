@@ -21,11 +21,11 @@ def csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
 def jsonl_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON usage lines of both versions under one declared schema, broken lines included."""
     return parse_events(Landing(spark, folder).usage_lines()).select(
-        *("event_id", "event_time", "event_ts", "org_id", "resource_id", "service", "cloud_region", "metric"),
+        "event_id", "event_time", "event_ts", "org_id", "resource_id", "service", "cloud_region", "metric",
         "value_raw",
         parse_number("value_raw").alias("usage_value"),
-        *("unit", "cost_usd_increment", "schema_version", "carbon_kg", "genai_tokens"),
-        *("is_corrupt", "source_file", "line_no"),
+        "unit", "cost_usd_increment", "schema_version", "carbon_kg", "genai_tokens",
+        "is_corrupt", "source_file", "line_no",
     )
 
 

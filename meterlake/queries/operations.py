@@ -48,8 +48,8 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
         marts.build_anomaly_mart(Lake(spark, new_folder(spark, "lake"), log_folder=lake.log.location))
     return lake.log.read().select(
         F.when(F.col("run_id") == lake.run_id, 1).otherwise(2).alias("run_no"),
-        *("stage", "table_name", "rows_in", "rows_out", "rows_quarantine"),
-        *("status", "error", "started_at", "duration_s"),
+        "stage", "table_name", "rows_in", "rows_out", "rows_quarantine",
+        "status", "error", "started_at", "duration_s",
     )
 
 

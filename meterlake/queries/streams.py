@@ -32,9 +32,9 @@ def bronze_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSON lines into Bronze without repeated ids or late events, and return one row per id."""
     events = _bronze_by_id(_ingested(Landing(spark, folder)))
     return events.select(
-        *("event_id", "event_ts", "event_date", "org_id", "resource_id", "service", "cloud_region", "metric"),
-        *("value_raw", "unit", "cost_usd_increment", "schema_version", "carbon_kg", "genai_tokens"),
-        *("ingest_ts", "source_file"),
+        "event_id", "event_ts", "event_date", "org_id", "resource_id", "service", "cloud_region", "metric",
+        "value_raw", "unit", "cost_usd_increment", "schema_version", "carbon_kg", "genai_tokens",
+        "ingest_ts", "source_file",
     )
 
 

@@ -62,10 +62,10 @@ def usage_range(
     last_day: date = date(2025, 8, 7),
 ) -> DataFrame:
     """Publish the daily mart and look up a range of days of one organisation, by default the one with most events."""
-    lake = Lake.temporary(spark)
-    serving.upsert(lake, catalog.SERVING_DAILY, daily_usage(spark, folder))
+    lake, mart = Lake.temporary(spark), materialize(daily_usage(spark, folder))
+    serving.upsert(lake, catalog.SERVING_DAILY, mart)
     if org_id is None:
-        orgs = lake[catalog.SERVING_DAILY].read().groupBy("org_id").agg(F.sum("events").alias("events"))
+        orgs = mart.groupBy("org_id").agg(F.sum("events").alias("events"))
         busiest = orgs.orderBy(F.desc("events"), "org_id").first()
         org_id = busiest.org_id if busiest else None
     return serving.look_up_usage(lake, org_id, first_day, last_day)

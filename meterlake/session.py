@@ -15,10 +15,6 @@ _PREFERRED = {
     # A small batch still fills a hundred date folders; one task would create them one after another.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
-_PREFERRED_ON_ONE_MACHINE = {
-    # Listing folders through a Spark job only pays when there are other machines to share it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-}
 _CONCURRENT_ACTIONS = 8
 
 
@@ -46,7 +42,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the preferred tuning wherever the session's owner has made no choice. No result depends on it."""
-    for key, value in (_PREFERRED | (_PREFERRED_ON_ONE_MACHINE if is_local(spark) else {})).items():
+    preferred = dict(_PREFERRED)
+    if is_local(spark):
+        preferred["spark.sql.shuffle.partitions"] = str(4 * spark.sparkContext.defaultParallelism)
+        # Listing folders through a Spark job only pays when there are other machines to share it.
+        preferred["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

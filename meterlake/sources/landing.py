@@ -28,34 +28,38 @@ class Landing:
 
     def usage_lines(self) -> DataFrame:
         """Usage events that are still JSON text, one row per line."""
-        return self._lines("usage_lines", schemas.USAGE_LINES) or text_files.read_usage_lines(self.folder)
+        if self._table("usage_lines").exists():
+            return self._read_lines("usage_lines", schemas.USAGE_LINES)
+        return text_files.read_usage_lines(self.folder)
 
     def csv_lines(self) -> DataFrame:
         """Snapshots that are still CSV text, one row per line."""
-        return self._lines("csv_lines", schemas.CSV_LINES) or text_files.read_csv_lines(self.folder)
+        if self._table("csv_lines").exists():
+            return self._read_lines("csv_lines", schemas.CSV_LINES)
+        return text_files.read_csv_lines(self.folder)
 
     def usage_events(self) -> DataFrame:
         """Typed but uncleaned usage events, with `event_ts` and `event_date` where their time is valid."""
-        if typed := self._table("usage_events", schemas.EVENT_FIELDS | schemas.EVENT_ARRIVAL):
-            return with_event_time(typed)
+        if self._table("usage_events").exists():
+            return with_event_time(self._read("usage_events", schemas.EVENT_FIELDS | schemas.EVENT_ARRIVAL))
         return parse_events(self.usage_lines()).drop("line_text", "is_corrupt")
 
     def snapshots(self, source: schemas.Source) -> DataFrame:
         """All typed but uncleaned snapshots of a source. Malformed CSV records are not among them."""
-        if typed := self._table(source.name, source.fields | schemas.SNAPSHOT_ARRIVAL):
-            return typed
+        if self._table(source.name).exists():
+            return self._read(source.name, source.fields | schemas.SNAPSHOT_ARRIVAL)
         return typed_records(self.csv_lines(), source).where("corrupt_record IS NULL").drop("corrupt_record")
 
-    def _lines(self, name: str, types: Mapping[str, str]) -> DataFrame | None:
+    def _table(self, feed: str) -> Location:
+        return self.folder / f"{feed}.parquet"
+
+    def _read(self, feed: str, types: Mapping[str, str]) -> DataFrame:
+        rows = self.spark.read.schema(schemas.ddl(types)).parquet(self._table(feed).path)
+        return rows.withColumns({column: finite(column) for column in types if types[column] == "double"})
+
+    def _read_lines(self, feed: str, types: Mapping[str, str]) -> DataFrame:
         """Parsing text costs far more than reading it, so a table too small for Spark to split is spread by hand."""
-        lines = self._table(name, types)
-        if lines and (self.folder / f"{name}.parquet").is_smaller_than(_ONE_TASK_BYTES):
+        lines = self._read(feed, types)
+        if self._table(feed).is_smaller_than(_ONE_TASK_BYTES):
             return lines.repartition(self.spark.sparkContext.defaultParallelism, "source_file", "line_no")
         return lines
-
-    def _table(self, name: str, types: Mapping[str, str]) -> DataFrame | None:
-        table = self.folder / f"{name}.parquet"
-        if not table.exists():
-            return None
-        rows = self.spark.read.schema(schemas.ddl(types)).parquet(table.path)
-        return rows.withColumns({column: finite(column) for column in types if types[column] == "double"})

@@ -35,9 +35,9 @@ def write_csv(rows: DataFrame, folder: Location, name: str, order: Sequence[Colu
     return export
 
 
-def read_csv(export: Location, schema: StructType | str | None = None) -> DataFrame:
-    """An export's rows under a schema or, without one, as text under the names in its header."""
+def read_csv(export: Location, schema: StructType | str | None = None, infer_types: bool = False) -> DataFrame:
+    """An export's rows under a schema, or else under the names in its header, as text or with inferred types."""
     # Null is written as nothing and empty text as "". By default both are read as null; naming a null text that never
     # occurs keeps them apart.
     reader = export.spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    return (reader.schema(schema) if schema else reader).csv(export.path)
+    return (reader.schema(schema) if schema else reader.option("inferSchema", infer_types)).csv(export.path)

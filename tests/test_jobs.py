@@ -12,10 +12,23 @@ from meterlake.plans.events import valid_events
 from meterlake.sources import schemas
 from meterlake.sources.landing import Landing
 from meterlake.storage.batch_table import BatchTable
+from meterlake.storage.csv_export import read_csv
 from meterlake.storage.location import Location
 from meterlake.storage.table import MissingTableError
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import csv_file, data_files, dimensions, event, frame, invoice, org, resource, write_landing
+from tests.samples import (
+    csv_file,
+    data_files,
+    dimensions,
+    event,
+    event_line,
+    frame,
+    invoice,
+    line,
+    org,
+    resource,
+    write_landing,
+)
 
 AUG_1, AUG_2, AUG_3 = (date(2025, 8, day) for day in (1, 2, 3))
 
@@ -175,12 +188,22 @@ def test_reports_are_written_even_when_empty_and_change_no_table(spark, lake, tm
     assert data_files(lake.root) == files and (folder / "schemas").exists()
 
 
+def test_the_raw_export_counts_its_rejects_and_prefers_a_sound_copy(spark, tmp_path):
+    copies = [event_line("a", cost_usd_increment=cost) for cost in (-4.0, "1.5", 9.0)]
+    lines = frame(spark, "usage_lines", [*copies, event_line(""), line("{"), line("7"), line("")])
+    folder = Location(spark, tmp_path)
+    assert rows_of(reports.export_raw_usage(lines, folder).select("events", "cost_usd")) == [(1, 1.5)]
+    counts = dict(rows_of(read_csv(folder / "verdict_counts", infer_types=True)))
+    assert counts == {"invalid_json": 2, "missing_key": 1, "invalid_cost": 1, "duplicate": 1, "accepted": 1}
+
+
 def test_audits_disagree_when_a_table_has_grown(spark, lake):
-    tables = {"events": catalog.BRONZE_EVENTS}
-    for label in ("first", "second"):
-        lake[catalog.BRONZE_EVENTS].append(frame(spark, "usage_events", [event("a")]))
-        audit.record_audit(lake, tables, label)
-    assert rows_of(audit.compare_audits(lake, ["first", "second"])) == [("events", 1, 2, 1, False)]
+    later = lake.next_run()
+    for run in (lake, later):
+        run[catalog.BRONZE_EVENTS].append(frame(spark, "usage_events", [event("a")]))
+        audit.record_audit(run, {"events": catalog.BRONZE_EVENTS})
+    comparison = audit.compare_audits(lake, {"first": lake.run_id, "second": later.run_id})
+    assert rows_of(comparison) == [("events", 1, 2, 1, False)]
 
 
 def test_doubled_master_data_fails_the_silver_build(spark, lake):
