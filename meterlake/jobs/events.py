@@ -19,7 +19,7 @@ from meterlake.plans.events import Dimensions
 from meterlake.plans.usage import daily_usage
 from meterlake.session import side_by_side
 from meterlake.storage.scratch import materialize
-from meterlake.storage.table import Dates, Table
+from meterlake.storage.table import Dates, Table, as_date
 
 
 def rebuild(
@@ -90,7 +90,7 @@ def _rebuildable(lake: Lake, dates: Dates) -> Dates:
     if cutoff is None:
         return dates
     if dates is None:
-        dates = {day and date.fromisoformat(day) for day, _ in bronze.partition_folders()}
+        dates = {as_date(value) for value, _ in bronze.partition_folders()}
     return [day for day in dates if day is None or day >= cutoff]
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from meterlake.functions.measures import named, total
 from meterlake.jobs import CheckFailedError
 from meterlake.lake import Lake
 from meterlake.plans import anomalies, customers, usage
+from meterlake.storage.table import Table
 
 STAGE = "gold_marts"
 
@@ -18,8 +22,8 @@ def build_anomaly_mart(lake: Lake, events: DataFrame | None = None) -> None:
     """Score all events afresh: any new event can move the baselines of all others."""
     mart = lake[catalog.ANOMALY_MART]
     with lake.log.step("anomalies", mart.spec.name) as step:
-        events = lake[catalog.FACT_USAGE].read() if events is None else events
-        step.rows_out = mart.overwrite(anomalies.anomaly_mart(events, lake.settings))
+        plan = partial(anomalies.anomaly_mart, settings=lake.settings)
+        step.rows_out = _recompute(mart, plan, lake[catalog.FACT_USAGE], events)
         measures = named(
             events=total("events"), anomalous_events=total("anomalous_events"), anomalous_rows=F.count_if("is_anomaly")
         )
@@ -27,14 +31,13 @@ def build_anomaly_mart(lake: Lake, events: DataFrame | None = None) -> None:
         step.rows_in = step.counts["events"]
 
 
-def build_revenue(lake: Lake, billing: DataFrame | None = None) -> None:
-    """Store monthly revenue, and fail unless the stored total equals that of the invoices to the cent."""
-    mart = lake[catalog.REVENUE]
+def build_revenue(lake: Lake) -> None:
+    """Store monthly revenue, and fail unless the stored total equals that of the billing fact to the cent."""
+    mart, billing = lake[catalog.REVENUE], lake[catalog.FACT_BILLING]
     with lake.log.step(STAGE, mart.spec.name) as step:
-        billing = lake[catalog.FACT_BILLING].read() if billing is None else billing
-        step.rows_out = mart.overwrite(customers.monthly_revenue(billing))
-        step.rows_in, invoiced = billing.agg(F.count("*"), total("total_usd")).first()
-        (stored,) = mart.read().agg(total("total_usd")).first()
+        step.rows_out = _recompute(mart, customers.monthly_revenue, billing)
+        step.rows_in, invoiced = billing.read().agg(F.count("*"), total("total_usd")).first()
+        (stored,) = mart.read(mart.dates_backed_by(billing)).agg(total("total_usd")).first()
         if stored != invoiced:
             raise CheckFailedError(f"the revenue mart holds {stored} USD, but the invoices add up to {invoiced}")
 
@@ -42,12 +45,17 @@ def build_revenue(lake: Lake, billing: DataFrame | None = None) -> None:
 def build_genai_tokens(lake: Lake, events: DataFrame | None = None) -> None:
     """Store the daily tokens and cost of the generative AI service."""
     with lake.log.step(STAGE, catalog.GENAI_TOKENS.name) as step:
-        events = lake[catalog.FACT_USAGE].read() if events is None else events
-        step.rows_out = lake[catalog.GENAI_TOKENS].overwrite(usage.genai_tokens(events))
+        step.rows_out = _recompute(lake[catalog.GENAI_TOKENS], usage.genai_tokens, lake[catalog.FACT_USAGE], events)
 
 
 def build_daily_tickets(lake: Lake, tickets: DataFrame | None = None) -> None:
     """Store the daily support figures."""
-    with lake.log.step(STAGE, catalog.DAILY_TICKETS.name) as step:
-        tickets = lake[catalog.FACT_TICKETS].read() if tickets is None else tickets
-        step.rows_out = lake[catalog.DAILY_TICKETS].overwrite(customers.daily_tickets(tickets))
+    mart = lake[catalog.DAILY_TICKETS]
+    with lake.log.step(STAGE, mart.spec.name) as step:
+        step.rows_out = _recompute(mart, customers.daily_tickets, lake[catalog.FACT_TICKETS], tickets)
+
+
+def _recompute(
+    mart: Table, plan: Callable[[DataFrame], DataFrame], source: Table, rows: DataFrame | None = None
+) -> int:
+    return mart.overwrite(plan(source.read() if rows is None else rows), mart.dates_backed_by(source))

@@ -16,7 +16,7 @@ from meterlake.plans.events import Dimensions
 from meterlake.session import side_by_side
 from meterlake.sources import schemas
 from meterlake.storage.scratch import materialize
-from meterlake.storage.table import TableSpec
+from meterlake.storage.table import Dates, TableSpec
 
 STAGE = "silver_masters"
 MASTER_TABLES = (catalog.DIM_ORG, catalog.DIM_USER, catalog.DIM_RESOURCE, catalog.FACT_BILLING)
@@ -61,7 +61,8 @@ def load_resources(lake: Lake, snapshots: DataFrame) -> None:
 
 def load_billing(lake: Lake, snapshots: DataFrame) -> None:
     """Replace the billing fact, stored by month."""
-    _replace(lake, catalog.FACT_BILLING, masters.billing(snapshots, lake.settings))
+    months = lake[catalog.FACT_BILLING].dates_backed_by(lake[catalog.BRONZE_SNAPSHOTS[schemas.BILLING.name]])
+    _replace(lake, catalog.FACT_BILLING, masters.billing(snapshots, lake.settings), months)
 
 
 def load_tickets(lake: Lake, snapshots: DataFrame) -> None:
@@ -90,10 +91,10 @@ def table_measures(lake: Lake, spec: TableSpec) -> DataFrame:
     return counts.select(F.lit(spec.name).alias("table_name"), "*").unpivot("table_name", None, "measure", "row_count")
 
 
-def _replace(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
+def _replace(lake: Lake, spec: TableSpec, rows: DataFrame, dates: Dates = None) -> None:
     """Store the result of a plan that turns each current row into one row."""
     with lake.log.step(STAGE, spec.name) as step:
-        step.rows_in = step.rows_out = lake[spec].overwrite(rows)
+        step.rows_in = step.rows_out = lake[spec].overwrite(rows, dates)
         step.counts = _counts(lake, spec).first().asDict()
 
 

@@ -6,15 +6,16 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.sources.schemas import ddl
 from meterlake.storage.location import Location
-from meterlake.storage.table import Dates, Table, TableSpec
+from meterlake.storage.table import Dates, Table, TableSpec, as_date
 
 _BATCH_PREFIX = "batch="
+_GENERATION_PREFIX = "generation="
 _COVERED_FILE = "_batches.json"
 
 
@@ -26,10 +27,15 @@ class BatchTableSpec(TableSpec):
 class BatchTable(Table):
     """A batch is written to a hidden folder and then renamed, so readers see all of it or none.
 
-    Rows are read with their label in `batch`. A compacted copy, once adopted, stands in for the batches it covers. It
-    stays hidden from streams, which have seen those rows already.
+    Rows are read with their label in `batch`. The compacted copy of a date, once adopted, stands in for the batches it
+    covers and for any older copy. Copies stay hidden from streams, which have seen those rows already.
     """
 
+    def __init__(self, spec: BatchTableSpec, root: Location, run_id: str):
+        super().__init__(spec, root, run_id)
+        self.types |= {"batch": "string"}
+        self._copies = self.location / "_compacted"
+
     def labels(self) -> list[str]:
         """The labels of all batches ever added."""
         return sorted({*self._covered(), *self._folder_labels()})
@@ -67,10 +73,10 @@ class BatchTable(Table):
         staged.move_to(self.location / staged.name)
 
     def stream(self) -> DataFrame:
-        """The rows of each batch as it is committed, without the partition column, which is only in folder names."""
+        """The rows of each batch as it is committed, without the columns that are only in folder names."""
         self.create()
-        in_files = {name: kind for name, kind in self.types.items() if name != self.spec.partition}
-        # Staged files are older than the moment they appear, so no age limit may hide them.
+        in_files = {name: kind for name, kind in self.types.items() if name not in ("batch", self.spec.partition)}
+        # Staged files are older than the moment they appear, so they must not be taken for files seen long ago.
         options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
         return self.spark.readStream.schema(ddl(in_files)).options(**options).parquet(self.location.path)
 
@@ -78,32 +84,32 @@ class BatchTable(Table):
         """An unused folder that no reader of the table sees."""
         return self.location / "_drafts" / uuid.uuid4().hex
 
+    def uncompacted_dates(self) -> set[date | None]:
+        """The dates that batches have added to since the last compaction."""
+        return {as_date(value) for batch in self._loose_batches() for value, _ in self._partitions_in(batch)}
+
     def adopt_compacted(self, draft: Location, covered: Sequence[str]) -> None:
-        """Let a complete copy of the covered batches take their place, in one rename."""
+        """Let a complete copy of all dates that the covered batches touch take their place, in one rename."""
         (draft / _COVERED_FILE).write_text(json.dumps(list(covered)))
-        generations = self.location / "_compacted"
-        generations.make_folder()
-        newest = self._compacted()
-        draft.move_to(generations / f"{int(newest.name) + 1 if newest else 1:06d}")
+        self._copies.make_folder()
+        numbers = [int(generation.name.removeprefix(_GENERATION_PREFIX)) for generation in self._generations()]
+        draft.move_to(self._copies / f"{_GENERATION_PREFIX}{max(numbers, default=0) + 1:06d}")
 
     def data_folders(self) -> list[Location]:
-        compacted = self._compacted()
-        return [*([compacted] if compacted else []), *self._loose_batches()]
+        return [*self._compacted_dates().values(), *self._loose_batches()]
+
+    def partition_folders(self) -> list[tuple[str | None, Location]]:
+        loose = [partition for batch in self._loose_batches() for partition in self._partitions_in(batch)]
+        return [*self._compacted_dates().items(), *loose]
 
     def overwrite(self, rows: DataFrame, dates: Dates = None) -> int:
         raise TypeError(f"{self.spec.name} only grows by batches")
 
-    def _scan(self) -> DataFrame:
-        schema = ddl(self.types | {"batch": "string"})
-        parts = []
-        if compacted := self._compacted():
-            parts.append(self.spark.read.schema(schema).parquet(compacted.path))
-        if loose := self._loose_batches():
-            reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-            parts.append(reader.parquet(*[folder.path for folder in loose]))
-        if not parts:
-            return self._no_rows().withColumn("batch", F.lit(None).cast("string"))
-        return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
+    def _scan(self, dates: Dates) -> DataFrame:
+        rows = self._read_folders(self.location, self._loose_batches())
+        if compacted := list(self._compacted_dates().values()):
+            rows = rows.unionByName(self._read_folders(self._copies, compacted).drop("generation"))
+        return rows
 
     def _folder_labels(self) -> list[str]:
         return [name.removeprefix(_BATCH_PREFIX) for name in self.location.names(_BATCH_PREFIX)]
@@ -112,11 +118,13 @@ class BatchTable(Table):
         covered = self._covered()
         return [self.location / f"{_BATCH_PREFIX}{label}" for label in self._folder_labels() if label not in covered]
 
-    def _compacted(self) -> Location | None:
-        generations = self.location / "_compacted"
-        names = generations.names()
-        return generations / names[-1] if names else None
+    def _generations(self) -> list[Location]:
+        return [self._copies / name for name in self._copies.names(_GENERATION_PREFIX)]
+
+    def _compacted_dates(self) -> dict[str | None, Location]:
+        """The newest copy of each date."""
+        return dict(partition for generation in self._generations() for partition in self._partitions_in(generation))
 
     def _covered(self) -> set[str]:
-        compacted = self._compacted()
-        return set(json.loads((compacted / _COVERED_FILE).read_text())) if compacted else set()
+        generations = self._generations()
+        return set(json.loads((generations[-1] / _COVERED_FILE).read_text())) if generations else set()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -41,21 +41,21 @@ class ServingTable(Table):
         self._subject, self._day = spec.key[:2]
         self._buckets_if_new = buckets
 
-    def lookup(self, subject: str | None, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The rows of one lookup value, between two dates if given, both included."""
-        shard, day = F.col("shard"), F.col(self._day)
+    def lookup(self, subject: str | None, first_day: date, last_day: date) -> DataFrame:
+        """The rows of one lookup value between two dates, both included."""
+        self._require()
         wanted = F.lit(subject).cast("string")
-        rows = self.read().where(shard.endswith(self._bucket_suffix(wanted)) & F.col(self._subject).eqNullSafe(wanted))
-        month = F.substring_index(shard, "_", 1)
-        if first_day:
-            rows = rows.where((month >= _month(first_day)) & (day >= first_day))
-        if last_day:
-            rows = rows.where((month <= _month(last_day)) & (day <= last_day))
-        return rows
+        (suffix,) = self.spark.sql("VALUES (0)").select(self._bucket_suffix(wanted)).first()
+        months = range(12 * first_day.year + first_day.month - 1, 12 * last_day.year + last_day.month)
+        shards = [_month(date(month // 12, month % 12 + 1, 1)) + suffix for month in months]
+        rows = self._read_partitions(shard for shard in shards if self._folder_of(shard).exists())
+        return rows.where(F.col(self._subject).eqNullSafe(wanted) & F.col(self._day).between(first_day, last_day))
 
     def read(self, dates: Dates = None) -> DataFrame:
-        rows = super().read()
-        return rows if dates is None else rows.where(self._in_months_of(dates) & on_dates(self._day, dates))
+        if dates is None:
+            return super().read()
+        self._require()
+        return self._read_partitions(self._scope(dates)).where(on_dates(self._day, dates))
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert new keys and replace the rows of existing ones. Returns the number of rows given."""
@@ -70,17 +70,16 @@ class ServingTable(Table):
         with cached(self._stamped(rows)) as fresh:
             shard_rows = dict(fresh.groupBy("shard").count().collect())
             if shard_rows:
-                touched = self.read().where(F.col("shard").isin(list(shard_rows)))
+                touched = self._read_partitions(self._scope(None) & set(shard_rows))
                 self._replace(lacking_key_in(touched, fresh, group).unionByName(fresh), set())
         return sum(shard_rows.values())
 
     def overwrite(self, rows: DataFrame, dates: Dates = None) -> int:
         """Replace the whole table, or all rows of the given dates. Returns the rows in the rewritten shards."""
-        if dates is None or not self.exists():
+        if dates is None:
             return super().overwrite(rows)
-        months = {_month(day) for day in dates}
-        shards = {shard for shard, _ in self.partition_folders() if shard.partition("_")[0] in months}
-        other_days = self.read().where(self._in_months_of(dates) & ~on_dates(self._day, dates))
+        shards = self._scope(dates)
+        other_days = self._read_partitions(shards).where(~on_dates(self._day, dates))
         return self._replace(other_days.unionByName(self._stamped(rows)), shards)
 
     @cached_property
@@ -94,8 +93,13 @@ class ServingTable(Table):
     def _bucket_suffix(self, subject: Column) -> Column:
         return F.concat(F.lit("_"), hash_bucket(self._buckets, subject).cast("string"))
 
-    def _in_months_of(self, dates: Collection[date | None]) -> Column:
-        return F.substring_index("shard", "_", 1).isin(sorted({_month(day) for day in dates}))
+    def _scope(self, dates: Dates) -> set[str]:
+        """The stored shards of the months of these dates, or all of them."""
+        shards = super()._scope(None)
+        if dates is None:
+            return shards
+        months = {_month(day) for day in dates}
+        return {shard for shard in shards if shard.partition("_")[0] in months}
 
     def _stamped(self, rows: DataFrame, *extra: str) -> DataFrame:
         month = F.expr(f"coalesce(left(CAST(`{self._day}` AS string), 7), '{_UNDATED}')")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -68,9 +68,8 @@ class Table:
 
     def read(self, dates: Dates = None) -> DataFrame:
         """The stored rows: all that have not expired, or those in the partitions of the given dates."""
-        if not self.exists():
-            raise MissingTableError(f"table {self.spec.zone}/{self.spec.name} has not been written yet")
-        rows = self._scan()
+        self._require()
+        rows = self._scan(dates)
         if cutoff := self.retained_from():
             rows = rows.where(F.coalesce(F.col(self.spec.partition) >= cutoff, F.lit(True)))
         return rows if dates is None else rows.where(on_dates(self.spec.partition, dates))
@@ -82,7 +81,7 @@ class Table:
         return count
 
     def overwrite(self, rows: DataFrame, dates: Dates = None) -> int:
-        """Replace the whole table, or exactly the partitions of the given dates, and return the rows written.
+        """Replace the whole table, or the partitions of the rows and of the given dates. Returns the rows written.
 
         A partition in that scope for which there is no new row ends up empty. Partitions are swapped only once all
         new files are written, so the new rows of a partitioned table may derive from its old ones.
@@ -112,12 +111,17 @@ class Table:
 
     def partition_folders(self) -> list[tuple[str | None, Location]]:
         """Each partition's value, as text, with its folder."""
-        prefix = f"{self.spec.partition}="
-        return [
-            (None if name == prefix + _NULL_PARTITION else name.removeprefix(prefix), folder / name)
-            for folder in self.data_folders()
-            for name in folder.names(prefix)
-        ]
+        return self._partitions_in(self.location)
+
+    def dates_backed_by(self, source: Table) -> Dates:
+        """The scope in which to overwrite this table with rows made from all of `source`.
+
+        Later zones keep rows for longer, and a date that has expired in the source must not be emptied here.
+        """
+        cutoff = source.retained_from()
+        if cutoff is None:
+            return None
+        return {day for value, _ in self.partition_folders() if (day := as_date(value)) is None or day >= cutoff}
 
     def retained_from(self) -> date | None:
         """The date before which rows have expired, if any have."""
@@ -129,8 +133,31 @@ class Table:
         if cutoff > (self.retained_from() or date.min):
             (self.location / _CUTOFFS_FOLDER / cutoff.isoformat()).write_text("")
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.types)).parquet(self.location.path)
+    def _require(self) -> None:
+        if not self.exists():
+            raise MissingTableError(f"table {self.spec.zone}/{self.spec.name} has not been written yet")
+
+    def _scan(self, dates: Dates) -> DataFrame:
+        """At least the rows of these dates. Naming their folders spares Spark a listing of all other files."""
+        if dates is None:
+            return self._read_folders(self.location, [self.location])
+        return self._read_partitions(self._scope(dates))
+
+    def _read_partitions(self, values: Iterable[str]) -> DataFrame:
+        return self._read_folders(self.location, [self._folder_of(value) for value in sorted(values)])
+
+    def _read_folders(self, base: Location, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
+            return self._no_rows()
+        return self.spark.read.schema(ddl(self.types)).option("basePath", base.path).parquet(*map(str, folders))
+
+    def _folder_of(self, value: str) -> Location:
+        return self.location / f"{self.spec.partition}={value}"
+
+    def _partitions_in(self, folder: Location) -> list[tuple[str | None, Location]]:
+        prefix = f"{self.spec.partition}="
+        values = [name.removeprefix(prefix) for name in folder.names(prefix)]
+        return [(None if value == _NULL_PARTITION else value, folder / f"{prefix}{value}") for value in values]
 
     def _stamped(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.selectExpr(*[f"{value} AS `{name}`" for name, value in self._stored_values.items()], *extra)
@@ -180,13 +207,17 @@ class Table:
         """Spark's overwrite passes over a partition that gets no rows, so its empty result is written separately."""
 
         def write_empty(value: str) -> None:
-            folder = self.location / f"{self.spec.partition}={value}"
-            self._no_rows().drop(self.spec.partition).write.mode("overwrite").parquet(folder.path)
+            self._no_rows().drop(self.spec.partition).write.mode("overwrite").parquet(self._folder_of(value).path)
 
         side_by_side(self.spark, [partial(write_empty, value) for value in sorted(without_rows)])
         self.create()
 
 
+def as_date(partition_value: str | None) -> date | None:
+    """The date that a partition stands for."""
+    return None if partition_value is None else date.fromisoformat(partition_value)
+
+
 def _write(
     rows: DataFrame,
     target: Location,

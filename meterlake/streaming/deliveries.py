@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from meterlake.catalog import INBOX_LINES
 from meterlake.lake import Lake
-from meterlake.operators.joins import lacking_key_in
+from meterlake.operators.joins import join_on
 from meterlake.sources import text_files
 from meterlake.storage.batch_table import BatchTable
 from meterlake.storage.location import Location
+from meterlake.storage.scratch import materialize
 from meterlake.streaming.running import RunningStream
 
 
@@ -23,7 +24,8 @@ def stage_deliveries(table: BatchTable, rows: DataFrame, batches: int | None = N
     Each `ingest_ts` becomes a batch or, given a number of batches, each of so many equal spans of landing time.
     """
     if table.labels():
-        rows = lacking_key_in(rows, table.read(), ["ingest_ts", "source_file"])
+        known = materialize(table.read().select("ingest_ts", "source_file").distinct())
+        rows = join_on(rows, known, known.columns, "left_anti")
     span_end = landed = F.unix_micros("ingest_ts")
     if batches:
         first, last = rows.agg(F.min(landed), F.max(landed)).first()

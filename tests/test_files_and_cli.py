@@ -73,7 +73,8 @@ def test_stages_run_one_by_one_from_files_to_lookups(spark, files, tmp_path, cap
 
     assert [row["daily_cost_usd"] for row in exported(tmp_path / "usage")] == ["2.0", "5.0"]
     assert [row["service"] for row in exported(tmp_path / "top-services")] == ["storage", "compute"]
-    assert str(lake[catalog.SERVING_REVENUE].lookup("acme").first().total_usd) == "13.20"
+    (august,) = lake[catalog.SERVING_REVENUE].lookup("acme", date(2024, 12, 31), date(2026, 1, 1)).collect()
+    assert str(august.total_usd) == "13.20"
     assert "silver/fact_usage_events" in capsys.readouterr().out
 
 

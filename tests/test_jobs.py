@@ -5,7 +5,18 @@ from datetime import date
 import pytest
 
 from meterlake import catalog
-from meterlake.jobs import CheckFailedError, audit, events, marts, reports, serving, snapshots, stages, upkeep
+from meterlake.jobs import (
+    CheckFailedError,
+    audit,
+    events,
+    marts,
+    reconciliation,
+    reports,
+    serving,
+    snapshots,
+    stages,
+    upkeep,
+)
 from meterlake.lake import Lake
 from meterlake.plans.anomalies import anomaly_mart
 from meterlake.plans.events import valid_events
@@ -141,9 +152,10 @@ def test_compaction_changes_no_row_even_if_it_is_interrupted_or_repeated(spark,
     deliver(1)
     assert_same_rows(rows_of(lake.contents(bronze.spec)), before)
 
-    deliver(2)
-    upkeep.compact_bronze(lake)
-    assert (bronze.read().count(), audit.data_files(bronze).count()) == (6, 2)
+    bronze.append(frame(spark, "usage_events", [event("b")]))
+    assert rows_of(upkeep.compact_bronze(lake)) == [(date(2025, 8, 10), 2, 1)]
+    assert (bronze.read().count(), audit.data_files(bronze).count()) == (5, 2)
+    assert upkeep.obsolete_folders(lake).read().count() == 4
 
 
 @pytest.mark.parametrize("temporary", [True, False], ids=["own lake", "given lake"])
@@ -175,6 +187,22 @@ def test_a_rebuild_spares_the_dates_that_bronze_no_longer_has(spark, lake, dates
     assert_same_rows(stored(lake, catalog.DAILY_USAGE, "usage_date", "org_name"), [(AUG_1, "Acme"), (AUG_3, "Renamed")])
 
 
+def test_expired_input_is_neither_lost_nor_erased_further_on(spark, lake):
+    days = {"old": "2025-08-01", "new": "2025-08-03"}
+    bronze = lake[catalog.BRONZE_EVENTS]
+    bronze.append(frame(spark, "usage_events", [event(name, day) for name, day in days.items()]))
+    events.rebuild_silver(lake, bronze.read(), dimensions(spark))
+    marts.build_anomaly_mart(lake)
+    for spec in (catalog.BRONZE_EVENTS, catalog.FACT_USAGE):
+        lake[spec].retain_from(AUG_2)
+
+    reconciliation.reconcile(lake, frame(spark, "usage_lines", [event_line(name, day) for name, day in days.items()]))
+    marts.build_anomaly_mart(lake)
+
+    assert reconciliation.balances(lake).read().first().landing_rows == 1
+    assert_same_rows(stored(lake, catalog.ANOMALY_MART, "usage_date"), [(AUG_1,), (AUG_3,)])
+
+
 def test_reports_are_written_even_when_empty_and_change_no_table(spark, lake, tmp_path):
     events.rebuild(lake, frame(spark, "usage_events", [event("a")]), dimensions(spark))
     lake[catalog.DIM_ORG].overwrite(dimensions(spark).orgs)

@@ -1,14 +1,30 @@
 """Every query that has a DuckDB statement returns exactly that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterlake import queries
 from meterlake.queries import sql
+from meterlake.storage.scratch import materialize
 from tests.comparing import assert_matches_sql
 
 QUERIES, STATEMENTS = queries.by_name(), sql.statements()
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_folder, request):
+    """The selected queries, run a few at a time: on so little data, one alone leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name):
+        return materialize(QUERIES[name](spark, awkward_folder))
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_statement(spark, awkward_folder, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), STATEMENTS[name], awkward_folder)
+def test_query_matches_its_statement(results, awkward_folder, name):
+    assert_matches_sql(results[name].result(), STATEMENTS[name], awkward_folder)
