@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         execute(spark, args)
-    except (CheckFailedError, MissingTableError) as error:
+    except (CheckFailedError, FileExistsError, MissingTableError) as error:
         raise SystemExit(f"meterlake: {error}") from error
     finally:
         scratch.release(spark)

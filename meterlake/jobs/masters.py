@@ -15,7 +15,6 @@ from meterlake.plans import masters
 from meterlake.plans.events import Dimensions
 from meterlake.session import side_by_side
 from meterlake.sources import schemas
-from meterlake.storage.scratch import materialize
 from meterlake.storage.table import Dates, TableSpec
 
 STAGE = "silver_masters"
@@ -38,11 +37,7 @@ def load_orgs(lake: Lake, snapshots: DataFrame) -> None:
     """Merge snapshots into the stored organisation history. Without one, they make a new history."""
     table = lake[catalog.DIM_ORG]
     with lake.log.step(STAGE, table.spec.name) as step:
-        if table.exists():
-            # The merge reads the very files that the write replaces, so it has to be complete first.
-            history = materialize(masters.org_history(snapshots, table.read(), lake.settings))
-        else:
-            history = masters.org_history(snapshots, settings=lake.settings)
+        history = masters.org_history(snapshots, table.read() if table.exists() else None, lake.settings)
         step.rows_in, step.rows_out = side_by_side(
             lake.spark, [current(snapshots, schemas.ORGS.key).count, partial(table.overwrite, history)]
         )

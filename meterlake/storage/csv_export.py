@@ -31,6 +31,7 @@ def write_csv(rows: DataFrame, folder: Location, name: str, order: Sequence[Colu
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
     flat = rows.withColumns({column: F.to_json(column) for column in nested})
     export = folder / name
+    export.claim()
     (flat.orderBy(*order) if order else flat).write.mode("overwrite").options(**_DIALECT).csv(export.path)
     return export
 

@@ -61,6 +61,14 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def claim(self) -> None:
+        """Note beside a folder that this library writes it. Refuses one that already holds someone else's files."""
+        note = self.parent / f".{self.name}.meterlake"
+        if not note.exists():
+            if any(not name.startswith("_") for name in self.names()):
+                raise FileExistsError(f"{self} holds files that meterlake did not write, so it will not be replaced")
+            note.write_text("")
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():

@@ -18,6 +18,9 @@ from meterlake.storage.location import Location
 type Dates = Collection[date | None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark clears a table without partitions before it writes, but swaps a partition only afterwards. Such a table is
+# therefore kept in a single folder of this name, so that a failed write leaves it as it was.
+_WHOLE = "whole"
 _SCHEMA_FILE = "_schema.ddl"
 _CUTOFFS_FOLDER = "_retained_from"
 _TIME_STAMPS = {"landing": "landed_at", "bronze": "loaded_at", "quarantine": "quarantined_at"}
@@ -54,7 +57,7 @@ class Table:
         self.types = spec.columns | {"run_id": "string", time_stamp: "timestamp"}
         self._stored_values = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in spec.columns.items()}
         self._stored_values |= {"run_id": f"'{run_id}'", time_stamp: "current_timestamp()"}
-        self._partitions = [spec.partition] if spec.partition else []
+        self._partition = spec.partition or _WHOLE
         self._order: Sequence[str] = ()
 
     def exists(self) -> bool:
@@ -76,7 +79,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
-        count = self._write_new(self._stamped(rows), self.location, self._partitions)
+        self.location.claim()
+        count = self._write_new(self._stamped(rows), self.location, [self._partition])
         self.create()
         return count
 
@@ -84,7 +88,7 @@ class Table:
         """Replace the whole table, or the partitions of the rows and of the given dates. Returns the rows written.
 
         A partition in that scope for which there is no new row ends up empty. Partitions are swapped only once all
-        new files are written, so the new rows of a partitioned table may derive from its old ones.
+        new files are written, so the new rows may derive from the old ones.
         """
         return self._replace(self._stamped(rows), self._scope(dates))
 
@@ -140,7 +144,7 @@ class Table:
     def _scan(self, dates: Dates) -> DataFrame:
         """At least the rows of these dates. Naming their folders spares Spark a listing of all other files."""
         if dates is None:
-            return self._read_folders(self.location, [self.location])
+            return self._read_folders(self.location, [self.location]).drop(_WHOLE)
         return self._read_partitions(self._scope(dates))
 
     def _read_partitions(self, values: Iterable[str]) -> DataFrame:
@@ -152,10 +156,10 @@ class Table:
         return self.spark.read.schema(ddl(self.types)).option("basePath", base.path).parquet(*map(str, folders))
 
     def _folder_of(self, value: str) -> Location:
-        return self.location / f"{self.spec.partition}={value}"
+        return self.location / f"{self._partition}={value}"
 
     def _partitions_in(self, folder: Location) -> list[tuple[str | None, Location]]:
-        prefix = f"{self.spec.partition}="
+        prefix = f"{self._partition}="
         values = [name.removeprefix(prefix) for name in folder.names(prefix)]
         return [(None if value == _NULL_PARTITION else value, folder / f"{prefix}{value}") for value in values]
 
@@ -167,7 +171,7 @@ class Table:
         return self.spark.range(0).selectExpr(*nulls)
 
     def _partition_text(self) -> str:
-        return f"coalesce(CAST(`{self.spec.partition}` AS string), '{_NULL_PARTITION}')"
+        return f"coalesce(CAST(`{self._partition}` AS string), '{_NULL_PARTITION}')"
 
     def _scope(self, dates: Dates) -> set[str]:
         """The stored partitions among the dates, or all of them, as they are spelled in folder names."""
@@ -178,11 +182,10 @@ class Table:
         return _write(stamped, target, "append", partitions, {"rows": "count(*)"}, self._order)["rows"]
 
     def _replace(self, stamped: DataFrame, scope: set[str]) -> int:
-        measures = {"rows": "count(*)"}
-        if scope:
-            measures["partitions"] = f"collect_set({self._partition_text()})"
-        seen = _write(stamped, self.location, "overwrite", self._partitions, measures, self._order)
-        self._finish_replacing(scope - set(seen.get("partitions", ())))
+        self.location.claim()
+        measures = {"rows": "count(*)", "partitions": f"collect_set({self._partition_text()})"}
+        seen = _write(stamped, self.location, "overwrite", [self._partition], measures, self._order)
+        self._finish_replacing(scope - set(seen["partitions"]))
         return seen["rows"]
 
     @staticmethod
@@ -191,6 +194,7 @@ class Table:
         cases: dict[str, list[str]] = {}
         measures = {}
         for table in tables:
+            table.location.claim()
             is_own = f"zone = '{table.spec.zone}'"
             for name, value in table._stored_values.items():
                 cases.setdefault(name, []).append(f"WHEN {is_own} THEN {value}")
@@ -198,7 +202,7 @@ class Table:
             measures[table.spec.zone] = f"collect_set(CASE WHEN {is_own} THEN {table._partition_text()} END)"
         stamped = rows.selectExpr("zone", *[f"CASE {' '.join(cases[name])} END AS `{name}`" for name in cases])
 
-        seen = _write(stamped, tables[0].location.parent, mode, ["zone", *tables[0]._partitions], measures)
+        seen = _write(stamped, tables[0].location.parent, mode, ["zone", tables[0]._partition], measures)
         for table, scope in zip(tables, scopes):
             table._finish_replacing(scope - set(seen[table.spec.zone]))
         return [seen[f"{table.spec.zone}_rows"] for table in tables]
@@ -207,7 +211,7 @@ class Table:
         """Spark's overwrite passes over a partition that gets no rows, so its empty result is written separately."""
 
         def write_empty(value: str) -> None:
-            self._no_rows().drop(self.spec.partition).write.mode("overwrite").parquet(self._folder_of(value).path)
+            self._no_rows().drop(self._partition).write.mode("overwrite").parquet(self._folder_of(value).path)
 
         side_by_side(self.spark, [partial(write_empty, value) for value in sorted(without_rows)])
         self.create()
@@ -231,7 +235,10 @@ def _write(
     Rebalancing gives a small partition one file, and spreads a large one over as many tasks as its size needs.
     """
     seen = Observation()
-    rows = rows.hint("rebalance", *partitions) if partitions else rows
+    if _WHOLE in partitions:
+        rows = rows.withColumn(_WHOLE, F.lit("table"))
+    elif partitions:
+        rows = rows.hint("rebalance", *partitions)
     rows = rows.observe(seen, *[F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()])
     rows = rows.sortWithinPartitions(*partitions, *order) if order else rows
     rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(target.path)

@@ -42,26 +42,23 @@ def measure_freshness(
     `within_target`. It takes up to one interval longer than the work itself, as the refresh waits for its next tick.
     """
     inbox, times = lake[INBOX_LINES], lake[DELIVERY_TIMES]
+    if inbox.labels() or lake[BRONZE_EVENTS].labels():
+        raise ValueError("freshness must be measured in a lake that has no events yet")
     times.create()
     staged, line_count = stage_deliveries(inbox, lines), lines.count()
-    refreshed_rows = {}
 
     def note_arrival(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy("ingest_ts").agg(*named(events=F.count("*"), in_gold_at=F.current_timestamp()))
         times.append_batch(deliveries, batch_id)
-        refreshed_rows[batch_id] = batch.count()
 
     with start_refresh(lake, every, lake.settings.serving, note_arrival) as refresh:
         landed_at = time.time()
         for delivery in staged:
             inbox.commit(delivery)
         with start_ingest(lake, every) as ingest:
-            while ingest.rows_read < line_count and not ingest.wait(1):
-                pass
+            ingest.wait_for_rows(line_count)
             seconds_to_bronze = time.time() - landed_at
-            stored_rows = lake[BRONZE_EVENTS].read().count()
-            while sum(refreshed_rows.values()) < stored_rows and not refresh.wait(1):
-                pass
+            refresh.wait_for_rows(ingest.rows_written)
 
     seconds_to_gold = F.unix_micros("in_gold_at") / 1e6 - landed_at
     return times.read().select(

@@ -75,6 +75,11 @@ class RunningStream:
             if ended or seconds:
                 return ended
 
+    def wait_for_rows(self, count: int) -> None:
+        """Block until so many rows are processed. Unlike `catch_up`, this needs no further tick of a slow timer."""
+        while self.rows_read < count and not self.wait(1):
+            pass
+
     def save_progress(self) -> None:
         """Store the figures of the batches completed since the last call; Spark remembers only the latest hundred."""
         reports = [json.loads(progress.json) for progress in self.query.recentProgress]

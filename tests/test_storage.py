@@ -22,6 +22,7 @@ from tests.samples import data_files
 
 COLUMNS = columns("org string, day date, item string, amount int")
 DATED = TableSpec("gold", "dated", COLUMNS, partition="day")
+WHOLE = TableSpec("silver", "unpartitioned", COLUMNS)
 BATCHED = BatchTableSpec("bronze", "batched", COLUMNS, partition="day")
 SERVED = ServingTableSpec("serving", "served", COLUMNS, ("org", "day", "item"))
 JAN_1, JAN_2, FEB_1 = date(2025, 1, 1), date(2025, 1, 2), date(2025, 2, 1)
@@ -32,7 +33,7 @@ def table_of(lake, rows):
     return lake.spark.createDataFrame(rows, ddl(COLUMNS))
 
 
-@pytest.mark.parametrize("spec", [DATED, BATCHED, SERVED], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", [DATED, WHOLE, BATCHED, SERVED], ids=lambda spec: spec.name)
 def test_an_empty_table_differs_from_a_missing_one(lake, spec):
     with pytest.raises(MissingTableError):
         lake[spec].read()
@@ -55,12 +56,26 @@ def test_overwriting_dates_empties_those_without_rows_and_spares_the_rest(lake,
     assert rows_of(lake.contents(spec)) == ROWS[:1]
 
 
-def test_a_failed_write_leaves_the_old_partitions(lake):
-    lake[DATED].overwrite(table_of(lake, ROWS))
+@pytest.mark.parametrize("spec", [DATED, WHOLE], ids=lambda spec: spec.name)
+def test_a_failed_write_leaves_the_old_rows_but_an_empty_one_does_not(lake, spec):
+    lake[spec].overwrite(table_of(lake, ROWS))
     failing = table_of(lake, ROWS).withColumn("amount", F.expr("IF(amount = 4, raise_error('disk on fire'), 0)"))
     with pytest.raises(Exception, match="disk on fire"):
-        lake[DATED].overwrite(failing)
-    assert_same_rows(rows_of(lake.contents(DATED)), ROWS)
+        lake[spec].overwrite(failing)
+    assert_same_rows(rows_of(lake.contents(spec)), ROWS)
+    lake[spec].overwrite(table_of(lake, []))
+    assert lake[spec].read().count() == 0
+
+
+def test_a_folder_with_someone_elses_files_is_never_replaced(lake):
+    theirs = Path(lake[WHOLE].location.path) / "notes.txt"
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError):
+        lake[WHOLE].overwrite(table_of(lake, ROWS))
+    with pytest.raises(FileExistsError):
+        write_csv(table_of(lake, ROWS), lake.root / WHOLE.zone, WHOLE.name)
+    assert theirs.read_text() == "keep"
 
 
 def test_a_batch_is_invisible_until_committed_and_is_added_once(lake):
