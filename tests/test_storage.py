@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import example, given, settings
@@ -146,6 +147,12 @@ def test_scratch_space_is_shared_and_nothing_else_is_ever_deleted(spark, tmp_pat
     assert scratch.discard(own) and not own.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def test_the_run_log_keeps_failures_and_earlier_runs(lake):
     with lake.log.step("load", "orders") as step:
         step.rows_in, step.counts = 3, {"flagged": 1}

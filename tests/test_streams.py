@@ -10,8 +10,7 @@ from meterlake.lake import Lake
 from meterlake.settings import DEDUP_METHODS, Settings
 from meterlake.storage.batch_table import BatchTable
 from meterlake.storage.location import Location
-from meterlake.streaming import alerts, freshness, ingest, merge, refresh
-from meterlake.streaming.running import stored_progress
+from meterlake.streaming import alerts, freshness, ingest, merge, refresh, running
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import data_files, event, event_line, frame, line, org, store_dimensions
 
@@ -79,7 +78,7 @@ def test_ingestion_survives_a_stop_and_accounts_for_every_line(spark, tmp_path,
 
     assert data_files(lake.root) == files
     assert_same_rows(stored(lake, catalog.BRONZE_EVENTS, "event_id", "event_date"), STORED)
-    progress = stored_progress(lake, ingest.STAGE).select("batch_no", "input_rows")
+    progress = ingest.progress(lake).select("batch_no", "input_rows")
     assert_same_rows(rows_of(progress), [(0, 5), (1, 2), (2, 4), (3, 3)])
 
     reconciliation.reconcile(lake, lines)
@@ -91,6 +90,17 @@ def test_ingestion_survives_a_stop_and_accounts_for_every_line(spark, tmp_path,
     assert [reconciliation.reinject_late_events(lake) for _ in range(2)] == [1, 0]
 
 
+def test_on_a_cluster_ids_are_remembered_off_the_heap_across_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "is_local", lambda _: False)
+    lake = Lake(spark, tmp_path, Settings(ingest_dedup="state"))
+    for number, ids in enumerate(["ab", "bc"]):
+        lines = frame(spark, "usage_lines", [event_line(name, delivered=number) for name in ids])
+        lake[catalog.INBOX_LINES].append(lines)
+        stream = drain(ingest.start_ingest(lake))
+    assert "rocksdb" in stream.query.lastProgress.json
+    assert_same_rows(stored(lake, catalog.BRONZE_EVENTS, "event_id"), [(name,) for name in "abc"])
+
+
 def test_of_conflicting_copies_in_one_delivery_the_first_is_stored(spark, lake):
     copies = [event_line("contested", cost_usd_increment=float(number)) for number in range(200)]
     lake[catalog.INBOX_LINES].append(frame(spark, "usage_lines", copies[::-1]).repartition(6))
