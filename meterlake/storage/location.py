@@ -77,11 +77,14 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. Readers see all of it or nothing."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

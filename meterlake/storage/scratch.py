@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from meterlake.session import is_local
 from meterlake.storage.location import Location
 
 _made_here: set[str] = set()
+_scope: ContextVar[Intermediates | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -41,9 +43,42 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and return them as a stored table.
 
-    This cuts their lineage, and it lets Spark choose join strategies by their measured size.
+    This cuts their lineage, and it lets Spark choose join strategies by their measured size. The table lasts until
+    the enclosing `intermediates` block ends or, outside any block, until `release`.
     """
-    path = (new_folder(rows.sparkSession, "rows") / "data").path
+    return _store(rows, partition_by, _scope.get())
+
+
+class Intermediates:
+    """The tables that one job has materialized for its own use."""
+
+    def __init__(self, outer: Intermediates | None):
+        self.outer = outer
+        self.folders: list[Location] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize the job's result on behalf of its caller, so that it outlasts the job."""
+        return _store(rows, (), self.outer)
+
+
+@contextmanager
+def intermediates() -> Iterator[Intermediates]:
+    """Delete the tables materialized in a block, or in a decorated function, when it ends."""
+    scope = Intermediates(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope.folders:
+            discard(folder)
+
+
+def _store(rows: DataFrame, partition_by: tuple[str, ...], owner: Intermediates | None) -> DataFrame:
+    folder = new_folder(rows.sparkSession, "rows")
+    if owner:
+        owner.folders.append(folder)
+    path = (folder / "data").path
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -64,6 +99,7 @@ def discard(location: Location) -> bool:
     if not inside or ".." in location.path.split("/"):
         return False
     location._file_system.delete(location._hadoop_path, True)
+    _made_here.discard(location.path)
     return True
 
 
@@ -71,4 +107,3 @@ def release(spark: SparkSession) -> None:
     """Delete all scratch space of this process. Call it once no result is going to be read any more."""
     for folder in tuple(_made_here):
         discard(Location(spark, folder))
-        _made_here.discard(folder)
