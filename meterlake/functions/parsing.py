@@ -69,12 +69,19 @@ def parse_as(text: ColumnOrName, data_type: str) -> Column:
 
 
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
-    """Text that is exactly one standard JSON object or array, as that struct or array type.
+    """Text that is exactly one standard JSON object or array, as that struct type or as `array<string>`.
 
     `from_json` stops after the first value and ignores what follows, so two lines glued together would pass as one
-    good line. Reading the text as the first of two list items makes anything left over an error.
+    good line. The text is therefore read as the first of two list items. The second holds the text's hash, which the
+    text cannot supply itself by closing the list early.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.from_json(listed, f"array<{data_type}>", _STANDARD_JSON)
-    whole = F.filter(F.array(items), lambda found: (F.size(found) == 2) & F.get(found, 1).isNull())
-    return F.get(F.get(whole, 0), 0)
+    seal, is_struct = F.xxhash64(text).cast("string"), data_type.startswith("struct<")
+    item_type = f"{data_type.removesuffix('>')}, _seal: string>" if is_struct else data_type
+    opening, closing = (',{"_seal":"', '"}]') if is_struct else (',["', '"]]')
+    listed = F.concat(F.lit("["), text, F.lit(opening), seal, F.lit(closing))
+
+    def is_sealed(items: Column) -> Column:
+        last = F.get(items, 1)
+        return (F.size(items) == 2) & ((last["_seal"] if is_struct else F.get(last, 0)) == seal)
+
+    return F.get(F.get(F.filter(F.array(F.from_json(listed, f"array<{item_type}>", _STANDARD_JSON)), is_sealed), 0), 0)

@@ -17,6 +17,7 @@ from meterlake.storage.scratch import materialize
 
 # Inner quotes are doubled, so a backslash is plain text.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "ragged"}
+_FIELD = '(?>"(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 
 
 def by_source(expression: Callable[[Source], Column], sources: Sequence[Source] = SOURCES) -> Column:
@@ -47,7 +48,9 @@ def split_fields(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataF
     def split(source: Source) -> Column:
         names = [f"field_{position}" for position in range(len(source.fields))]
         schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
-        return F.when(F.col("source_name") == source.name, F.from_csv("line_text", schema, _DIALECT))
+        # Spark's parser fails on a line with very many fields, so all surplus fields are reduced to one empty field.
+        declared = F.regexp_replace("line_text", rf"(?s)\A((?:{_FIELD},){{{len(names)}}}).*+", "$1")
+        return F.when(F.col("source_name") == source.name, F.from_csv(declared, schema, _DIALECT))
 
     def listed(source: Source) -> Column:
         fields = ", ".join(f"{source.name}.field_{position}" for position in range(len(source.fields)))

@@ -8,6 +8,8 @@ from meterlake.sources import schemas
 from tests.samples import csv_file, event, event_line, export, invoice, line, org, resource
 
 TRICKY_NAME = ' "Ñandú", \\ & Sons\r\n雲 '
+# Valid times whose UTC dates lie in the years 0 and 10000.
+FIRST_TIME, LAST_TIME = "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-03:00"
 TIMES = [
     "2025-08-10",
     " 2025-08-10 23:59:59.9999999 ",
@@ -65,6 +67,7 @@ TABLES = {
         line('\t{"EVENT_ID": "shouted", "event\\u005fid": "escaped", "nested": {"org_id": "inner"}} '),
         *map(line, ['{"event_id": "a"}{"event_id": "b"}', '{"event_id": "a"},{}', '{"event_id": "a"}]', "{'a': 1}"]),
         *map(line, ['[{"event_id": "listed"}]', "{}", "null", "7", "\t", "", "   "]),
+        line('{"event_id":"a"},null] junk'),
         line("", delivered=1),
         event_line("after-a-blank-delivery", "2025-06-01", delivered=2),
     ],
@@ -77,6 +80,7 @@ TABLES = {
                 "spoiled,Sound,,,,true,,,,,",
                 "padded,Padded,,,, true,2024-01-01 ,,,,1e2",
                 "wide,Wide,,,,,,,,,,",
+                'endless,"End, less",,,,,,,,,7' + ",x" * 24_990,
                 "narrow,Narrow,,,,,,,,",
                 " ,Space,,,,,2023-02-29,,,,NaN",
                 ",,,,,,,,,,",
@@ -134,3 +138,20 @@ TABLES = {
     "marketing_touches": [{"touch_id": "silent", "org_id": "acme", "converted": True, **export()}],
     "nps_surveys": [{"org_id": "acme", "survey_date": date(2024, 12, 31), "nps_score": -inf, **export()}],
 }
+
+# Kept apart from the others: the last possible time would make every later event late, and end every trailing window.
+EXTREME_TABLES = {
+    "usage_events": [event("first", FIRST_TIME), event("usual"), event("last", LAST_TIME, 1)],
+    "usage_lines": [
+        event_line("first", FIRST_TIME),
+        event_line("usual"),
+        line('{"event_id":"a"},null] junk'),
+        event_line("last", LAST_TIME, 1),
+    ],
+    "csv_lines": [
+        *csv_file(schemas.ORGS, ["acme,Acme,,,,,,,,,", 'endless,"End, less",,,,,,,,,7' + ",x" * 24_990]),
+        *csv_file(schemas.RESOURCES, ["vm-1,acme,,,,,"]),
+    ],
+    "customer_orgs": [org()],
+    "cloud_resources": [resource()],
+}

@@ -59,6 +59,7 @@ def test_a_date_ends_at_midnight_utc_also_before_1970(spark):
 
 def test_json_must_be_standard_and_end_with_its_value(spark):
     broken = ['["a"] x', '["a"]["b"]', '["a"],["b"]', '["a"]]', "['a']", '["a",]', "[NaN]", '{"a": 1}', "null", ""]
+    broken += ['["a"],null] junk', '["a"],["0"]] junk']
     expected = {' ["a", null, 1] ': ["a", None, "1"], "[]": []} | dict.fromkeys(broken)
     assert evaluate(spark, parse_json("text", "array<string>"), expected) == expected
 
