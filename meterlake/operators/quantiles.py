@@ -56,6 +56,10 @@ class Histogram:
         """Whether every group is small enough to be sorted in one task."""
         return self.widest <= self.values_per_task
 
+    @property
+    def pieces_per_cut(self) -> int:
+        return min(_BINS, self.values_per_task)
+
     def derive(self, rows: DataFrame) -> Histogram:
         """A histogram made from this one by changing values or leaving rows out."""
         return replace(self, rows=rows.select(*self.keys, "value", "weight"))
@@ -80,6 +84,24 @@ class Histogram:
         found = [F.min(F.when(running > rank, value)).alias(name) for name, rank in ranks.items()]
         return self._accumulated(rows).groupBy(*self.keys).agg(F.max("total").alias("total"), *found)
 
+    def whole_bins(self) -> DataFrame:
+        """One bin per group. A bin has `size` values from `value` to `top`, their `weight`, and their sum `amount`."""
+        return self.rows.groupBy(*self.keys).agg(*_bin_summary())
+
+    def cut(self, bins: DataFrame) -> DataFrame:
+        """Cut each bin into about its number of `pieces`, or into its single values if they are fewer; 0 keeps it."""
+        to_cut = bins.where("pieces > 0").selectExpr(*self.keys, "value AS low", "top AS high", "size", "pieces")
+        # The top value is always set apart, so each cut makes progress. Halving keeps the differences finite.
+        piece = F.expr("""CASE WHEN size <= pieces THEN value WHEN value = high THEN -1
+            ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * pieces) END""")
+        finer = (
+            join_on(self.rows, to_cut, self.keys)
+            .where("value BETWEEN low AND high")
+            .groupBy(*self.keys, "low", piece.alias("piece"))
+            .agg(*_bin_summary())
+        )
+        return bins.where("pieces = 0").drop("pieces").unionByName(finer.drop("low", "piece"))
+
     def _accumulated(self, rows: DataFrame) -> DataFrame:
         ascending = Window.partitionBy(*self.keys).orderBy("value")
         weight = F.sum("weight")
@@ -92,33 +114,19 @@ class Histogram:
 
     def _narrowed(self, ranks: Sequence[Column]) -> DataFrame:
         """A small histogram with the same values at these ranks: each row stands for a bin from `value` to `top`."""
-        keys = list(self.keys)
-        summary = named(value=F.min("value"), top=F.max("value"), weight=F.sum("weight"), size=F.count("*"))
-        ascending = Window.partitionBy(*keys).orderBy("value")
+        ascending = Window.partitionBy(*self.keys).orderBy("value")
         before = F.lag("running", default=0).over(ascending)
         holds_rank = F.exists(F.array(*ranks), lambda rank: (F.col("before") <= rank) & (rank < F.col("running")))
+        pieces = F.when(holds_rank & F.expr("value < top"), self.pieces_per_cut).otherwise(0).alias("pieces")
 
-        bins = self.rows.groupBy(*keys).agg(*summary)
+        bins = self.whole_bins()
         while True:
-            bins = materialize(
-                self._accumulated(bins)
-                .withColumn("before", before)
-                .select(*keys, "value", "top", "weight", "size", (holds_rank & F.expr("value < top")).alias("is_open"))
-            )
-            to_cut = bins.where("is_open").select(*keys, *named(low=F.col("value"), high=F.col("top")), "size")
-            if to_cut.isEmpty():
-                return bins.select(*keys, "value", "weight")
-            pieces = (
-                join_on(self.rows, to_cut, keys)
-                .where("value BETWEEN low AND high")
-                .groupBy(*keys, "low", self._piece().alias("piece"))
-                .agg(*summary)
-            )
-            bins = bins.where("NOT is_open").drop("is_open").unionByName(pieces.drop("low", "piece"))
-
-    def _piece(self) -> Column:
-        """Which piece of its bin a value falls into. The top value is always set apart, so each cut makes progress."""
-        pieces = min(_BINS, self.values_per_task)
-        # Halving first keeps the differences finite for any pair of doubles.
-        return F.expr(f"""CASE WHEN size <= {pieces} THEN value WHEN value = high THEN -1
-            ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {pieces}) END""")
+            bins = materialize(self._accumulated(bins).withColumn("before", before).select(*bins.columns, pieces))
+            if bins.where("pieces > 0").isEmpty():
+                return bins.select(*self.keys, "value", "weight")
+            bins = self.cut(bins)
+
+
+def _bin_summary() -> list[Column]:
+    amount = F.sum(F.col("value") * F.col("weight"))
+    return named(value=F.min("value"), top=F.max("value"), weight=F.sum("weight"), size=F.count("*"), amount=amount)

@@ -12,10 +12,11 @@ from meterlake.catalog import ANOMALY_MART, DAILY_KEY
 from meterlake.functions.measures import named, percent, rounded_total, total
 from meterlake.operators.isolation_forest import with_anomaly_score
 from meterlake.operators.joins import join_on
-from meterlake.operators.outliers import approx_median_and_mad, median_and_mad, robust_z, trim_outliers, with_baseline
+from meterlake.operators.outliers import approx_median_and_mad, median_and_mad, robust_z, with_baseline
 from meterlake.operators.quantiles import Histogram
 from meterlake.operators.ranking import number_rows, top_rows
 from meterlake.operators.regression import least_absolute_slope
+from meterlake.operators.trimming import trim_outliers
 from meterlake.plans.usage import by_usage_date, daily_key_order
 from meterlake.settings import DEFAULTS, Settings
 from meterlake.storage.scratch import materialize

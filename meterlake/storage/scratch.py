@@ -33,18 +33,15 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder that belongs to this process."""
-    folder = shared_folder(spark) / f"meterlake-{purpose}-{uuid.uuid4().hex}"
-    folder.make_folder()
-    _made_here.add(folder.path)
-    return folder
+    """A new, empty folder. It lasts until the enclosing `intermediates` block ends or, outside any, until `release`."""
+    return _new_folder(spark, purpose, _scope.get())
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and return them as a stored table.
 
-    This cuts their lineage, and it lets Spark choose join strategies by their measured size. The table lasts until
-    the enclosing `intermediates` block ends or, outside any block, until `release`.
+    This cuts their lineage, and it lets Spark choose join strategies by their measured size. The table lasts as long
+    as a `new_folder`.
     """
     return _store(rows, partition_by, _scope.get())
 
@@ -63,7 +60,7 @@ class Intermediates:
 
 @contextmanager
 def intermediates() -> Iterator[Intermediates]:
-    """Delete the tables materialized in a block, or in a decorated function, when it ends."""
+    """Delete the tables and folders that are made in a block, or in a decorated function, when it ends."""
     scope = Intermediates(_scope.get())
     token = _scope.set(scope)
     try:
@@ -74,11 +71,17 @@ def intermediates() -> Iterator[Intermediates]:
             discard(folder)
 
 
-def _store(rows: DataFrame, partition_by: tuple[str, ...], owner: Intermediates | None) -> DataFrame:
-    folder = new_folder(rows.sparkSession, "rows")
+def _new_folder(spark: SparkSession, purpose: str, owner: Intermediates | None) -> Location:
+    folder = shared_folder(spark) / f"meterlake-{purpose}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    _made_here.add(folder.path)
     if owner:
         owner.folders.append(folder)
-    path = (folder / "data").path
+    return folder
+
+
+def _store(rows: DataFrame, partition_by: tuple[str, ...], owner: Intermediates | None) -> DataFrame:
+    path = (_new_folder(rows.sparkSession, "rows", owner) / "data").path
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

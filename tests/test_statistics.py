@@ -1,15 +1,18 @@
 """Quantiles, outliers and models, against brute force. A tiny task size forces the paths meant for huge groups."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators.isolation_forest import with_anomaly_score
-from meterlake.operators.outliers import median_and_mad, robust_z, trim_outliers, with_baseline
+from meterlake.operators.outliers import median_and_mad, robust_z, with_baseline
 from meterlake.operators.quantiles import VALUES_PER_TASK, Histogram
 from meterlake.operators.regression import held_out_probability, least_absolute_slope
+from meterlake.operators.trimming import trim_outliers
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import spark_jobs
 
 draw = np.random.default_rng(4)
 GROUPS = {
@@ -56,6 +59,16 @@ def test_trimming_repeats_until_no_outlier_is_left(spark, values_per_task):
     assert_same_rows(rows_of(trim_outliers(histogram, 3.5)), expected)
 
 
+def test_trimming_a_long_tail_takes_few_jobs_however_many_passes(spark):
+    values = np.random.default_rng(9).lognormal(0, 1.5, 60_000)
+    rows = spark.createDataFrame(pa.table({"name": ["tail"] * len(values), "cost": values}))
+    histogram = Histogram.of(rows, ["name"], "cost", values_per_task=20_000)
+    with spark_jobs(spark) as jobs:
+        trimmed = rows_of(trim_outliers(histogram, 3.5))
+    assert_same_rows(trimmed, [("tail", *brute_force.trimmed(values))])
+    assert trimmed[0][3] >= 10 and len(jobs) < 40
+
+
 def test_a_group_without_spread_has_no_outliers(costs):
     scored = with_baseline(costs, ["name"], "cost").where("name = 'mostly free'")
     assert rows_of(scored.agg(F.count("*"), F.max(F.abs(robust_z("cost"))))) == [(501, 0.0)]
