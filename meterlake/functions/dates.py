@@ -1,12 +1,16 @@
 """Calendar expressions that do not depend on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions import ColumnOrName
+from meterlake.functions import ColumnOrName, as_column
+
+# A date, its ISO text, or None for rows without one. A zone offset can move a valid time into the year 0 or 10000,
+# which Python's dates cannot hold, so dates that come from the data are always carried as text.
+type Day = date | str | None
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
@@ -22,8 +26,23 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
-def on_dates(column: str, dates: Collection[date | None]) -> Column:
+def day_text(day: ColumnOrName) -> Column:
+    """A date in the form in which it can be collected."""
+    return as_column(day).cast("string")
+
+
+def days_between(first_day: date, last_day: date) -> list[date]:
+    """The dates from one day to another, both included."""
+    return [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
+
+
+def is_before(day: Day, cutoff: date) -> bool:
+    """Whether a day is dated and earlier than the cutoff. Years after 9999 are written with a plus sign."""
+    return day is not None and not str(day).startswith("+") and str(day) < cutoff.isoformat()
+
+
+def on_dates(column: str, dates: Collection[Day]) -> Column:
     """Whether a date is one of those given, where None stands for rows without a date. Never null."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
+    listed = ", ".join(f"DATE '{day}'" for day in dates if day is not None)
     is_listed = f"`{column}` IN ({listed})" if listed else "false"
     return F.expr(f"`{column}` IS NULL OR {is_listed}" if None in dates else f"`{column}` IS NOT NULL AND {is_listed}")

@@ -7,35 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.dates import day_text
 from meterlake.operators.joins import join_on
 
 
 def merge_history(history: DataFrame | None, snapshots: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge any number of snapshots into a history, in one pass.
+    """Merge any number of snapshots, of any dates, into a history in one pass.
 
     `snapshots` has one row per key and `ingest_date`, with a `record_hash` of the tracked attributes. A hash unlike
     that of the version before opens a version and closes that one; absence closes nothing. A snapshot dated on the
-    first day of a version corrects that version. Snapshots from before the history's latest change are left out: they
-    are either merged already, or come too late to be placed between versions.
+    first day of a version corrects that version. `last_seen` is the date of the last snapshot that confirmed a version.
+
+    The history does not keep the snapshots that changed nothing. So a late snapshot that contradicts a version before
+    its `last_seen` must come together with the snapshots after it; otherwise computing the result fails.
 
     A key has at most one row per day, which bounds the windows.
     """
-    sightings = snapshots.withColumnRenamed("ingest_date", "valid_from")
+    sightings = snapshots.withColumnRenamed("ingest_date", "valid_from").withColumn("last_seen", F.col("valid_from"))
     if history is not None:
-        latest_change = history.agg(F.max("valid_from")).scalar()
-        sightings = sightings.where(F.coalesce(F.col("valid_from") >= latest_change, F.lit(True)))
-        version = [*key, "valid_from"]
-        standing = join_on(history.select(*sightings.columns), sightings.select(*version), version, "left_anti")
-        sightings = standing.unionByName(sightings)
+        sightings = _not_restated(history.select(*sightings.columns), sightings, key).unionByName(sightings)
 
     timeline = Window.partitionBy(*key).orderBy("valid_from")
-    return (
-        sightings.withColumn("_hash_before", F.lag("record_hash").over(timeline))
-        .where("record_hash IS DISTINCT FROM _hash_before")
-        .drop("_hash_before")
+    versions = (
+        sightings.withColumn("_opens", ~F.col("record_hash").eqNullSafe(F.lag("record_hash").over(timeline)))
+        .withColumn("_version", F.count_if("_opens").over(timeline))
+        .withColumn("last_seen", F.max("last_seen").over(Window.partitionBy(*key, "_version")))
+        .where("_opens")
+        .drop("_opens", "_version")
         .withColumn("valid_to", F.lead("valid_from").over(timeline))
         .withColumn("is_current", F.col("valid_to").isNull())
     )
+    if history is None:
+        return versions
+    problem = "the snapshot of %s contradicts what later ones said of %s; merge it together with those up to %s"
+    message = F.format_string(problem, day_text("valid_to"), F.to_json(F.struct(*key)), day_text("last_seen"))
+    return versions.where(F.assert_true(F.expr("is_current OR last_seen < valid_to"), message).isNull())
+
+
+def _not_restated(history: DataFrame, sightings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored versions, without any opening or last confirmation that the sightings of its day now replace."""
+    seen = sightings.select(*key, "valid_from", "last_seen", F.lit(True).alias("_restated"))
+    standing = join_on(history, seen.select(*key, "valid_from"), [*key, "valid_from"], "left_anti")
+    standing = join_on(standing, seen.drop("valid_from"), [*key, "last_seen"], "left")
+    return standing.withColumn("last_seen", F.expr("IF(_restated, valid_from, last_seen)")).drop("_restated")
 
 
 def join_version_on_day(facts: DataFrame, history: DataFrame, key: Sequence[str], day: str) -> DataFrame:

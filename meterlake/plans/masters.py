@@ -13,7 +13,7 @@ from meterlake.functions.text import currency_code, normalised
 from meterlake.operators.history import merge_history
 from meterlake.operators.snapshots import admitted, current, newest_statement
 from meterlake.settings import DEFAULTS, Settings
-from meterlake.sources.schemas import BILLING, ORGS, RESOURCES, SURVEYS, TICKETS, TOUCHES, USERS
+from meterlake.sources.schemas import BILLING, ORGS, RESOURCES, SNAPSHOT_ARRIVAL, SURVEYS, TICKETS, TOUCHES, USERS
 
 PERSONAL_DATA_TAG = "pii:true"
 
@@ -22,7 +22,7 @@ def org_history(snapshots: DataFrame, stored: DataFrame | None = None, settings:
     """Every version of every organisation: the cleaned snapshots, merged into the stored history if there is one."""
     attributes = {name: data_type for name, data_type in ORGS.fields.items() if name not in ORGS.key}
     plan_tier = normalised("plan_tier")
-    cleaned = admitted(snapshots, ORGS.key).select(*ORGS.fields, "ingest_date").withColumns(
+    cleaned = admitted(snapshots, ORGS.key).select(*ORGS.fields, *SNAPSHOT_ARRIVAL).withColumns(
         {
             "hq_region": normalised("hq_region"),
             "plan_tier": plan_tier,
@@ -31,7 +31,8 @@ def org_history(snapshots: DataFrame, stored: DataFrame | None = None, settings:
             "flag_plan_incoherent": (plan_tier == "enterprise") != F.col("is_enterprise"),
         }
     )
-    return merge_history(stored, cleaned.withColumn("record_hash", record_hash(attributes)), ORGS.key)
+    history = merge_history(stored, cleaned.withColumn("record_hash", record_hash(attributes)), ORGS.key)
+    return history.withColumn("ingest_date", F.col("valid_from"))
 
 
 def users(snapshots: DataFrame) -> DataFrame:

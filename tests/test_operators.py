@@ -61,9 +61,9 @@ def test_history_is_the_same_merged_at_once_in_turn_or_repeatedly(spark):
     sightings = [sighting for sighting in sightings if draw.random() < 0.7]
     expected = []
     for _, own in groupby(sightings, key=lambda row: row[0]):
-        versions = [next(run) for _, run in groupby(own, key=lambda row: row[1])]
-        ends = [version[2] for version in versions[1:]] + [None]
-        expected += [(*version, end, end is None) for version, end in zip(versions, ends)]
+        runs = [list(run) for _, run in groupby(own, key=lambda row: row[1])]
+        ends = [run[0][2] for run in runs[1:]] + [None]
+        expected += [(*run[0], run[-1][2], end, end is None) for run, end in zip(runs, ends)]
     snapshots = spark.createDataFrame(sightings, SNAPSHOT)
 
     history = None
@@ -78,13 +78,29 @@ def test_history_is_the_same_merged_at_once_in_turn_or_repeatedly(spark):
 def test_a_corrected_snapshot_replaces_the_version_of_its_day(spark):
     first = [(key, value, day(number)) for key in "xy" for number, value in [(1, "a"), (5, "typo")]]
     history = merge_history(None, spark.createDataFrame(first, SNAPSHOT), ["key"])
-    corrected = spark.createDataFrame([("x", "b", day(5)), ("y", "a", day(5)), ("x", "stale", day(3))], SNAPSHOT)
+    corrected = spark.createDataFrame([("x", "b", day(5)), ("y", "a", day(5))], SNAPSHOT)
     assert_same_rows(
-        rows_of(merge_history(history, corrected, ["key"])),
+        rows_of(merge_history(history, corrected, ["key"]).drop("last_seen")),
         [("x", "a", day(1), day(5), False), ("x", "b", day(5), None, True), ("y", "a", day(1), None, True)],
     )
 
 
+def test_an_older_snapshot_is_merged_or_refused_but_never_dropped(spark):
+    def merged(history, sightings):
+        rows = [(key, value, day(number)) for key, value, number in sightings]
+        return materialize(merge_history(history, spark.createDataFrame(rows, SNAPSHOT), ["key"]))
+
+    first = [("x", "a", 1), ("x", "b", 5), ("y", "a", 1), ("y", "a", 5), ("z", "a", 5)]
+    late = [("new", "a", 3), ("x", "between", 3), ("y", "a", 3), ("z", "a", 3)]
+    history = merged(None, first)
+    assert_same_rows(rows_of(merged(history, late)), rows_of(merged(None, first + late)))
+
+    contradicting = [("y", "b", 3)]
+    with pytest.raises(Exception, match="merge it together with those up to"):
+        merged(history, contradicting)
+    assert_same_rows(rows_of(merged(history, contradicting + first[3:])), rows_of(merged(None, first + contradicting)))
+
+
 def test_a_version_holds_from_its_first_day_until_the_next_begins(spark):
     history = merge_history(None, spark.createDataFrame([("x", "a", day(2)), ("x", "b", day(4))], SNAPSHOT), ["key"])
     facts = spark.createDataFrame([("x", day(number)) for number in range(1, 6)], "key string, used date")
