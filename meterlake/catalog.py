@@ -27,9 +27,20 @@ JUDGED_EVENTS = "judged_events"
 
 INBOX_LINES = BatchTableSpec("landing", "usage_lines", schemas.USAGE_LINES, ("source_file", "line_no"))
 INBOX_EVENTS = BatchTableSpec("landing", "usage_events", RAW_EVENT)
-BRONZE_EVENTS = BatchTableSpec("bronze", "usage_events", RAW_EVENT, ("event_id",), "event_date")
+LOADED_FILES = BatchTableSpec(
+    "landing", "loaded_files", columns("source_file string, total_bytes bigint, sha256 string"), ("source_file",)
+)
+TIMELY_EVENTS = BatchTableSpec("landing", "timely_events", RAW_EVENT | columns("newest_ts timestamp"))
+BRONZE_EVENTS = BatchTableSpec(
+    "bronze", "usage_events", RAW_EVENT, ("event_id",), "event_date", indexed=("event_id", "event_date", *EVENT_ARRIVAL)
+)
 MERGED_EVENTS = TableSpec(
-    "bronze", "merged_events", RAW_EVENT | columns("ingest_date date"), ("event_id",), "ingest_date"
+    "bronze",
+    "merged_events",
+    RAW_EVENT | columns("ingest_date date"),
+    ("event_id",),
+    "ingest_date",
+    sorted_by=("event_id",),
 )
 BRONZE_SNAPSHOTS = {
     source.name: TableSpec(
@@ -75,6 +86,7 @@ DIM_ORG = TableSpec(
     | columns("""flag_nps_out_of_range boolean, flag_plan_incoherent boolean, record_hash string, valid_from date,
         valid_to date, is_current boolean"""),
     ("org_id", "valid_from"),
+    lineage=SNAPSHOT_ARRIVAL | columns("last_seen date"),
 )
 DIM_USER = TableSpec(
     "silver",
@@ -82,6 +94,7 @@ DIM_USER = TableSpec(
     columns("""user_id string, org_id string, email_hash string, user_role string, active boolean, created_at date,
         last_login date, flag_login_inconsistent boolean"""),
     ("user_id",),
+    lineage=SNAPSHOT_ARRIVAL,
 )
 DIM_RESOURCE = TableSpec(
     "silver",
@@ -89,6 +102,7 @@ DIM_RESOURCE = TableSpec(
     columns("""resource_id string, org_id string, service string, cloud_region string, created_at date,
         resource_state string, tags array<string>, resource_has_pii boolean"""),
     ("resource_id",),
+    lineage=SNAPSHOT_ARRIVAL,
 )
 FACT_BILLING = TableSpec(
     "silver",
@@ -99,6 +113,7 @@ FACT_BILLING = TableSpec(
         flag_credits_imputed boolean, flag_credit_note boolean, flag_fx_suspicious boolean"""),
     ("invoice_id", "billing_month"),
     "billing_month",
+    lineage=SNAPSHOT_ARRIVAL,
 )
 FACT_USAGE = TableSpec(
     "silver", "fact_usage_events", USAGE_EVENT | EVENT_ARRIVAL, ("event_id",), "event_date", shared_folder=JUDGED_EVENTS
@@ -109,6 +124,7 @@ FACT_TICKETS = TableSpec(
     schemas.TICKETS.fields | columns("flag_csat_out_of_range boolean, ticket_month date"),
     ("ticket_id",),
     "ticket_month",
+    lineage=SNAPSHOT_ARRIVAL,
 )
 FACT_MARKETING = TableSpec(
     "silver",
@@ -116,6 +132,7 @@ FACT_MARKETING = TableSpec(
     schemas.TOUCHES.fields | columns("flag_converted_without_click boolean, touch_month date"),
     ("touch_id",),
     "touch_month",
+    lineage=SNAPSHOT_ARRIVAL,
 )
 FACT_NPS = TableSpec(
     "silver",
@@ -123,6 +140,7 @@ FACT_NPS = TableSpec(
     schemas.SURVEYS.fields | columns("flag_nps_out_of_range boolean, survey_month date"),
     schemas.SURVEYS.key,
     "survey_month",
+    lineage=SNAPSHOT_ARRIVAL,
 )
 
 # Gold
@@ -219,7 +237,7 @@ SERVING_TICKETS = ServingTableSpec(
 )
 
 TABLES = (
-    INBOX_LINES, INBOX_EVENTS, BRONZE_EVENTS, MERGED_EVENTS, *BRONZE_SNAPSHOTS.values(),
+    INBOX_LINES, INBOX_EVENTS, LOADED_FILES, TIMELY_EVENTS, BRONZE_EVENTS, MERGED_EVENTS, *BRONZE_SNAPSHOTS.values(),
     *REJECTED_RECORDS.values(), REJECTED_EVENTS, LATE_EVENTS, UNIDENTIFIED_EVENTS,
     DIM_ORG, DIM_USER, DIM_RESOURCE, FACT_BILLING, FACT_USAGE, FACT_TICKETS, FACT_MARKETING, FACT_NPS,
     DAILY_USAGE, ANOMALY_MART, REVENUE, GENAI_TOKENS, DAILY_TICKETS, COST_BASELINES, COST_ALERTS, DELIVERY_TIMES,

@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake import catalog, queries
-from meterlake.jobs import CheckFailedError, audit, events, manifests, masters, reports, serving, stages
+from meterlake import queries
+from meterlake.functions.dates import days_between
+from meterlake.jobs import CheckFailedError, audit, daily, events, manifests, masters, repair, reports, serving, stages
 from meterlake.lake import Lake
 from meterlake.session import build_session
 from meterlake.settings import DEFAULTS, Settings
@@ -59,11 +60,16 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     settings = ("--settings", "--lateness-days", "--no-serving")
     commands = {
         "run": (_run, "--landing", "--lake", "--stages", *settings),
+        "daily": (_daily, "--landing", "--lake", *settings),
         "follow": (_follow, "--landing", "--lake", "--every", *settings),
         "rebuild": (_rebuild, "--lake", "--from", "--to", *settings),
         "usage": (_usage, "--lake", "--org", "--from", "--to", "--output"),
         "top-services": (_top_services, "--lake", "--org", "--as-of", "--output"),
         "inventory": (_inventory, "--lake", "--output"),
+        "audit": (_audit, "--landing", "--lake", "--output", "--settings"),
+        "repair": (_repair, "--lake", "--settings"),
+        "rejects": (_rejects, "--lake", "--output"),
+        "lineage": (_lineage, "--lake", "--output"),
         "report": (_report, "--lake", "--reports"),
         "manifest": (_manifest, "--landing", "--reports"),
         "verify": (_verify, "--landing", "--reports"),
@@ -103,6 +109,12 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return steps.select("stage", "table_name", "rows_in", "rows_out", "rows_quarantine", "seconds")
 
 
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Load the CSV files that are new, publish the revenue and support marts, and list the files."""
+    for name in daily.run(_lake(spark, args), Location(spark, args.landing)):
+        print(name)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Stream new usage files through to the daily mart until interrupted. The lake needs its master data first."""
     with freshness.following(_lake(spark, args), Location(spark, args.landing), args.every) as streams:
@@ -113,8 +125,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of dates in Silver, the daily mart and its serving table under the stored master data."""
     lake = _lake(spark, args)
-    bronze = lake[catalog.BRONZE_EVENTS].read()
-    dates = events.rebuild_range(lake, bronze, masters.stored_dimensions(lake), args.first_day, args.last_day)
+    dates = days_between(args.first_day, args.last_day)
+    events.rebuild_from_bronze(lake, masters.stored_dimensions(lake), dates)
     if lake.settings.serving:
         serving.publish_daily_usage(lake, dates)
 
@@ -136,6 +148,28 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return audit.inventory(lake, specs).orderBy("table_name")
 
 
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the stored event tables with each other and with the landed lines, date by date."""
+    dates = repair.audit_against_landing(_lake(spark, args), Landing(spark, args.landing).usage_lines())
+    return dates.orderBy("consistent", "event_date")
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the dates on which the stored event tables disagree, and list them."""
+    for day in repair.repair(_lake(spark, args)):
+        print(day or "undated")
+
+
+def _rejects(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rejects of every stored quarantine per table, rule and reason."""
+    return audit.quarantine_summary(_lake(spark, args)).orderBy("table_name", "rule_id", "reason")
+
+
+def _lineage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Trace the stored master data back to the files and lines that it came from."""
+    return masters.lineage(_lake(spark, args))
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the lake's audit reports, samples and schemas."""
     return reports.export_lake_reports(_lake(spark, args), Location(spark, args.reports))

@@ -12,9 +12,10 @@ from meterlake.functions.measures import named, total
 from meterlake.lake import Lake
 from meterlake.operators.comparison import audit_keys
 from meterlake.operators.joins import union_all
+from meterlake.plans import quality
 from meterlake.session import side_by_side
 from meterlake.sources.schemas import columns
-from meterlake.storage.table import Table, TableSpec
+from meterlake.storage.table import MissingTableError, Table, TableSpec
 
 _AUDIT_COLUMNS = columns("table_name string, row_count bigint, duplicate_keys bigint")
 
@@ -48,6 +49,14 @@ def inventory(lake: Lake, tables: Mapping[str, TableSpec]) -> DataFrame:
     )
 
 
+def quarantine_summary(lake: Lake) -> DataFrame:
+    """The rejects of every stored quarantine, counted per table, rule and reason."""
+    stored = {table.spec.name: table.read() for table in lake.stored_tables() if table.spec.zone == "quarantine"}
+    if not stored:
+        raise MissingTableError("no quarantine has been written yet")
+    return quality.quarantine_summary(stored)
+
+
 def record_audit(lake: Lake, tables: Mapping[str, TableSpec]) -> None:
     """Store each table's rows and repeated keys as this run leaves them."""
 

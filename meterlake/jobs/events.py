@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.catalog import BRONZE_EVENTS, DAILY_USAGE, FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
-from meterlake.functions.dates import on_dates
+from meterlake.functions.dates import day_text, days_between, is_before, on_dates
 from meterlake.jobs import CheckFailedError
 from meterlake.lake import Lake
-from meterlake.operators.joins import join_on, lacking_key_in
+from meterlake.operators.joins import join_on, lacking_key_in, narrowed_to, union_all
 from meterlake.plans import events as event_plans
 from meterlake.plans.events import Dimensions
 from meterlake.plans.usage import daily_usage
 from meterlake.session import side_by_side
 from meterlake.storage.scratch import materialize
-from meterlake.storage.table import Dates, Table, as_date
+from meterlake.storage.table import Dates, Table
 
 
 def rebuild(
@@ -30,9 +30,16 @@ def rebuild(
     _write_mart(lake, dates, batch_id)
 
 
+def rebuild_from_bronze(lake: Lake, dimensions: Dimensions, dates: Dates, batch_id: int | None = None) -> None:
+    """Rebuild some dates from the lake's own Bronze. Of its other dates only the index of ids is read."""
+    bronze = lake[BRONZE_EVENTS]
+    events = union_all([bronze.read(dates), bronze.index().where(~on_dates("event_date", dates))])
+    rebuild(lake, events, dimensions, dates, batch_id)
+
+
 def rebuild_range(lake: Lake, events: DataFrame, dimensions: Dimensions, first_day: date, last_day: date) -> list[date]:
     """Rebuild and return the dates from one day to another, both included. Other dates keep their files."""
-    dates = [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
+    dates = days_between(first_day, last_day)
     rebuild(lake, events, dimensions, dates)
     return dates
 
@@ -45,7 +52,8 @@ def rebuild_silver(
     others = None
     if dates is not None:
         in_scope = on_dates("event_date", dates)
-        events, others = events.where(in_scope), events.where(~in_scope)
+        others = narrowed_to(events.where(~in_scope), events.where(in_scope), "event_id")
+        events = events.where(in_scope)
     _write_silver(lake, events, others, dimensions, partial(Table.overwrite_together, dates=dates), batch_id)
     return dates
 
@@ -53,7 +61,7 @@ def rebuild_silver(
 def extend(
     lake: Lake, fresh: DataFrame, earlier: DataFrame, dimensions: Dimensions, dates: Dates, batch_id: int | None = None
 ) -> None:
-    """Append raw events that arrived after all earlier ones to Silver or quarantine, and sum their dates again."""
+    """Append raw events to Silver or quarantine, given their ids' `earlier` copies, and sum their dates again."""
     _write_silver(lake, fresh, earlier, dimensions, Table.append_together, batch_id)
     _write_mart(lake, dates, batch_id, names_from=dimensions)
 
@@ -67,7 +75,7 @@ def replay_quarantine(lake: Lake, dimensions: Dimensions) -> DataFrame:
     silver, quarantine = lake[FACT_USAGE], lake[REJECTED_EVENTS]
     with lake.log.step("replay_quarantine", FACT_USAGE.name) as step:
         judged = materialize(event_plans.judge_again(quarantine.read(), dimensions, lake.settings))
-        changed_dates = F.collect_set(F.expr("CASE WHEN reason IS DISTINCT FROM first_reason THEN event_date END"))
+        changed_dates = F.collect_set(F.when(F.expr("reason IS DISTINCT FROM first_reason"), day_text("event_date")))
         step.rows_in, step.rows_quarantine, dates = judged.agg(F.count("*"), F.count("reason"), changed_dates).first()
         step.rows_out = step.rows_in - step.rows_quarantine
         if dates:
@@ -89,9 +97,7 @@ def _rebuildable(lake: Lake, dates: Dates) -> Dates:
     cutoff = bronze.retained_from()
     if cutoff is None:
         return dates
-    if dates is None:
-        dates = {as_date(value) for value, _ in bronze.partition_folders()}
-    return [day for day in dates if day is None or day >= cutoff]
+    return [day for day in (bronze.stored_dates() if dates is None else dates) if not is_before(day, cutoff)]
 
 
 def _write_silver(

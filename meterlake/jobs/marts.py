@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import catalog
@@ -13,11 +13,13 @@ from meterlake.functions.measures import named, total
 from meterlake.jobs import CheckFailedError
 from meterlake.lake import Lake
 from meterlake.plans import anomalies, customers, usage
+from meterlake.storage.scratch import intermediates, materialize
 from meterlake.storage.table import Table
 
 STAGE = "gold_marts"
 
 
+@intermediates()
 def build_anomaly_mart(lake: Lake, events: DataFrame | None = None) -> None:
     """Score all events afresh: any new event can move the baselines of all others."""
     mart = lake[catalog.ANOMALY_MART]
@@ -31,15 +33,12 @@ def build_anomaly_mart(lake: Lake, events: DataFrame | None = None) -> None:
         step.rows_in = step.counts["events"]
 
 
+@intermediates()
 def build_revenue(lake: Lake) -> None:
-    """Store monthly revenue, and fail unless the stored total equals that of the billing fact to the cent."""
-    mart, billing = lake[catalog.REVENUE], lake[catalog.FACT_BILLING]
-    with lake.log.step(STAGE, mart.spec.name) as step:
-        step.rows_out = _recompute(mart, customers.monthly_revenue, billing)
-        step.rows_in, invoiced = billing.read().agg(F.count("*"), total("total_usd")).first()
-        (stored,) = mart.read(mart.dates_backed_by(billing)).agg(total("total_usd")).first()
-        if stored != invoiced:
-            raise CheckFailedError(f"the revenue mart holds {stored} USD, but the invoices add up to {invoiced}")
+    """Store monthly revenue, unless its invoices or their total in cents differ from those of the billing fact."""
+    plan = _checked(customers.monthly_revenue, invoices=F.count("*"), total_usd=total("total_usd"))
+    with lake.log.step(STAGE, catalog.REVENUE.name) as step:
+        step.rows_out = _recompute(lake[catalog.REVENUE], plan, lake[catalog.FACT_BILLING])
 
 
 def build_genai_tokens(lake: Lake, events: DataFrame | None = None) -> None:
@@ -48,11 +47,25 @@ def build_genai_tokens(lake: Lake, events: DataFrame | None = None) -> None:
         step.rows_out = _recompute(lake[catalog.GENAI_TOKENS], usage.genai_tokens, lake[catalog.FACT_USAGE], events)
 
 
+@intermediates()
 def build_daily_tickets(lake: Lake, tickets: DataFrame | None = None) -> None:
-    """Store the daily support figures."""
-    mart = lake[catalog.DAILY_TICKETS]
-    with lake.log.step(STAGE, mart.spec.name) as step:
-        step.rows_out = _recompute(mart, customers.daily_tickets, lake[catalog.FACT_TICKETS], tickets)
+    """Store the daily support figures, unless their tickets or breaches differ from those of the ticket fact."""
+    plan = _checked(customers.daily_tickets, tickets=F.count("*"), sla_breaches=F.count_if("sla_breached"))
+    with lake.log.step(STAGE, catalog.DAILY_TICKETS.name) as step:
+        step.rows_out = _recompute(lake[catalog.DAILY_TICKETS], plan, lake[catalog.FACT_TICKETS], tickets)
+
+
+def _checked(plan: Callable[[DataFrame], DataFrame], **controls: Column) -> Callable[[DataFrame], DataFrame]:
+    """A plan that fails unless each named column of its result adds up to that aggregate of its input."""
+
+    def checked_plan(rows: DataFrame) -> DataFrame:
+        mart = materialize(plan(rows))
+        expected, found = rows.agg(*named(**controls)).first(), mart.agg(*map(total, controls)).first()
+        if tuple(found) != tuple(expected):
+            raise CheckFailedError(f"the mart adds up to {tuple(found)}, but its input to {expected.asDict()}")
+        return mart
+
+    return checked_plan
 
 
 def _recompute(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake import catalog
 from meterlake.lake import Lake
+from meterlake.operators.joins import union_all
 from meterlake.operators.snapshots import current
 from meterlake.plans import masters
 from meterlake.plans.events import Dimensions
@@ -86,10 +87,22 @@ def table_measures(lake: Lake, spec: TableSpec) -> DataFrame:
     return counts.select(F.lit(spec.name).alias("table_name"), "*").unpivot("table_name", None, "measure", "row_count")
 
 
+def lineage(lake: Lake) -> DataFrame:
+    """For every stored organisation version, user, resource and invoice, the export and line that it came from."""
+
+    def origins(spec: TableSpec) -> DataFrame:
+        natural_key, key_date, *_ = (*spec.key, "CAST(NULL AS date)")
+        subject = (f"'{spec.name}' AS table_name", f"{natural_key} AS natural_key", f"{key_date} AS key_date")
+        return lake[spec].read().selectExpr(*subject, *schemas.SNAPSHOT_ARRIVAL)
+
+    return union_all([origins(spec) for spec in MASTER_TABLES])
+
+
 def _replace(lake: Lake, spec: TableSpec, rows: DataFrame, dates: Dates = None) -> None:
-    """Store the result of a plan that turns each current row into one row."""
+    """Store the result of a plan that turns each current row into one row. Without any, a table keeps its state."""
     with lake.log.step(STAGE, spec.name) as step:
-        step.rows_in = step.rows_out = lake[spec].overwrite(rows, dates)
+        has_no_snapshot = lake[spec].exists() and rows.isEmpty()
+        step.rows_in = step.rows_out = 0 if has_no_snapshot else lake[spec].overwrite(rows, dates)
         step.counts = _counts(lake, spec).first().asDict()
 
 

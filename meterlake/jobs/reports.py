@@ -19,9 +19,10 @@ from meterlake.sources.landing import Landing
 from meterlake.sources.schemas import BILLING
 from meterlake.storage.csv_export import read_csv, write_csv
 from meterlake.storage.location import Location
-from meterlake.storage.scratch import materialize
+from meterlake.storage.scratch import intermediates, materialize
 
 
+@intermediates()
 def export_lake_reports(lake: Lake, folder: Location) -> DataFrame:
     """Write the lake's audit reports, samples and table schemas, and return the size of each report as written."""
     events, rejects = lake.contents(catalog.FACT_USAGE), lake.contents(catalog.REJECTED_EVENTS)
@@ -41,6 +42,7 @@ def export_lake_reports(lake: Lake, folder: Location) -> DataFrame:
     return _export(reports, folder)
 
 
+@intermediates()
 def export_landing_profile(landing: Landing, folder: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the profiles and the checksum manifest of all landed input, and return the size of each as written."""
     events, invoices = landing.usage_events(), landing.snapshots(BILLING)
@@ -63,6 +65,7 @@ def export_landing_profile(landing: Landing, folder: Location, settings: Setting
     return _export(reports, folder)
 
 
+@intermediates()
 def export_raw_usage(lines: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Write daily usage computed straight from JSON lines, and the number of lines per verdict. Returns the usage."""
     raw_events = materialize(raw_usage.read_raw_events(lines, settings))

@@ -35,7 +35,7 @@ def publish_daily_usage(lake: Lake, dates: Dates = None, batch_id: int | None =
         step.rows_out = served.overwrite(lake[catalog.DAILY_USAGE].read(dates), dates)
 
 
-def publish_trailing_cost(lake: Lake, daily: DataFrame, as_of: date | None = None) -> None:
+def publish_trailing_cost(lake: Lake, daily: DataFrame, as_of: date | str | None = None) -> None:
     """Publish the trailing window as of a date. An organisation's old figures for that date are replaced whole."""
     with lake.log.step(STAGE, catalog.SERVING_TRAILING.name) as step:
         trailing = usage.trailing_cost(daily, as_of, lake.settings.trailing_days)
@@ -43,7 +43,7 @@ def publish_trailing_cost(lake: Lake, daily: DataFrame, as_of: date | None = Non
 
 
 def publish_anomalies(lake: Lake, mart: DataFrame) -> None:
-    """Publish a mart's anomalies and withdraw all others. New baselines can clear any row, so no shard is spared."""
+    """Publish a mart's anomalies and withdraw all others. New baselines can clear any row, so no day is spared."""
     replace(lake, catalog.SERVING_ANOMALIES, mart.where("is_anomaly"))
 
 
@@ -54,6 +54,6 @@ def look_up_usage(lake: Lake, org_id: str | None, first_day: date, last_day: dat
     return rows.select("row_no", *catalog.DAILY_KEY, *amounts)
 
 
-def look_up_top_services(lake: Lake, org_id: str | None, as_of: date, count: int = 5) -> DataFrame:
+def look_up_top_services(lake: Lake, org_id: str | None, as_of: date | str, count: int = 5) -> DataFrame:
     """One organisation's costliest services in the trailing window that was published as of a date."""
     return usage.top_services(lake[catalog.SERVING_TRAILING].lookup(org_id, as_of, as_of), count)

@@ -15,17 +15,25 @@ from meterlake.operators.joins import union_all
 from meterlake.operators.rules import accepted, rejected
 from meterlake.operators.snapshots import newest_statement
 from meterlake.plans import admission
+from meterlake.plans.source_profiles import header_check
 from meterlake.session import side_by_side
 from meterlake.sources.schemas import SNAPSHOT_ARRIVAL, SOURCES, Source
-from meterlake.storage.scratch import cached, materialize
+from meterlake.storage.scratch import cached, intermediates, materialize
+from meterlake.storage.table import Table
 
 STAGE = "bronze_batch"
 
 
 def ingest_csv_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Load the snapshots in the lines into one Bronze table per source, and return every record's verdict."""
+    """Load the snapshots in the lines into one Bronze table per source, and return every record's verdict.
+
+    Fields bind by position whatever a header says, so the run log counts each source's files with a changed header.
+    """
     with lake.log.step(STAGE, "csv_lines") as step:
-        judged = materialize(admission.judge_csv_lines(lines), "source_name")
+        judged, step.counts = side_by_side(
+            lake.spark,
+            [lambda: materialize(admission.judge_csv_lines(lines), "source_name"), partial(_changed_headers, lines)],
+        )
         sizes = judged.groupBy("source_name", "ingest_date").count().collect()
         step.rows_out = sum(count for _, _, count in sizes)
 
@@ -57,9 +65,20 @@ def _store(lake: Lake, source: Source, judged: DataFrame, snapshot_sizes: Mappin
     if bronze.spec.partition == "ingest_date":
         admit = partial(bronze.overwrite, accepted(judged), dates)
     else:
-        admit = partial(bronze.overwrite_covered, newest_statement(accepted(judged), bronze.spec.partition))
+        admit = partial(bronze.overwrite_covered, _still_in_force(accepted(judged), bronze))
     with lake.log.step(STAGE, source.name) as step:
         step.rows_in = sum(snapshot_sizes.values())
         refuse = partial(quarantine.overwrite, rejected(judged), dates)
         step.rows_out, step.rows_quarantine = side_by_side(lake.spark, [admit, refuse])
         step.counts["restated_since"] = step.rows_in - step.rows_out - step.rows_quarantine
+
+
+def _still_in_force(rows: DataFrame, bronze: Table) -> DataFrame:
+    """Each period's newest statement among the rows, unless the table already holds a newer one."""
+    return newest_statement(rows, bronze.spec.partition, rivals=bronze.read() if bronze.exists() else None)
+
+
+@intermediates()
+def _changed_headers(lines: DataFrame) -> dict[str, int]:
+    changed = header_check(lines).where("NOT width_matches OR size(unmatched_columns) > 0")
+    return {f"changed_headers_{name}": files for name, files in changed.groupBy("source_name").count().collect()}

@@ -10,12 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import catalog
-from meterlake.jobs import CheckFailedError, audit, events, marts, masters, reconciliation, serving, snapshots, upkeep
+from meterlake.jobs import (
+    CheckFailedError,
+    audit,
+    daily,
+    events,
+    marts,
+    masters,
+    reconciliation,
+    serving,
+    snapshots,
+    upkeep,
+)
 from meterlake.lake import Lake
-from meterlake.plans import customers
 from meterlake.session import side_by_side
 from meterlake.sources import schemas
 from meterlake.sources.landing import Landing
+from meterlake.storage.scratch import intermediates
 from meterlake.streaming import ingest, refresh
 
 # The tables that a default run leaves, under the names that audits report them by.
@@ -42,7 +53,7 @@ def run(lake: Lake, landing: Landing, stages: Sequence[str] = DEFAULT_STAGES) ->
     if unknown := sorted(set(stages) - {*DEFAULT_STAGES, *FURTHER_STAGES}):
         raise ValueError(f"unknown stages: {', '.join(unknown)}")
     for place, stage in enumerate(stages):
-        with lake.log.step(stage, "*"):
+        with lake.log.step(stage, "*"), intermediates():
             _run_stage(lake, landing, stage, publish=lake.settings.serving and "serving" not in stages[place:])
 
 
@@ -71,7 +82,7 @@ def _run_stage(lake: Lake, landing: Landing, stage: str, publish: bool) -> None:
         case "silver_masters":
             masters.load_masters(lake, partial(snapshots.stored_snapshots, lake))
         case "bronze_stream":
-            ingest.ingest_lines(lake, landing.usage_lines())
+            ingest.ingest_landing(lake, landing)
         case "silver_gold":
             refresh.drain(lake, publish)
         case "reconcile":
@@ -108,21 +119,20 @@ def _publish_usage(lake: Lake) -> None:
 
 def _build_customer_marts(lake: Lake) -> None:
     """The support, marketing and promoter facts, and the revenue, generative AI and support marts."""
-    loads = [
-        (masters.load_tickets, schemas.TICKETS),
-        (masters.load_marketing, schemas.TOUCHES),
-        (masters.load_nps, schemas.SURVEYS),
+
+    def update_genai() -> None:
+        marts.build_genai_tokens(lake)
+        if lake.settings.serving:
+            serving.replace(lake, catalog.SERVING_GENAI, lake[catalog.GENAI_TOKENS].read())
+
+    updates = [
+        partial(daily.update_support, lake),
+        partial(daily.update_revenue, lake),
+        partial(masters.load_marketing, lake, snapshots.stored_snapshots(lake, schemas.TOUCHES)),
+        partial(masters.load_nps, lake, snapshots.stored_snapshots(lake, schemas.SURVEYS)),
+        update_genai,
     ]
-    side_by_side(lake.spark, [partial(load, lake, snapshots.stored_snapshots(lake, source)) for load, source in loads])
-    builds = (marts.build_revenue, marts.build_genai_tokens, marts.build_daily_tickets)
-    side_by_side(lake.spark, [partial(build, lake) for build in builds])
-    if lake.settings.serving:
-        published = [
-            (catalog.SERVING_REVENUE, lake[catalog.REVENUE].read()),
-            (catalog.SERVING_GENAI, lake[catalog.GENAI_TOKENS].read()),
-            (catalog.SERVING_TICKETS, customers.ticket_trend(lake[catalog.FACT_TICKETS].read())),
-        ]
-        side_by_side(lake.spark, [partial(serving.replace, lake, spec, rows) for spec, rows in published])
+    side_by_side(lake.spark, updates)
 
 
 def _streamed_rows(lake: Lake) -> int:

@@ -42,12 +42,11 @@ class Lake:
         return Lake(self.spark, self.root, self.settings, self.log.location)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        if isinstance(spec, ServingTableSpec):
-            return ServingTable(spec, self.root, self.run_id, self.settings.serving_buckets)
-        return (BatchTable if isinstance(spec, BatchTableSpec) else Table)(spec, self.root, self.run_id)
+        kind = {TableSpec: Table, BatchTableSpec: BatchTable, ServingTableSpec: ServingTable}[type(spec)]
+        return kind(spec, self.root, self.run_id)
 
     def contents(self, spec: TableSpec) -> DataFrame:
-        """A stored table's declared columns, without the run id and write time."""
+        """A stored table's declared columns, without lineage, run id and write time."""
         return self[spec].read().selectExpr(*spec.columns)
 
     def stored_tables(self) -> list[Table]:

@@ -16,17 +16,18 @@ def compare_tables(
     keys: Sequence[str],
     measures: Sequence[str],
     names: tuple[str, str] = ("left", "right"),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """One row that compares two tables with unique keys. A key that holds a null matches nothing.
 
     It has `<name>_keys` and `only_in_<name>` for each side, and `max_diff_<measure>`: the largest absolute difference
-    over matched rows, to 6 decimals.
+    over matched rows, to 6 decimals. With some keys in `per`, there is one such row for each of their values.
     """
     one, other = names
     paired = left.select(*keys, F.struct(*measures).alias(one)).join(
         right.select(*keys, F.struct(*measures).alias(other)), list(keys), "full_outer"
     )
-    return paired.agg(
+    return paired.groupBy(*per).agg(
         F.count(one).alias(f"{one}_keys"),
         F.count(other).alias(f"{other}_keys"),
         F.count_if(F.col(other).isNull()).alias(f"only_in_{one}"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, which keeps the left side's key columns.
@@ -25,6 +27,19 @@ def having_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose non-null key occurs in a batch, and by hash collision rarely a further one.
+
+    The range of the batch's keys reaches the scan, where it skips most of a sorted table if the batch is small or
+    keys rise with time. Up to MAX_BROADCAST_KEYS hashes are broadcast, so that the table is not shuffled.
+    """
+    count, lowest, highest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
+    hashes = batch.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_key_hash"))
+    hashes = F.broadcast(hashes) if count <= MAX_BROADCAST_KEYS else hashes.distinct()
+    in_range = history.where(F.col(key).between(lowest, highest))
+    return in_range.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
 def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`."""
     return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")

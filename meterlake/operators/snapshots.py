@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.dedup import keep_first
-from meterlake.operators.joins import join_on
+from meterlake.operators.joins import join_on, union_all
 
 POSITION = ("source_file", "line_no")
 
@@ -28,10 +28,12 @@ def current(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return admitted(newest_snapshot(rows.dropna(subset=list(key))), key)
 
 
-def newest_statement(rows: DataFrame, period: str) -> DataFrame:
+def newest_statement(rows: DataFrame, period: str, rivals: DataFrame | None = None) -> DataFrame:
     """For each period, null included, the rows of the newest snapshot that covers it.
 
-    A restatement thus replaces its period whole: a row that it leaves out is withdrawn.
+    A restatement thus replaces its period whole: a row that it leaves out is withdrawn. `rivals` are further rows
+    whose snapshots can be the newest, but which are not returned.
     """
-    newest = rows.groupBy(period).agg(F.max("ingest_date").alias("ingest_date"))
+    stated = union_all([part.select(period, "ingest_date") for part in (rows, rivals) if part is not None])
+    newest = stated.groupBy(period).agg(F.max("ingest_date").alias("ingest_date"))
     return join_on(rows, newest, [period, "ingest_date"], "left_semi")

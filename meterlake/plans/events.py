@@ -11,7 +11,7 @@ from meterlake.catalog import FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
 from meterlake.functions.parsing import parse_number
 from meterlake.functions.text import normalised
 from meterlake.operators.dedup import flag_first, keep_first
-from meterlake.operators.joins import having_key_in, join_on
+from meterlake.operators.joins import join_on, narrowed_to
 from meterlake.operators.rules import Rule, accepted, apply_rules, rejected
 from meterlake.plans import masters
 from meterlake.settings import DEFAULTS, Settings
@@ -49,17 +49,16 @@ def flag_arrivals(events: DataFrame, others: DataFrame | None = None) -> DataFra
     """The events, with `is_first` true on the first copy of each id.
 
     An id can be sent again in another batch or under another date. When the events are only a part of all there are,
-    the `others` therefore compete too. Of those, only the id and the place of arrival are read.
+    their ids' copies among the `others` compete too. Of those, only the id and the place of arrival are read.
     """
-    rivals = None if others is None else having_key_in(others, events, ["event_id"])
-    return flag_first(events, ["event_id"], EVENT_ARRIVAL, rivals)
+    return flag_first(events, ["event_id"], EVENT_ARRIVAL, others)
 
 
 def rival_copies(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The stored events that share an id with a candidate, with their `arrival` and the candidate's `own_arrival`."""
+    """The stored events that share an id with candidates, with their `arrival` and the first one's `own_arrival`."""
     arrival = F.struct(*EVENT_ARRIVAL)
-    own = candidates.select("event_id", arrival.alias("own_arrival"))
-    return join_on(stored.withColumn("arrival", arrival), own, ["event_id"])
+    own = first_arrivals(candidates).select("event_id", arrival.alias("own_arrival"))
+    return join_on(narrowed_to(stored, candidates, "event_id").withColumn("arrival", arrival), own, ["event_id"])
 
 
 def judge(arrivals: DataFrame, dimensions: Dimensions, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,6 +6,8 @@ as text, and screens lines before it looks for copies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def daily_usage(raw_events: DataFrame) -> DataFrame:
     return kept.groupBy(*DAILY_KEY).agg(*named(**{name: rounded_total(name) for name in _AMOUNTS}, events=F.count("*")))
 
 
-def compare_with_mart(mart: DataFrame, raw_daily: DataFrame) -> DataFrame:
-    """One row on where the layered mart and the raw computation disagree."""
+def compare_with_mart(mart: DataFrame, raw_daily: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row, or one `per` value of some keys, on where the layered mart and the raw computation disagree."""
     gold = mart.withColumns({"usage_date": F.col("usage_date").cast("string"), "cost_usd": F.col("daily_cost_usd")})
-    return compare_tables(gold, raw_daily, DAILY_KEY, [*_AMOUNTS, "events"], names=("gold", "raw"))
+    return compare_tables(gold, raw_daily, DAILY_KEY, [*_AMOUNTS, "events"], names=("gold", "raw"), per=per)

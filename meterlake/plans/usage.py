@@ -45,9 +45,9 @@ def daily_usage(events: DataFrame, org_attributes: Sequence[str] = ("org_name",
     return by_usage_date(events).groupBy(*DAILY_KEY, *org_attributes).agg(*measures)
 
 
-def trailing_cost(daily: DataFrame, as_of: date | None = None, days: int = DEFAULTS.trailing_days) -> DataFrame:
+def trailing_cost(daily: DataFrame, as_of: date | str | None = None, days: int = DEFAULTS.trailing_days) -> DataFrame:
     """Cost and requests per organisation and service over the days that end on `as_of`, by default the newest date."""
-    last_day = daily.agg(F.max("usage_date")).scalar() if as_of is None else F.lit(as_of)
+    last_day = daily.agg(F.max("usage_date")).scalar() if as_of is None else F.lit(as_of).cast("date")
     return (
         daily.withColumn("as_of_date", last_day)
         .withColumn("window_start", F.date_sub("as_of_date", days - 1))

@@ -21,6 +21,13 @@ def silver_masters_load(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([masters.table_measures(lake, spec) for spec in masters.MASTER_TABLES])
 
 
+def master_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The export, file and line behind every stored organisation version, user, resource and invoice."""
+    lake = Lake.temporary(spark)
+    masters.load_masters(lake, Landing(spark, folder).snapshots)
+    return masters.lineage(lake)
+
+
 def silver_org_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every organisation: the earlier snapshots are loaded together, and the newest is merged in."""
     lake, snapshots = Lake.temporary(spark), Landing(spark, folder).snapshots(schemas.ORGS)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import catalog
+from meterlake.jobs import audit, reconciliation, snapshots
 from meterlake.jobs import events as event_jobs
-from meterlake.jobs import reconciliation, snapshots
 from meterlake.lake import Lake
 from meterlake.operators.snapshots import current
 from meterlake.plans import events, masters, quality
@@ -43,8 +43,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
             lambda: event_jobs.rebuild_silver(lake, landing.usage_events(), dimensions_of(landing)),
         ],
     )
-    quarantines = [table for table in lake.stored_tables() if table.spec.zone == "quarantine"]
-    return quality.quarantine_summary({table.spec.name: table.read() for table in quarantines})
+    return audit.quarantine_summary(lake)
 
 
 def corrected_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,22 +15,18 @@ from meterlake.jobs import CheckFailedError, reconciliation
 from meterlake.lake import Lake
 from meterlake.operators.joins import union_all
 from meterlake.plans.completeness import LATE_RULE
-from meterlake.plans.events import first_arrivals
 from meterlake.queries.inputs import lake_with_dimensions
 from meterlake.session import side_by_side
 from meterlake.settings import DEFAULTS, Settings
 from meterlake.sources.landing import Landing
 from meterlake.streaming import alerts, freshness, ingest, merge, refresh
 from meterlake.streaming.deliveries import replay, stage_deliveries
-from meterlake.streaming.running import AT_ONCE, PROGRESS_COLUMNS
-
-# Where batch boundaries do not affect the result, a backlog is cheapest in few large batches.
-BACKLOG_BATCHES = 3
+from meterlake.streaming.running import AT_ONCE
 
 
 def bronze_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSON lines into Bronze without repeated ids or late events, and return one row per id."""
-    events = _bronze_by_id(_ingested(Landing(spark, folder)))
+    events = _ingested(Landing(spark, folder))[catalog.BRONZE_EVENTS].read()
     return events.select(
         "event_id", "event_ts", "event_date", "org_id", "resource_id", "service", "cloud_region", "metric",
         "value_raw", "unit", "cost_usd_increment", "schema_version", "carbon_kg", "genai_tokens",
@@ -39,8 +35,8 @@ def bronze_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Input rows, event time, watermark, late rows, state size and duration of each ingested batch."""
-    return ingest.progress(_ingested(Landing(spark, folder))).select(*PROGRESS_COLUMNS)
+    """Input rows, event time, watermark, late rows, state size and duration of ingesting each delivery."""
+    return ingest.progress(_ingested(Landing(spark, folder), Settings(landed_files_per_batch=None)))
 
 
 def reconcile_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +70,8 @@ def late_event_reinjection(spark: SparkSession, folder: str, lateness_days: int
     if not lake[catalog.LATE_EVENTS].read().where(F.col("rule_id") == LATE_RULE).isEmpty():
         raise CheckFailedError("late events remain after reinjection")
     reinjected = F.col("batch").startswith(reconciliation.REINJECTED_PREFIX)
-    return _bronze_by_id(lake).select("event_id", "ingest_ts", "event_date", reinjected.alias("reinjected"))
+    bronze = lake[catalog.BRONZE_EVENTS].read()
+    return bronze.select("event_id", "ingest_ts", "event_date", reinjected.alias("reinjected"))
 
 
 def stream_refresh_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +79,7 @@ def stream_refresh_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     landing = Landing(spark, folder)
     lake = lake_with_dimensions(landing)
     bronze = lake[catalog.BRONZE_EVENTS]
-    staged = stage_deliveries(bronze, landing.usage_events(), BACKLOG_BATCHES)
+    staged = stage_deliveries(bronze, landing.usage_events())
     with refresh.start_refresh(lake, AT_ONCE) as stream:
         replay(stream, bronze, staged)
     return lake.contents(catalog.DAILY_USAGE)
@@ -92,7 +89,7 @@ def stream_event_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the usage events batch by batch into a table with each id's first arrival, however late."""
     lake = Lake.temporary(spark)
     inbox = lake[catalog.INBOX_EVENTS]
-    staged = stage_deliveries(inbox, Landing(spark, folder).usage_events(), BACKLOG_BATCHES)
+    staged = stage_deliveries(inbox, Landing(spark, folder).usage_events())
     with merge.start_merge(lake, AT_ONCE) as stream:
         replay(stream, inbox, staged)
     return lake.contents(catalog.MERGED_EVENTS).drop("event_ts", "event_date", "ingest_date")
@@ -108,7 +105,7 @@ def stream_cost_alerts(
     staged, _ = side_by_side(
         spark,
         [
-            lambda: stage_deliveries(inbox, events.where(F.col("ingest_ts") >= since), BACKLOG_BATCHES),
+            lambda: stage_deliveries(inbox, events.where(F.col("ingest_ts") >= since)),
             lambda: alerts.store_baselines(lake, history),
         ],
     )
@@ -117,29 +114,29 @@ def stream_cost_alerts(
     return lake.contents(catalog.COST_ALERTS)
 
 
-def stream_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def stream_freshness(
+    spark: SparkSession,
+    folder: str,
+    every: str = freshness.TRIGGER_INTERVAL,
+    target_seconds: float = freshness.TARGET_SECONDS,
+) -> DataFrame:
     """Run ingestion and refresh together on a one-minute timer, and see whether events reach Gold in five minutes."""
     landing = Landing(spark, folder)
-    lake = lake_with_dimensions(landing, Settings(ingest_dedup="state"))
-    return freshness.measure_freshness(lake, landing.usage_lines())
+    lake = lake_with_dimensions(landing, Settings(ingest_dedup="state", bronze_files_per_batch=2000))
+    return freshness.measure_freshness(lake, landing.usage_lines(), every, target_seconds)
 
 
-def _ingested(landing: Landing, lateness_days: int = DEFAULTS.lateness_days) -> Lake:
-    lake = Lake.temporary(landing.spark, Settings(lateness_days=lateness_days, ingest_dedup="state"))
+def _ingested(landing: Landing, settings: Settings = DEFAULTS) -> Lake:
+    lake = Lake.temporary(landing.spark, settings)
     ingest.ingest_lines(lake, landing.usage_lines())
     return lake
 
 
 def _reconciled(landing: Landing, lateness_days: int = DEFAULTS.lateness_days, landed: DataFrame | None = None) -> Lake:
-    lake = _ingested(landing, lateness_days)
+    lake = _ingested(landing, Settings(lateness_days=lateness_days))
     reconciliation.reconcile(lake, landing.usage_lines(), landed)
     return lake
 
 
 def _balance(lake: Lake) -> DataFrame:
     return reconciliation.balances(lake).read().select(*reconciliation.BALANCE_COLUMNS)
-
-
-def _bronze_by_id(lake: Lake) -> DataFrame:
-    """The state store forgets an id once the watermark passes it, so a copy with a much later time is stored again."""
-    return first_arrivals(lake[catalog.BRONZE_EVENTS].read())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import catalog
+from meterlake.functions.dates import day_text
 from meterlake.functions.measures import rounded_total
 from meterlake.jobs import events as event_jobs
 from meterlake.jobs import marts, reports, serving
@@ -75,7 +76,7 @@ def top_services_lookup(spark: SparkSession, folder: str, org_id: str | None = N
     """Publish the 14-day costs and look up one organisation's costliest services, by default the biggest spender's."""
     lake = Lake.temporary(spark)
     serving.publish_trailing_cost(lake, _stored_daily_costs(spark, folder))
-    orgs = lake[catalog.SERVING_TRAILING].read().groupBy("org_id", "as_of_date")
+    orgs = lake[catalog.SERVING_TRAILING].read().groupBy("org_id", day_text("as_of_date"))
     spenders = orgs.agg(rounded_total("cost_14d_usd", 4).alias("cost")).orderBy(F.desc("cost"), "org_id")
     biggest, as_of, _ = spenders.first() or (None, date.today(), 0)
     return serving.look_up_top_services(lake, biggest if org_id is None else org_id, as_of, count)

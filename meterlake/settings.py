@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 DEDUP_METHODS = ("arrival", "state")
+DELIVERY_UNITS = ("time", "file")
 
 
 @dataclass(frozen=True)
@@ -22,9 +23,10 @@ class Settings:
         anomaly_threshold: Absolute robust z score above which a cost is an outlier.
         lateness_days: How far an event may lie behind the newest event time before ingestion drops it.
         ingest_dedup: How ingestion recognises a repeated id; see `meterlake.streaming.ingest`.
-        ingest_batches: Most micro-batches to spend on a backlog. Without it, each delivery is one batch.
+        delivery_unit: What lateness is counted in: all files that landed at the same `time`, or each `file` alone.
+        landed_files_per_batch: Most files in a micro-batch of landed input, or None. No result depends on it.
+        bronze_files_per_batch: The same for the stream that follows Bronze.
         serving: Whether runs publish the serving tables.
-        serving_buckets: Hash buckets of a new serving table. An existing table keeps its own number.
         trailing_days: Length of the trailing cost window.
     """
 
@@ -36,15 +38,17 @@ class Settings:
     anomaly_threshold: float = 3.5
     lateness_days: int = 62
     ingest_dedup: str = "arrival"
-    ingest_batches: int | None = None
+    delivery_unit: str = "time"
+    landed_files_per_batch: int | None = 10
+    bronze_files_per_batch: int | None = 200
     serving: bool = True
-    serving_buckets: int = 8
     trailing_days: int = 14
 
     def __post_init__(self) -> None:
-        if self.ingest_dedup not in DEDUP_METHODS:
-            raise ValueError(f"ingest_dedup must be one of {DEDUP_METHODS}, not {self.ingest_dedup!r}")
-        for name in ("lateness_days", "ingest_batches", "serving_buckets", "trailing_days"):
+        for name, choices in (("ingest_dedup", DEDUP_METHODS), ("delivery_unit", DELIVERY_UNITS)):
+            if getattr(self, name) not in choices:
+                raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
+        for name in ("lateness_days", "landed_files_per_batch", "bronze_files_per_batch", "trailing_days"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")

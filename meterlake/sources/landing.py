@@ -13,8 +13,6 @@ from meterlake.sources.csv_records import typed_records
 from meterlake.sources.json_events import parse_events, with_event_time
 from meterlake.storage.location import Location
 
-_ONE_TASK_BYTES = 32 * 2**20
-
 
 class Landing:
     """Reads each feed from the table `<folder>/<feed>.parquet` or, without it, from the text files in the folder.
@@ -26,27 +24,31 @@ class Landing:
         self.spark = prepare(spark)
         self.folder = Location(spark, folder)
 
+    def has_table(self, feed: str) -> bool:
+        """Whether a feed has landed as a table, and not as plain files."""
+        return self._table(feed).exists()
+
     def usage_lines(self) -> DataFrame:
         """Usage events that are still JSON text, one row per line."""
-        if self._table("usage_lines").exists():
-            return self._read_lines("usage_lines", schemas.USAGE_LINES)
+        if self.has_table("usage_lines"):
+            return self._read("usage_lines", schemas.USAGE_LINES)
         return text_files.read_usage_lines(self.folder)
 
     def csv_lines(self) -> DataFrame:
         """Snapshots that are still CSV text, one row per line."""
-        if self._table("csv_lines").exists():
-            return self._read_lines("csv_lines", schemas.CSV_LINES)
+        if self.has_table("csv_lines"):
+            return self._read("csv_lines", schemas.CSV_LINES)
         return text_files.read_csv_lines(self.folder)
 
     def usage_events(self) -> DataFrame:
         """Typed but uncleaned usage events, with `event_ts` and `event_date` where their time is valid."""
-        if self._table("usage_events").exists():
+        if self.has_table("usage_events"):
             return with_event_time(self._read("usage_events", schemas.EVENT_FIELDS | schemas.EVENT_ARRIVAL))
         return parse_events(self.usage_lines()).drop("line_text", "is_corrupt")
 
     def snapshots(self, source: schemas.Source) -> DataFrame:
         """All typed but uncleaned snapshots of a source. Malformed CSV records are not among them."""
-        if self._table(source.name).exists():
+        if self.has_table(source.name):
             return self._read(source.name, source.fields | schemas.SNAPSHOT_ARRIVAL)
         return typed_records(self.csv_lines(), source).where("corrupt_record IS NULL").drop("corrupt_record")
 
@@ -56,10 +58,3 @@ class Landing:
     def _read(self, feed: str, types: Mapping[str, str]) -> DataFrame:
         rows = self.spark.read.schema(schemas.ddl(types)).parquet(self._table(feed).path)
         return rows.withColumns({column: finite(column) for column in types if types[column] == "double"})
-
-    def _read_lines(self, feed: str, types: Mapping[str, str]) -> DataFrame:
-        """Parsing text costs far more than reading it, so a table too small for Spark to split is spread by hand."""
-        lines = self._read(feed, types)
-        if self._table(feed).is_smaller_than(_ONE_TASK_BYTES):
-            return lines.repartition(self.spark.sparkContext.defaultParallelism, "source_file", "line_no")
-        return lines

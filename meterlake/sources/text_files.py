@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Collection, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,29 +30,35 @@ FILE_NAMES = {
 }
 
 
-def read_csv_lines(folder: Location) -> DataFrame:
-    """The lines of all `.csv` files. A snapshot is dated by the first date in its path, or else by its file time."""
-    lines = number_lines(_located(folder.spark.read.options(**_matching("*.csv")).text(folder.path), folder))
-    sources = [F.when(base_name("source_file").rlike(f"^{start}"), source) for source, start in FILE_NAMES.items()]
-    dated = parse_date(F.regexp_extract("source_file", r"\d{4}-\d\d-\d\d", 0))
-    snapshot = {"source_name": F.coalesce(*sources), "ingest_date": F.coalesce(dated, utc_date("ingest_ts"))}
-    return lines.withColumns(snapshot).select(*schemas.CSV_LINES)
+def read_csv_lines(folder: Location, files: Collection[str] | None = None) -> DataFrame:
+    """The lines of all `.csv` files, or of those at the given paths below the folder; no other file is opened."""
+    located = _located(folder.spark.read.options(**_matching("*.csv")).text(folder.path), folder)
+    return number_lines(_only(located, files)).withColumns(_snapshot_of_file()).select(*schemas.CSV_LINES)
+
+
+def list_csv_files(folder: Location) -> DataFrame:
+    """The `source_file`, `source_name` and `ingest_date` of every `.csv` file, from a listing alone."""
+    files = _listing(folder, "*.csv").select(*named(source_file=_relative(folder), ingest_ts=F.col("modificationTime")))
+    return files.withColumns(_snapshot_of_file()).drop("ingest_ts")
 
 
 def read_usage_lines(folder: Location) -> DataFrame:
-    """The lines of all `.jsonl` files. Files that were written in the same minute are one delivery."""
+    """The lines of all `.jsonl` files. A file has landed at the time of its last change."""
     text = folder.spark.read.options(**_matching("*.jsonl")).text(folder.path)
     return number_lines(_located(text, folder)).select(*schemas.USAGE_LINES)
 
 
-def stream_usage_files(folder: Location, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of `.jsonl` files as they appear. Each batch can be passed to `number_lines`."""
-    reader = folder.spark.readStream.options(**_matching("*.jsonl"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_usage_files(folder: Location, files_per_batch: int | None) -> DataFrame:
+    """The lines of `.jsonl` files as they appear, oldest first. Each batch can be passed to `number_lines`."""
+    reader = folder.spark.readStream.options(**_matching("*.jsonl"), **stream_options(files_per_batch))
     return _located(reader.text(folder.path), folder)
 
 
+def stream_options(files_per_batch: int | None) -> dict[str, object]:
+    """Options for a stream of files. A file can be far older than the moment it appears, and must still be read."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+
+
 def number_lines(located: DataFrame) -> DataFrame:
     """Add `line_no`. A large file is read in blocks, so each block is numbered alone and then shifted."""
     block = ["source_file", "block_start"]
@@ -61,11 +73,45 @@ def number_lines(located: DataFrame) -> DataFrame:
     )
 
 
-def checksum_folder(folder: Location) -> DataFrame:
-    """The `total_bytes` and `sha256` of every file exactly as stored. Spark refuses files above 2 GB here."""
-    files = folder.spark.read.format("binaryFile").options(**_matching("*")).load(folder.path)
-    checksum = named(source_file=_relative(folder), total_bytes=F.col("length"), sha256=F.sha2("content", 256))
-    return files.select(*checksum)
+def checksum_folder(folder: Location, files: Collection[str] | None = None) -> DataFrame:
+    """The `total_bytes` and `sha256` of every file, or of those named, exactly as stored.
+
+    Executors read each file in chunks. Only on a file system that Arrow cannot open does Spark load each file whole,
+    which it refuses to do above 2 GB.
+    """
+
+    def hash_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(address)
+
+        def sha256(name: str) -> str:
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                return hashlib.file_digest(stream, "sha256").hexdigest()
+
+        for batch in batches:
+            yield batch.append_column("sha256", pa.array(map(sha256, batch["source_file"].to_pylist()), pa.string()))
+
+    listed = _listing(folder, "*").select(*named(source_file=_relative(folder), total_bytes=F.col("length")), "content")
+    listed, address = _only(listed, files), re.sub("^s3a:", "s3:", folder.uri())
+    try:
+        fs.FileSystem.from_uri(address)
+    except (OSError, pa.ArrowInvalid):
+        return listed.withColumn("sha256", F.sha2("content", 256)).drop("content")
+    return listed.drop("content").mapInArrow(hash_in_chunks, "source_file string, total_bytes bigint, sha256 string")
+
+
+def _listing(folder: Location, pattern: str) -> DataFrame:
+    return folder.spark.read.format("binaryFile").options(**_matching(pattern)).load(folder.path)
+
+
+def _only(rows: DataFrame, files: Collection[str] | None) -> DataFrame:
+    return rows if files is None else rows.where(F.col("source_file").isin(list(files)))
+
+
+def _snapshot_of_file() -> dict[str, Column]:
+    """A file's name gives its source. The first date in its path dates it, or else the time at which it landed."""
+    sources = [F.when(base_name("source_file").rlike(f"^{start}"), source) for source, start in FILE_NAMES.items()]
+    dated = parse_date(F.regexp_extract("source_file", r"\d{4}-\d\d-\d\d", 0))
+    return {"source_name": F.coalesce(*sources), "ingest_date": F.coalesce(dated, utc_date("ingest_ts"))}
 
 
 def _matching(pattern: str) -> dict[str, str]:
@@ -76,7 +122,7 @@ def _located(text: DataFrame, folder: Location) -> DataFrame:
     return text.select(
         *named(
             line_text=F.col("value"),
-            ingest_ts=F.date_trunc("minute", "_metadata.file_modification_time"),
+            ingest_ts=F.col("_metadata.file_modification_time"),
             source_file=_relative(folder),
             block_start=F.col("_metadata.file_block_start"),
         )

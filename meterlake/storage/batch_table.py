@@ -6,22 +6,29 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
+from meterlake.functions.dates import Day
 from meterlake.sources.schemas import ddl
+from meterlake.sources.text_files import stream_options
 from meterlake.storage.location import Location
-from meterlake.storage.table import Dates, Table, TableSpec, as_date
+from meterlake.storage.table import Dates, Table, TableSpec
 
 _BATCH_PREFIX = "batch="
 _GENERATION_PREFIX = "generation="
 _COVERED_FILE = "_batches.json"
+_INDEX_FOLDER = "_index/keys"
 
 
 @dataclass(frozen=True)
 class BatchTableSpec(TableSpec):
-    """A table laid out as `batch=<label>/<partition>=<date>/`."""
+    """A table laid out as `batch=<label>/<partition>=<date>/`.
+
+    The `indexed` columns are stored once more in each batch, in a few files that are sorted by the first of them.
+    """
+
+    indexed: tuple[str, ...] = ()
 
 
 class BatchTable(Table):
@@ -41,8 +48,11 @@ class BatchTable(Table):
         """The labels of all batches ever added."""
         return sorted({*self._covered(), *self._folder_labels()})
 
+    def batch_folder(self, label: object) -> Location:
+        return self.location / f"{_BATCH_PREFIX}{label}"
+
     def has_batch(self, label: object) -> bool:
-        return (self.location / f"{_BATCH_PREFIX}{label}").exists() or str(label) in self._covered()
+        return self.batch_folder(label).exists() or str(label) in self._covered()
 
     def append(self, rows: DataFrame) -> int:
         return self.append_batch(rows, uuid.uuid4().hex)
@@ -71,26 +81,37 @@ class BatchTable(Table):
     def commit(self, staged: Location) -> None:
         """Make a staged batch visible."""
         self.create()
+        if self.spec.indexed:
+            self._write_index(self._read_folders(staged.parent, [staged]), staged)
         staged.move_to(self.location / staged.name)
 
-    def stream(self) -> DataFrame:
-        """The rows of each batch as it is committed, without the columns that are only in folder names."""
+    def stream(self, files_per_batch: int | None) -> DataFrame:
+        """The rows of batches as they are committed, without the columns that are only in folder names."""
         self.create()
         in_files = {name: kind for name, kind in self.types.items() if name not in ("batch", self.spec.partition)}
-        # Staged files are older than the moment they appear, so they must not be taken for files seen long ago.
-        options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-        return self.spark.readStream.schema(ddl(in_files)).options(**options).parquet(self.location.path)
+        reader = self.spark.readStream.options(recursiveFileLookup="true", **stream_options(files_per_batch))
+        return reader.schema(ddl(in_files)).parquet(self.location.path)
+
+    def index(self, labels: Sequence[str] | None = None) -> DataFrame:
+        """The indexed columns of all unexpired rows. `labels` leaves out the uncompacted batches not among them."""
+        self._require()
+        batches = [batch for batch in self._loose_batches() if labels is None or _label_of(batch) in labels]
+        folders = [str(folder / _INDEX_FOLDER) for folder in [*self._generations()[-1:], *batches]]
+        no_keys = self._no_rows().select(*self.spec.indexed)
+        return self._unexpired(self.spark.read.schema(no_keys.schema).parquet(*folders)) if folders else no_keys
 
     def new_draft(self) -> Location:
         """An unused folder that no reader of the table sees."""
         return self.location / "_drafts" / uuid.uuid4().hex
 
-    def uncompacted_dates(self) -> set[date | None]:
+    def uncompacted_dates(self) -> set[Day]:
         """The dates that batches have added to since the last compaction."""
-        return {as_date(value) for batch in self._loose_batches() for value, _ in self._partitions_in(batch)}
+        return {day for batch in self._loose_batches() for day, _ in self._partitions_in(batch)}
 
     def adopt_compacted(self, draft: Location, covered: Sequence[str]) -> None:
         """Let a complete copy of all dates that the covered batches touch take their place, in one rename."""
+        if self.spec.indexed:
+            self._write_index(self.index(covered).repartitionByRange(*self.spec.indexed), draft)
         (draft / _COVERED_FILE).write_text(json.dumps(list(covered)))
         self._copies.make_folder()
         numbers = [int(generation.name.removeprefix(_GENERATION_PREFIX)) for generation in self._generations()]
@@ -99,6 +120,10 @@ class BatchTable(Table):
     def data_folders(self) -> list[Location]:
         return [*self._compacted_dates().values(), *self._loose_batches()]
 
+    def live_folders(self) -> list[Location]:
+        """The `data_folders`, and the index of the compacted rows."""
+        return [*self.data_folders(), *(generation / _INDEX_FOLDER for generation in self._generations()[-1:])]
+
     def partition_folders(self) -> list[tuple[str | None, Location]]:
         loose = [partition for batch in self._loose_batches() for partition in self._partitions_in(batch)]
         return [*self._compacted_dates().items(), *loose]
@@ -107,17 +132,26 @@ class BatchTable(Table):
         raise TypeError(f"{self.spec.name} only grows by batches")
 
     def _scan(self, dates: Dates) -> DataFrame:
-        rows = self._read_folders(self.location, self._loose_batches())
-        if compacted := list(self._compacted_dates().values()):
-            rows = rows.unionByName(self._read_folders(self._copies, compacted).drop("generation"))
+        loose, compacted = self._loose_batches(), self._compacted_dates()
+        if dates is not None:
+            wanted = {day and str(day) for day in dates}
+            loose = [folder for batch in loose for day, folder in self._partitions_in(batch) if day in wanted]
+            compacted = {day: folder for day, folder in compacted.items() if day in wanted}
+        rows = self._read_folders(self.location, loose)
+        if compacted:
+            rows = rows.unionByName(self._read_folders(self._copies, list(compacted.values())).drop("generation"))
         return rows
 
+    def _write_index(self, rows: DataFrame, folder: Location) -> None:
+        keys = rows.select(*self.spec.indexed).sortWithinPartitions(self.spec.indexed[0])
+        keys.write.parquet(str(folder / _INDEX_FOLDER))
+
     def _folder_labels(self) -> list[str]:
         return [name.removeprefix(_BATCH_PREFIX) for name in self.location.names(_BATCH_PREFIX)]
 
     def _loose_batches(self) -> list[Location]:
         covered = self._covered()
-        return [self.location / f"{_BATCH_PREFIX}{label}" for label in self._folder_labels() if label not in covered]
+        return [self.batch_folder(label) for label in self._folder_labels() if label not in covered]
 
     def _generations(self) -> list[Location]:
         return [self._copies / name for name in self._copies.names(_GENERATION_PREFIX)]
@@ -129,3 +163,7 @@ class BatchTable(Table):
     def _covered(self) -> set[str]:
         generations = self._generations()
         return set(json.loads((generations[-1] / _COVERED_FILE).read_text())) if generations else set()
+
+
+def _label_of(batch: Location) -> str:
+    return batch.name.removeprefix(_BATCH_PREFIX)

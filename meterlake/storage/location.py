@@ -41,16 +41,13 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full address, with scheme and host, and with special characters escaped."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def is_smaller_than(self, limit: int) -> bool:
-        """Whether the files here have fewer bytes than that. The listing ends as soon as the answer is known."""
-        files, seen = self._file_system.listFiles(self._hadoop_path, True), 0
-        while seen < limit and files.hasNext():
-            seen += files.next().getLen()
-        return seen < limit
-
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`, without dot files; none if it is missing."""
         if not self.exists():

@@ -5,57 +5,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.dates import on_dates
-from meterlake.functions.hashing import hash_bucket
+from meterlake.functions.dates import day_text
 from meterlake.operators.joins import lacking_key_in
-from meterlake.storage.location import Location
 from meterlake.storage.scratch import cached
-from meterlake.storage.table import Dates, Table, TableSpec
-
-_UNDATED = "undated"
+from meterlake.storage.table import Table, TableSpec
 
 
 @dataclass(frozen=True)
 class ServingTableSpec(TableSpec):
     """A table whose key starts with the column that lookups name, followed by the date that they range over."""
 
-    partition: str = "shard"
+    def __post_init__(self) -> None:
+        subject, day, *rest = self.key
+        object.__setattr__(self, "partition", day)
+        object.__setattr__(self, "sorted_by", (subject, *rest))
 
 
 class ServingTable(Table):
-    """Rows lie in one shard per month and hash bucket of the lookup column, sorted by key within files.
+    """Rows lie in one partition per day, sorted by key within files.
 
-    A lookup opens one shard per month it spans, and Parquet statistics narrow it further. An update rewrites only the
-    shards it touches. Repeating an update leaves the same rows.
+    A lookup opens only the days it spans, and Parquet statistics narrow it to a few pages of each. An update rewrites
+    only the days it touches. Repeating an update leaves the same rows.
     """
 
-    def __init__(self, spec: ServingTableSpec, root: Location, run_id: str, buckets: int):
-        super().__init__(spec, root, run_id)
-        self.types |= {"shard": "string"}
-        self._order = spec.key
-        self._subject, self._day = spec.key[:2]
-        self._buckets_if_new = buckets
-
-    def lookup(self, subject: str | None, first_day: date, last_day: date) -> DataFrame:
+    def lookup(self, subject: str | None, first_day: date | str, last_day: date | str) -> DataFrame:
         """The rows of one lookup value between two dates, both included."""
-        self._require()
-        wanted = F.lit(subject).cast("string")
-        (suffix,) = self.spark.sql("VALUES (0)").select(self._bucket_suffix(wanted)).first()
-        months = range(12 * first_day.year + first_day.month - 1, 12 * last_day.year + last_day.month)
-        shards = [_month(date(month // 12, month % 12 + 1, 1)) + suffix for month in months]
-        rows = self._read_partitions(shard for shard in shards if self._folder_of(shard).exists())
-        return rows.where(F.col(self._subject).eqNullSafe(wanted) & F.col(self._day).between(first_day, last_day))
-
-    def read(self, dates: Dates = None) -> DataFrame:
-        if dates is None:
-            return super().read()
-        self._require()
-        return self._read_partitions(self._scope(dates)).where(on_dates(self._day, dates))
+        days = [day for day in self.stored_dates() if day and str(first_day) <= day <= str(last_day)]
+        return self.read(days).where(F.col(self.spec.key[0]).eqNullSafe(subject))
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert new keys and replace the rows of existing ones. Returns the number of rows given."""
@@ -68,44 +48,7 @@ class ServingTable(Table):
         if not self.exists():
             return self.overwrite(rows)
         with cached(self._stamped(rows)) as fresh:
-            shard_rows = dict(fresh.groupBy("shard").count().collect())
-            if shard_rows:
-                touched = self._read_partitions(self._scope(None) & set(shard_rows))
-                self._replace(lacking_key_in(touched, fresh, group).unionByName(fresh), set())
-        return sum(shard_rows.values())
-
-    def overwrite(self, rows: DataFrame, dates: Dates = None) -> int:
-        """Replace the whole table, or all rows of the given dates. Returns the rows in the rewritten shards."""
-        if dates is None:
-            return super().overwrite(rows)
-        shards = self._scope(dates)
-        other_days = self._read_partitions(shards).where(~on_dates(self._day, dates))
-        return self._replace(other_days.unionByName(self._stamped(rows)), shards)
-
-    @cached_property
-    def _buckets(self) -> int:
-        """The number that the table was first written with; rows could not be found again under another."""
-        record = self.location / "_buckets"
-        if not record.exists():
-            record.write_text(str(self._buckets_if_new))
-        return int(record.read_text())
-
-    def _bucket_suffix(self, subject: Column) -> Column:
-        return F.concat(F.lit("_"), hash_bucket(self._buckets, subject).cast("string"))
-
-    def _scope(self, dates: Dates) -> set[str]:
-        """The stored shards of the months of these dates, or all of them."""
-        shards = super()._scope(None)
-        if dates is None:
-            return shards
-        months = {_month(day) for day in dates}
-        return {shard for shard in shards if shard.partition("_")[0] in months}
-
-    def _stamped(self, rows: DataFrame, *extra: str) -> DataFrame:
-        month = F.expr(f"coalesce(left(CAST(`{self._day}` AS string), 7), '{_UNDATED}')")
-        shard = F.concat(month, self._bucket_suffix(F.col(self._subject)))
-        return super()._stamped(rows, *extra).withColumn("shard", shard)
-
-
-def _month(day: date | None) -> str:
-    return day.isoformat()[:7] if day else _UNDATED
+            rows_per_day = dict(fresh.groupBy(day_text(self._partition)).count().collect())
+            if rows_per_day:
+                self._replace(lacking_key_in(self.read(rows_per_day), fresh, group).unionByName(fresh), set())
+        return sum(rows_per_day.values())

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.functions.dates import on_dates
+from meterlake.functions.dates import Day, is_before, on_dates
 from meterlake.session import side_by_side
 from meterlake.sources.schemas import ddl
 from meterlake.storage.location import Location
 
-type Dates = Collection[date | None] | None
+type Dates = Collection[Day] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark clears a table without partitions before it writes, but swaps a partition only afterwards. Such a table is
@@ -32,7 +32,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. Every stored row also gets the `run_id` and the time of the write.
+    """What a table holds. Besides its `columns`, a stored row has its `lineage`, `run_id` and time of writing.
 
     A table lies in `<zone>/<name>`, or in `<shared_folder>/zone=<zone>` if it is written together with others.
     """
@@ -43,6 +43,8 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition: str | None = None
     shared_folder: str | None = None
+    lineage: dict[str, str] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
 
 class Table:
@@ -54,11 +56,11 @@ class Table:
         folder = f"{spec.shared_folder}/zone={spec.zone}" if spec.shared_folder else f"{spec.zone}/{spec.name}"
         self.location = root / folder
         time_stamp = _TIME_STAMPS.get(spec.zone, "updated_at")
-        self.types = spec.columns | {"run_id": "string", time_stamp: "timestamp"}
-        self._stored_values = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in spec.columns.items()}
+        given = spec.columns | spec.lineage
+        self.types = given | {"run_id": "string", time_stamp: "timestamp"}
+        self._stored_values = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in given.items()}
         self._stored_values |= {"run_id": f"'{run_id}'", time_stamp: "current_timestamp()"}
         self._partition = spec.partition or _WHOLE
-        self._order: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether a write has ever completed. An empty table exists."""
@@ -72,9 +74,7 @@ class Table:
     def read(self, dates: Dates = None) -> DataFrame:
         """The stored rows: all that have not expired, or those in the partitions of the given dates."""
         self._require()
-        rows = self._scan(dates)
-        if cutoff := self.retained_from():
-            rows = rows.where(F.coalesce(F.col(self.spec.partition) >= cutoff, F.lit(True)))
+        rows = self._unexpired(self._scan(dates))
         return rows if dates is None else rows.where(on_dates(self.spec.partition, dates))
 
     def append(self, rows: DataFrame) -> int:
@@ -117,6 +117,10 @@ class Table:
         """Each partition's value, as text, with its folder."""
         return self._partitions_in(self.location)
 
+    def stored_dates(self) -> set[Day]:
+        """The dates that have a partition, even an empty or expired one."""
+        return {day for day, _ in self.partition_folders()}
+
     def dates_backed_by(self, source: Table) -> Dates:
         """The scope in which to overwrite this table with rows made from all of `source`.
 
@@ -125,7 +129,7 @@ class Table:
         cutoff = source.retained_from()
         if cutoff is None:
             return None
-        return {day for value, _ in self.partition_folders() if (day := as_date(value)) is None or day >= cutoff}
+        return {day for day in self.stored_dates() if not is_before(day, cutoff)}
 
     def retained_from(self) -> date | None:
         """The date before which rows have expired, if any have."""
@@ -141,6 +145,10 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"table {self.spec.zone}/{self.spec.name} has not been written yet")
 
+    def _unexpired(self, rows: DataFrame) -> DataFrame:
+        cutoff = self.retained_from()
+        return rows.where(F.coalesce(F.col(self.spec.partition) >= cutoff, F.lit(True))) if cutoff else rows
+
     def _scan(self, dates: Dates) -> DataFrame:
         """At least the rows of these dates. Naming their folders spares Spark a listing of all other files."""
         if dates is None:
@@ -179,12 +187,12 @@ class Table:
         return stored if dates is None else stored & {str(day or _NULL_PARTITION) for day in dates}
 
     def _write_new(self, stamped: DataFrame, target: Location, partitions: Sequence[str]) -> int:
-        return _write(stamped, target, "append", partitions, {"rows": "count(*)"}, self._order)["rows"]
+        return _write(stamped, target, "append", partitions, {"rows": "count(*)"}, self.spec.sorted_by)["rows"]
 
     def _replace(self, stamped: DataFrame, scope: set[str]) -> int:
         self.location.claim()
         measures = {"rows": "count(*)", "partitions": f"collect_set({self._partition_text()})"}
-        seen = _write(stamped, self.location, "overwrite", [self._partition], measures, self._order)
+        seen = _write(stamped, self.location, "overwrite", [self._partition], measures, self.spec.sorted_by)
         self._finish_replacing(scope - set(seen["partitions"]))
         return seen["rows"]
 
@@ -217,11 +225,6 @@ class Table:
         self.create()
 
 
-def as_date(partition_value: str | None) -> date | None:
-    """The date that a partition stands for."""
-    return None if partition_value is None else date.fromisoformat(partition_value)
-
-
 def _write(
     rows: DataFrame,
     target: Location,

@@ -13,12 +13,13 @@ from meterlake.operators.outliers import median_and_mad, robust_z
 from meterlake.operators.quantiles import Histogram
 from meterlake.plans.events import rival_copies, valid_events
 from meterlake.sources.schemas import EVENT_ARRIVAL
-from meterlake.storage.scratch import cached
+from meterlake.storage.scratch import cached, intermediates
 from meterlake.streaming.running import RunningStream
 
 STAGE = "cost_alerts"
 
 
+@intermediates()
 def store_baselines(lake: Lake, history: DataFrame) -> None:
     """Store the median and MAD of cost per service and metric, over the valid events among the raw ones given."""
     with lake.log.step(STAGE, COST_BASELINES.name) as step:
@@ -49,4 +50,4 @@ def start_alerts(lake: Lake, history: DataFrame, every: str | None = None) -> Ru
                 step.rows_out = alerts.append_batch(lacking_key_in(spikes, resent, ["event_id"]), batch_id)
         return step.rows_out
 
-    return RunningStream(lake, STAGE, inbox.stream(), alert, every)
+    return RunningStream(lake, STAGE, inbox.stream(lake.settings.landed_files_per_batch), alert, every)

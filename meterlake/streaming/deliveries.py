@@ -1,4 +1,4 @@
-"""Getting landed rows into the batch tables that streams read, in the order in which they arrived."""
+"""Getting rows that landed as a table into the batch tables that streams read, in the order in which they arrived."""
 
 from __future__ import annotations
 
@@ -8,50 +8,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.catalog import INBOX_LINES
-from meterlake.lake import Lake
 from meterlake.operators.joins import join_on
-from meterlake.sources import text_files
 from meterlake.storage.batch_table import BatchTable
 from meterlake.storage.location import Location
-from meterlake.storage.scratch import materialize
+from meterlake.storage.scratch import intermediates, materialize
 from meterlake.streaming.running import RunningStream
 
 
-def stage_deliveries(table: BatchTable, rows: DataFrame, batches: int | None = None) -> list[Location]:
-    """Stage the rows of the files that the table does not hold yet, and return the batches in arrival order.
-
-    Each `ingest_ts` becomes a batch or, given a number of batches, each of so many equal spans of landing time.
-    """
+@intermediates()
+def stage_deliveries(table: BatchTable, rows: DataFrame) -> list[Location]:
+    """Stage the rows of the files that the table does not hold yet, one batch per `ingest_ts`, in arrival order."""
     if table.labels():
         known = materialize(table.read().select("ingest_ts", "source_file").distinct())
         rows = join_on(rows, known, known.columns, "left_anti")
-    span_end = landed = F.unix_micros("ingest_ts")
-    if batches:
-        first, last = rows.agg(F.min(landed), F.max(landed)).first()
-        if first is not None:
-            span_end = landed + (last - landed) % ((last - first) // batches + 1)
-    label = F.concat(F.lit(f"{uuid.uuid4().hex[:8]}_"), span_end.cast("string"))
-    return sorted(table.stage(rows.withColumn("batch", label)), key=lambda batch: int(batch.name.rpartition("_")[2]))
+    label = F.concat(F.lit(f"{uuid.uuid4().hex[:8]}_"), F.unix_micros("ingest_ts").cast("string"))
+    return sorted(table.stage(rows.withColumn("batch", label)), key=landed_micros)
 
 
-def replay(stream: RunningStream, table: BatchTable, staged: Sequence[Location]) -> None:
-    """Commit staged batches one at a time, each when the stream has finished the one before.
+def landed_micros(staged: Location) -> int:
+    """The `ingest_ts` of a staged delivery."""
+    return int(staged.name.rpartition("_")[2])
 
-    At most one batch is ever waiting, so a stream sees the same batches however often it is stopped and resumed.
-    """
+
+def replay(stream: RunningStream, table: BatchTable, staged: Sequence[Location]) -> None:
+    """Commit staged deliveries one at a time, each when the stream has finished the one before."""
     stream.catch_up()
     for batch in staged:
         table.commit(batch)
         stream.catch_up()
-
-
-def start_file_feed(
-    lake: Lake, folder: Location, every: str | None = None, files_per_batch: int | None = None
-) -> RunningStream:
-    """Start copying the numbered lines of new `.jsonl` files under a folder into the lake's inbox."""
-
-    def land(batch: DataFrame, batch_id: int) -> int:
-        return lake[INBOX_LINES].append_batch(text_files.number_lines(batch), f"files_{batch_id}")
-
-    return RunningStream(lake, "file_feed", text_files.stream_usage_files(folder, files_per_batch), land, every)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from meterlake.catalog import BRONZE_EVENTS, DELIVERY_TIMES, INBOX_LINES
 from meterlake.functions.measures import named
 from meterlake.lake import Lake
+from meterlake.sources.schemas import columns
 from meterlake.storage.location import Location
-from meterlake.streaming.deliveries import stage_deliveries, start_file_feed
-from meterlake.streaming.ingest import start_ingest
+from meterlake.streaming.deliveries import landed_micros, stage_deliveries
+from meterlake.streaming.ingest import ledger, start_ingest
 from meterlake.streaming.refresh import start_refresh
 from meterlake.streaming.running import RunningStream
 
@@ -25,49 +26,60 @@ TARGET_SECONDS = 300
 @contextmanager
 def following(lake: Lake, folder: Location, every: str = TRIGGER_INTERVAL) -> Iterator[list[RunningStream]]:
     """For the length of a block, carry every new `.jsonl` file under a folder through to the mart and its lookups."""
-    with (
-        start_file_feed(lake, folder, every) as feed,
-        start_ingest(lake, every) as ingest,
-        start_refresh(lake, every, lake.settings.serving) as refresh,
-    ):
-        yield [feed, ingest, refresh]
+    with start_ingest(lake, every, folder) as ingest, start_refresh(lake, every, lake.settings.serving) as refresh:
+        yield [ingest, refresh]
 
 
 def measure_freshness(
-    lake: Lake, lines: DataFrame, every: str = TRIGGER_INTERVAL, target_seconds: float = TARGET_SECONDS
+    lake: Lake,
+    lines: DataFrame,
+    every: str = TRIGGER_INTERVAL,
+    target_seconds: float = TARGET_SECONDS,
+    seconds_apart: float = 5,
+    patience_seconds: float = 3600,
 ) -> DataFrame:
-    """Land all lines at once in a lake without events, and time each delivery's way through both timed streams.
+    """Land the deliveries among the lines one by one while both timed streams run, and time each one's way to the mart.
 
-    Returns per delivery its `events` in Bronze, the seconds until they were there and in the mart, and whether that was
-    `within_target`. It takes up to one interval longer than the work itself, as the refresh waits for its next tick.
+    The lake must have no events yet. Returns per delivery when it `landed_at`, its `events` in Bronze, the seconds
+    until the last of them was there and in the mart, and whether that was `within_target`. A stream that has not
+    caught up after `patience_seconds` raises TimeoutError.
     """
     inbox, times = lake[INBOX_LINES], lake[DELIVERY_TIMES]
     if inbox.labels() or lake[BRONZE_EVENTS].labels():
         raise ValueError("freshness must be measured in a lake that has no events yet")
     times.create()
+    landings = lake.journal("landings", columns("landed_micros bigint, landed_at double"))
     staged, line_count = stage_deliveries(inbox, lines), lines.count()
 
     def note_arrival(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy("ingest_ts").agg(*named(events=F.count("*"), in_gold_at=F.current_timestamp()))
         times.append_batch(deliveries, batch_id)
 
-    with start_refresh(lake, every, lake.settings.serving, note_arrival) as refresh:
-        landed_at = time.time()
-        for delivery in staged:
+    def land(deliveries: list[Location], pause: float) -> None:
+        for delivery in deliveries:
+            time.sleep(pause)
+            landings.append([{"landed_micros": landed_micros(delivery), "landed_at": time.time()}])
             inbox.commit(delivery)
+
+    with start_refresh(lake, every, lake.settings.serving, note_arrival) as refresh:
+        # A stream's first tick comes at once. It gets one delivery, and the others have to wait for the timer.
+        land(staged[:1], 0)
         with start_ingest(lake, every) as ingest:
-            ingest.wait_for_rows(line_count)
-            seconds_to_bronze = time.time() - landed_at
-            refresh.wait_for_rows(ingest.rows_written)
+            land(staged[1:], seconds_apart)
+            ingest.wait_for_rows(line_count, patience_seconds)
+            refresh.wait_for_rows(ingest.rows_written, patience_seconds)
 
-    seconds_to_gold = F.unix_micros("in_gold_at") / 1e6 - landed_at
-    return times.read().select(
-        "ingest_ts",
-        "events",
-        *named(
-            trigger_interval=F.lit(every),
-            seconds_to_bronze=F.lit(round(seconds_to_bronze, 1)),
-            seconds_to_gold=F.round(seconds_to_gold, 1),
-            within_target=seconds_to_gold <= target_seconds,
-        ),
+    in_bronze = ledger(lake).groupBy("landed_micros").agg(F.max("stored_at").alias("in_bronze_at"))
+    arrivals = times.read().groupBy(F.unix_micros("ingest_ts").alias("landed_micros"))
+    in_gold = arrivals.agg(*named(events=F.sum("events"), in_gold_at=F.unix_micros(F.max("in_gold_at")) / 1e6))
+    seconds_to_gold = F.greatest("in_gold_at", "in_bronze_at") - F.col("landed_at")
+    measures = named(
+        ingest_ts=F.timestamp_micros("landed_micros"),
+        events=F.coalesce("events", F.lit(0)),
+        trigger_interval=F.lit(every),
+        landed_at=F.timestamp_seconds("landed_at"),
+        seconds_to_bronze=F.round(F.col("in_bronze_at") - F.col("landed_at"), 1),
+        seconds_to_gold=F.round(seconds_to_gold, 1),
+        within_target=seconds_to_gold <= target_seconds,
     )
+    return landings.read().join(in_bronze, "landed_micros").join(in_gold, "landed_micros", "left").select(*measures)

@@ -1,107 +1,160 @@
 """JSON usage lines into Bronze, exactly once, without repeated ids or events beyond the lateness limit.
 
-An event is late if its time is at or before the newest time of the batches two or more before its own, less the limit.
-Lines without an id or a valid time are skipped. Reconciliation finds both kinds afterwards and quarantines them.
+Each micro-batch skips its late events and the lines without an id or a valid time, and keeps the first copy of each
+id. Reconciliation finds the skipped lines afterwards and quarantines them. Where batches begin and end changes nothing.
 
-Both methods in `Settings.ingest_dedup` keep the same ids:
+`Settings.ingest_dedup` chooses how the ids of earlier batches are recognised:
 
-- `arrival` looks ids up in Bronze itself, and stores each id's first copy. Runs are reproducible to the row, and there
-  is no state to size, but each batch scans Bronze's id column. It suits a few large deliveries a day.
-- `state` remembers ids in Spark's state store until the watermark passes them. A batch then costs the same however
-  large Bronze is, which suits a short timer. Of conflicting copies within one batch, it may store any.
+- `arrival` looks them up in Bronze's index. There is no state to size and no id is forgotten, but a large batch of
+  random ids scans most of the index. It suits a few large deliveries a day.
+- `state` passes the first copies through a second stream, which remembers ids in Spark's state store. A batch then
+  costs the same however large Bronze is, which suits a short timer. An id is forgotten once its time is long past the
+  limit, so a copy with a much later time is stored again, and Silver then quarantines it.
 """
 
 from __future__ import annotations
 
-import json
+import time
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.catalog import BRONZE_EVENTS, INBOX_LINES, RAW_EVENT
+from meterlake.catalog import BRONZE_EVENTS, INBOX_LINES, TIMELY_EVENTS
 from meterlake.functions.dates import MICROS_PER_DAY
-from meterlake.functions.hashing import hash_bucket
+from meterlake.functions.measures import named
+from meterlake.functions.text import is_blank
+from meterlake.jobs.upkeep import retire
 from meterlake.lake import Lake
+from meterlake.operators.joins import narrowed_to
+from meterlake.plans.completeness import delivery_of
 from meterlake.plans.events import first_arrivals
+from meterlake.session import side_by_side
+from meterlake.sources import text_files
 from meterlake.sources.json_events import is_keyed, parse_events
+from meterlake.sources.landing import Landing
+from meterlake.sources.schemas import columns
+from meterlake.storage.location import Location
 from meterlake.storage.scratch import cached
 from meterlake.streaming.deliveries import replay, stage_deliveries
-from meterlake.streaming.running import AT_ONCE, EVENT_TIMES, RunningStream, stored_progress
+from meterlake.streaming.lateness import lateness_of
+from meterlake.streaming.running import AT_ONCE, RunningStream, stored_progress
 
 STAGE = "bronze_stream"
-_LANES = 1024
+_STATE_STAGE = "bronze_state"
+_LEDGER_COLUMNS = columns("""batch_no int, landed_micros bigint, file string, newest_micros bigint, late_rows bigint,
+    stored_at double""")
+
+
+def ingest_landing(lake: Lake, landing: Landing) -> None:
+    """Stream all usage lines that the lake has not seen yet, and return when they are in Bronze."""
+    if landing.has_table("usage_lines"):
+        ingest_lines(lake, landing.usage_lines())
+    else:
+        ingest_files(lake, landing.folder)
 
 
 def ingest_lines(lake: Lake, lines: DataFrame) -> None:
-    """Stream the deliveries among the lines that the lake has not seen yet, and return when they are in Bronze."""
+    """Ingest a table of lines, by passing its new deliveries through the lake's inbox."""
     inbox = lake[INBOX_LINES]
     with lake.log.step(STAGE, BRONZE_EVENTS.name) as step:
-        staged = stage_deliveries(inbox, lines, lake.settings.ingest_batches)
+        staged = stage_deliveries(inbox, lines)
         with start_ingest(lake, AT_ONCE) as stream:
             replay(stream, inbox, staged)
         step.rows_in, step.rows_out = stream.rows_read, stream.rows_written
 
 
-def start_ingest(lake: Lake, every: str | None = None) -> RunningStream:
-    """Start reading the lake's inbox: on a timer, or just until its backlog is drained."""
+def ingest_files(lake: Lake, folder: Location) -> None:
+    """Ingest the new `.jsonl` files under a folder, straight from where they landed."""
+    with lake.log.step(STAGE, BRONZE_EVENTS.name) as step:
+        with start_ingest(lake, folder=folder) as stream:
+            stream.wait()
+        step.rows_in, step.rows_out = stream.rows_read, stream.rows_written
+
+
+def start_ingest(lake: Lake, every: str | None = None, folder: Location | None = None) -> RunningStream:
+    """Start reading the files under a folder, or else the lake's inbox: on a timer, or until the backlog is drained."""
     lake[BRONZE_EVENTS].create()
-    events = (
-        parse_events(lake[INBOX_LINES].stream())
-        .where(is_keyed())
-        .observe(EVENT_TIMES, F.unix_millis(F.max("event_ts")).alias("newest_millis"))
-        # A new watermark stands at 1970, which would make the events of an unset clock late from the very start.
-        .selectExpr(*RAW_EVENT, "greatest(event_ts, timestamp_millis(1)) AS watermark_basis")
-        .withWatermark("watermark_basis", f"{lake.settings.lateness_days} days")
-    )
-    if lake.settings.ingest_dedup == "state":
-        return RunningStream(lake, STAGE, _unseen(events), partial(_append, lake), every)
-    return RunningStream(lake, STAGE, events, partial(_append_first_arrivals, lake), every)
+    limit = lake.settings.landed_files_per_batch
+    lines = lake[INBOX_LINES].stream(limit) if folder is None else text_files.stream_usage_files(folder, limit)
+    state = _start_state(lake) if lake.settings.ingest_dedup == "state" else None
+    store = partial(_store_through_state, lake, state) if state else partial(_store_unless_indexed, lake)
 
+    def ingest(batch: DataFrame, batch_id: int) -> int:
+        if folder is None:
+            return _ingest_batch(lake, batch, batch_id, store)
+        with cached(batch):
+            return _ingest_batch(lake, text_files.number_lines(batch), batch_id, store)
 
-def progress(lake: Lake) -> DataFrame:
-    """One row per ingested batch, of any run. Spark reports no watermark before 1970, so such a one is worked out."""
-    earlier_batches = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    newest = F.unix_micros(F.max("max_event_ts").over(earlier_batches))
-    implied = F.timestamp_micros(newest - lake.settings.lateness_days * MICROS_PER_DAY)
-    return stored_progress(lake, STAGE).withColumn("watermark_ts", F.coalesce("watermark_ts", implied))
-
-
-def _unseen(events: DataFrame) -> DataFrame:
-    """Spark's deduplication sends all copies of an id to one task, so they are thinned to one per lane first."""
-    return (
-        events.withColumn("lane", hash_bucket(_LANES, "source_file", "line_no"))
-        .dropDuplicatesWithinWatermark(["event_id", "lane"])
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
+    return RunningStream(lake, STAGE, lines, ingest, every, helper=state)
 
 
-def _append(lake: Lake, batch: DataFrame, batch_id: int) -> int:
-    bronze = lake[BRONZE_EVENTS]
-    if bronze.has_batch(batch_id):
-        # A batch that is replayed after a stop must still be computed, or its ids would be missing from the state.
-        batch.write.format("noop").mode("append").save()
-    return bronze.append_batch(batch, batch_id)
+def ledger(lake: Lake) -> DataFrame:
+    """For each delivery in each ingested batch: its newest event time, its late rows, and when it was stored."""
+    entries = lake.journal("ingest_ledger", _LEDGER_COLUMNS).read()
+    return entries.groupBy(*list(_LEDGER_COLUMNS)[:-1]).agg(F.min("stored_at").alias("stored_at"))
 
 
-def _append_first_arrivals(lake: Lake, batch: DataFrame, batch_id: int) -> int:
+def progress(lake: Lake) -> DataFrame:
+    """One row per ingested batch, of any run, with times cut to milliseconds. `state_rows` are the ids remembered."""
+    newest_millis = F.max("newest_micros") - F.pmod(F.max("newest_micros"), 1000)
+    figures = ledger(lake).groupBy("batch_no").agg(*named(newest=newest_millis, late_rows=F.sum("late_rows")))
+    so_far = Window.orderBy("batch_no")
+    earlier_newest = F.max("newest").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    measures = named(
+        max_event_ts=F.timestamp_micros("newest"),
+        watermark_ts=F.timestamp_micros(earlier_newest - lake.settings.lateness_days * MICROS_PER_DAY),
+        late_rows=F.col("late_rows"),
+        state_rows=F.coalesce("state_rows", F.sum("output_rows").over(so_far)),
+    )
+    batches = stored_progress(lake, STAGE).join(figures, "batch_no")
+    return batches.select("batch_no", "input_rows", *measures, "duration_ms")
+
+
+def _ingest_batch(lake: Lake, lines: DataFrame, batch_id: int, store: Callable[[DataFrame, int], int]) -> int:
+    # Parsing skips blank lines, but a delivery counts even if it has no others.
+    lines = lines.withColumn("line_text", F.when(is_blank("line_text"), "{}").otherwise(F.col("line_text")))
+    with cached(parse_events(lines).drop("line_text", "is_corrupt")) as events:
+        is_late, newest_micros = lateness_of(events, lake.checkpoint(f"{STAGE}_deliveries"), batch_id, lake.settings)
+        firsts = first_arrivals(events.where(is_keyed() & ~is_late))
+        # A new watermark stands at 1970, and must not find the events of an unset clock behind it.
+        firsts = firsts.withColumn("newest_ts", F.timestamp_micros(F.lit(max(newest_micros or 0, MICROS_PER_DAY))))
+        newest = F.max(F.when(is_keyed(), F.unix_micros("event_ts")))
+        by_delivery = events.groupBy(delivery_of(lake.settings).alias("delivery"))
+        figures = by_delivery.agg(*named(newest_micros=newest, late_rows=F.count_if(is_late)))
+        figures = figures.select("delivery.*", "newest_micros", "late_rows")
+        count, deliveries = side_by_side(lake.spark, [lambda: store(firsts, batch_id), figures.collect])
+    entries = [{"batch_no": batch_id, "stored_at": time.time(), **delivery.asDict()} for delivery in deliveries]
+    lake.journal("ingest_ledger", _LEDGER_COLUMNS).append(entries)
+    return count
+
+
+def _store_unless_indexed(lake: Lake, firsts: DataFrame, batch_id: int) -> int:
     bronze = lake[BRONZE_EVENTS]
-    with cached(batch) as events:
-        newest = _newest_time_in_force(lake, events, batch_id)
-        if newest is not None:
-            events = events.where(F.unix_micros("event_ts") > newest - lake.settings.lateness_days * MICROS_PER_DAY)
-        unseen = first_arrivals(events).join(bronze.read().select("event_id"), "event_id", "left_anti")
-        return bronze.append_batch(unseen, batch_id)
+    with cached(firsts):
+        known = narrowed_to(bronze.index().select("event_id"), firsts, "event_id")
+        return bronze.append_batch(firsts.join(known, "event_id", "left_anti"), batch_id)
 
 
-def _newest_time_in_force(lake: Lake, events: DataFrame, batch_id: int) -> int | None:
-    """Note the newest event time up to this batch, and return the one noted two batches ago, in microseconds."""
-    notes = lake.checkpoint(f"{STAGE}_times")
+def _store_through_state(lake: Lake, state: RunningStream, firsts: DataFrame, batch_id: int) -> int:
+    passing, before = lake[TIMELY_EVENTS], state.rows_written
+    passing.append_batch(firsts, batch_id)
+    state.catch_up()
+    retire(lake, [passing.batch_folder(batch_id)])
+    return state.rows_written - before
 
-    def noted(batch_no: int) -> int | None:
-        return json.loads((notes / str(batch_no)).read_text()) if batch_no >= 0 else None
 
-    (newest,) = events.agg(F.greatest(F.max(F.unix_micros("event_ts")), F.lit(noted(batch_id - 1)))).first()
-    if not (notes / str(batch_id)).exists():
-        (notes / str(batch_id)).write_text(json.dumps(newest))
-    return noted(batch_id - 2)
+def _start_state(lake: Lake) -> RunningStream:
+    """The watermark follows `newest_ts`, which never falls. So it expires old ids, but never drops a row itself."""
+    bronze = lake[BRONZE_EVENTS]
+
+    def append(unseen: DataFrame, batch_id: int) -> int:
+        if bronze.has_batch(batch_id):
+            # A batch that is replayed after a stop must still be computed, or its ids would be missing from the state.
+            unseen.write.format("noop").mode("append").save()
+        return bronze.append_batch(unseen, batch_id)
+
+    # Ingestion waits for each batch to pass, so one batch of its own bounded size is all that can be pending here.
+    firsts = lake[TIMELY_EVENTS].stream(None).withWatermark("newest_ts", f"{lake.settings.lateness_days} days")
+    return RunningStream(lake, _STATE_STAGE, firsts.dropDuplicatesWithinWatermark(["event_id"]), append, AT_ONCE)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.catalog import INBOX_EVENTS, MERGED_EVENTS, UNIDENTIFIED_EVENTS
-from meterlake.functions.dates import utc_date
+from meterlake.functions.dates import day_text, utc_date
 from meterlake.lake import Lake
 from meterlake.operators.joins import lacking_key_in
 from meterlake.plans.events import first_arrivals, rival_copies
-from meterlake.storage.scratch import cached
+from meterlake.sources.schemas import EVENT_ARRIVAL
+from meterlake.storage.scratch import cached, intermediates, materialize
 from meterlake.streaming.running import RunningStream
 
 STAGE = "event_merge"
@@ -21,9 +22,11 @@ STAGE = "event_merge"
 def start_merge(lake: Lake, every: str | None = None) -> RunningStream:
     """Start merging the lake's inbox of typed events: on a timer, or just until its backlog is drained."""
     lake[MERGED_EVENTS].create()
-    return RunningStream(lake, STAGE, lake[INBOX_EVENTS].stream(), partial(merge_batch, lake), every)
+    arrivals = lake[INBOX_EVENTS].stream(lake.settings.landed_files_per_batch)
+    return RunningStream(lake, STAGE, arrivals, partial(merge_batch, lake), every)
 
 
+@intermediates()
 def merge_batch(lake: Lake, batch: DataFrame, batch_id: int) -> int:
     """Make the table hold each id's first arrival among all batches so far, in whatever order they come.
 
@@ -38,11 +41,11 @@ def merge_batch(lake: Lake, batch: DataFrame, batch_id: int) -> int:
         step.rows_quarantine = lake[UNIDENTIFIED_EVENTS].append_batch(nameless, batch_id)
 
         candidates = first_arrivals(batch).withColumn("ingest_date", utc_date("ingest_ts"))
-        rivals = rival_copies(table.read(), candidates)
-        (displaced_days,) = rivals.where("arrival > own_arrival").agg(F.collect_set("ingest_date")).first()
+        place = ["event_id", *EVENT_ARRIVAL]
+        rivals = materialize(rival_copies(table.read().select(*place, "ingest_date"), batch))
+        displaced = rivals.where("arrival > own_arrival")
+        (displaced_days,) = displaced.agg(F.collect_set(day_text("ingest_date"))).first()
         step.rows_out = table.append(lacking_key_in(candidates, rivals.where("arrival <= own_arrival"), ["event_id"]))
         if displaced_days:
-            stored = table.read(displaced_days)
-            displaced = rival_copies(stored, candidates).where("arrival > own_arrival")
-            table.overwrite(lacking_key_in(stored, displaced, ["event_id", "source_file", "line_no"]), displaced_days)
+            table.overwrite(lacking_key_in(table.read(displaced_days), displaced, place), displaced_days)
     return step.rows_out

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,13 @@ from pyspark.sql import functions as F
 from meterlake.lake import Lake
 from meterlake.session import is_local, overriding
 from meterlake.sources.schemas import columns
+from meterlake.storage.scratch import intermediates
 
 # The trigger interval of a stream that takes each batch as soon as it appears.
 AT_ONCE = "0 seconds"
-# The name under which a stream may observe its `newest_millis`, for the record of its batches.
-EVENT_TIMES = "event_times"
 
-PROGRESS_COLUMNS = columns("""batch_no int, input_rows bigint, max_event_ts timestamp, watermark_ts timestamp,
-    late_rows bigint, state_rows bigint, duration_ms bigint""")
-_JOURNAL_COLUMNS = columns("stream string, started_at timestamp") | PROGRESS_COLUMNS
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_JOURNAL_COLUMNS = columns("""stream string, started_at timestamp, batch_no int, input_rows bigint, output_rows bigint,
+    state_rows bigint, duration_ms bigint""")
 _SAVE_EVERY_SECONDS = 5
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _starting = threading.Lock()
@@ -32,21 +30,30 @@ class RunningStream:
     """A started stream that hands each micro-batch to a function. As a context manager, it stops on exit.
 
     With a trigger interval in `every` it runs until stopped; without one it ends when the backlog is done. The function
-    may return how many rows it wrote.
+    may return how many rows it wrote. A `helper` is a stream that the function feeds; it is stopped with this one.
     """
 
     def __init__(
-        self, lake: Lake, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], int | None], every: str | None
+        self,
+        lake: Lake,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], int | None],
+        every: str | None,
+        helper: RunningStream | None = None,
     ):
-        self.name = name
+        self.name, self.helper = name, helper
         self.rows_read = self.rows_written = 0
+        self.state_rows: int | None = None
         self._journal = lake.journal("stream_progress", _JOURNAL_COLUMNS)
-        self._last_saved = -1
+        self._unsaved: dict[int, dict] = {}
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             # Stateful streams turn adaptive execution off, but the batch work behind them needs it to split hot keys.
-            with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                self.rows_written += handle(batch, batch_id) or 0
+            with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), intermediates():
+                written = handle(batch, batch_id) or 0
+            self.rows_written += written
+            self._unsaved[batch_id] = {"output_rows": written} | ({"state_rows": helper.state_rows} if helper else {})
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = rows.writeStream.foreachBatch(handle_batch).option("checkpointLocation", lake.checkpoint(name).path)
@@ -57,8 +64,9 @@ class RunningStream:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.query.stop()
-        self.save_progress()
+        with self.helper or nullcontext():
+            self.query.stop()
+            self.save_progress()
 
     def catch_up(self) -> None:
         """Block until all input that exists now is processed."""
@@ -75,19 +83,22 @@ class RunningStream:
             if ended or seconds:
                 return ended
 
-    def wait_for_rows(self, count: int) -> None:
+    def wait_for_rows(self, count: int, seconds: float) -> None:
         """Block until so many rows are processed. Unlike `catch_up`, this needs no further tick of a slow timer."""
+        deadline = time.monotonic() + seconds
         while self.rows_read < count and not self.wait(1):
-            pass
+            if self.rows_read < count and time.monotonic() > deadline:
+                raise TimeoutError(f"{self.name} read only {self.rows_read} of {count} rows in {seconds} seconds")
 
     def save_progress(self) -> None:
         """Store the figures of the batches completed since the last call; Spark remembers only the latest hundred."""
         reports = [json.loads(progress.json) for progress in self.query.recentProgress]
         completed = [report for report in reports if "addBatch" in report["durationMs"]]
-        if new := [report for report in completed if report["batchId"] > self._last_saved]:
-            self._journal.append([{"stream": self.name, **_figures(report)} for report in new])
-            self._last_saved = new[-1]["batchId"]
-            self.rows_read += sum(report["numInputRows"] for report in new)
+        if new := [report for report in completed if report["batchId"] in self._unsaved]:
+            records = [_figures(report) | self._unsaved.pop(report["batchId"]) for report in new]
+            self._journal.append([{"stream": self.name, **record} for record in records])
+            self.rows_read += sum(record["input_rows"] for record in records)
+            self.state_rows = records[-1]["state_rows"]
 
 
 def stored_progress(lake: Lake, stream: str) -> DataFrame:
@@ -97,7 +108,7 @@ def stored_progress(lake: Lake, stream: str) -> DataFrame:
 
 def _stream_conf(spark: SparkSession) -> dict[str, str]:
     """Settings that a stream copies when it starts."""
-    # A batch without input would advance the watermark, so that what is late would depend on when the stream was idle.
+    # A batch without input would only expire state a little sooner, at the price of an empty batch in the sink.
     conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if is_local(spark):
         conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -108,15 +119,11 @@ def _stream_conf(spark: SparkSession) -> dict[str, str]:
 
 
 def _figures(report: dict) -> dict:
-    watermark, states = report.get("eventTime", {}).get("watermark"), report["stateOperators"]
-    newest_millis = report.get("observedMetrics", {}).get(EVENT_TIMES, {}).get("newest_millis")
+    states = report["stateOperators"]
     return {
         "started_at": report["timestamp"],
         "batch_no": report["batchId"],
         "input_rows": report["numInputRows"],
-        "max_event_ts": None if newest_millis is None else _EPOCH + timedelta(milliseconds=newest_millis),
-        "watermark_ts": watermark if watermark and datetime.fromisoformat(watermark) > _EPOCH else None,
-        "late_rows": sum(state["numRowsDroppedByWatermark"] for state in states) if states else None,
         "state_rows": states[0]["numRowsTotal"] if states else None,
         "duration_ms": report["durationMs"]["triggerExecution"],
     }

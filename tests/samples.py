@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -120,5 +121,14 @@ def write_landing(folder: Path, on_top_of: Path | None = None, **rows: Iterable[
 
 
 def data_files(folder: object) -> set[Path]:
-    """The Parquet files under a folder. Spark never reuses a file name, so equal sets mean untouched files."""
-    return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
+    """The files with rows under a folder. Spark never reuses a file name, so equal sets mean untouched files."""
+    return {file for file in Path(str(folder).removeprefix("file:")).rglob("*.parquet") if "_index" not in file.parts}
+
+
+def land_files(folder: Path, files: Iterable[Iterable[Mapping]], seconds_apart: int = 10) -> None:
+    """Write the `line_text` of each group of rows as a plain usage file that landed some seconds after the last."""
+    folder.mkdir(exist_ok=True)
+    for number, rows in enumerate(files):
+        file = folder / f"usage_{number}.jsonl"
+        file.write_text("".join(row["line_text"] + "\n" for row in rows))
+        os.utime(file, (0, 1_750_000_000 + number * seconds_apart))

@@ -7,14 +7,16 @@ from datetime import date
 import pytest
 
 from meterlake import catalog, cli
-from meterlake.jobs import CheckFailedError, stages
+from meterlake.jobs import CheckFailedError, daily, stages
 from meterlake.lake import Lake
 from meterlake.session import overriding
 from meterlake.settings import Settings
 from meterlake.sources import schemas
 from meterlake.sources.landing import Landing
+from meterlake.sources.text_files import checksum_folder
+from meterlake.storage.location import Location
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import event_line
+from tests.samples import data_files, event_line
 
 # Made up for the tests.
 FILES = {
@@ -70,14 +72,47 @@ def test_stages_run_one_by_one_from_files_to_lookups(spark, files, tmp_path, cap
     command(spark, "usage", *lookup, "--from", "2025-08-01", "--to", "2025-08-31")
     command(spark, "top-services", *lookup, "--as-of", "2025-08-10")
     command(spark, "inventory", "--lake", lake.root)
+    command(spark, "repair", "--lake", lake.root)
+    command(spark, "audit", "--landing", files, "--lake", lake.root, "--output", tmp_path)
+    command(spark, "rejects", "--lake", lake.root, "--output", tmp_path)
 
     assert [row["daily_cost_usd"] for row in exported(tmp_path / "usage")] == ["2.0", "5.0"]
     assert [row["service"] for row in exported(tmp_path / "top-services")] == ["storage", "compute"]
     (august,) = lake[catalog.SERVING_REVENUE].lookup("acme", date(2024, 12, 31), date(2026, 1, 1)).collect()
     assert str(august.total_usd) == "13.20"
+    assert [(row["gold_events"], row["consistent"]) for row in exported(tmp_path / "audit")] == [("2", "true")]
+    assert [(row["reason"], row["row_count"]) for row in exported(tmp_path / "rejects")] == [("no_key_or_time", "1")]
     assert "silver/fact_usage_events" in capsys.readouterr().out
 
 
+def test_the_daily_batch_loads_new_files_in_any_order_and_only_once(spark, files, tmp_path, capsys):
+    lake = Lake(spark, tmp_path / "lake")
+    command(spark, "daily", "--landing", files, "--lake", lake.root)
+    assert capsys.readouterr().out.split() == sorted(name for name in FILES if name.endswith(".csv"))
+    later = {"crm/2025-08-15/customers_orgs.csv": "older", "crm/2025-09-01/customers_orgs_2.csv": "second-part"}
+    for name, org_id in later.items():
+        (files / name).parent.mkdir(exist_ok=True)
+        (files / name).write_text(f"header\n{org_id},,,,,,,,,,")
+
+    assert daily.run(lake, Location(spark, files)) == list(later)
+    written = data_files(lake.root)
+    assert daily.run(lake, Location(spark, files)) == [] and data_files(lake.root) == written
+
+    command(spark, "lineage", "--lake", lake.root, "--output", tmp_path)
+    origins = {row["source_file"]: row["natural_key"] for row in exported(tmp_path / "lineage")}
+    assert later.items() <= origins.items() and origins["crm/2025-09-01/customers_orgs.csv"] == "acme"
+    hashes = dict(rows_of(lake[catalog.LOADED_FILES].read().select("source_file", "sha256")))
+    assert hashes == {name: hashlib.sha256((files / name).read_bytes()).hexdigest() for name in origins}
+
+
+def test_a_file_too_large_for_spark_to_load_is_hashed_in_chunks(spark, tmp_path):
+    content = bytes(range(256)) * 5000
+    (tmp_path / "export.csv.gz").write_bytes(content)
+    with overriding(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        checksums = rows_of(checksum_folder(Location(spark, tmp_path)))
+    assert checksums == [("export.csv.gz", len(content), hashlib.sha256(content).hexdigest())]
+
+
 def test_options_override_the_settings_file(spark, files, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text('serving = true\nanomaly_groups = ["service"]\n')

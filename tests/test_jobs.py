@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake import catalog
 from meterlake.jobs import (
@@ -10,7 +11,9 @@ from meterlake.jobs import (
     audit,
     events,
     marts,
+    masters,
     reconciliation,
+    repair,
     reports,
     serving,
     snapshots,
@@ -18,6 +21,7 @@ from meterlake.jobs import (
     upkeep,
 )
 from meterlake.lake import Lake
+from meterlake.plans import customers
 from meterlake.plans.anomalies import anomaly_mart
 from meterlake.plans.events import valid_events
 from meterlake.sources import schemas
@@ -38,6 +42,7 @@ from tests.samples import (
     line,
     org,
     resource,
+    store_dimensions,
     write_landing,
 )
 
@@ -81,6 +86,54 @@ def test_a_restated_month_replaces_only_that_month(spark, lake):
     assert june_files and june_files <= data_files(lake.root)
 
 
+def test_an_older_export_leaves_a_restated_month_alone(spark, lake):
+    older = [invoice("august", AUG_1), invoice("july", AUG_1, billing_month=date(2025, 7, 1))]
+    for export in ([invoice("august", AUG_2, "200")], older):
+        snapshots.ingest_typed_snapshots(lake, schemas.BILLING, frame(spark, "billing_monthly", export))
+    bronze = catalog.BRONZE_SNAPSHOTS["billing_monthly"]
+    assert dict(stored(lake, bronze, "invoice_id", "subtotal")) == {"august": 200, "july": 100}
+
+
+def test_a_changed_header_shows_in_the_run_log(spark, lake):
+    swapped = schemas.Source("nps_surveys", (), dict(reversed(schemas.SURVEYS.fields.items())))
+    snapshots.ingest_csv_lines(lake, frame(spark, "csv_lines", csv_file(swapped, []) + csv_file(schemas.USERS, [])))
+    assert lake.log.read().where("table_name = 'csv_lines'").first().counts == {"changed_headers_nps_surveys": 1}
+
+
+def test_neither_a_purge_nor_a_missing_snapshot_empties_a_dimension(spark, lake):
+    rows = [resource("retired", AUG_1), resource("vm-1", AUG_2)]
+    snapshots.ingest_typed_snapshots(lake, schemas.RESOURCES, frame(spark, "cloud_resources", rows))
+    upkeep.purge(lake, date(2030, 1, 1))
+    assert stored(lake, catalog.BRONZE_SNAPSHOTS["cloud_resources"], "resource_id") == [("vm-1",)]
+    for exports in (snapshots.stored_snapshots(lake, schemas.RESOURCES), frame(spark, "cloud_resources", [])):
+        masters.load_resources(lake, exports)
+        assert stored(lake, catalog.DIM_RESOURCE, "resource_id", "ingest_date") == [("vm-1", AUG_2)]
+
+
+def test_a_mart_that_does_not_add_up_is_not_stored(spark, lake, monkeypatch):
+    masters.load_billing(lake, frame(spark, "billing_monthly", [invoice("a")]))
+    monthly_revenue = customers.monthly_revenue
+    monkeypatch.setattr(customers, "monthly_revenue", lambda billing: monthly_revenue(billing.union(billing)))
+    with pytest.raises(CheckFailedError):
+        marts.build_revenue(lake)
+    assert not lake[catalog.REVENUE].exists()
+
+
+def test_a_repair_rebuilds_only_the_damaged_dates(spark, lake):
+    bronze, mart = lake[catalog.BRONZE_EVENTS], lake[catalog.DAILY_USAGE]
+    store_dimensions(lake)
+    rows = [event("a", "2025-08-01"), event("a", "2025-08-02"), event("b", "2025-08-02")]
+    bronze.append(frame(spark, "usage_events", rows))
+    events.rebuild(lake, bronze.read(), masters.stored_dimensions(lake))
+    sound = {file for file in data_files(lake.root) if f"={AUG_1}" in str(file)}
+    mart.overwrite(mart.read([AUG_2]).withColumn("usage_date", F.lit(AUG_3)), [AUG_2])
+
+    assert [repair.repair(lake.next_run()) for _ in range(2)] == [[str(AUG_2), str(AUG_3)], []]
+
+    assert_same_rows(stored(lake, mart.spec, "usage_date", "events"), [(AUG_1, 1), (AUG_2, 1)])
+    assert sound <= data_files(lake.root)
+
+
 def test_rebuilding_a_range_clears_emptied_dates_and_respects_copies_outside_it(spark, lake):
     rows = [event("a", "2025-08-01"), event("b", "2025-08-02")]
     rows += [event(name, "2025-08-03", resource_id="vm-2") for name in ("a", "c")]
@@ -155,7 +208,9 @@ def test_compaction_changes_no_row_even_if_it_is_interrupted_or_repeated(spark,
     bronze.append(frame(spark, "usage_events", [event("b")]))
     assert rows_of(upkeep.compact_bronze(lake)) == [(date(2025, 8, 10), 2, 1)]
     assert (bronze.read().count(), audit.data_files(bronze).count()) == (5, 2)
-    assert upkeep.obsolete_folders(lake).read().count() == 4
+    obsolete = upkeep.obsolete_folders(lake).read().groupBy(F.col("path").contains("_index")).count()
+    assert dict(rows_of(obsolete)) == {False: 4, True: 1}
+    assert_same_rows(rows_of(bronze.index()), stored(lake, bronze.spec, *bronze.spec.indexed))
 
 
 @pytest.mark.parametrize("temporary", [True, False], ids=["own lake", "given lake"])

@@ -9,8 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterlake.lake import Lake
-from meterlake.settings import Settings
+from meterlake.session import side_by_side
 from meterlake.sources.schemas import columns, ddl
 from meterlake.storage import scratch
 from meterlake.storage.batch_table import BatchTableSpec
@@ -46,12 +45,12 @@ def test_an_empty_table_differs_from_a_missing_one(lake, spec):
 @pytest.mark.parametrize("spec", [DATED, SERVED], ids=lambda spec: spec.name)
 def test_overwriting_dates_empties_those_without_rows_and_spares_the_rest(lake, spec):
     lake[spec].overwrite(table_of(lake, ROWS))
-    february = {file for file in data_files(lake.root) if "=2025-02" in str(file)}
+    others = {file for file in data_files(lake.root) if file.parent.name in (f"day={JAN_2}", f"day={FEB_1}")}
 
     lake[spec].overwrite(table_of(lake, [("c", JAN_1, "x", 9)]), [JAN_1, None])
 
     assert_same_rows(rows_of(lake.contents(spec)), [("c", JAN_1, "x", 9), *ROWS[2:4]])
-    assert february and february <= data_files(lake.root)
+    assert len(others) == 2 and others <= data_files(lake.root)
 
     lake[spec].overwrite(table_of(lake, ROWS[:1]))
     assert rows_of(lake.contents(spec)) == ROWS[:1]
@@ -90,7 +89,7 @@ def test_a_batch_is_invisible_until_committed_and_is_added_once(lake):
     assert_same_rows(rows_of(lake.contents(BATCHED)), ROWS)
 
 
-def test_an_upsert_matches_null_keys_and_rewrites_only_its_shards(lake):
+def test_an_upsert_matches_null_keys_and_rewrites_only_its_days(lake):
     lake[SERVED].upsert(table_of(lake, ROWS))
     before, later = data_files(lake.root), lake.next_run()
     changes = [("a", JAN_1, None, 20), ("a", JAN_1, "new", 30)]
@@ -109,15 +108,19 @@ def test_replacing_a_group_drops_its_other_rows(lake):
     assert_same_rows(rows_of(lake.contents(SERVED)), [("a", JAN_1, "only", 7), *ROWS[2:]])
 
 
-def test_a_lookup_opens_only_its_shard_whatever_the_bucket_setting_is_now(lake):
+def test_a_lookup_opens_only_its_days(lake):
     lake[SERVED].upsert(table_of(lake, ROWS + [(f"org{number}", JAN_2, "x", 0) for number in range(40)]))
-    (own,) = {row.shard for row in lake[SERVED].read().where("org = 'a'").collect()}
     for file in data_files(lake.root):
-        if file.parent.name != f"shard={own}":
+        if file.parent.name != f"day={JAN_2}":
             file.write_text("made unreadable for the test")
+    assert rows_of(lake[SERVED].lookup("a", JAN_2, date(2025, 1, 31)).select(*COLUMNS)) == [ROWS[2]]
 
-    retuned = Lake(lake.spark, lake.root, Settings(serving_buckets=3))
-    assert rows_of(retuned[SERVED].lookup("a", JAN_2, JAN_2).select(*COLUMNS)) == [ROWS[2]]
+
+def test_reading_a_date_of_a_batch_table_lists_only_its_files(lake):
+    for _ in range(2):
+        lake[BATCHED].append(table_of(lake, ROWS))
+    listed = lake[BATCHED].read([JAN_2]).inputFiles()
+    assert len(listed) == 2 and all(f"day={JAN_2}" in file for file in listed)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -147,6 +150,17 @@ def test_scratch_space_is_shared_and_nothing_else_is_ever_deleted(spark, tmp_pat
     assert scratch.discard(own) and not own.exists()
 
 
+def test_a_job_frees_its_intermediates_but_not_its_result(spark):
+    shared = scratch.shared_folder(spark)
+    before = shared.names()
+    with scratch.intermediates():
+        with scratch.intermediates() as job:
+            (part,) = side_by_side(spark, [lambda: scratch.materialize(spark.range(3))])
+            result = job.keep(part)
+        assert result.count() == 3 and len(shared.names()) == len(before) + 1
+    assert shared.names() == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,29 +3,45 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake import catalog
 from meterlake.jobs import CheckFailedError, events, masters, reconciliation, upkeep
 from meterlake.lake import Lake
+from meterlake.queries.streams import stream_freshness
+from meterlake.session import overriding
 from meterlake.settings import DEDUP_METHODS, Settings
+from meterlake.sources.landing import Landing
 from meterlake.storage.batch_table import BatchTable
 from meterlake.storage.location import Location
 from meterlake.streaming import alerts, freshness, ingest, merge, refresh, running
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import data_files, event, event_line, frame, line, org, store_dimensions
+from tests.measuring import rows_shuffled, spark_jobs
+from tests.samples import (
+    data_files,
+    event,
+    event_line,
+    frame,
+    land_files,
+    line,
+    org,
+    resource,
+    store_dimensions,
+    write_landing,
+)
 
 # Made up for the tests, with one line cut off on purpose. The limit is two days, so from delivery 2 on, events up to
-# and including 18 August at noon are late.
+# and including half a millisecond after noon on 18 August are late.
 LINES = [
-    event_line("newest", "2025-08-20T12:00:00Z"),
-    event_line("newest", "2025-08-20T12:00:00Z"),
+    event_line("newest", "2025-08-20T12:00:00.0005Z"),
+    event_line("newest", "2025-08-20T12:00:00.0005Z"),
     event_line("unset-clock", "1970-01-01"),
     line('{"event_id": "cut", "timesta'),
     line(""),
     event_line("second-delivery", "2025-01-01", 1),
     event_line(None, delivered=1),
-    event_line("on-the-limit", "2025-08-18T12:00:00Z", 2),
-    event_line("just-inside", "2025-08-18T12:00:00.001Z", 2),
+    event_line("on-the-limit", "2025-08-18T12:00:00.0005Z", 2),
+    event_line("just-inside", "2025-08-18T12:00:00.000501Z", 2),
     event_line("mended", "2025-08-01", 2),
     event_line("mended", "2025-08-19", 2),
     event_line("newest", "2025-08-21", 3),
@@ -78,8 +94,8 @@ def test_ingestion_survives_a_stop_and_accounts_for_every_line(spark, tmp_path,
 
     assert data_files(lake.root) == files
     assert_same_rows(stored(lake, catalog.BRONZE_EVENTS, "event_id", "event_date"), STORED)
-    progress = ingest.progress(lake).select("batch_no", "input_rows")
-    assert_same_rows(rows_of(progress), [(0, 5), (1, 2), (2, 4), (3, 3)])
+    progress = ingest.progress(lake).select("batch_no", "input_rows", "late_rows", F.col("state_rows") > 0)
+    assert_same_rows(rows_of(progress), [(0, 5, 0, True), (1, 2, 0, True), (2, 4, 2, True), (3, 3, 1, True)])
 
     reconciliation.reconcile(lake, lines)
     assert rows_of(reconciliation.balances(lake).read().drop("run_id")) == [(2, 13, 5, 5, 1, 2, True)]
@@ -97,10 +113,71 @@ def test_on_a_cluster_ids_are_remembered_off_the_heap_across_restarts(spark, tmp
         lines = frame(spark, "usage_lines", [event_line(name, delivered=number) for name in ids])
         lake[catalog.INBOX_LINES].append(lines)
         stream = drain(ingest.start_ingest(lake))
-    assert "rocksdb" in stream.query.lastProgress.json
+    assert "rocksdb" in stream.helper.query.lastProgress.json
     assert_same_rows(stored(lake, catalog.BRONZE_EVENTS, "event_id"), [(name,) for name in "abc"])
 
 
+@pytest.mark.parametrize(("files_per_batch", "batches"), [(1, 3), (2, 2), (None, 1)])
+def test_plain_files_arrive_one_by_one_however_they_are_batched(spark, tmp_path, files_per_batch, batches):
+    lake = Lake(spark, tmp_path / "lake", Settings(lateness_days=1, landed_files_per_batch=files_per_batch))
+    first = [event_line("a"), event_line("a"), line("meter restarted")]
+    third = [event_line("old", "2025-06-11"), event_line("c")]
+    land_files(tmp_path / "files", [first, map(event_line, ["b", "a", None]), third])
+    landing = Landing(spark, tmp_path / "files")
+
+    for _ in range(2):
+        ingest.ingest_landing(lake.next_run(), landing)
+    reconciliation.reconcile(lake, landing.usage_lines())
+
+    assert rows_of(reconciliation.balances(lake).read().drop("run_id")) == [(1, 8, 3, 2, 1, 2, True)]
+    progress = ingest.progress(lake).agg(F.count("*"), F.sum("input_rows"), F.sum("late_rows"))
+    assert rows_of(progress) == [(batches, 8, 1)]
+    assert not lake[catalog.INBOX_LINES].exists()
+
+
+def test_splitting_a_delivery_over_batches_makes_nothing_late(spark, tmp_path):
+    lake = Lake(spark, tmp_path, Settings(lateness_days=1, landed_files_per_batch=1))
+    for name, time in {"new": "2025-08-20", "next": "2025-08-20", "old": "2025-01-01"}.items():
+        lake[catalog.INBOX_LINES].append(frame(spark, "usage_lines", [event_line(name, time)]))
+    drain(ingest.start_ingest(lake))
+    assert rows_of(ingest.progress(lake).agg(F.count("*"), F.sum("late_rows"), F.max("state_rows"))) == [(3, 0, 3)]
+
+
+def test_a_file_whose_record_is_missing_from_bronze_fails_its_reconciliation(spark, lake):
+    lake[catalog.BRONZE_EVENTS].create()
+    lake[catalog.FACT_USAGE].create()
+    with pytest.raises(CheckFailedError, match="1 landed files"):
+        reconciliation.reconcile_files(lake, frame(spark, "usage_lines", [event_line("lost")]))
+
+
+def test_one_new_event_shuffles_no_history_and_opens_no_other_date(spark, lake):
+    def deliver(rows):
+        lake[catalog.INBOX_EVENTS].append(rows)
+        for start in (ingest.start_ingest, refresh.start_refresh, merge.start_merge):
+            drain(start(lake))
+        drain(alerts.start_alerts(lake, history))
+
+    old = frame(spark, "usage_events", [event("old", "2025-08-01")])
+    numbered = old.withColumn("n", F.expr("explode(sequence(1, 5000))"))
+    history = numbered.withColumns({"event_id": F.expr("'old' || n"), "cost_usd_increment": F.col("n") / 5000})
+    store_dimensions(lake)
+    alerts.store_baselines(lake, history)
+    lake[catalog.BRONZE_EVENTS].append(history)
+    deliver(history)
+    for file in data_files(lake.root):
+        if file.parent.name.endswith("=2025-08-01"):
+            file.write_text("made unreadable for the test")
+
+    spike = {"delivered": 1, "cost_usd_increment": 90.0}
+    lake[catalog.INBOX_LINES].append(frame(spark, "usage_lines", [event_line("old2500+", **spike)]))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), spark_jobs(spark) as jobs:
+        deliver(frame(spark, "usage_events", [event("old2500+", **spike)]))
+
+    assert 0 < rows_shuffled(spark, jobs) < 200
+    assert lake[catalog.SERVING_DAILY].read([date(2025, 8, 10)]).count() == 1
+    assert stored(lake, catalog.COST_ALERTS, "event_id") == [("old2500+",)]
+
+
 def test_of_conflicting_copies_in_one_delivery_the_first_is_stored(spark, lake):
     copies = [event_line("contested", cost_usd_increment=float(number)) for number in range(200)]
     lake[catalog.INBOX_LINES].append(frame(spark, "usage_lines", copies[::-1]).repartition(6))
@@ -197,13 +274,20 @@ def test_each_spike_alerts_once_and_only_on_its_first_arrival(spark, lake, monke
     assert_same_rows(stored(lake, catalog.COST_ALERTS, "event_id", "cost_usd"), [("spike", 50.0), ("another", 70.0)])
 
 
-def test_freshness_is_measured_for_every_delivery(spark, lake):
-    store_dimensions(lake)
-    lines = frame(spark, "usage_lines", [event_line("a"), event_line("b", delivered=1), event_line("c", delivered=1)])
-    deliveries = freshness.measure_freshness(lake, lines, every="1 second").orderBy("ingest_ts").collect()
-    assert [(row.events, row.within_target) for row in deliveries] == [(1, True), (2, True)]
+@pytest.mark.parametrize(("target_seconds", "within_target"), [(300, True), (0.1, False)])
+def test_freshness_is_measured_for_every_delivery(spark, tmp_path, target_seconds, within_target):
+    lines = [event_line("a"), event_line("b", delivered=1), event_line("c", delivered=1), line("", 2)]
+    folder = write_landing(tmp_path, usage_lines=lines, customer_orgs=[org()], cloud_resources=[resource()])
+    deliveries = stream_freshness(spark, folder, "1 second", target_seconds).orderBy("ingest_ts").collect()
+    assert [(row.events, row.within_target) for row in deliveries] == [(count, within_target) for count in (1, 2, 0)]
     assert all(0 < row.seconds_to_bronze <= row.seconds_to_gold for row in deliveries)
-    assert stored(lake, catalog.DAILY_USAGE, "events") == [(3,)]
+    first, _, last = (row.landed_at.timestamp() + row.seconds_to_bronze for row in deliveries)
+    assert len({row.landed_at for row in deliveries}) == 3 and last - first > 0.2
+
+
+def test_waiting_for_rows_that_never_come_ends(lake):
+    with ingest.start_ingest(lake, "1 second") as stream, pytest.raises(TimeoutError):
+        stream.wait_for_rows(1, seconds=0)
 
 
 def test_a_file_that_lands_while_the_streams_run_reaches_the_serving_table(spark, lake, tmp_path):
