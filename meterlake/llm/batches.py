@@ -21,13 +21,19 @@ from meterlake.session import prepare
 from meterlake.storage.scratch import shared_folder
 
 CHUNK_BYTES = 2**19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _served: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, also in those that start later."""
+    """Make this library importable in the executors' Python workers, also in those that start later.
+
+    Unless the session says otherwise, they also get small batches: each is buffered several times outside the heap.
+    """
     context = prepare(spark).sparkContext
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
     if context in _served:
         return
     package, content = Path(__file__).resolve().parents[1], io.BytesIO()
