@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,9 @@ from meterlake.llm.corpus import texts_of
 
 ID_BYTES = 4
 _CHUNK_BYTES = 2**22
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 450_000
+_TEXTS_PER_CALL = 256
+_SEPARATOR = "~"
 _LONGEST_CACHED_WORD = 32
 _PROBE = "Two  words,\nthen\tit's 42 more .\r\n\n élan"
 
@@ -72,7 +75,8 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._encode_each([_PROBE]) == [b"".join(self._encode_each(_PROBE.split()))]
+        self.separator, probe = self._encode_each([_SEPARATOR, _PROBE])
+        self.by_word = bool(self.separator) and probe == b"".join(self._encode_each(_PROBE.split()))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -87,17 +91,24 @@ class _Encoder:
         """Frequent words turn up early, so the cache simply stops growing once it is full."""
         encoded = list(map(self.known.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_each([words[place] for place in missing]), strict=True):
-            encoded[place] = ids
-            if len(self.known) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                self.known[words[place]] = ids
+        for places in batched(missing, _TEXTS_PER_CALL):
+            for place, ids in zip(places, self._encode_together([words[place] for place in places]), strict=True):
+                encoded[place] = ids
+                if len(self.known) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
+                    self.known[words[place]] = ids
         return encoded
 
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """One text costs far less than many. If the separator's ids also turn up in a word, each is encoded alone."""
+        parts = self._encode_each([f" {_SEPARATOR} ".join(words)])[0].split(self.separator)
+        is_unambiguous = len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts)
+        return parts if is_unambiguous else self._encode_each(words)
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
-            for start in range(0, len(texts), 256)
-            for encoding in self.tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False)
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
 
