@@ -11,7 +11,7 @@ and answers each block with the totals. However frequent an n-gram is, it reache
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,16 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import chunks, from_lists, map_batches, offsets_of, ranges, runs_by_weight, to_lists
+from meterlake.llm.batches import CHUNK_BYTES, chunks, offsets_of, ranges, runs_by_weight, ship_package
 from meterlake.llm.corpus import texts_of, whole_text
+from meterlake.llm.varints import pack, unpack
 from meterlake.llm.words import mix, surface_words
 from meterlake.storage.scratch import intermediates, materialize
 
 _START, _END, _UNKNOWN = 1, 2, 3
 _ID_BITS = 21
 _TOKENS_AT_ONCE = 2**16
-_TALLIES = "block long, shard long, ngrams array<long>, counts array<int>"
-_TOTALS = "block long, shard long, target array<long>, background array<long>"
+_ENCODED = "block long, doc_id long, tokens long, ids binary"
+_TALLIES = "block long, shard long, ngrams binary, counts binary"
+_TOTALS = "block long, shard long, target binary, background binary"
 _SCORES = "doc_id long, tokens long, target_bits double, background_bits double"
 
 
@@ -85,21 +87,18 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, options: ModelO
     words, target_size = _vocabulary(target_texts, options)
     vocabulary = context.broadcast(words)
 
-    def encode_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batch["text"], options.block_bytes):
-            ids = _encode(batch["text"][rows], vocabulary.value)
-            block, doc_ids = pa.repeat(batch["number"][rows.start], len(ids)), batch["doc_id"][rows]
-            yield pa.record_batch({"block": block, "doc_id": doc_ids, "tokens": ids.value_lengths(), "ids": ids})
+    def encode_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        number = pa.repeat(block["number"][0], len(block))
+        yield pa.record_batch({"block": number, "doc_id": block["doc_id"], **_encode(block["text"], vocabulary.value)})
 
     numbered = texts_of(docs).withColumn("number", F.monotonically_increasing_id())
-    encoded = materialize(map_batches(numbered, encode_blocks, "block long, doc_id long, tokens int, ids array<int>"))
+    encoded = materialize(_map_blocks(numbered, encode_block, _ENCODED, options.block_bytes))
     background_size = _Size(*encoded.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first())
     occurrences = options.order * (target_size.tokens + background_size.tokens)
     shards = max(occurrences // options.shard_ngrams, context.defaultParallelism)
 
-    def tally_target(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batch["text"], options.block_bytes):
-            yield from _tally(None, _encode(batch["text"][rows], vocabulary.value), options.order, shards).to_batches()
+    def tally_target(block: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return _tally(None, _encode(block["text"], vocabulary.value)["ids"], options.order, shards).to_batches()
 
     def tally_block(block: pa.Table) -> pa.Table:
         return _tally(block["block"][0].as_py(), block["ids"], options.order, shards)
@@ -109,39 +108,61 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, options: ModelO
 
     outcomes = len(words) + len({_END, _UNKNOWN})
     scorer = _Scorer(options, shards, outcomes, {"target": target_size, "background": background_size})
-    blocks = encoded.drop("tokens").groupBy("block")
-    tallies = blocks.applyInArrow(tally_block, _TALLIES).union(map_batches(target_texts, tally_target, _TALLIES))
+    blocks = encoded.groupBy("block")
+    target_tallies = _map_blocks(target_texts, tally_target, _TALLIES, options.block_bytes)
+    tallies = blocks.applyInArrow(tally_block, _TALLIES).union(target_tallies)
     totals = tallies.groupBy("shard").applyInArrow(_add_up, _TOTALS)
     scores = blocks.cogroup(totals.groupBy("block")).applyInArrow(score_block, _SCORES)
     return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
+def _map_blocks(
+    rows: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str, block_bytes: int
+) -> DataFrame:
+    """Convert the rows of each partition in blocks of about so many bytes, whatever the size of Spark's batches."""
+
+    def convert_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for part in (batch[run] for batch in batches for run in chunks(batch["text"], min(block_bytes, CHUNK_BYTES))):
+            pending.append(part)
+            size += part.nbytes
+            if size >= block_bytes:
+                yield from convert(pa.concat_batches(pending))
+                pending, size = [], 0
+        if pending:
+            yield from convert(pa.concat_batches(pending))
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(convert_blocks, schema)
+
+
 @intermediates()
 def _vocabulary(texts: DataFrame, options: ModelOptions) -> tuple[pd.Index, _Size]:
-    """The sorted hashes of the known words, and the size of the corpus."""
+    """The hashes of the known words, most frequent first, and the size of the corpus."""
 
-    def count_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(batch)]})
-        for rows in chunks(batch["text"], options.block_bytes):
-            block = batch["text"][rows]
-            hashes = np.concatenate([surface_words(block[part]).hashes for part in chunks(block)])
-            words, counts = np.unique(hashes, return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+    def count_words(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        hashes = np.concatenate([surface_words(block["text"][rows]).hashes for rows in chunks(block["text"])])
+        words, counts = np.unique(hashes, return_counts=True)
+        yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(block)]})
 
-    counted = map_batches(texts, count_words, "word long, count long")
+    counted = _map_blocks(texts, count_words, "word long, count long", options.block_bytes)
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     documents, tokens = counts.agg(F.sum(F.when(F.isnull("word"), F.col("count"))), F.sum("count")).fillna(0).first()
-    known = counts.where(F.col("count") >= max(2, options.min_share * (tokens - documents))).select("word").dropna()
-    return pd.Index(np.sort(known.toArrow()["word"].to_numpy().view(np.uint64))), _Size(documents, tokens)
+    known = counts.where(F.col("count") >= max(2, options.min_share * (tokens - documents))).dropna().toArrow()
+    ranked = known.sort_by([("count", "descending"), ("word", "ascending")])["word"]
+    return pd.Index(ranked.to_numpy().view(np.uint64)), _Size(documents, tokens)
 
 
-def _encode(texts: pa.Array, vocabulary: pd.Index) -> pa.ListArray:
-    def encode_chunk(rows: slice) -> pa.ListArray:
+def _encode(texts: pa.Array, vocabulary: pd.Index) -> dict[str, pa.Array]:
+    """Each text's number of `tokens` and its packed `ids`."""
+    tokens, packed = [], []
+    for rows in chunks(texts):
         hashes, offsets = surface_words(texts[rows])
-        ids = (vocabulary.get_indexer(hashes) + _UNKNOWN + 1).astype(np.int32)
-        return to_lists(np.insert(ids, offsets[1:], _END), offsets + np.arange(len(offsets)))
-
-    return pa.concat_arrays([encode_chunk(rows) for rows in chunks(texts)])
+        ids = vocabulary.get_indexer(hashes) + _UNKNOWN + 1
+        tokens.append(pa.array(np.diff(offsets) + 1))
+        packed.append(pack(np.insert(ids, offsets[1:], _END), offsets + np.arange(len(offsets))))
+    return {"tokens": pa.concat_arrays(tokens), "ids": pa.concat_arrays(packed)}
 
 
 def _ngrams(documents: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +171,8 @@ def _ngrams(documents: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     For each length up to `order` come the n-grams that end at each token. Last comes each whole document as one
     n-gram with a negative key, whose count is the number of its copies.
     """
-    ids, offsets = from_lists(documents)
-    keys, opening = [ids.astype(np.int64)], 0
+    ids, offsets = unpack(documents)
+    keys, opening = [ids], 0
     for _ in range(1, order):
         opening = opening << _ID_BITS | _START
         keys.append(_previous(keys[-1], offsets, opening) << _ID_BITS | ids)
@@ -183,20 +204,20 @@ def _tally(block: int | None, documents: pa.Array, order: int, shards: int) -> p
         {
             "block": pa.repeat(pa.scalar(block, pa.int64()), len(used)),
             "shard": used,
-            "ngrams": to_lists(ngrams[sent], offsets_of(sizes)),
-            "counts": to_lists(counts[sent].astype(np.int32), offsets_of(sizes)),
+            "ngrams": pack(ngrams[sent], offsets_of(sizes)),
+            "counts": pack(counts[sent], offsets_of(sizes)),
         }
     )
 
 
 def _add_up(tallies: pa.Table) -> pa.Table:
     """Answer each block's row with both corpora's total counts of its n-grams."""
-    ngrams, offsets = from_lists(tallies["ngrams"])
-    counts, codes = from_lists(tallies["counts"])[0], pd.factorize(ngrams)[0]
+    ngrams, offsets = unpack(tallies["ngrams"])
+    counts, codes = unpack(tallies["counts"])[0], pd.factorize(ngrams)[0]
     asked = tallies["block"].is_valid()
     in_background = np.repeat(asked.to_numpy(), np.diff(offsets))
     totals = {
-        name: to_lists(np.bincount(codes, counts * counted).astype(np.int64)[codes], offsets)
+        name: pack(np.bincount(codes, counts * counted).astype(np.int64)[codes], offsets)
         for name, counted in (("target", ~in_background), ("background", in_background))
     }
     return pa.table({"block": tallies["block"], "shard": tallies["shard"], **totals}).filter(asked)
@@ -214,7 +235,7 @@ class _Scorer:
     def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         distinct = np.unique(_ngrams(block["ids"], self.options.order)[0], return_counts=True)[0]
         answered, totals = pd.Index(distinct[_deal(distinct, self.shards)[0]]), totals.sort_by("shard")
-        counts = {model: from_lists(totals[model])[0] for model in self.sizes}
+        counts = {model: unpack(totals[model])[0] for model in self.sizes}
 
         def score_part(part: pa.Table) -> pa.Table:
             keys, offsets = _ngrams(part["ids"], self.options.order)
@@ -229,7 +250,7 @@ class _Scorer:
                 scores[f"{model}_bits"] = self._bits_per_token(self.sizes[model], elsewhere, copies, offsets)
             return pa.table(scores)
 
-        parts = runs_by_weight(np.diff(from_lists(block["ids"])[1]), _TOKENS_AT_ONCE)
+        parts = runs_by_weight(block["tokens"].to_numpy(), _TOKENS_AT_ONCE)
         return pa.concat_tables(score_part(block[rows]) for rows in parts)
 
     def _bits_per_token(self, size: _Size, counts: np.ndarray, copies: np.ndarray, offsets: np.ndarray) -> np.ndarray:
