@@ -38,12 +38,12 @@ class _Case(NamedTuple):
 
 _HEX, _BASE62, _BASE64 = digits + "abcdef", ascii_letters + digits, ascii_letters + digits + "+/"
 _SYLLABLES = [onset + rest for onset in ["", *"b ch d l r st th".split()] for rest in "a en it ou ung".split()]
-_TRAILER = _one("", "", "", "", "", "", "!!", "###", ".")
+_PUNCTUATION = _some([""] * 24 + list(".!?#*$"), 3)
 
 _HEX_STRINGS = [
-    _some(_HEX, 12, 40) + _TRAILER,
+    _some(_HEX, 12, 40) + _PUNCTUATION,
     _some(_HEX, 32, 64),
-    _some(_HEX.upper(), 16, 40) + _TRAILER,
+    _some(_HEX.upper(), 16, 40) + _PUNCTUATION,
     _some(_HEX, 8) + (_one("-") + _some(_HEX, 4)) * 4 + _some(_HEX, 8),
 ]
 _RANDOM_STRINGS = [_some(_BASE62, 20, 64), _some(_BASE64, 30, 86) + _one("", "=", "==")]
@@ -62,7 +62,7 @@ _ISSUED_KEYS = [
     _one("-----BEGIN PRIVATE KEY-----\n") + (_some(_BASE64, 64) + _one("\n")) * 3 + _one("-----END PRIVATE KEY-----"),
 ]
 _WORDS = [
-    _some(_SYLLABLES, 3, 7) + _TRAILER,
+    _some(_SYLLABLES, 3, 7) + _PUNCTUATION,
     _some([syllable.upper() for syllable in _SYLLABLES], 6, 10),
     _some([syllable.upper() for syllable in _SYLLABLES] + list("NRST"), 7, 12),
     _one(*DICTIONARY) + _some([word.title() for word in DICTIONARY], 1, 5) + _one("", "", "2", "V1", "64"),
