@@ -97,7 +97,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> Dat
             entries.join(crowded, ["mask", "bucket"], "left_anti")
             .repartition("mask", "bucket")
             .groupBy("mask", "bucket")
-            .agg(F.collect_list("fingerprint").alias("members"))
+            .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
             .where(F.size("members") > 1)
         )
         forests.append(map_batches(buckets.select("members"), partial(_forests, radius=radius), "node long, root long"))
@@ -137,16 +137,19 @@ def _in_finer_buckets(pending: DataFrame, masks: Iterable[int], radius: int) ->
 
 
 def _forests(batch: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:
-    """Compare each member with the one `gap` places on in its bucket, for all buckets at once."""
+    """Compare each member with the one `gap` places on in its bucket, for all buckets at once.
+
+    A bucket's links depend on its sorted members alone. A task that is run again after the loss of an executor thus
+    repeats its output, which matters because parts of two different spanning forests need not span.
+    """
     sizes = np.diff(from_lists(batch["members"])[1])
     for rows in runs_by_weight(sizes, _MEMBERS_AT_ONCE):
         members, offsets = from_lists(batch["members"][rows])
-        values, nodes = np.unique(members, return_inverse=True)
-        bits, roots = members.view(np.uint64), np.arange(len(values))
+        bits, roots = members.view(np.uint64), np.arange(len(members))
         left, ends = np.arange(len(members)), np.repeat(offsets[1:], sizes[rows])
         for gap in range(1, sizes[rows].max()):
             left = left[left + gap < ends[left]]
             close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= radius]
-            unite(roots, nodes[close], nodes[close + gap])
-        linked = np.flatnonzero(roots != np.arange(len(values)))
-        yield pa.record_batch({"node": values[linked], "root": values[roots[linked]]})
+            unite(roots, close, close + gap)
+        linked = np.flatnonzero(roots != np.arange(len(members)))
+        yield pa.record_batch({"node": members[linked], "root": members[roots[linked]]})
