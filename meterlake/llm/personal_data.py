@@ -134,7 +134,7 @@ def _mentions(text: Column) -> Column:
 
 
 def _risky_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """For each exposed `row` that has risky terms, a map of `replacements` for them."""
+    """For each exposed `row` that has risky terms, their `replacements`, sorted by term."""
     total = F.lit(float(texts.count()))
     terms = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
     terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
@@ -160,8 +160,8 @@ def _risky_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFr
     stem_is_safe = (F.col("most_stem_disclosure") < F.col("limit")) & (F.col("stem") != F.col("term"))
     replacement = F.when(F.min(stem_is_safe), F.concat("stem", F.lit("*"))).otherwise(REMOVED)
     per_row = nearby.join(risky, ["entity", "term"]).groupBy("row", "term", "stem")
-    entries = per_row.agg(F.struct("term", replacement).alias("entry"))
-    return entries.groupBy("row").agg(F.map_from_entries(F.collect_list("entry")).alias("replacements"))
+    entries = per_row.agg(F.struct(F.col("term").alias("key"), replacement.alias("value")).alias("entry"))
+    return entries.groupBy("row").agg(F.sort_array(F.collect_list("entry")).alias("replacements"))
 
 
 def _nearby_terms(exposed: DataFrame, window: int) -> DataFrame:
@@ -187,7 +187,7 @@ def _all_spans() -> Column:
     """The spans of the mentions, and those of the risky terms that do not begin inside a mention."""
 
     def term_span(match: Column) -> Column:
-        return _span(match, len(DETECTORS), TERM_KIND, F.try_element_at("replacements", F.lower(match["value"])))
+        return _span(match, len(DETECTORS), TERM_KIND, spans.look_up(F.col("replacements"), F.lower(match["value"])))
 
     def uncovered(ordered: Column) -> Column:
         return spans.let(

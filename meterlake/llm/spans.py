@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCAN_BLOCK = 128
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -22,21 +21,28 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Zero, and then the result of folding each further value in: one element more than `values`.
 
-    Appending copies an array, so results are appended a block at a time.
+    `combine` must be associative. Each step doubles how far back a result reaches, as appending would be quadratic.
     """
 
-    def step(results: Column, value: Column) -> Column:
-        return F.concat(results, F.array(combine(F.element_at(results, -1), value)))
+    def widen(results: Column, reach: Column) -> Column:
+        return F.transform(results, lambda x, at: F.when(at < reach, x).otherwise(combine(results[at - reach], x)))
 
-    def extend(results: Column, block: Column) -> Column:
-        more = F.aggregate(block, F.array(F.element_at(results, -1)), step)
-        return F.concat(results, F.slice(more, 2, _SCAN_BLOCK))
+    return let(F.concat(F.array(F.lit(0)), values), lambda items: F.aggregate(_powers_of_two(items), items, widen))
 
-    def scan(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))
-        return F.aggregate(firsts, F.array(F.lit(0)), lambda done, at: extend(done, F.slice(items, at, _SCAN_BLOCK)))
 
-    return let(values, scan)
+def look_up(entries: Column, key: Column) -> Column:
+    """The `value` for a key in an array of structs sorted by `key`, or null. A Spark map would be searched linearly."""
+
+    def search(wanted: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(entries, at + step)["key"] <= wanted, at + step).otherwise(at)
+
+        def value_at(at: Column) -> Column:
+            return F.when(F.get(entries, at)["key"] == wanted, F.get(entries, at)["value"])
+
+        return F.aggregate(F.reverse(_powers_of_two(entries)), F.lit(0), advance, value_at)
+
+    return let(key, search)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -107,3 +113,8 @@ def listed(spans: Column, *fields: str) -> Column:
 def furthest_ends(spans: Column) -> Column:
     """For each span, and once more after the last, the furthest end of all spans before it."""
     return running(F.transform(spans, lambda span: span["end"]), F.greatest)
+
+
+def _powers_of_two(items: Column) -> Column:
+    """1, 2, 4 and so on, up to the number of items."""
+    return F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(items))) - 1), lambda bit: F.pow(2, bit).cast("int"))

@@ -94,3 +94,9 @@ def test_odd_rows_keep_their_number_and_clean_ones_their_text(spark):
     assert_same_rows(rows_of(result.select("doc_id", "sanitized_text")), expected)
     assert not re.search("Python|Pandas|Arrow", executed_plan(result))
     assert sanitize(corpus(spark, [])).count() == 0
+
+
+def test_a_long_directory_is_sanitised_whole(spark):
+    directory = " ".join(f"n{number} u{number}@mail.test" for number in range(10_000))
+    row, *_ = sanitized(spark, [directory, "mail test"], Policy(window=8))
+    assert row.sanitized_text == " ".join(["[removed] [email]"] * 10_000)

@@ -53,3 +53,11 @@ def test_merged_spans_cover_the_same_positions(spark):
     for given_spans, merged in rows.select("spans", spans.merge(F.col("spans"))).collect():
         covered = "".join("x" if any(start <= at < end for start, end in given_spans) else " " for at in range(99))
         assert [tuple(span) for span in merged] == [match.span() for match in re.finditer("x+", covered)]
+
+
+def test_a_look_up_finds_every_key_and_no_other(spark):
+    tables = [[(key, -key) for key in range(1, 2 * size, 2)] for size in range(19)]
+    rows = spark.createDataFrame(zip(tables), "entries array<struct<key: int, value: int>>")
+    found = F.transform(F.sequence(F.lit(0), F.lit(40)), lambda key: spans.look_up(F.col("entries"), key))
+    for entries, values in rows.select("entries", found).collect():
+        assert values == [dict(entries).get(key) for key in range(41)]
