@@ -91,7 +91,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     The first layout whose required paths the record has applies; further fields do no harm. Null roles and texts are
     empty. No row is dropped: if no layout fits, `layout` and `turns` are null and the fingerprint shows which records
-    share the unknown schema. If the record is null or no JSON, that is null too. Columns of these names are replaced.
+    share the unknown schema. If the record is null or no JSON, that is null too. A record beyond Spark's limit of
+    128 MB for a variant fits no layout. Columns of these names are replaced.
     """
 
     def identify(texts: pa.Array) -> pa.Array:
@@ -109,7 +110,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     rows = records.drop("fingerprint", "layout", "turns").select(
         F.struct("*").alias("row"),
         schema_of(whole_text("record")).alias("schema"),
-        F.try_parse_json(whole_text("record")).alias("parsed"),
+        _parsed(whole_text("record")).alias("parsed"),
     )
     name = F.when(F.col("parsed").isNotNull(), F.col("schema.layout"))
     turns = F.coalesce(*(F.when(name == layout.name, layout.turns(F.col("parsed"))) for layout in layouts))
@@ -149,6 +150,12 @@ def _paths_below(value: object, path: str) -> Iterator[str]:
         yield path
 
 
+def _parsed(record: Column) -> Column:
+    """The record as a variant. `parse_json` would refuse any text of over 20 million characters in it."""
+    listed = F.concat(F.lit("["), record, F.lit("]"))
+    return F.get(F.from_json(listed, "array<variant>", {"maxStringLen": str(2**31 - 1)}), 0)
+
+
 def _text_at(value: Column, path: str) -> Column:
     head, _, rest = path.partition("[].")
     plain = F.try_variant_get(value, f"$.{head}", "string")

@@ -109,3 +109,9 @@ def test_the_loss_can_include_the_end_marker_and_nulls_are_defined(spark):
 def test_markers_that_a_text_could_complete_are_refused():
     with pytest.raises(ValueError, match="may not recur"):
         ChatTemplate(turn_end="###")
+
+
+def test_a_text_beyond_the_json_parsers_usual_limit_is_converted(spark):
+    record = F.to_json(F.struct(F.lit("Hi").alias("prompt"), F.expr("repeat(id, 21000000)").alias("completion")))
+    turns = canonical_turns(spark.range(1).select(record.alias("record")))
+    assert turns.select(F.length(F.col("turns")[1]["text"])).first()[0] == 21_000_000
