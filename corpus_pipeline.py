@@ -7,6 +7,7 @@ columns of any name and an empty table; its docstring says what becomes of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from meterlake.llm import decontamination, simhash
 from meterlake.llm.queries import fit_quality_classifier, pack_with_checksums, read_table
 from meterlake.llm.secret_scan import MASK, SecretScanner, starter_findings
+from meterlake.session import build_session
 from meterlake.storage.scratch import intermediates
 
 
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with intermediates() as scope:
             docs = scope.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args, spark = parser.parse_args(), build_session()
+    with intermediates():
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
