@@ -13,6 +13,7 @@ from meterlake.operators.checksums import checksum_files
 from meterlake.operators.comparison import audit_keys, compare_tables
 from meterlake.operators.dedup import flag_first, keep_first
 from meterlake.operators.history import join_version_on_day, merge_history
+from meterlake.operators.joins import narrowed_to
 from meterlake.operators.ranking import number_rows
 from meterlake.operators.rules import Rule, accepted, apply_rules, rejected
 from meterlake.session import overriding
@@ -55,6 +56,14 @@ def test_the_first_failed_rule_decides_and_null_passes(spark):
     assert_same_rows(rows_of(accepted(judged)), [(9,), (None,)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [10, 1])
+def test_narrowing_to_a_batch_keeps_the_rows_of_its_keys_on_both_routes(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("meterlake.operators.joins.MAX_BROADCAST_KEYS", broadcast_limit)
+    history, batch = (spark.createDataFrame(zip(keys), "key string") for keys in ([*"abbcde", None], [*"bdd", None]))
+    assert_same_rows(rows_of(narrowed_to(history, batch, "key")), zip("bbd"))
+    assert narrowed_to(history, batch.limit(0), "key").count() == 0
+
+
 def test_history_is_the_same_merged_at_once_in_turn_or_repeatedly(spark):
     draw = random.Random(2)
     sightings = [(f"k{key}", draw.choice("ab"), day(number)) for key in range(30) for number in (1, 2, 3, 4)]
