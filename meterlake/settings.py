@@ -39,8 +39,8 @@ class Settings:
     lateness_days: int = 62
     ingest_dedup: str = "arrival"
     delivery_unit: str = "time"
-    landed_files_per_batch: int | None = 10
-    bronze_files_per_batch: int | None = 200
+    landed_files_per_batch: int | None = 100
+    bronze_files_per_batch: int | None = 2000
     serving: bool = True
     trailing_days: int = 14
 

@@ -15,8 +15,6 @@ id. Reconciliation finds the skipped lines afterwards and quarantines them. Wher
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,16 +76,15 @@ def start_ingest(lake: Lake, every: str | None = None, folder: Location | None =
     lake[BRONZE_EVENTS].create()
     limit = lake.settings.landed_files_per_batch
     lines = lake[INBOX_LINES].stream(limit) if folder is None else text_files.stream_usage_files(folder, limit)
+    # Parsing skips blank lines, but they count as lines of their file, and a delivery may have no others.
+    lines = lines.withColumn("line_text", F.when(is_blank("line_text"), "{}").otherwise(F.col("line_text")))
     state = _start_state(lake) if lake.settings.ingest_dedup == "state" else None
-    store = partial(_store_through_state, lake, state) if state else partial(_store_unless_indexed, lake)
 
     def ingest(batch: DataFrame, batch_id: int) -> int:
-        if folder is None:
-            return _ingest_batch(lake, batch, batch_id, store)
         with cached(batch):
-            return _ingest_batch(lake, text_files.number_lines(batch), batch_id, store)
+            return _ingest_batch(lake, batch, batch_id, state)
 
-    return RunningStream(lake, STAGE, lines, ingest, every, helper=state)
+    return RunningStream(lake, STAGE, parse_events(lines).drop("line_text", "is_corrupt"), ingest, every, helper=state)
 
 
 def ledger(lake: Lake) -> DataFrame:
@@ -112,34 +109,32 @@ def progress(lake: Lake) -> DataFrame:
     return batches.select("batch_no", "input_rows", *measures, "duration_ms")
 
 
-def _ingest_batch(lake: Lake, lines: DataFrame, batch_id: int, store: Callable[[DataFrame, int], int]) -> int:
-    # Parsing skips blank lines, but a delivery counts even if it has no others.
-    lines = lines.withColumn("line_text", F.when(is_blank("line_text"), "{}").otherwise(F.col("line_text")))
-    with cached(parse_events(lines).drop("line_text", "is_corrupt")) as events:
-        is_late, newest_micros = lateness_of(events, lake.checkpoint(f"{STAGE}_deliveries"), batch_id, lake.settings)
-        firsts = first_arrivals(events.where(is_keyed() & ~is_late))
-        # A new watermark stands at 1970, and must not find the events of an unset clock behind it.
-        firsts = firsts.withColumn("newest_ts", F.timestamp_micros(F.lit(max(newest_micros or 0, MICROS_PER_DAY))))
-        newest = F.max(F.when(is_keyed(), F.unix_micros("event_ts")))
-        by_delivery = events.groupBy(delivery_of(lake.settings).alias("delivery"))
-        figures = by_delivery.agg(*named(newest_micros=newest, late_rows=F.count_if(is_late)))
-        figures = figures.select("delivery.*", "newest_micros", "late_rows")
-        count, deliveries = side_by_side(lake.spark, [lambda: store(firsts, batch_id), figures.collect])
+def _ingest_batch(lake: Lake, events: DataFrame, batch_id: int, state: RunningStream | None) -> int:
+    is_late, newest_micros = lateness_of(events, lake.checkpoint(f"{STAGE}_deliveries"), batch_id, lake.settings)
+    numbered = events if "line_no" in events.columns else text_files.number_lines(events)
+    firsts = first_arrivals(numbered.where(is_keyed() & ~is_late))
+
+    def store() -> int:
+        if state:
+            return _store_through_state(lake, state, firsts, batch_id, newest_micros)
+        known = narrowed_to(lake[BRONZE_EVENTS].index().select("event_id"), events, "event_id")
+        return lake[BRONZE_EVENTS].append_batch(firsts.join(known, "event_id", "left_anti"), batch_id)
+
+    measures = named(newest_micros=F.max(F.when(is_keyed(), F.unix_micros("event_ts"))), late_rows=F.count_if(is_late))
+    figures = events.groupBy(delivery_of(lake.settings).alias("delivery")).agg(*measures)
+    count, deliveries = side_by_side(lake.spark, [store, figures.select("*", "delivery.*").drop("delivery").collect])
     entries = [{"batch_no": batch_id, "stored_at": time.time(), **delivery.asDict()} for delivery in deliveries]
     lake.journal("ingest_ledger", _LEDGER_COLUMNS).append(entries)
     return count
 
 
-def _store_unless_indexed(lake: Lake, firsts: DataFrame, batch_id: int) -> int:
-    bronze = lake[BRONZE_EVENTS]
-    with cached(firsts):
-        known = narrowed_to(bronze.index().select("event_id"), firsts, "event_id")
-        return bronze.append_batch(firsts.join(known, "event_id", "left_anti"), batch_id)
-
-
-def _store_through_state(lake: Lake, state: RunningStream, firsts: DataFrame, batch_id: int) -> int:
+def _store_through_state(
+    lake: Lake, state: RunningStream, firsts: DataFrame, batch_id: int, newest_micros: int | None
+) -> int:
     passing, before = lake[TIMELY_EVENTS], state.rows_written
-    passing.append_batch(firsts, batch_id)
+    # A new watermark stands at 1970, and must not find the events of an unset clock behind it.
+    newest_ts = F.timestamp_micros(F.lit(max(newest_micros or 0, MICROS_PER_DAY)))
+    passing.append_batch(firsts.withColumn("newest_ts", newest_ts), batch_id)
     state.catch_up()
     retire(lake, [passing.batch_folder(batch_id)])
     return state.rows_written - before
