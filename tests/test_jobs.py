@@ -26,6 +26,7 @@ from meterlake.plans.anomalies import anomaly_mart
 from meterlake.plans.events import valid_events
 from meterlake.sources import schemas
 from meterlake.sources.landing import Landing
+from meterlake.storage import scratch
 from meterlake.storage.batch_table import BatchTable
 from meterlake.storage.csv_export import read_csv
 from meterlake.storage.location import Location
@@ -258,6 +259,14 @@ def test_expired_input_is_neither_lost_nor_erased_further_on(spark, lake):
     assert_same_rows(stored(lake, catalog.ANOMALY_MART, "usage_date"), [(AUG_1,), (AUG_3,)])
 
 
+def test_finished_jobs_leave_no_scratch_tables(spark, lake):
+    raw, before = frame(spark, "usage_events", [event("a")]), scratch.shared_folder(spark).names()
+    lake[catalog.BRONZE_EVENTS].append(raw)
+    reconciliation.reconcile(lake, frame(spark, "usage_lines", [event_line("a")]))
+    marts.build_anomaly_mart(lake, valid_events(raw, dimensions(spark)))
+    assert scratch.shared_folder(spark).names() == before
+
+
 def test_reports_are_written_even_when_empty_and_change_no_table(spark, lake, tmp_path):
     events.rebuild(lake, frame(spark, "usage_events", [event("a")]), dimensions(spark))
     lake[catalog.DIM_ORG].overwrite(dimensions(spark).orgs)

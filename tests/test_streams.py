@@ -215,6 +215,18 @@ def test_a_refresh_touches_only_its_dates_and_those_of_displaced_copies(spark, l
     assert july <= data_files(lake.root)
 
 
+def test_a_refresh_in_batches_of_one_file_still_counts_each_id_once(spark, tmp_path):
+    lake = Lake(spark, tmp_path, Settings(bronze_files_per_batch=1))
+    rows = [event("a", "2025-08-02"), event("b", "2025-08-01"), event("a", "2025-08-01"), event("b", "2025-08-02")]
+    store_dimensions(lake)
+    lake[catalog.BRONZE_EVENTS].append(frame(spark, "usage_events", rows))
+    refresh.drain(lake, publish=False)
+    assert running.stored_progress(lake, refresh.STAGE).count() == 2
+    silver = stored(lake, catalog.FACT_USAGE, "event_id", "event_date")
+    assert_same_rows(silver, [("a", date(2025, 8, 2)), ("b", date(2025, 8, 1))])
+    assert stored(lake, catalog.REJECTED_EVENTS, "reason") == [("duplicate_event_id",)] * 2
+
+
 def test_a_batch_in_order_is_appended_once_even_after_a_stop(spark, lake, monkeypatch):
     def deliver(number, *ids):
         bronze.append(frame(spark, "usage_events", [event(name, delivered=number) for name in ids]))
