@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import batched
 from pathlib import Path
@@ -19,8 +19,8 @@ from meterlake.llm.batches import chunks, map_batches, offsets_of, ranges
 from meterlake.llm.corpus import texts_of
 
 ID_BYTES = 4
-_CHUNK_BYTES = 2**22
-_CACHED_WORDS = 450_000
+_CHUNK_BYTES = 2**21
+_CACHE_BYTES = 20 * 2**20
 _TEXTS_PER_CALL = 256
 _SEPARATOR = "~"
 _LONGEST_CACHED_WORD = 32
@@ -77,34 +77,35 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.separator, probe = self._encode_each([_SEPARATOR, _PROBE])
         self.by_word = bool(self.separator) and probe == b"".join(self._encode_each(_PROBE.split()))
-        self.known: dict[str, bytes] = {}
+        self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
             return self._encode_each(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts)
         words = pc.dictionary_encode(split.flatten())
-        ids = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Frequent words turn up early, so the cache simply stops growing once it is full."""
-        encoded = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(missing, _TEXTS_PER_CALL):
-            for place, ids in zip(places, self._encode_together([words[place] for place in places]), strict=True):
-                encoded[place] = ids
-                if len(self.known) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self.known[words[place]] = ids
-        return encoded
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
+        recalled = self.known.filter(pc.is_in(self.known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, recalled["word"])))
+        new_ids = [ids for some in batched(new.to_pylist(), _TEXTS_PER_CALL) for ids in self._encode_together(some)]
+        learned = pa.table([new, new_ids], schema=self.known.schema)
+        if self.known.nbytes < _CACHE_BYTES:
+            short = learned.filter(pc.less_equal(pc.binary_length(new), _LONGEST_CACHED_WORD))
+            self.known = pa.concat_tables([self.known, short])
+        both = pa.concat_tables([recalled, learned])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
         """One text costs far less than many. If the separator's ids also turn up in a word, each is encoded alone."""
         parts = self._encode_each([f" {_SEPARATOR} ".join(words)])[0].split(self.separator)
         is_unambiguous = len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts)
         return parts if is_unambiguous else self._encode_each(words)
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
+    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
             for some in batched(texts, _TEXTS_PER_CALL)
