@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,9 @@ class QualityClassifier:
         Without labels every score is 0.5.
         """
         vectors = WordVectors.fit(docs)
-        examples = _examples(docs, labels, vectors, max_examples)
-        features = from_lists(examples["features"])[0].reshape(len(examples), vectors.pooled_width)
-        targets = examples["label"].to_numpy()
-        aside = examples["text_hash"].to_numpy() % _CALIBRATION_ONE_IN == 0
+        features, targets, hashes = _examples(docs, labels, vectors, max_examples)
+        pa.default_memory_pool().release_unused()
+        aside = hashes % _CALIBRATION_ONE_IN == 0
         network = Network.fit(features[~aside], targets[~aside])
         network.calibrate(features[aside], targets[aside])
         return cls(vectors, network)
@@ -68,13 +68,20 @@ class QualityClassifier:
         return text_function(spark, probabilities, "double")(whole_text())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, vectors: WordVectors, max_examples: int) -> pa.Table:
-    """The pooled vectors and labels of the sample. Only hashes are shuffled to choose it."""
+def _examples(docs: DataFrame, labels: DataFrame, vectors: WordVectors, max_examples: int) -> list[np.ndarray]:
+    """The pooled vectors, labels and text hashes of the sample. Only hashes are shuffled to choose it."""
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
     by_text = texts.drop("text").join(known, "doc_id").groupBy("text_hash").agg(F.avg("label").alias("label"))
     chosen = lookup_side(by_text.orderBy("text_hash").limit(max_examples))
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
-    pooled = text_function(docs.sparkSession, lambda chunk: rows_to_lists(shared.value.pool(chunk)), "array<double>")
-    examples = texts.join(chosen, "text_hash").select("text_hash", "label", pooled("text").alias("features"))
-    return examples.dropDuplicates(["text_hash"]).toArrow().sort_by("text_hash")
+
+    def pool(chunk: pa.Array) -> pa.Array:
+        return rows_to_lists(shared.value.pool(chunk).astype(np.float32))
+
+    pooled = text_function(docs.sparkSession, pool, "array<float>")("text")
+    examples = texts.join(chosen, "text_hash").select("text_hash", "label", pooled.alias("features"))
+    sample = examples.dropDuplicates(["text_hash"]).toArrow()
+    features = from_lists(sample["features"])[0].reshape(len(sample), vectors.pooled_width)
+    hashes = sample["text_hash"].to_numpy()
+    return [column[hashes.argsort()] for column in (features, sample["label"].to_numpy(), hashes)]

@@ -49,14 +49,16 @@ class WordVectors:
             docs.select(whole_text().alias("text"))
             .mapInArrow(partition_sums, ", ".join(f"{name} long" for name in ["slot", *names]))
             .groupBy("slot")
-            .agg(*(F.sum(name).alias(name) for name in names))
+            .agg(*(F.sum(name).cast("float").alias(name) for name in names))
             .toArrow()
-            .sort_by("slot")
         )
-        vectors = _unit(np.column_stack([totals[name].to_numpy() for name in names]).astype(float))
-        table = np.zeros((slots, dimensions), np.float32)
+        table, used = np.zeros((slots, dimensions), np.float32), totals["slot"].to_numpy()
+        for dimension, name in enumerate(names):
+            table[used, dimension] = totals[name].to_numpy()
+        _normalise(table)
         # Frequent neighbours pull all words the same way. What is left after centring tells words apart.
-        table[totals["slot"].to_numpy()] = _unit(vectors - vectors.sum(axis=0) / max(len(vectors), 1))
+        table[used] -= table.sum(axis=0, dtype=float) / max(len(used), 1)
+        _normalise(table)
         return cls(table)
 
     @property
@@ -107,5 +109,5 @@ def _slots(words: Words, slots: int) -> np.ndarray:
     return ((words.hashes >> 40) * slots >> 24).view(np.int64)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+def _normalise(vectors: np.ndarray) -> None:
+    vectors /= np.maximum(np.sqrt(np.vecdot(vectors, vectors)), 1e-12)[:, None]
