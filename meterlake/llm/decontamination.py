@@ -3,6 +3,9 @@
 A seed is the hash of the words that a mask selects from a stretch of text; the positions that the mask leaves out may
 hold anything. Benchmark and corpus seeds are joined, and the words around each hit are then compared one by one.
 A Bloom filter of the benchmark's seeds runs in the scan, so only hits are shuffled, never texts.
+
+A phrase that many items share, such as a question template, would pair each of its hits with all of them. Such a seed
+is lengthened, on both sides, into seeds that select every word an overlap needs. Items that share one become one row.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from meterlake.storage.scratch import intermediates, materialize
 
 # Codes for positions beyond the ends of a text. They differ from each other and from every word's code, which is odd.
 _OUTSIDE_DOCUMENT, _OUTSIDE_ITEM = 0, 2
+_WHOLE_CONTEXT = -1
 
 
 def _selected(mask: str) -> list[int]:
@@ -42,29 +46,47 @@ class SeedFamily:
         window: Length in words of the aligned stretches that are compared.
         substitutions: How many positions of a window may differ.
         masks: Patterns in which 1 selects a word and 0 ignores it.
+        max_contexts: A seed that stands in more different places of the benchmark is lengthened. This bounds the
+            comparisons per hit and has no effect on the overlaps found.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "1110110011", "11010010111")
+    max_contexts: int = 32
 
     def __post_init__(self) -> None:
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
             raise ValueError("a mask consists of 0 and 1, and begins and ends with 1")
         if self.lead + self.window > 62:
             raise ValueError("the window is too long for these masks")
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(self._avoids(mask, changed) for mask in self.masks):
-                raise ValueError(f"no mask finds a window with substitutions at {changed}")
+        self.selections()
 
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds the seed can begin."""
         return self.window - min(map(len, self.masks))
 
-    def _avoids(self, mask: str, changed: tuple[int, ...]) -> bool:
-        shifts = range(self.window - len(mask) + 1)
-        return any(all(shift + place not in changed for place in _selected(mask)) for shift in shifts)
+    def selections(self) -> list[list[int]]:
+        """Per mask, sets of positions around its seed, as bits, that make an overlap if all their words are equal.
+
+        Each way to overlap, by a window with substitutions or by a whole short item, is left to one mask.
+        """
+        needed = self.window - self.substitutions
+        short_items = (range(words) for words in range(min(map(len, self.masks)), needed))
+        selections = [[] for _ in self.masks]
+        for equal in (*combinations(range(self.window), needed), *short_items):
+            number, shift = self._first_seed_within(set(equal))
+            selections[number].append(sum(1 << (self.lead - shift + place) for place in equal))
+        return selections
+
+    def _first_seed_within(self, equal: set[int]) -> tuple[int, int]:
+        """The number and position of a mask that selects only these places of a window."""
+        for number, mask in enumerate(self.masks):
+            for shift in range(self.window - len(mask) + 1):
+                if all(shift + place in equal for place in _selected(mask)):
+                    return number, shift
+        raise ValueError(f"no mask finds a window with substitutions at {sorted(set(range(self.window)) - equal)}")
 
 
 DEFAULT_SEEDS = SeedFamily()
@@ -79,7 +101,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
 
     Returns one row per row of `docs`, also where ids are null or rows repeat: `doc_id`, `contaminated`,
     `overlap_words`, `spans` (the merged overlaps, as word numbers) and `item_ids`. Of items that share a passage the
-    smallest id stands for all; items without an id count but are not listed.
+    smallest id is always listed and may stand for the others; items without an id count but are not listed.
     """
     found = keyed_texts(docs).select("key").join(_overlaps(docs, benchmark, family), "key", "left")
     merged = F.coalesce("spans", F.array())
@@ -104,11 +126,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
         needed = F.least("words", F.lit(family.window - family.substitutions))
         item_seeds = materialize(
             _seeds(items, family, _OUTSIDE_ITEM)
-            .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
+            .groupBy("seed", "mask", "context", needed.alias("needed"))
             .agg(F.min("key").alias("item_id"))
         )
+        crowded = materialize(item_seeds.groupBy("seed").count().where(F.col("count") > family.max_contexts))
         known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_seeds, "seed"))
-        hits = _seeds(keyed_texts(docs), family, _OUTSIDE_DOCUMENT, known).join(item_seeds, "seed")
+        probes = _lengthened(_seeds(keyed_texts(docs), family, _OUTSIDE_DOCUMENT, known), crowded, family)
+        hits = probes.join(_item_index(_lengthened(item_seeds, crowded, family)), "seed")
         verified = hits.withColumn("equal", _equal_in_overlaps(family)).where("equal != 0")
         origin = F.col("position") - family.lead
         span = F.struct(
@@ -123,6 +147,29 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
         )
 
 
+def _lengthened(seeds: DataFrame, crowded: DataFrame, family: SeedFamily) -> DataFrame:
+    """Replace each crowded seed by one for each `selection` of its mask. Other seeds select their whole context."""
+    is_crowded = F.col("count").isNotNull()
+    selections = F.when(is_crowded, F.lit(family.selections())[F.col("mask")]).otherwise(F.lit([_WHOLE_CONTEXT]))
+    longer = F.xxhash64("selection", F.filter("context", lambda _, place: _is_selected(place)))
+    return (
+        seeds.join(crowded, "seed", "left")
+        .withColumn("selection", F.explode(selections))
+        .withColumn("seed", F.when(is_crowded, longer).otherwise(F.col("seed")))
+    )
+
+
+def _item_index(item_seeds: DataFrame) -> DataFrame:
+    """Store the distinct contexts of each seed. Items that agree in all selected words become one row."""
+    selected = F.transform("context", lambda code, place: F.when(_is_selected(place), code).otherwise(_OUTSIDE_ITEM))
+    contexts = item_seeds.withColumn("item_context", selected).groupBy("seed", "item_context", "needed")
+    return materialize(contexts.agg(F.min("item_id").alias("item_id")))
+
+
+def _is_selected(place: Column) -> Column:
+    return F.bit_get(F.col("selection").cast("long"), place) == 1
+
+
 def _equal_in_overlaps(family: SeedFamily) -> Column:
     """One bit per context position, set if both sides agree there and it lies in a window that overlaps."""
 
@@ -142,7 +189,7 @@ def _seeds(texts: DataFrame, family: SeedFamily, outside: int, known: Broadcast
     def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batch["text"]):
             words = plain_words(batch["text"][rows])
-            for mask in family.masks:
+            for number, mask in enumerate(family.masks):
                 seeds = _masked_hashes(words.hashes, mask)
                 starts = np.arange(len(seeds)) if known is None else known.value.passing(seeds)
                 owners = np.searchsorted(words.offsets, starts, "right") - 1
@@ -152,14 +199,15 @@ def _seeds(texts: DataFrame, family: SeedFamily, outside: int, known: Broadcast
                     {
                         "key": batch["key"][rows].take(owners),
                         "seed": seeds[starts].view(np.int64),
+                        "mask": np.full(len(starts), number, np.int32),
                         "position": (starts - words.offsets[owners]).astype(np.int32),
                         "words": np.diff(words.offsets)[owners].astype(np.int32),
                         "context": rows_to_lists(_contexts(words, starts, owners, family, outside)),
                     }
                 )
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    return map_batches(texts, seeds_of, f"key {key_type}, seed long, position int, words int, context array<int>")
+    key = f"key {texts.schema['key'].dataType.simpleString()}"
+    return map_batches(texts, seeds_of, f"{key}, seed long, mask int, position int, words int, context array<int>")
 
 
 def _masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:

@@ -49,11 +49,37 @@ def test_overlaps_match_brute_force(spark):
     assert_same_rows(rows_of(benchmark_overlaps(corpus(spark, rows), benchmark_of(spark, items))), expected)
 
 
-def test_any_two_substitutions_are_tolerated_but_not_three(spark):
+def test_items_with_a_common_template_overlap_as_brute_force_says(spark):
+    draw, template = random.Random(2), prose("template", 9)
+    items = [(n, f"{prose(('lead', n), n % 3)} {template} {prose(('rest', n), n % 7)}") for n in range(1, 21)]
+    rows = []
+    for number in range(100):
+        altered = ["other" if draw.random() < 0.15 else word for word in draw.choice(items)[1].split()]
+        rows.append((number, f"{prose(number, number % 4)} {' '.join(altered)} {prose(-number, number % 5)}"))
+    expected = [brute_force(text, items) for _, text in rows]
+    assert 20 < sum(verdict[0] for verdict in expected) < 80
+    for max_contexts in (0, 5, 1000):
+        family = SeedFamily(max_contexts=max_contexts)
+        found = rows_of(benchmark_overlaps(corpus(spark, rows), benchmark_of(spark, items), family).orderBy("doc_id"))
+        for (_, *overlap, item_ids), (*wanted, all_ids) in zip(found, expected, strict=True):
+            assert overlap == wanted
+            assert item_ids[:1] == all_ids[:1] and set(item_ids) <= set(all_ids)
+
+
+def test_a_hit_is_not_paired_with_every_item_that_shares_its_phrase(spark):
+    template = " ".join(f"word{number}" for number in range(12))
+    items = [(number, f"{template} question{number}") for number in range(2000)]
+    docs = [(number, f"{template} remark{number}") for number in range(50)]
+    found = benchmark_overlaps(corpus(spark, docs), benchmark_of(spark, items))
+    assert rows_of(found.select("overlap_words", "item_ids")) == [(12, [0])] * 50
+
+
+@pytest.mark.parametrize("family", [SeedFamily(), SeedFamily(max_contexts=0)])
+def test_any_two_substitutions_are_tolerated_but_not_three(spark, family):
     item = [f"word{number}" for number in range(13)]
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("other" if at in changed else word for at, word in enumerate(item)) for changed in changes]
-    found = benchmark_overlaps(corpus(spark, enumerate(texts)), benchmark_of(spark, [(0, " ".join(item))]))
+    found = benchmark_overlaps(corpus(spark, enumerate(texts)), benchmark_of(spark, [(0, " ".join(item))]), family)
     assert dict(rows_of(found.select("doc_id", "contaminated"))) == {n: len(c) == 2 for n, c in enumerate(changes)}
 
 
