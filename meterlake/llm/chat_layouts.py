@@ -17,6 +17,9 @@ from xxhash import xxh64_hexdigest
 
 from meterlake.llm.batches import text_function
 from meterlake.llm.corpus import whole_text
+from meterlake.operators.joins import having_key_in, lacking_key_in
+from meterlake.operators.ranking import number_rows
+from meterlake.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -120,15 +123,22 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def records_from_turn_rows(rows: DataFrame, turns_per_record: int = 1000) -> DataFrame:
     """Gather a table of `conv_id`, `turn`, `role` and `text` into records of the layout "messages".
 
-    Returns `conv_id`, `part` and `record`. A conversation whose turn numbers pass `turns_per_record` continues in
-    further parts, so that no group is unbounded; their formatted texts concatenate to the whole. Every row is a turn.
+    Returns `conv_id`, `part` and `record`. A conversation of more than `turns_per_record` rows continues in further
+    parts, so that no group is unbounded; their formatted texts concatenate to the whole. Every row is a turn.
     Equal turn numbers are ordered by role and text, null ones come last, and null ids form one conversation.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_record), F.lit(2**63 - 1))
-    message = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("content"))
-    messages = F.transform(F.sort_array(F.collect_list(message)), lambda item: item.dropFields("turn"))
-    record = F.to_json(F.struct(messages.alias("messages")))
-    return rows.groupBy("conv_id", part.alias("part")).agg(record.alias("record"))
+    message = F.struct(whole_text("role").alias("role"), whole_text().alias("content"))
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", message.alias("message"))
+    entries = rows.select("conv_id", entry.alias("entry"))
+    long_ones = materialize(entries.groupBy("conv_id").count().where(F.col("count") > turns_per_record))
+    whole = lacking_key_in(entries, long_ones, ["conv_id"]).withColumn("part", F.lit(0))
+    # A stored number tells identical rows apart, so that sorting spreads them over tasks like any others.
+    copy = F.monotonically_increasing_id()
+    to_cut = materialize(having_key_in(entries, long_ones, ["conv_id"]).withColumn("copy", copy))
+    numbered = number_rows(to_cut, ["entry", "copy"], within=["conv_id"])
+    parts = whole.union(numbered.selectExpr("conv_id", "entry", f"(row_no - 1) div {turns_per_record}"))
+    record = F.to_json(F.struct(F.sort_array(F.collect_list("entry"))["message"].alias("messages")))
+    return parts.groupBy("conv_id", "part").agg(record.alias("record"))
 
 
 def field_paths(record: str) -> set[str] | None:

@@ -73,12 +73,22 @@ def test_turn_rows_are_ordered_and_long_conversations_continue_in_parts(spark):
     parts = canonical_turns(records_from_turn_rows(table, turns_per_record=2)).orderBy("conv_id", "part").collect()
     assert [(part.conv_id, part.turns) for part in parts] == [
         (None, [("user", "x")] * 2),
-        (1, [("user", ""), ("a", "b"), ("b", "c")]),
-        (1, [("user", "d")]),
+        (1, [("user", ""), ("a", "b")]),
+        (1, [("b", "c"), ("user", "d")]),
         (1, [("", "e")]),
     ]
 
 
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    rows = [(None, 0, "user", "again")] * 250 + [(1, None, "user", f"{number:03}") for number in range(250)]
+    rows += [(2, number * 10**9, "user", str(number)) for number in range(3)]
+    table = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
+    parts = canonical_turns(records_from_turn_rows(table, turns_per_record=100)).orderBy("conv_id", "part").collect()
+    assert [len(part.turns) for part in parts] == [100, 100, 50, 100, 100, 50, 3]
+    assert [(part.conv_id, turn.text) for part in parts for turn in part.turns] == [(row[0], row[3]) for row in rows]
+    assert records_from_turn_rows(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|sep|>", "<|im_end|>", ("</s>",))])
 def test_hostile_turns_read_back_exactly_and_forge_no_marker(spark, template):
     draw = random.Random(7)
