@@ -27,6 +27,7 @@ JUDGED_EVENTS = "judged_events"
 
 INBOX_LINES = BatchTableSpec("landing", "usage_lines", schemas.USAGE_LINES, ("source_file", "line_no"))
 INBOX_EVENTS = BatchTableSpec("landing", "usage_events", RAW_EVENT)
+INGESTED_FILES = BatchTableSpec("landing", "ingested_files", columns("ingest_ts timestamp, source_file string"))
 LOADED_FILES = BatchTableSpec(
     "landing", "loaded_files", columns("source_file string, total_bytes bigint, sha256 string"), ("source_file",)
 )
@@ -237,7 +238,8 @@ SERVING_TICKETS = ServingTableSpec(
 )
 
 TABLES = (
-    INBOX_LINES, INBOX_EVENTS, LOADED_FILES, TIMELY_EVENTS, BRONZE_EVENTS, MERGED_EVENTS, *BRONZE_SNAPSHOTS.values(),
+    INBOX_LINES, INBOX_EVENTS, INGESTED_FILES, LOADED_FILES, TIMELY_EVENTS,
+    BRONZE_EVENTS, MERGED_EVENTS, *BRONZE_SNAPSHOTS.values(),
     *REJECTED_RECORDS.values(), REJECTED_EVENTS, LATE_EVENTS, UNIDENTIFIED_EVENTS,
     DIM_ORG, DIM_USER, DIM_RESOURCE, FACT_BILLING, FACT_USAGE, FACT_TICKETS, FACT_MARKETING, FACT_NPS,
     DAILY_USAGE, ANOMALY_MART, REVENUE, GENAI_TOKENS, DAILY_TICKETS, COST_BASELINES, COST_ALERTS, DELIVERY_TIMES,

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import join_on
+from meterlake.operators.joins import join_on, union_all
 from meterlake.storage.batch_table import BatchTable
 from meterlake.storage.location import Location
 from meterlake.storage.scratch import intermediates, materialize
@@ -16,15 +16,23 @@ from meterlake.streaming.running import RunningStream
 
 
 @intermediates()
-def stage_deliveries(table: BatchTable, rows: DataFrame) -> list[Location]:
-    """Stage the rows of the files that the table does not hold yet, one batch per `ingest_ts`, in arrival order."""
-    if table.labels():
-        known = materialize(table.read().select("ingest_ts", "source_file").distinct())
+def stage_deliveries(table: BatchTable, rows: DataFrame, passed: BatchTable | None = None) -> list[Location]:
+    """Stage the rows of the files that are new to the table, one batch per `ingest_ts`, in arrival order.
+
+    `passed` lists the files whose rows the table held once and has since given up.
+    """
+    if seen := [files_in(holder) for holder in (table, passed) if holder and holder.labels()]:
+        known = materialize(union_all(seen))
         rows = join_on(rows, known, known.columns, "left_anti")
     label = F.concat(F.lit(f"{uuid.uuid4().hex[:8]}_"), F.unix_micros("ingest_ts").cast("string"))
     return sorted(table.stage(rows.withColumn("batch", label)), key=landed_micros)
 
 
+def files_in(table: BatchTable) -> DataFrame:
+    """The landed files that a table has rows of."""
+    return table.read().select("ingest_ts", "source_file").distinct()
+
+
 def landed_micros(staged: Location) -> int:
     """The `ingest_ts` of a staged delivery."""
     return int(staged.name.rpartition("_")[2])

@@ -19,7 +19,7 @@ import time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.catalog import BRONZE_EVENTS, INBOX_LINES, TIMELY_EVENTS
+from meterlake.catalog import BRONZE_EVENTS, INBOX_LINES, INGESTED_FILES, TIMELY_EVENTS
 from meterlake.functions.dates import MICROS_PER_DAY
 from meterlake.functions.measures import named
 from meterlake.functions.text import is_blank
@@ -35,7 +35,7 @@ from meterlake.sources.landing import Landing
 from meterlake.sources.schemas import columns
 from meterlake.storage.location import Location
 from meterlake.storage.scratch import cached
-from meterlake.streaming.deliveries import replay, stage_deliveries
+from meterlake.streaming.deliveries import files_in, replay, stage_deliveries
 from meterlake.streaming.lateness import lateness_of
 from meterlake.streaming.running import AT_ONCE, RunningStream, stored_progress
 
@@ -54,12 +54,13 @@ def ingest_landing(lake: Lake, landing: Landing) -> None:
 
 
 def ingest_lines(lake: Lake, lines: DataFrame) -> None:
-    """Ingest a table of lines, by passing its new deliveries through the lake's inbox."""
+    """Ingest a table of lines, by passing its new deliveries through the lake's inbox, which ends up empty."""
     inbox = lake[INBOX_LINES]
     with lake.log.step(STAGE, BRONZE_EVENTS.name) as step:
-        staged = stage_deliveries(inbox, lines)
+        staged = stage_deliveries(inbox, lines, passed=lake[INGESTED_FILES])
         with start_ingest(lake, AT_ONCE) as stream:
             replay(stream, inbox, staged)
+        _retire_inbox(lake)
         step.rows_in, step.rows_out = stream.rows_read, stream.rows_written
 
 
@@ -109,6 +110,15 @@ def progress(lake: Lake) -> DataFrame:
     return batches.select("batch_no", "input_rows", *measures, "duration_ms")
 
 
+def _retire_inbox(lake: Lake) -> None:
+    """Give up the lines of a drained inbox. Their files are noted first, so a stop in between loads none twice."""
+    inbox = lake[INBOX_LINES]
+    if consumed := inbox.data_folders():
+        lake[INGESTED_FILES].append(files_in(inbox))
+        inbox.adopt_compacted(inbox.new_draft(), inbox.labels())
+        retire(lake, consumed)
+
+
 def _ingest_batch(lake: Lake, events: DataFrame, batch_id: int, state: RunningStream | None) -> int:
     is_late, newest_micros = lateness_of(events, lake.checkpoint(f"{STAGE}_deliveries"), batch_id, lake.settings)
     numbered = events if "line_no" in events.columns else text_files.number_lines(events)

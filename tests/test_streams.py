@@ -106,6 +106,20 @@ def test_ingestion_survives_a_stop_and_accounts_for_every_line(spark, tmp_path,
     assert [reconciliation.reinject_late_events(lake) for _ in range(2)] == [1, 0]
 
 
+@pytest.mark.parametrize("lasting", [True, False])
+def test_the_inbox_gives_up_ingested_lines_and_still_knows_their_files(spark, tmp_path, lasting):
+    lake = Lake(spark, tmp_path) if lasting else Lake.temporary(spark)
+    lines = [event_line("first"), event_line("second", delivered=1)]
+    for count in (1, 2, 2):
+        ingest.ingest_lines(lake.next_run(), frame(spark, "usage_lines", lines[:count]))
+
+    inbox = lake[catalog.INBOX_LINES]
+    assert inbox.read().isEmpty()
+    assert len(inbox.location.names("batch=")) == upkeep.obsolete_folders(lake).read().count() == (2 if lasting else 0)
+    assert rows_of(ingest.progress(lake).select("input_rows")) == [(1,), (1,)]
+    assert_same_rows(stored(lake, catalog.BRONZE_EVENTS, "event_id"), [("first",), ("second",)])
+
+
 def test_on_a_cluster_ids_are_remembered_off_the_heap_across_restarts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(running, "is_local", lambda _: False)
     lake = Lake(spark, tmp_path, Settings(ingest_dedup="state"))
