@@ -8,6 +8,7 @@ where another word in the document, such as a rare name, gives them away. The co
 
 The probabilities are shares of all documents. A term is risky if its disclosure reaches a set part of the entity's
 information. It is then generalised to its first letters, or removed if even those could disclose too much.
+A term occurs with an entity if one document holds both, however far apart.
 """
 
 from __future__ import annotations
@@ -35,14 +36,12 @@ class Policy:
 
     Attributes:
         threshold: The part of an entity's information that no term may disclose.
-        window: How many characters from an entity a term may stand to count as occurring with it.
         min_texts: How many different texts must hold the two together. With 1, a word that occurs nowhere else counts
             as identifying. More spares such words, and protects only entities that recur.
         stem_length: How many letters of a generalised term remain.
     """
 
     threshold: float = 0.9
-    window: int = 300
     min_texts: int = 1
     stem_length: int = 3
 
@@ -142,45 +141,43 @@ def _risky_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFr
     terms = terms.withColumn("stem", F.substring("term", 1, policy.stem_length))
     # A stem is at least as common as its commonest term, and nothing discloses more than its own information.
     stems = terms.groupBy("stem").agg(F.log2(total / F.max("with_term")).alias("most_stem_disclosure"))
-    entities = (
-        exposed.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg((policy.threshold * F.log2(total / F.count("*"))).alias("limit"), F.count("*").alias("with_entity"))
-    )
-    nearby = materialize(_nearby_terms(exposed, policy.window))
+    pairs = materialize(_candidate_pairs(exposed, terms, total, policy))
     risky = (
-        nearby.groupBy("entity", "term")
+        pairs.groupBy("group", "with_entity", "limit", "term", "with_term", "stem")
         .agg(F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-        .join(entities.where("limit > 0"), "entity")
-        .join(terms, "term")
-        .where(F.log2(total * F.col("with_both") / F.col("with_entity") / F.col("with_term")) >= F.col("limit"))
+        .where((F.col("texts") >= policy.min_texts) & _reaches_limit(F.col("with_both"), total))
         .join(stems, "stem")
     )
     stem_is_safe = (F.col("most_stem_disclosure") < F.col("limit")) & (F.col("stem") != F.col("term"))
     replacement = F.when(F.min(stem_is_safe), F.concat("stem", F.lit("*"))).otherwise(REMOVED)
-    per_row = nearby.join(risky, ["entity", "term"]).groupBy("row", "term", "stem")
+    per_row = pairs.select("row", "group", "term").join(risky, ["group", "term"]).groupBy("row", "term", "stem")
     entries = per_row.agg(F.struct(F.col("term").alias("key"), replacement.alias("value")).alias("entry"))
     return entries.groupBy("row").agg(F.sort_array(F.collect_list("entry")).alias("replacements"))
 
 
-def _nearby_terms(exposed: DataFrame, window: int) -> DataFrame:
-    """Each row's distinct pairs of an entity and a term near it. The window bounds the pairs per mention."""
+def _candidate_pairs(exposed: DataFrame, terms: DataFrame, total: Column, policy: Policy) -> DataFrame:
+    """Each row's pairs of a group of entities and a term anywhere in its text.
 
-    def passage(encoded: Column, mention: Column) -> Column:
-        cut = spans.excerpt(encoded, mention["span"]["start"] - window, mention["span"]["end"] + window + 2)
-        whole_terms = F.regexp_replace(cut, rf"^{_TERM_CHAR}++|(?<!{_TERM_CHAR}){_TERM_CHAR}++\z", "")
-        return F.struct(mention["entity"].alias("entity"), whole_terms.alias("passage"))
+    A term is left out only if it is too common to reach the group's limit even by standing in all the group's rows.
+    """
+    held = exposed.select("row", F.xxhash64("text").alias("text_hash"), "text")
+    held = held.select("row", "text_hash", F.explode(_terms(F.col("text"))).alias("term"))
+    pairs = held.join(terms, "term").join(_entity_groups(exposed, total, policy), "row")
+    return pairs.where(_reaches_limit(F.col("with_entity"), total))
 
-    # Each cut has one more character on either side, which shows whether it went through a term.
-    padded = spans.fixed_width(F.concat(F.lit(" "), "text", F.lit(" ")))
-    passages = spans.let(padded, lambda encoded: F.transform("mentions", lambda mention: passage(encoded, mention)))
-    return (
-        exposed.select("row", F.xxhash64("text").alias("text_hash"), "text", "mentions")
-        .select("row", "text_hash", F.inline(passages))
-        .select("row", "text_hash", "entity", F.explode(_terms(F.col("passage"))).alias("term"))
-        .distinct()
-    )
+
+def _entity_groups(exposed: DataFrame, total: Column, policy: Policy) -> DataFrame:
+    """Each row's groups of entities. Entities in the same set of rows have the same risky terms, so they are one."""
+    held = exposed.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    rows_hash = F.bit_xor(F.xxhash64("row"))
+    entities = held.groupBy("entity").agg(rows_hash.alias("group"), F.count("*").alias("with_entity"))
+    # Spark splits a common entity's join only if the other side is read from storage.
+    groups = held.join(materialize(entities), "entity").drop("entity").distinct()
+    return groups.withColumn("limit", policy.threshold * F.log2(total / F.col("with_entity"))).where("limit > 0")
+
+
+def _reaches_limit(with_both: Column, total: Column) -> Column:
+    return F.log2(total * with_both / F.col("with_entity") / F.col("with_term")) >= F.col("limit")
 
 
 def _all_spans() -> Column:

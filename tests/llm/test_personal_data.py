@@ -48,29 +48,24 @@ def test_entities_match_the_plain_patterns(spark):
 
 
 def test_risky_terms_match_brute_force(spark):
-    draw, policy = random.Random(4), Policy(threshold=0.6, window=30, min_texts=2)
+    draw, policy = random.Random(4), Policy(threshold=0.6, min_texts=2)
     people = [f"{name} at {name[:2]}@mail.test" for name in ("quincy", "zelda", "yorick")] + ["", "", "", "", "zelda"]
     texts = [f"{prose((n, 0), 12)} {draw.choice(people)} {prose((n, 1), 12)}" for n in range(150)]
     texts += texts[:5]
     terms = [list(re.finditer(r"\w+", text)) for text in texts]
-    nearby = [
-        {
-            (text[start:end], term[0])
-            for _, start, end in entity_spans(text)
-            for term in own
-            if start - 30 <= term.start() and term.end() <= end + 30
-        }
+    together = [
+        {(text[start:end], term[0]) for _, start, end in entity_spans(text) for term in own}
         for text, own in zip(texts, terms)
     ]
     with_term = Counter(term for own in terms for term in {match[0] for match in own})
-    with_entity = Counter(entity for pairs in nearby for entity in dict(pairs))
+    with_entity = Counter(entity for pairs in together for entity in dict(pairs))
 
     def is_risky(entity, term):
-        both = [text for text, pairs in zip(texts, nearby) if (entity, term) in pairs]
+        both = [text for text, pairs in zip(texts, together) if (entity, term) in pairs]
         disclosure = math.log2(len(texts) * len(both) / with_entity[entity] / with_term[term])
         return len(set(both)) >= 2 and disclosure >= 0.6 * math.log2(len(texts) / with_entity[entity])
 
-    risky = [{term for entity, term in pairs if is_risky(entity, term)} for pairs in nearby]
+    risky = [{term for entity, term in pairs if is_risky(entity, term)} for pairs in together]
     assert "quincy" in set().union(*risky) and "ba" not in set().union(*risky)
     for text, own, masked, row in zip(texts, terms, risky, sanitized(spark, texts, policy), strict=True):
         outside = [t for t in own if not any(start <= t.start() < end for _, start, end in entity_spans(text))]
@@ -86,6 +81,18 @@ def test_a_risky_term_is_generalised_if_its_stem_is_common_and_else_removed(spar
     assert {(row.sanitized_text, len(row.spans)) for row in others} == {(texts[1], 0)}
 
 
+def test_a_rare_name_far_from_its_entity_is_masked(spark):
+    filler = "and so on " * 500
+    first, *_ = sanitized(spark, [f"Xqz {filler}m@mail.test"] + [filler] * 30)
+    assert first.sanitized_text == f"[removed] {filler}[email]"
+
+
+def test_near_and_far_occurrences_add_up_for_a_recurring_entity(spark):
+    filler = "and so on " * 50
+    rows = sanitized(spark, [f"Xqz {filler * gap}m@mail.test" for gap in range(4)] + [filler] * 30)
+    assert [row.sanitized_text for row in rows[:4]] == [f"[removed] {filler * gap}[email]" for gap in range(4)]
+
+
 def test_odd_rows_keep_their_number_and_clean_ones_their_text(spark):
     exposed = [(None, "10.0.0.1"), (None, "10.0.0.2"), (7, "10.0.0.1"), (7, "10.0.0.1"), (8, "x " * 50_000 + "a@b.c")]
     result = sanitize(corpus(spark, odd_rows() + exposed))
@@ -98,5 +105,5 @@ def test_odd_rows_keep_their_number_and_clean_ones_their_text(spark):
 
 def test_a_long_directory_is_sanitised_whole(spark):
     directory = " ".join(f"n{number} u{number}@mail.test" for number in range(10_000))
-    row, *_ = sanitized(spark, [directory, "mail test"], Policy(window=8))
+    row, *_ = sanitized(spark, [directory, "mail test"])
     assert row.sanitized_text == " ".join(["[removed] [email]"] * 10_000)
