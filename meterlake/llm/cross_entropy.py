@@ -7,6 +7,9 @@ only in what they have read. A document that the target model predicts better ha
 The n-gram counts grow with the corpus and are never pruned or gathered in one place. Documents are handled in
 blocks. Each block counts its n-grams and sends them to shards chosen by hash; each shard adds up what all blocks sent
 and answers each block with the totals. However frequent an n-gram is, it reaches its shard once per block.
+
+The vocabulary grows with the target and is spread over the same shards. A block numbers its own words, and the shards
+tell it which of them are known and under which ids.
 """
 
 from __future__ import annotations
@@ -21,16 +24,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import CHUNK_BYTES, chunks, offsets_of, ranges, runs_by_weight, ship_package
+from meterlake.llm.batches import (
+    CHUNK_BYTES,
+    chunks,
+    from_lists,
+    map_batches,
+    offsets_of,
+    ranges,
+    runs_by_weight,
+    ship_package,
+    to_lists,
+)
 from meterlake.llm.corpus import texts_of, whole_text
-from meterlake.llm.varints import pack, unpack
+from meterlake.llm.varints import pack, pack_gaps, unpack, unpack_gaps
 from meterlake.llm.words import mix, surface_words
-from meterlake.storage.scratch import intermediates, materialize
+from meterlake.storage.scratch import materialize
 
 _START, _END, _UNKNOWN = 1, 2, 3
-_ID_BITS = 21
+_FIRST_WORD = 4
+_MAX_ORDER = 3
+_KEY_BITS = 62
 _TOKENS_AT_ONCE = 2**16
-_ENCODED = "block long, doc_id long, tokens long, ids binary"
+_ENCODED = "block long, doc_id long, tokens long, ids binary, words array<long>, counts binary"
+_WORDS = "block long, shard long, own_ids binary, words array<long>, counts binary"
+_KNOWN = "block long, shard long, own_ids binary, shared_ids binary, shard_words long"
 _TALLIES = "block long, shard long, ngrams binary, counts binary"
 _TOTALS = "block long, shard long, target binary, background binary"
 _SCORES = "doc_id long, tokens long, target_bits double, background_bits double"
@@ -42,24 +59,23 @@ class ModelOptions:
 
     Attributes:
         order: Words per n-gram, from 1 to 3.
-        min_share: A word is in the vocabulary if it has this share of the target's words and occurs there at least
-            twice. All others are one unknown word. The vocabulary thus has at most 1 / min_share entries.
+        min_count: A word is in the vocabulary if the target has it this often. All others are one unknown word.
         prior_weight: How many observations the next shorter context counts for (Dirichlet smoothing).
         block_bytes: Text per block. Like `shard_ngrams` it bounds a task's memory and changes no result.
         shard_ngrams: Occurrences of n-grams per shard.
     """
 
     order: int = 2
-    min_share: float = 1e-6
+    min_count: int = 2
     prior_weight: float = 500.0
     block_bytes: int = 10 * 2**20
     shard_ngrams: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 63 // _ID_BITS:
-            raise ValueError(f"order must be from 1 to {63 // _ID_BITS}")
-        if self.min_share * (2**_ID_BITS - _UNKNOWN - 1) < 1:
-            raise ValueError(f"min_share must keep the vocabulary below {2**_ID_BITS} words")
+        if not 1 <= self.order <= _MAX_ORDER:
+            raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
+        if self.min_count < 1:
+            raise ValueError("min_count must be at least 1")
 
 
 class _Size(NamedTuple):
@@ -82,37 +98,34 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, options: ModelO
     A null or empty text is scored by its end token alone. Ids play no part, and repeated rows count each time.
     With an empty target every score is 0.
     """
-    context = docs.sparkSession.sparkContext
-    target_texts = target.select(whole_text().alias("text"))
-    words, target_size = _vocabulary(target_texts, options)
-    vocabulary = context.broadcast(words)
-
-    def encode_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        number = pa.repeat(block["number"][0], len(block))
-        yield pa.record_batch({"block": number, "doc_id": block["doc_id"], **_encode(block["text"], vocabulary.value)})
-
-    numbered = texts_of(docs).withColumn("number", F.monotonically_increasing_id())
-    encoded = materialize(_map_blocks(numbered, encode_block, _ENCODED, options.block_bytes))
-    background_size = _Size(*encoded.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first())
-    occurrences = options.order * (target_size.tokens + background_size.tokens)
-    shards = max(occurrences // options.shard_ngrams, context.defaultParallelism)
-
-    def tally_target(block: pa.RecordBatch) -> list[pa.RecordBatch]:
-        return _tally(None, _encode(block["text"], vocabulary.value)["ids"], options.order, shards).to_batches()
-
-    def tally_block(block: pa.Table) -> pa.Table:
-        return _tally(block["block"][0].as_py(), block["ids"], options.order, shards)
-
-    def score_block(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return scorer.score(block, totals)
-
-    outcomes = len(words) + len({_END, _UNKNOWN})
-    scorer = _Scorer(options, shards, outcomes, {"target": target_size, "background": background_size})
-    blocks = encoded.groupBy("block")
-    target_tallies = _map_blocks(target_texts, tally_target, _TALLIES, options.block_bytes)
-    tallies = blocks.applyInArrow(tally_block, _TALLIES).union(target_tallies)
+    encoded = materialize(_encode_corpora(docs, target, options.block_bytes))
+    in_target = F.col("block") < 0
+    sizes = {"target": _size_of(encoded.where(in_target)), "background": _size_of(encoded.where(~in_target))}
+    occurrences = options.order * sum(size.tokens for size in sizes.values())
+    shards = max(occurrences // options.shard_ngrams, docs.sparkSession.sparkContext.defaultParallelism)
+
+    known = materialize(_known_words(encoded, shards, options.min_count))
+    per_shard = known.select("shard", "shard_words").distinct()
+    words, fullest = per_shard.agg(F.sum("shard_words"), F.max("shard_words")).fillna(0).first()
+    id_bits = (_FIRST_WORD + fullest * shards).bit_length()
+    scorer = _Scorer(options, shards, id_bits, words + len({_END, _UNKNOWN}), sizes)
+
+    def tally_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        number, ids = block["block"][0].as_py(), _with_shared_ids(block, answers)["ids"]
+        return _tally(number if number >= 0 else None, _ngrams(ids, options.order, id_bits)[0], shards)
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        if block["block"][0].as_py() < 0:
+            return pa.table({})
+        block = _with_shared_ids(block, answers.filter(answers["own_ids"].is_valid()))
+        return scorer.score(block, answers.filter(answers["own_ids"].is_null()))
+
+    # Tallying and scoring read the very same blocks, the target's included, so that Spark shuffles them only once.
+    blocks, known = encoded.drop("words", "counts").groupBy("block"), known.select("block", "own_ids", "shared_ids")
+    tallies = blocks.cogroup(known.groupBy("block")).applyInArrow(tally_block, _TALLIES)
     totals = tallies.groupBy("shard").applyInArrow(_add_up, _TOTALS)
-    scores = blocks.cogroup(totals.groupBy("block")).applyInArrow(score_block, _SCORES)
+    answers = totals.unionByName(known.where(~in_target), allowMissingColumns=True)
+    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, _SCORES)
     return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -136,51 +149,117 @@ def _map_blocks(
     return rows.mapInArrow(convert_blocks, schema)
 
 
-@intermediates()
-def _vocabulary(texts: DataFrame, options: ModelOptions) -> tuple[pd.Index, _Size]:
-    """The hashes of the known words, most frequent first, and the size of the corpus."""
-
-    def count_words(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        hashes = np.concatenate([surface_words(block["text"][rows]).hashes for rows in chunks(block["text"])])
-        words, counts = np.unique(hashes, return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "count": counts})
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(block)]})
+def _encode_corpora(docs: DataFrame, target: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per text of either corpus. The target's blocks have negative numbers."""
+    background = texts_of(docs).withColumn("number", F.monotonically_increasing_id())
+    target = target.select(F.lit(None).cast("long").alias("doc_id"), whole_text().alias("text"))
+    target = target.withColumn("number", -1 - F.monotonically_increasing_id())
+    background, target = (_map_blocks(texts, _encode, _ENCODED, block_bytes) for texts in (background, target))
+    return background.union(target)
 
-    counted = _map_blocks(texts, count_words, "word long, count long", options.block_bytes)
-    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    documents, tokens = counts.agg(F.sum(F.when(F.isnull("word"), F.col("count"))), F.sum("count")).fillna(0).first()
-    known = counts.where(F.col("count") >= max(2, options.min_share * (tokens - documents))).dropna().toArrow()
-    ranked = known.sort_by([("count", "descending"), ("word", "ascending")])["word"]
-    return pd.Index(ranked.to_numpy().view(np.uint64)), _Size(documents, tokens)
 
+def _encode(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each text's number of `tokens` and its packed `ids`, which number the block's own words, most frequent first.
 
-def _encode(texts: pa.Array, vocabulary: pd.Index) -> dict[str, pa.Array]:
-    """Each text's number of `tokens` and its packed `ids`."""
-    tokens, packed = [], []
-    for rows in chunks(texts):
-        hashes, offsets = surface_words(texts[rows])
-        ids = vocabulary.get_indexer(hashes) + _UNKNOWN + 1
-        tokens.append(pa.array(np.diff(offsets) + 1))
-        packed.append(pack(np.insert(ids, offsets[1:], _END), offsets + np.arange(len(offsets))))
-    return {"tokens": pa.concat_arrays(tokens), "ids": pa.concat_arrays(packed)}
+    The first row also holds the hashes of these `words`, and what they add to the target's `counts`.
+    """
+    parts = [surface_words(block["text"][rows]) for rows in chunks(block["text"])]
+    lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+    codes, words = pd.factorize(np.concatenate([part.hashes for part in parts]))
+    counts = np.bincount(codes)
+    ranked = np.argsort(-counts, kind="stable")
+    ids = np.insert((np.argsort(ranked) + _FIRST_WORD)[codes], np.cumsum(lengths), _END)
+    in_first_row = offsets_of([len(words)] + [0] * (len(block) - 1))
+    yield pa.record_batch(
+        {
+            "block": pa.repeat(block["number"][0], len(block)),
+            "doc_id": block["doc_id"],
+            "tokens": lengths + 1,
+            "ids": pack(ids, offsets_of(lengths + 1)),
+            "words": to_lists(words[ranked].view(np.int64), in_first_row),
+            "counts": pack(counts[ranked] * (block["number"][0].as_py() < 0), in_first_row),
+        }
+    )
 
 
-def _ngrams(documents: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _size_of(encoded: DataFrame) -> _Size:
+    return _Size(*encoded.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first())
+
+
+def _known_words(encoded: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """Per block and shard, the block's `own_ids` of the words in the vocabulary and their `shared_ids`."""
+
+    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row in range(len(batch)):
+            words, counts = from_lists(batch["words"][row : row + 1])[0], unpack(batch["counts"][row : row + 1])[0]
+            sent, owners = _deal(words, shards)
+            used, sizes = np.unique(owners, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(batch["block"][row], len(used)),
+                    "shard": used,
+                    "own_ids": pack_gaps(sent + _FIRST_WORD, offsets_of(sizes)),
+                    "words": to_lists(words[sent], offsets_of(sizes)),
+                    "counts": pack(counts[sent], offsets_of(sizes)),
+                }
+            )
+
+    def answer(asked: pa.Table) -> pa.Table:
+        words, offsets = from_lists(asked["words"])
+        codes = np.unique(words, return_inverse=True)[1]
+        counts = np.bincount(codes, unpack(asked["counts"])[0])
+        # The shards hand out ids in turn, each to its most frequent words first, which keeps the packed n-grams short.
+        ids = _FIRST_WORD + np.argsort(np.argsort(-counts, kind="stable")) * shards + asked["shard"][0].as_py()
+        found = np.flatnonzero(counts[codes] >= min_count)
+        bounds = np.searchsorted(found, offsets)
+        return pa.table(
+            {
+                "block": asked["block"],
+                "shard": asked["shard"],
+                "own_ids": pack_gaps(unpack_gaps(asked["own_ids"])[0][found], bounds),
+                "shared_ids": pack(ids[codes[found]], bounds),
+                "shard_words": np.full(len(asked), np.count_nonzero(counts >= min_count)),
+            }
+        )
+
+    first_rows = encoded.select("block", "words", "counts").where(F.size("words") > 0)
+    return map_batches(first_rows, send, _WORDS).groupBy("shard").applyInArrow(answer, _KNOWN)
+
+
+def _with_shared_ids(block: pa.Table, known: pa.Table) -> pa.Table:
+    """The block with the vocabulary's ids in place of its own."""
+    ids, offsets = unpack(block["ids"])
+    shared = np.full(ids.max() + 1, _UNKNOWN)
+    shared[_END] = _END
+    shared[unpack_gaps(known["own_ids"])[0]] = unpack(known["shared_ids"])[0]
+    return block.drop_columns("ids").append_column("ids", pack(shared[ids], offsets))
+
+
+def _ngrams(documents: pa.Array, order: int, id_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys to count, and the documents' token offsets.
 
     For each length up to `order` come the n-grams that end at each token. Last comes each whole document as one
     n-gram with a negative key, whose count is the number of its copies.
     """
     ids, offsets = unpack(documents)
-    keys, opening = [ids], 0
+    keys, opening = [ids], np.zeros(1, np.int64)
     for _ in range(1, order):
-        opening = opening << _ID_BITS | _START
-        keys.append(_previous(keys[-1], offsets, opening) << _ID_BITS | ids)
-    placed = ranges(np.zeros(len(documents), np.int64), np.diff(offsets)) << _ID_BITS | ids
+        opening = _extended(opening, np.array([_START]), id_bits)
+        keys.append(_extended(_previous(keys[-1], offsets, opening), ids, id_bits))
+    placed = _extended(ranges(np.zeros(len(documents), np.int64), np.diff(offsets)), ids, id_bits)
     wholes = np.add.reduceat(mix(placed.view(np.uint64)), offsets[:-1]) | 2**63
     return np.concatenate([*keys, wholes.view(np.int64)]), offsets
 
 
+def _extended(keys: np.ndarray, ids: np.ndarray, id_bits: int) -> np.ndarray:
+    """Each key with one more id. One that would outgrow _KEY_BITS is hashed, into a range that no other key uses."""
+    longer = keys << id_bits | ids
+    wide = np.flatnonzero(keys >> (_KEY_BITS - id_bits))
+    hashed = mix(mix(keys[wide].view(np.uint64)) + ids[wide].view(np.uint64))
+    longer[wide] = hashed >> (64 - _KEY_BITS) | 2**_KEY_BITS
+    return longer
+
+
 def _previous(values: np.ndarray, offsets: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
     """For each token the value of the token before it in its document."""
     shifted = np.roll(values, 1)
@@ -195,16 +274,16 @@ def _deal(ngrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, owners[order].astype(np.int64)
 
 
-def _tally(block: int | None, documents: pa.Array, order: int, shards: int) -> pa.Table:
-    """One row per shard with the documents' n-grams and their counts. The target's rows have no block."""
-    ngrams, counts = np.unique(_ngrams(documents, order)[0], return_counts=True)
+def _tally(block: int | None, keys: np.ndarray, shards: int) -> pa.Table:
+    """One row per shard with a block's n-grams and their counts. The target's rows have no block."""
+    ngrams, counts = np.unique(keys, return_counts=True)
     sent, owners = _deal(ngrams, shards)
     used, sizes = np.unique(owners, return_counts=True)
     return pa.table(
         {
             "block": pa.repeat(pa.scalar(block, pa.int64()), len(used)),
             "shard": used,
-            "ngrams": pack(ngrams[sent], offsets_of(sizes)),
+            "ngrams": pack_gaps(ngrams[sent], offsets_of(sizes)),
             "counts": pack(counts[sent], offsets_of(sizes)),
         }
     )
@@ -212,7 +291,7 @@ def _tally(block: int | None, documents: pa.Array, order: int, shards: int) -> p
 
 def _add_up(tallies: pa.Table) -> pa.Table:
     """Answer each block's row with both corpora's total counts of its n-grams."""
-    ngrams, offsets = unpack(tallies["ngrams"])
+    ngrams, offsets = unpack_gaps(tallies["ngrams"])
     counts, codes = unpack(tallies["counts"])[0], pd.factorize(ngrams)[0]
     asked = tallies["block"].is_valid()
     in_background = np.repeat(asked.to_numpy(), np.diff(offsets))
@@ -229,16 +308,17 @@ class _Scorer:
 
     options: ModelOptions
     shards: int
+    id_bits: int
     outcomes: int
     sizes: dict[str, _Size]
 
     def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        distinct = np.unique(_ngrams(block["ids"], self.options.order)[0], return_counts=True)[0]
+        distinct = np.unique(_ngrams(block["ids"], self.options.order, self.id_bits)[0], return_counts=True)[0]
         answered, totals = pd.Index(distinct[_deal(distinct, self.shards)[0]]), totals.sort_by("shard")
         counts = {model: unpack(totals[model])[0] for model in self.sizes}
 
         def score_part(part: pa.Table) -> pa.Table:
-            keys, offsets = _ngrams(part["ids"], self.options.order)
+            keys, offsets = _ngrams(part["ids"], self.options.order, self.id_bits)
             ngrams, wholes = np.split(answered.get_indexer(keys), [-len(part)])
             ngrams, owners = ngrams.reshape(self.options.order, -1), np.repeat(np.arange(len(part)), np.diff(offsets))
             in_document = pd.factorize((ngrams * len(part) + owners).ravel())[0]

@@ -17,7 +17,6 @@ from meterlake.llm.quality import QualityClassifier
 from meterlake.llm.secret_scan import SecretScanner, starter_findings
 from meterlake.llm.tokenizing import token_pieces, tokenizer_file
 from meterlake.session import prepare
-from meterlake.storage.scratch import materialize
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -105,7 +104,7 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cross-entropy difference. The target is the documents labelled good and not toxic."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    target = materialize(docs.join(lookup_side(good), "doc_id", "left_semi").select("text"))
+    target = docs.join(lookup_side(good), "doc_id", "left_semi").select("text")
     return cross_entropy_difference(docs, target)
 
 

@@ -36,3 +36,17 @@ def unpack(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         pending, places = pending[longer], places[longer] - 1
         values[pending] = values[pending] << 7 | data[places] - _MORE
     return values, np.searchsorted(lasts, offsets_of(pc.binary_length(packed).to_numpy()))
+
+
+def pack_gaps(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like `pack`, but stores the steps between a list's values, which is shorter if they ascend."""
+    gaps, firsts = np.diff(values, prepend=0), offsets[:-1][np.diff(offsets) > 0]
+    gaps[firsts] = values[firsts]
+    return pack(gaps, offsets)
+
+
+def unpack_gaps(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and the offsets that were given to `pack_gaps`."""
+    gaps, offsets = unpack(packed)
+    sums = offsets_of(gaps)
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets

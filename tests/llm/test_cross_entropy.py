@@ -22,7 +22,7 @@ def words_of(text):
 
 def brute_force(rows, target, options):
     frequencies = Counter(word for _, text in target for word in words_of(text))
-    known = {word for word, count in frequencies.items() if count >= max(2, options.min_share * frequencies.total())}
+    known = {word for word, count in frequencies.items() if count >= options.min_count}
 
     def events(text):
         tokens = ["<s>"] * options.order + [word if word in known else "<unk>" for word in words_of(text)] + ["</s>"]
@@ -47,7 +47,7 @@ def brute_force(rows, target, options):
 
 @pytest.mark.parametrize(
     "options",
-    [ModelOptions(), ModelOptions(order=1), ModelOptions(3, 0.004, 2.0, block_bytes=700, shard_ngrams=500)],
+    [ModelOptions(), ModelOptions(order=1), ModelOptions(3, 2, 2.0, block_bytes=700, shard_ngrams=500)],
     ids=["bigrams", "unigrams", "trigrams in many blocks"],
 )
 def test_scores_match_brute_force_on_odd_rows(spark, options):
@@ -57,6 +57,32 @@ def test_scores_match_brute_force_on_odd_rows(spark, options):
     assert_same_rows(rows_of(scores), brute_force(rows, target, options))
 
 
+def test_every_repeated_word_of_a_large_target_is_known(spark):
+    texts, length = 2200, 1000
+    words = [[f"w{number * length + at}" for at in range(length)] for number in range(texts)]
+    target = corpus(spark, [(None, " ".join(own)) for own in words] * 2)
+    docs = corpus(spark, [(0, "w5 w6 w7"), (1, "w9 w6 w7"), (2, "x5 x6 x7")])
+    scores = cross_entropy_difference(docs, target, ModelOptions(order=3)).select("doc_id", "target_bits")
+
+    def bits(*events):
+        """An event is a token's count, and then the counts of each longer n-gram and its context."""
+        total = 0
+        for count, *longer in (*events, (2 * texts,)):
+            p = 1 / (texts * length + 2)
+            for seen, context in ((count, 2 * texts * (length + 1)), *longer):
+                p = (seen + 500 * p) / (context + 500)
+            total -= math.log2(p)
+        return total / 4
+
+    opening, early_end = [(0, 2 * texts)] * 2, 2 * math.log2(502 / 500) / 4
+    expected = [
+        (0, bits((2, *opening), (2, (2, 2)), (2, (2, 2), (2, 2))) + early_end),
+        (1, bits((2, *opening), (2, (0, 2)), (2, (2, 2))) + early_end),
+        (2, bits((0, *opening), (0,), (0,))),
+    ]
+    assert_same_rows(rows_of(scores), expected)
+
+
 def test_word_order_alone_can_make_a_document_resemble_the_target(spark):
     forward, backward = "one two three four ", "four three two one "
     rows = [(n, (forward if n % 2 else backward) * (20 + n)) for n in range(20)]
@@ -76,3 +102,4 @@ def test_packed_lists_unpack_to_themselves(lists):
     values = np.array([value for own in lists for value in own], np.int64)
     offsets = offsets_of([len(own) for own in lists])
     assert list(map(list, varints.unpack(varints.pack(values, offsets)))) == [list(values), list(offsets)]
+    assert list(map(list, varints.unpack_gaps(varints.pack_gaps(values, offsets)))) == [list(values), list(offsets)]
