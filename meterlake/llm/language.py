@@ -13,11 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import chunks, map_batches, offsets_of, ranges, text_function
 from meterlake.llm.corpus import whole_text
+from meterlake.operators.ranking import number_rows
 from meterlake.storage.scratch import intermediates, materialize
 
 UNDETERMINED = "und"
@@ -31,11 +32,17 @@ class ContextTree:
     A node is a byte string as a number: a leading 1 and then the bytes. Without its last byte it is its own context.
     """
 
-    def __init__(self, nodes: np.ndarray, counts: np.ndarray):
-        """`nodes` are sorted, and with each node they hold the one that lacks its first byte."""
+    def __init__(self, nodes: np.ndarray, counts: np.ndarray, totals: np.ndarray, escapes: np.ndarray):
+        """`nodes` are sorted, and with each node they hold the one that lacks its first byte.
+
+        Per node, `totals` and `escapes` say how many bytes, and how many different ones, followed its context in
+        training. They include bytes whose nodes were left out. Those are coded by an escape, which gets their counts.
+        """
         self.nodes, self.counts = nodes, counts
-        self.contexts, firsts, self.escapes = np.unique(nodes >> 8, return_index=True, return_counts=True)
-        self.totals = np.add.reduceat(counts, firsts)
+        self.contexts, firsts, widths = np.unique(nodes >> 8, return_index=True, return_counts=True)
+        self.totals, self.escapes = totals[firsts], escapes[firsts]
+        self.escaping = self.escapes + self.totals - np.add.reduceat(counts, firsts)
+        self.unseen_bytes = max(256 - widths[0], 1)
         marks = 256 ** (np.searchsorted(256 ** np.arange(8), nodes, "right") - 2)
         # What a context's bytes count in the next shorter context, where an escape has ruled them out.
         self.ruled_out = np.add.reduceat(counts[np.searchsorted(nodes, nodes % marks + marks)], firsts)
@@ -49,10 +56,10 @@ class ContextTree:
             tried, context = pending[is_known], context[is_known]
             node, is_seen = _find(self.nodes, nodes[is_known])
             mass = self.totals[context] - excluded[tried] + self.escapes[context]
-            bits[tried] += np.log2(mass / np.where(is_seen, self.counts[node], self.escapes[context]))
+            bits[tried] += np.log2(mass / np.where(is_seen, self.counts[node], self.escaping[context]))
             excluded[tried] = self.ruled_out[context]
             pending = np.concatenate([pending[~is_known], tried[~is_seen]])
-        bits[pending] += np.log2(max(256 - self.escapes[0], 1))
+        bits[pending] += np.log2(self.unseen_bytes)
         return bits
 
 
@@ -68,17 +75,17 @@ class LanguageIdentifier:
     def fit(cls, docs: DataFrame, order: int = 4, max_nodes: int = 4_000_000) -> LanguageIdentifier:
         """Count the contexts of up to `order` bytes in all texts that have a `lang`.
 
-        A tree then grows as deep as its counts warrant: a node stays if it covers a set share of its language's
-        bytes. That share is chosen so that all trees together cannot have more than `max_nodes` nodes.
+        Every node stays while all trees together have at most `max_nodes`. Beyond that only the excess goes: the nodes
+        that cover the least share of their language's bytes. Contexts keep their full totals and escape counts.
         """
         if not 0 <= order <= 6:
             raise ValueError("order must be from 0 to 6")
         nodes = materialize(_count_nodes(docs, order))
-        sizes = nodes.where(F.shiftright("node", 8) == _ROOT).groupBy("lang").agg(F.sum("count").alias("bytes"))
-        min_share = sizes.count() * (order + 1) / max_nodes
-        kept = nodes.join(sizes, "lang").where(F.col("count") >= min_share * F.col("bytes")).drop("bytes")
-        by_language = kept.toArrow().sort_by("node").to_pandas().groupby("lang")
-        trees = {lang: ContextTree(own["node"].to_numpy(), own["count"].to_numpy()) for lang, own in by_language}
+        kept = (nodes if nodes.count() <= max_nodes else _commonest(nodes, max_nodes)).toArrow()
+        trees = {}
+        for lang in sorted(kept["lang"].unique().to_pylist()):
+            own = kept.filter(pc.equal(kept["lang"], lang)).sort_by("node")
+            trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("node", "count", "total", "escapes")))
         return cls(trees, order)
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -114,7 +121,10 @@ class LanguageIdentifier:
 
 
 def _count_nodes(docs: DataFrame, order: int) -> DataFrame:
-    """Count the longest byte strings in the scan, and derive the shorter ones from their totals."""
+    """Count the longest byte strings in the scan, and derive the shorter ones from their totals.
+
+    Each node also gets its context's `total` and `escapes`.
+    """
 
     def count_windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
@@ -126,15 +136,25 @@ def _count_nodes(docs: DataFrame, order: int) -> DataFrame:
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     counted = map_batches(labelled, count_windows, "lang string, window long, count long")
     endings = F.array(*(F.col("window") % 256**length + 256**length for length in range(1, order + 2)))
+    context = Window.partitionBy("lang", F.shiftright("node", 8))
     return (
         counted.groupBy("lang", "window")
         .agg(F.sum("count").alias("count"))
         .select("lang", F.explode(endings).alias("node"), "count")
         .groupBy("lang", "node")
         .agg(F.sum("count").alias("count"))
+        .withColumns({"total": F.sum("count").over(context), "escapes": F.count("*").over(context).cast("short")})
     )
 
 
+def _commonest(nodes: DataFrame, count: int) -> DataFrame:
+    """The nodes with the largest shares of their language's bytes. Shorter ones win ties, so none loses its ending."""
+    sizes = nodes.where(F.shiftright("node", 8) == _ROOT).groupBy("lang").agg(F.sum("count").alias("bytes"))
+    order = [(F.col("count") / F.col("bytes")).desc(), "node", "lang"]
+    ranked = number_rows(nodes.join(F.broadcast(sizes), "lang"), order)
+    return ranked.where(F.col("row_no") <= count).select(*nodes.columns)
+
+
 def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with the `order` bytes before it as one number, and the texts' offsets. Line breaks precede a text."""
     lengths = pc.binary_length(texts).to_numpy()

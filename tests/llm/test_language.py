@@ -63,6 +63,22 @@ def test_bounded_trees_still_give_probabilities_that_sum_to_one(spark):
             assert np.exp2(-tree.code_lengths(windows, 3)).sum() == pytest.approx(1)
 
 
+def test_rare_contexts_of_a_long_training_text_stay(spark):
+    training, texts = ["ab" * 450_000, "quiz", prose("rare")], ["quiz", "abq", prose("new")]
+    fitted = LanguageIdentifier.fit(training_corpus(spark, [("south", text) for text in training]))
+    expected = [textbook_bits(text, training, 4) for text in texts]
+    assert fitted.code_lengths(pa.array(texts))[:, 0] == pytest.approx(expected)
+
+
+def test_only_the_excess_is_dropped_and_contexts_keep_their_full_counts(spark, identifier):
+    bound = sum(len(tree.nodes) for tree in identifier.trees.values()) - 100
+    bounded = LanguageIdentifier.fit(training_corpus(spark, TRAINING), max_nodes=bound)
+    assert sum(len(tree.nodes) for tree in bounded.trees.values()) == bound
+    for tree, whole in zip(bounded.trees.values(), identifier.trees.values(), strict=True):
+        places = np.searchsorted(whole.contexts, tree.contexts)
+        assert (tree.totals == whole.totals[places]).all() and (tree.escapes == whole.escapes[places]).all()
+
+
 def test_the_whole_text_decides(spark, identifier):
     rows = [(0, prose("a")), (1, prose("b", 5, NORTHERN)), (2, prose("c", 20_000) + prose("d", 40_000, NORTHERN))]
     predictions = identifier.predict(corpus(spark, rows))
