@@ -6,15 +6,19 @@ A Bloom filter of the benchmark's seeds runs in the scan, so only hits are shuff
 
 A phrase that many items share, such as a question template, would pair each of its hits with all of them. Such a seed
 is lengthened, on both sides, into seeds that select every word an overlap needs. Items that share one become one row.
+
+Items too short to fill a window have masks of their own, which are applied only if the benchmark has such items.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,14 @@ def _selected(mask: str) -> list[int]:
     return [place for place, digit in enumerate(mask) if digit == "1"]
 
 
+class _Search(NamedTuple):
+    """A mask for the items that need so many equal words, and the selections that lengthen its seeds."""
+
+    mask: str
+    needed: int
+    selections: list[int]
+
+
 @dataclass(frozen=True)
 class SeedFamily:
     """What counts as an overlap, and masks that are checked to find every one.
@@ -67,15 +79,32 @@ class SeedFamily:
         """How many words before a seed a window that holds the seed can begin."""
         return self.window - min(map(len, self.masks))
 
+    def needed(self, words: int | np.ndarray) -> np.ndarray:
+        """How many words of an item must be equal. One shorter than the window gets its share of the substitutions."""
+        compared = np.minimum(words, self.window)
+        return compared - compared * self.substitutions // self.window
+
+    def searches(self, lengths: Iterable[int]) -> list[_Search]:
+        """What finds every overlap with items of these lengths. A short item has a mask for each way to overlap."""
+        full = self.window - self.substitutions
+        short_masks = {
+            "".join("1" if place in equal else "0" for place in range(equal[0], equal[-1] + 1))
+            for words in lengths
+            if 0 < self.needed(words) < full
+            for equal in combinations(range(words), self.needed(words))
+        }
+        return [
+            *(_Search(mask, full, selections) for mask, selections in zip(self.masks, self.selections())),
+            *(_Search(mask, mask.count("1"), [int(mask[::-1], 2) << self.lead]) for mask in sorted(short_masks)),
+        ]
+
     def selections(self) -> list[list[int]]:
         """Per mask, sets of positions around its seed, as bits, that make an overlap if all their words are equal.
 
-        Each way to overlap, by a window with substitutions or by a whole short item, is left to one mask.
+        Each way for a window to overlap is left to one mask.
         """
-        needed = self.window - self.substitutions
-        short_items = (range(words) for words in range(min(map(len, self.masks)), needed))
         selections = [[] for _ in self.masks]
-        for equal in (*combinations(range(self.window), needed), *short_items):
+        for equal in combinations(range(self.window), self.window - self.substitutions):
             number, shift = self._first_seed_within(set(equal))
             selections[number].append(sum(1 << (self.lead - shift + place) for place in equal))
         return selections
@@ -96,8 +125,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
     """Say for each document where it overlaps the items (`item_id`, `text`) of a benchmark.
 
     Two aligned windows overlap if all but `family.substitutions` of their words are equal, whatever their case and
-    punctuation. An item with fewer words than that must occur exactly. One that is shorter than every mask cannot be
-    told from ordinary prose and overlaps nothing, and neither do null and empty texts.
+    punctuation. An item shorter than the window is compared whole and may differ in the same share of its words,
+    rounded down: by default in one of 7 to 12 words, and in none of fewer. Even an item of one word is searched for.
+    Texts without words overlap nothing, and a warning says how many items have none.
 
     Returns one row per row of `docs`, also where ids are null or rows repeat: `doc_id`, `contaminated`,
     `overlap_words`, `spans` (the merged overlaps, as word numbers) and `item_ids`. Of items that share a passage the
@@ -123,16 +153,17 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
     """One row per contaminated document."""
     with intermediates() as scope:
         items = benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text"))
-        needed = F.least("words", F.lit(family.window - family.substitutions))
+        searches = family.searches(_item_lengths(items, family.window))
         item_seeds = materialize(
-            _seeds(items, family, _OUTSIDE_ITEM)
-            .groupBy("seed", "mask", "context", needed.alias("needed"))
+            _seeds(items, family, searches, _OUTSIDE_ITEM)
+            .groupBy("seed", "mask", "context", "needed")
             .agg(F.min("key").alias("item_id"))
         )
         crowded = materialize(item_seeds.groupBy("seed").count().where(F.col("count") > family.max_contexts))
         known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_seeds, "seed"))
-        probes = _lengthened(_seeds(keyed_texts(docs), family, _OUTSIDE_DOCUMENT, known), crowded, family)
-        hits = probes.join(_item_index(_lengthened(item_seeds, crowded, family)), "seed")
+        document_seeds = _seeds(keyed_texts(docs), family, searches, _OUTSIDE_DOCUMENT, known)
+        probes = _lengthened(document_seeds.drop("needed"), crowded, searches)
+        hits = probes.join(_item_index(_lengthened(item_seeds, crowded, searches)), "seed")
         verified = hits.withColumn("equal", _equal_in_overlaps(family)).where("equal != 0")
         origin = F.col("position") - family.lead
         span = F.struct(
@@ -147,10 +178,24 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
         )
 
 
-def _lengthened(seeds: DataFrame, crowded: DataFrame, family: SeedFamily) -> DataFrame:
+def _item_lengths(items: DataFrame, window: int) -> list[int]:
+    """The different numbers of words that the items put into one window. Warns of items that have no word."""
+
+    def lengths_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batch["text"]):
+            yield pa.record_batch({"words": np.minimum(np.diff(plain_words(batch["text"][rows]).offsets), window)})
+
+    counts = dict(map_batches(items.select("text"), lengths_of, "words long").groupBy("words").count().collect())
+    if unsearched := counts.pop(0, 0):
+        warnings.warn(f"benchmark items not searched for, as they have no words: {unsearched}", stacklevel=4)
+    return list(counts)
+
+
+def _lengthened(seeds: DataFrame, crowded: DataFrame, searches: list[_Search]) -> DataFrame:
     """Replace each crowded seed by one for each `selection` of its mask. Other seeds select their whole context."""
     is_crowded = F.col("count").isNotNull()
-    selections = F.when(is_crowded, F.lit(family.selections())[F.col("mask")]).otherwise(F.lit([_WHOLE_CONTEXT]))
+    per_mask = F.lit([search.selections for search in searches])
+    selections = F.when(is_crowded, per_mask[F.col("mask")]).otherwise(F.lit([_WHOLE_CONTEXT]))
     longer = F.xxhash64("selection", F.filter("context", lambda _, place: _is_selected(place)))
     return (
         seeds.join(crowded, "seed", "left")
@@ -183,31 +228,36 @@ def _equal_in_overlaps(family: SeedFamily) -> Column:
     return spans.let(reduce(operator.add, bits), in_overlaps)
 
 
-def _seeds(texts: DataFrame, family: SeedFamily, outside: int, known: Broadcast | None = None) -> DataFrame:
+def _seeds(
+    texts: DataFrame, family: SeedFamily, searches: list[_Search], outside: int, known: Broadcast | None = None
+) -> DataFrame:
     """A row for every seed, or every seed that passes the filter `known`, with the codes of the words around it."""
 
     def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batch["text"]):
             words = plain_words(batch["text"][rows])
-            for number, mask in enumerate(family.masks):
-                seeds = _masked_hashes(words.hashes, mask)
+            needed = family.needed(np.diff(words.offsets)).astype(np.int32)
+            for number, search in enumerate(searches):
+                seeds = _masked_hashes(words.hashes, search.mask)
                 starts = np.arange(len(seeds)) if known is None else known.value.passing(seeds)
                 owners = np.searchsorted(words.offsets, starts, "right") - 1
-                in_one_text = starts + len(mask) <= words.offsets[owners + 1]
-                starts, owners = starts[in_one_text], owners[in_one_text]
+                wanted = starts + len(search.mask) <= words.offsets[owners + 1]
+                if outside == _OUTSIDE_ITEM:
+                    wanted &= needed[owners] == search.needed
+                starts, owners = starts[wanted], owners[wanted]
                 yield pa.record_batch(
                     {
                         "key": batch["key"][rows].take(owners),
                         "seed": seeds[starts].view(np.int64),
                         "mask": np.full(len(starts), number, np.int32),
                         "position": (starts - words.offsets[owners]).astype(np.int32),
-                        "words": np.diff(words.offsets)[owners].astype(np.int32),
+                        "needed": needed[owners],
                         "context": rows_to_lists(_contexts(words, starts, owners, family, outside)),
                     }
                 )
 
     key = f"key {texts.schema['key'].dataType.simpleString()}"
-    return map_batches(texts, seeds_of, f"{key}, seed long, mask int, position int, words int, context array<int>")
+    return map_batches(texts, seeds_of, f"{key}, seed long, mask int, position int, needed int, context array<int>")
 
 
 def _masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:

@@ -22,11 +22,11 @@ def brute_force(text, items):
     words, covered, found = re.findall(r"\w+", (text or "").lower()), set(), set()
     for item_id, item_text in items:
         item = re.findall(r"\w+", (item_text or "").lower())
-        for shift in range(-len(item), len(words)) if len(item) >= 8 else ():
+        for shift in range(-len(item), len(words)):
             equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(words) and words[at] == word]
             for first in equal:
                 window = [at for at in equal if first <= at < first + 13]
-                if len(window) >= min(11, len(item)):
+                if len(window) >= min(11, len(item) - (len(item) >= 7)):
                     covered |= set(range(first, window[-1] + 1))
                     found.add(item_id)
     marks = "".join("x" if at in covered else " " for at in range(len(words)))
@@ -83,6 +83,28 @@ def test_any_two_substitutions_are_tolerated_but_not_three(spark, family):
     assert dict(rows_of(found.select("doc_id", "contaminated"))) == {n: len(c) == 2 for n, c in enumerate(changes)}
 
 
+@pytest.mark.parametrize("family", [SeedFamily(), SeedFamily(max_contexts=0)])
+def test_short_items_are_found_with_their_share_of_substitutions(spark, family):
+    items = [(words, " ".join(f"item{words}word{at}" for at in range(words))) for words in range(1, 14)]
+    texts = []
+    for words, item in items:
+        for changed in [(), *combinations(range(words), 1), *combinations(range(words), 2)]:
+            texts.append(" ".join("other" if at in changed else word for at, word in enumerate(item.split())))
+        texts += [f"{prose(words, 9)} {item} {prose(-words, 9)}", item.partition(" ")[2], item.rpartition(" ")[0]]
+    expected = [(number, *brute_force(text, items)) for number, text in enumerate(texts)]
+    assert {item_id for row in expected for item_id in row[-1]} == set(range(1, 14))
+    docs, benchmark = corpus(spark, enumerate(texts)), benchmark_of(spark, items)
+    assert_same_rows(rows_of(benchmark_overlaps(docs, benchmark, family)), expected)
+
+
+def test_copies_of_a_short_item_are_dropped_and_wordless_items_reported(spark):
+    # The question is made up for the test.
+    benchmark = benchmark_of(spark, enumerate(["Who built Lomuna?", None, "", "?!"]))
+    docs = corpus(spark, enumerate(["Ask who built Lomuna, and when.", "Who built it?!"]))
+    with pytest.warns(UserWarning, match="no words: 3"):
+        assert rows_of(drop_contaminated(docs, benchmark).select("doc_id")) == [(1,)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SeedFamily(masks=("11111111",))
