@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ _BATCH_PREFIX = "batch="
 _GENERATION_PREFIX = "generation="
 _COVERED_FILE = "_batches.json"
 _INDEX_FOLDER = "_index/keys"
+# A micro-batch has few files, and Spark can divide a file between tasks only at its row groups.
+_ROW_GROUP_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,8 @@ class BatchTable(Table):
     covers and for any older copy. Copies stay hidden from streams, which have seen those rows already.
     """
 
+    _file_options: Mapping[str, object] = {**Table._file_options, "parquet.block.size": _ROW_GROUP_BYTES}
+
     def __init__(self, spec: BatchTableSpec, root: Location, run_id: str):
         super().__init__(spec, root, run_id)
         self.types |= {"batch": "string"}
@@ -144,7 +148,7 @@ class BatchTable(Table):
 
     def _write_index(self, rows: DataFrame, folder: Location) -> None:
         keys = rows.select(*self.spec.indexed).sortWithinPartitions(self.spec.indexed[0])
-        keys.write.parquet(str(folder / _INDEX_FOLDER))
+        keys.write.options(**self._file_options).parquet(str(folder / _INDEX_FOLDER))
 
     def _folder_labels(self) -> list[str]:
         return [name.removeprefix(_BATCH_PREFIX) for name in self.location.names(_BATCH_PREFIX)]

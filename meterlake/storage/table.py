@@ -50,6 +50,8 @@ class TableSpec:
 class Table:
     """One table of a lake, as seen by one run."""
 
+    _file_options: Mapping[str, object] = {}
+
     def __init__(self, spec: TableSpec, root: Location, run_id: str):
         self.spec = spec
         self.spark = root.spark
@@ -187,12 +189,12 @@ class Table:
         return stored if dates is None else stored & {str(day or _NULL_PARTITION) for day in dates}
 
     def _write_new(self, stamped: DataFrame, target: Location, partitions: Sequence[str]) -> int:
-        return _write(stamped, target, "append", partitions, {"rows": "count(*)"}, self.spec.sorted_by)["rows"]
+        return self._write(stamped, target, "append", partitions, {"rows": "count(*)"})["rows"]
 
     def _replace(self, stamped: DataFrame, scope: set[str]) -> int:
         self.location.claim()
         measures = {"rows": "count(*)", "partitions": f"collect_set({self._partition_text()})"}
-        seen = _write(stamped, self.location, "overwrite", [self._partition], measures, self.spec.sorted_by)
+        seen = self._write(stamped, self.location, "overwrite", [self._partition], measures)
         self._finish_replacing(scope - set(seen["partitions"]))
         return seen["rows"]
 
@@ -210,7 +212,7 @@ class Table:
             measures[table.spec.zone] = f"collect_set(CASE WHEN {is_own} THEN {table._partition_text()} END)"
         stamped = rows.selectExpr("zone", *[f"CASE {' '.join(cases[name])} END AS `{name}`" for name in cases])
 
-        seen = _write(stamped, tables[0].location.parent, mode, ["zone", tables[0]._partition], measures)
+        seen = tables[0]._write(stamped, tables[0].location.parent, mode, ["zone", tables[0]._partition], measures)
         for table, scope in zip(tables, scopes):
             table._finish_replacing(scope - set(seen[table.spec.zone]))
         return [seen[f"{table.spec.zone}_rows"] for table in tables]
@@ -224,25 +226,20 @@ class Table:
         side_by_side(self.spark, [partial(write_empty, value) for value in sorted(without_rows)])
         self.create()
 
+    def _write(
+        self, rows: DataFrame, target: Location, mode: str, partitions: Sequence[str], measures: Mapping[str, str]
+    ) -> dict:
+        """Write rows and return the named aggregates of them, taken in the writing tasks so that retries count once.
 
-def _write(
-    rows: DataFrame,
-    target: Location,
-    mode: str,
-    partitions: Sequence[str],
-    measures: Mapping[str, str],
-    order: Sequence[str] = (),
-) -> dict:
-    """Write rows and return the named aggregates of them, taken in the writing tasks so that retries count once.
-
-    Rebalancing gives a small partition one file, and spreads a large one over as many tasks as its size needs.
-    """
-    seen = Observation()
-    if _WHOLE in partitions:
-        rows = rows.withColumn(_WHOLE, F.lit("table"))
-    elif partitions:
-        rows = rows.hint("rebalance", *partitions)
-    rows = rows.observe(seen, *[F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()])
-    rows = rows.sortWithinPartitions(*partitions, *order) if order else rows
-    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(target.path)
-    return seen.get
+        Rebalancing gives a small partition one file, and spreads a large one over as many tasks as its size needs.
+        """
+        seen, order = Observation(), self.spec.sorted_by
+        if _WHOLE in partitions:
+            rows = rows.withColumn(_WHOLE, F.lit("table"))
+        elif partitions:
+            rows = rows.hint("rebalance", *partitions)
+        rows = rows.observe(seen, *[F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()])
+        rows = rows.sortWithinPartitions(*partitions, *order) if order else rows
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **self._file_options)
+        writer.partitionBy(*partitions).parquet(target.path)
+        return seen.get

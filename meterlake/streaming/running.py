@@ -23,6 +23,7 @@ _JOURNAL_COLUMNS = columns("""stream string, started_at timestamp, batch_no int,
     state_rows bigint, duration_ms bigint""")
 _SAVE_EVERY_SECONDS = 5
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _starting = threading.Lock()
 
 
@@ -110,6 +111,9 @@ def _stream_conf(spark: SparkSession) -> dict[str, str]:
     """Settings that a stream copies when it starts."""
     # A batch without input would only expire state a little sooner, at the price of an empty batch in the sink.
     conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if spark.conf.get(_TASK_SIZE, None) is None:
+        # Most of a batch falls on a few dates. At Spark's usual size each would be written by a single task.
+        conf[_TASK_SIZE] = "16m"
     if is_local(spark):
         conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     elif spark.conf.get(_STATE_STORE, None) is None:
