@@ -54,7 +54,8 @@ def rebuild_silver(
         in_scope = on_dates("event_date", dates)
         others = narrowed_to(events.where(~in_scope), events.where(in_scope), "event_id")
         events = events.where(in_scope)
-    _write_silver(lake, events, others, dimensions, partial(Table.overwrite_together, dates=dates), batch_id)
+    write = partial(Table.overwrite_together, dates=dates)
+    _write_silver(lake, events, others, dimensions.for_lookups(), write, batch_id)
     return dates
 
 
@@ -62,6 +63,7 @@ def extend(
     lake: Lake, fresh: DataFrame, earlier: DataFrame, dimensions: Dimensions, dates: Dates, batch_id: int | None = None
 ) -> None:
     """Append raw events to Silver or quarantine, given their ids' `earlier` copies, and sum their dates again."""
+    dimensions = dimensions.for_lookups()
     _write_silver(lake, fresh, earlier, dimensions, Table.append_together, batch_id)
     _write_mart(lake, dates, batch_id, names_from=dimensions)
 

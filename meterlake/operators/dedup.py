@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import ColumnOrName
 from meterlake.functions.hashing import hash_bucket
+from meterlake.operators.joins import split_by_hash, union_all
 
 HOT_KEY_ROWS = 20_000
 _PROBE_BUCKETS = 4096
@@ -50,10 +51,11 @@ def flag_first(
     rivals: DataFrame | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """The result of `flag_first_salted` with one shuffle less, for wide rows whose keys are cheap to scan.
+    """The result of `flag_first_salted` for wide rows whose keys are cheap to scan, and mostly occur once.
 
-    A scan of the keys finds the hash buckets that hold a hot key, and only their rows are salted. The scan just picks
-    the route; the result is the same on both. `rivals` are further rows that can come first but are not returned.
+    Only the rows whose key's hash repeats are shuffled and ranked, and only those in the hash bucket of a hot key are
+    salted. Hashes just pick the route; the result is the same on each. `rivals` are further rows that can come first
+    but are not returned.
     """
     bucket = hash_bucket(_PROBE_BUCKETS, *keys)
     hot = _overfull(dict(rows.groupBy(bucket).count().collect()), hot_key_rows)
@@ -61,10 +63,14 @@ def flag_first(
         best_rivals = keep_first(rivals.select(*keys, *order), keys, order).withColumn("_rival", F.lit(True))
         rows = rows.unionByName(best_rivals, allowMissingColumns=True)
 
-    is_hot = bucket.isin(list(hot))
-    flagged = (rows.where(~is_hot) if hot else rows).withColumn("is_first", _leads(keys, order))
+    is_hot, key_hash = bucket.isin(list(hot)), F.xxhash64(*keys)
+    usual = rows.where(~is_hot) if hot else rows
+    repeated = usual.groupBy(key_hash.alias("_key_hash")).count().where("count > 1").drop("count")
+    contested, single = split_by_hash(usual, key_hash, repeated)
+    parts = [single.withColumn("is_first", F.lit(True)), contested.withColumn("is_first", _leads(keys, order))]
     if hot:
-        flagged = flagged.unionByName(flag_first_salted(rows.where(is_hot), keys, order, math.isqrt(max(hot.values()))))
+        parts.append(flag_first_salted(rows.where(is_hot), keys, order, math.isqrt(max(hot.values()))))
+    flagged = union_all(parts)
     return flagged if rivals is None else flagged.where("_rival IS NULL").drop("_rival")
 
 

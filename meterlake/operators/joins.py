@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.measures import total
+from meterlake.session import side_by_side, smallest_heap_bytes
+
 MAX_BROADCAST_KEYS = 2_000_000
+BROADCAST_HEAP_SHARE = 1 / 6
+_FILTER_WORDS = 2**20
+# What a row and each of its values take in a broadcast hash table, apart from the bytes of their text.
+_ROW_BYTES, _VALUE_BYTES = 80, 12
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,6 +47,47 @@ def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return in_range.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
+def split_by_hash(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them: the rows whose hash may occur in the only column of `hashes`, and all the others.
+
+    The 64-bit hashes are broadcast as a Bloom filter of bounded size. The more there are, the more rows join the first
+    part needlessly: about one in a hundred at three million hashes. No row is ever missing from it.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(value, _FILTER_WORDS)
+
+    def bits(value: Column) -> Column:
+        one, other = (F.pmod(F.shiftright(value, shift), 64).cast("int") for shift in (32, 48))
+        bit = F.lit(1).cast("bigint")
+        return F.call_function("shiftleft", bit, one).bitwiseOR(F.call_function("shiftleft", bit, other))
+
+    listed = F.col(hashes.columns[0])
+    words = F.broadcast(hashes.groupBy(word(listed).alias("_word")).agg(F.bit_or(bits(listed)).alias("_bits")))
+    may_occur = (word(key_hash) == F.col("_word")) & (F.col("_bits").bitwiseAND(bits(key_hash)) == bits(key_hash))
+    return rows.join(words, may_occur, "left_semi"), rows.join(words, may_occur, "left_anti")
+
+
+def broadcast_within_memory(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """The tables, of which as many are marked for broadcast as fit BROADCAST_HEAP_SHARE together, smallest first.
+
+    Their size is measured beforehand, because Spark learns it only once the large side of a join is being shuffled.
+    """
+
+    def measure(table: DataFrame) -> DataFrame:
+        values = [F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in table.columns]
+        return table.agg(total(sum(values, F.lit(_ROW_BYTES + _VALUE_BYTES * len(values)).cast("bigint"))))
+
+    spark, marked = tables[0].sparkSession, list(tables)
+    sizes = [size for (size,) in side_by_side(spark, [measure(table).first for table in tables])]
+    room = smallest_heap_bytes(spark) * BROADCAST_HEAP_SHARE
+    for place in sorted(range(len(tables)), key=sizes.__getitem__):
+        room -= sizes[place]
+        if room >= 0:
+            marked[place] = F.broadcast(tables[place])
+    return marked
+
+
 def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`."""
     return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -11,7 +11,7 @@ from meterlake.catalog import FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
 from meterlake.functions.parsing import parse_number
 from meterlake.functions.text import normalised
 from meterlake.operators.dedup import flag_first, keep_first
-from meterlake.operators.joins import join_on, narrowed_to
+from meterlake.operators.joins import broadcast_within_memory, join_on, narrowed_to
 from meterlake.operators.rules import Rule, accepted, apply_rules, rejected
 from meterlake.plans import masters
 from meterlake.settings import DEFAULTS, Settings
@@ -20,6 +20,8 @@ from meterlake.sources.schemas import EVENT_ARRIVAL, METRIC_UNITS
 COST_RULE = "Q02"
 MASTER_DATA_RULE = "Q05"
 LATER_COPY = "duplicate_event_id"
+_ORG_COLUMNS = ("org_id", "org_name", "industry", "plan_tier", "hq_region")
+_RESOURCE_COLUMNS = ("resource_id", "resource_state", "resource_has_pii")
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,11 @@ class Dimensions:
     def from_snapshots(cls, orgs: DataFrame, resources: DataFrame, settings: Settings = DEFAULTS) -> Dimensions:
         return cls(masters.org_history(orgs, settings=settings), masters.resources(resources))
 
+    def for_lookups(self) -> Dimensions:
+        """Just the rows and columns that events are joined with, measured now and broadcast as far as they fit."""
+        orgs = self.orgs.where("is_current").select(*_ORG_COLUMNS, "is_current")
+        return Dimensions(*broadcast_within_memory([orgs, self.resources.select(*_RESOURCE_COLUMNS)]))
+
 
 def own_unit() -> Column:
     """The unit that an event's metric is measured in; null for an unknown metric."""
@@ -68,12 +75,8 @@ def judge(arrivals: DataFrame, dimensions: Dimensions, settings: Settings = DEFA
     Arrival is settled before quality, so a faulty first copy is not replaced by a later, better one: what Silver holds
     for an id then never changes as more copies land.
     """
-    orgs = dimensions.orgs.where("is_current").selectExpr(
-        "org_id", "org_name", "industry", "plan_tier", "hq_region", "true AS org_known"
-    )
-    resources = dimensions.resources.selectExpr(
-        "resource_id", "resource_state", "resource_has_pii", "true AS resource_known"
-    )
+    orgs = dimensions.orgs.where("is_current").selectExpr(*_ORG_COLUMNS, "true AS org_known")
+    resources = dimensions.resources.selectExpr(*_RESOURCE_COLUMNS, "true AS resource_known")
     rules = [
         Rule("Q01", "null_event_id", F.isnull("event_id")),
         Rule("Q01", LATER_COPY, F.expr("NOT is_first")),

@@ -41,6 +41,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def smallest_heap_bytes(spark: SparkSession) -> int:
+    """The heap of the driver or that of an executor, whichever is smaller."""
+    context, driver = spark.sparkContext._jsc.sc(), spark._jvm.Runtime.getRuntime().maxMemory()
+    return driver if context.isLocal() else min(driver, context.executorMemory() * 2**20)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the preferred tuning wherever the session's owner has made no choice. No result depends on it."""
     preferred = dict(_PREFERRED)

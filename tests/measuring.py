@@ -19,6 +19,14 @@ def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
 
 
 def rows_shuffled(spark: SparkSession, jobs: list[int]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, jobs))
+
+
+def bytes_shuffled(spark: SparkSession, jobs: list[int]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, jobs))
+
+
+def _stages(spark: SparkSession, jobs: list[int]) -> list:
     tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -3,9 +3,16 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from meterlake import catalog
+from meterlake.operators import joins
+from meterlake.queries import by_name
+from meterlake.session import overriding
 from tests import samples
+from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import bytes_shuffled, spark_jobs
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FILLER_BYTES = 10_000
@@ -30,3 +37,36 @@ def test_one_date_of_a_bronze_batch_can_be_read_by_several_tasks(spark, lake):
     bronze.append(samples.frame(spark, "usage_events", wide_events(1500)))
     sizes = [group.num_rows for group in row_groups(bronze.location)]
     assert sum(sizes) == 1500 and max(sizes) < 750
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        ("lake_inventory", 2),
+    ],
+)
+def test_whole_events_are_shuffled_once_for_each_table_that_stores_them(spark, tmp_path, query, tables):
+    masters = {"customer_orgs": [samples.org()], "cloud_resources": [samples.resource()]}
+    folder = samples.write_landing(tmp_path, usage_events=[*wide_events(300), samples.event("e0")], **masters)
+    with overriding(spark, NO_AUTO_BROADCAST), spark_jobs(spark) as jobs:
+        assert by_name()[query](spark, folder).collect()
+    assert bytes_shuffled(spark, jobs) < (tables + 0.5) * 300 * FILLER_BYTES
+
+
+@pytest.mark.parametrize(("heap_bytes", "marked"), [(10**7, [True, True]), (10**5, [False, True]), (0, [False, False])])
+def test_only_tables_that_fit_the_heap_are_broadcast(spark, monkeypatch, heap_bytes, marked):
+    monkeypatch.setattr(joins, "smallest_heap_bytes", lambda _: heap_bytes)
+    with overriding(spark, NO_AUTO_BROADCAST):
+        tables = joins.broadcast_within_memory([spark.range(1000), spark.range(10)])
+        joined = [joins.join_on(spark.range(5, 50), table, ["id"]) for table in tables]
+        assert ["Broadcast" in rows._jdf.queryExecution().executedPlan().toString() for rows in joined] == marked
+        assert [rows.count() for rows in joined] == [45, 5]
+
+
+@pytest.mark.parametrize(("words", "most"), [(2**20, 1010), (16, 10_000)], ids=["roomy", "crowded"])
+def test_a_split_by_hash_loses_no_row_however_full_its_filter_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    hashes = spark.range(0, 10_000, 10).select(F.xxhash64("id").alias("hash"))
+    listed, others = map(rows_of, joins.split_by_hash(spark.range(10_000), F.xxhash64("id"), hashes))
+    assert_same_rows([*listed, *others], zip(range(10_000)))
+    assert all(number % 10 for (number,) in others) and len(listed) < most
