@@ -18,7 +18,8 @@ from meterlake.plans import events as event_plans
 from meterlake.plans.events import Dimensions
 from meterlake.plans.usage import daily_usage
 from meterlake.session import side_by_side
-from meterlake.storage.scratch import materialize
+from meterlake.sources.schemas import EVENT_ARRIVAL
+from meterlake.storage.scratch import intermediates, materialize
 from meterlake.storage.table import Dates, Table
 
 
@@ -44,6 +45,7 @@ def rebuild_range(lake: Lake, events: DataFrame, dimensions: Dimensions, first_d
     return dates
 
 
+@intermediates()
 def rebuild_silver(
     lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None
 ) -> Dates:
@@ -52,8 +54,8 @@ def rebuild_silver(
     others = None
     if dates is not None:
         in_scope = on_dates("event_date", dates)
-        others = narrowed_to(events.where(~in_scope), events.where(in_scope), "event_id")
-        events = events.where(in_scope)
+        others, events = events.where(~in_scope).select("event_id", *EVENT_ARRIVAL), events.where(in_scope)
+        others = materialize(narrowed_to(others, events, "event_id"))
     write = partial(Table.overwrite_together, dates=dates)
     _write_silver(lake, events, others, dimensions.for_lookups(), write, batch_id)
     return dates

@@ -38,13 +38,18 @@ def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose non-null key occurs in a batch, and by hash collision rarely a further one.
 
     The range of the batch's keys reaches the scan, where it skips most of a sorted table if the batch is small or
-    keys rise with time. Up to MAX_BROADCAST_KEYS hashes are broadcast, so that the table is not shuffled.
+    keys rise with time. Up to MAX_BROADCAST_KEYS hashes are broadcast, so that the table is not shuffled. With more,
+    only the rows that pass a filter of them are.
     """
     count, lowest, highest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
     hashes = batch.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_key_hash"))
-    hashes = F.broadcast(hashes) if count <= MAX_BROADCAST_KEYS else hashes.distinct()
-    in_range = history.where(F.col(key).between(lowest, highest))
-    return in_range.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    candidates = history.where(F.col(key).between(lowest, highest))
+    if count <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(hashes)
+    else:
+        candidates, _ = split_by_hash(candidates, F.xxhash64(key), hashes)
+        hashes = hashes.distinct()
+    return candidates.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
 def split_by_hash(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:

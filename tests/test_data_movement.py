@@ -12,7 +12,7 @@ from meterlake.queries import by_name
 from meterlake.session import overriding
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
-from tests.measuring import bytes_shuffled, spark_jobs
+from tests.measuring import bytes_shuffled, rows_shuffled, spark_jobs
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FILLER_BYTES = 10_000
@@ -70,3 +70,11 @@ def test_a_split_by_hash_loses_no_row_however_full_its_filter_is(spark, monkeypa
     listed, others = map(rows_of, joins.split_by_hash(spark.range(10_000), F.xxhash64("id"), hashes))
     assert_same_rows([*listed, *others], zip(range(10_000)))
     assert all(number % 10 for (number,) in others) and len(listed) < most
+
+
+def test_narrowing_to_a_large_batch_shuffles_only_the_rows_that_may_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    with overriding(spark, NO_AUTO_BROADCAST), spark_jobs(spark) as jobs:
+        found = rows_of(joins.narrowed_to(spark.range(10_000), spark.range(0, 10_000, 100), "id"))
+    assert_same_rows(found, zip(range(0, 10_000, 100)))
+    assert rows_shuffled(spark, jobs) < 1000
