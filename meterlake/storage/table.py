@@ -50,7 +50,7 @@ class TableSpec:
 class Table:
     """One table of a lake, as seen by one run."""
 
-    _file_options: Mapping[str, object] = {}
+    _file_options: Mapping[str, object] = {"compression": "zstd"}
 
     def __init__(self, spec: TableSpec, root: Location, run_id: str):
         self.spec = spec

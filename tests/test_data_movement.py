@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake import catalog
+from meterlake.jobs import events
 from meterlake.operators import joins
 from meterlake.queries import by_name
 from meterlake.session import overriding
@@ -78,3 +79,8 @@ def test_narrowing_to_a_large_batch_shuffles_only_the_rows_that_may_match(spark,
         found = rows_of(joins.narrowed_to(spark.range(10_000), spark.range(0, 10_000, 100), "id"))
     assert_same_rows(found, zip(range(0, 10_000, 100)))
     assert rows_shuffled(spark, jobs) < 1000
+
+
+def test_silver_is_stored_in_fewer_bytes_than_its_text_has(spark, lake):
+    events.rebuild_silver(lake, samples.frame(spark, "usage_events", wide_events(300)), samples.dimensions(spark))
+    assert sum(file.stat().st_size for file in samples.data_files(lake.root)) < 0.75 * 300 * FILLER_BYTES
