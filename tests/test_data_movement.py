@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake import catalog
-from meterlake.jobs import events
+from meterlake.jobs import events, reconciliation
 from meterlake.operators import joins
 from meterlake.queries import by_name
 from meterlake.session import overriding
@@ -84,3 +84,12 @@ def test_narrowing_to_a_large_batch_shuffles_only_the_rows_that_may_match(spark,
 def test_silver_is_stored_in_fewer_bytes_than_its_text_has(spark, lake):
     events.rebuild_silver(lake, samples.frame(spark, "usage_events", wide_events(300)), samples.dimensions(spark))
     assert sum(file.stat().st_size for file in samples.data_files(lake.root)) < 0.75 * 300 * FILLER_BYTES
+
+
+def test_reconciliation_does_not_shuffle_the_text_of_stored_lines(spark, lake):
+    lake[catalog.BRONZE_EVENTS].append(samples.frame(spark, "usage_events", wide_events(300)))
+    lines = [samples.event_line(f"e{number}", unit=filler(number)) for number in range(300)]
+    with overriding(spark, NO_AUTO_BROADCAST), spark_jobs(spark) as jobs:
+        reconciliation.reconcile(lake, samples.frame(spark, "usage_lines", [*lines, samples.line("{}")]))
+    assert rows_of(lake[catalog.LATE_EVENTS].read().select("line_text")) == [("{}",)]
+    assert bytes_shuffled(spark, jobs) < 0.5 * 300 * FILLER_BYTES
