@@ -78,7 +78,7 @@ class BatchTable(Table):
             self._write_new(stamped, draft, ["batch", *self._partitions])
         else:
             # Rows of one batch arrived together and already lie together, so a shuffle would only cost parallelism.
-            stamped.write.partitionBy("batch").parquet(draft.path)
+            stamped.write.options(**self._file_options).partitionBy("batch").parquet(draft.path)
         self.create()
         return [draft / name for name in draft.names(_BATCH_PREFIX)]
 

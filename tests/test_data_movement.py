@@ -11,6 +11,7 @@ from meterlake.jobs import events, reconciliation
 from meterlake.operators import joins
 from meterlake.queries import by_name
 from meterlake.session import overriding
+from meterlake.streaming.deliveries import stage_deliveries
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import bytes_shuffled, rows_shuffled, spark_jobs
@@ -93,3 +94,10 @@ def test_reconciliation_does_not_shuffle_the_text_of_stored_lines(spark, lake):
         reconciliation.reconcile(lake, samples.frame(spark, "usage_lines", [*lines, samples.line("{}")]))
     assert rows_of(lake[catalog.LATE_EVENTS].read().select("line_text")) == [("{}",)]
     assert bytes_shuffled(spark, jobs) < 0.5 * 300 * FILLER_BYTES
+
+
+def test_a_delivery_of_lines_can_be_parsed_by_several_tasks(spark, lake):
+    lines = samples.frame(spark, "usage_lines", [samples.line(filler(number)) for number in range(1500)])
+    (delivery,) = stage_deliveries(lake[catalog.INBOX_LINES], lines.coalesce(1))
+    sizes = [group.num_rows for group in row_groups(delivery)]
+    assert sum(sizes) == 1500 and max(sizes) < 750
