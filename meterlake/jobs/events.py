@@ -83,7 +83,8 @@ def replay_quarantine(lake: Lake, dimensions: Dimensions) -> DataFrame:
         step.rows_in, step.rows_quarantine, dates = judged.agg(F.count("*"), F.count("reason"), changed_dates).first()
         step.rows_out = step.rows_in - step.rows_quarantine
         if dates:
-            silver.append(lacking_key_in(event_plans.usage_facts(judged), silver.read(dates), ["event_id"]))
+            stored = narrowed_to(silver.read(dates), judged, "event_id")
+            silver.append(lacking_key_in(event_plans.usage_facts(judged), stored, ["event_id"]))
             if lake[DAILY_USAGE].exists():
                 _write_mart(lake, dates, names_from=dimensions)
             other_rejects = quarantine.read(dates).where(F.col("rule_id") != event_plans.MASTER_DATA_RULE)

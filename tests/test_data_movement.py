@@ -101,3 +101,12 @@ def test_a_delivery_of_lines_can_be_parsed_by_several_tasks(spark, lake):
     (delivery,) = stage_deliveries(lake[catalog.INBOX_LINES], lines.coalesce(1))
     sizes = [group.num_rows for group in row_groups(delivery)]
     assert sum(sizes) == 1500 and max(sizes) < 750
+
+
+def test_a_replay_does_not_shuffle_the_ids_of_silver(spark, lake):
+    rows = [*(samples.event(f"e{number}") for number in range(2000)), samples.event("e1+", org_id="newcomer")]
+    events.rebuild_silver(lake, samples.frame(spark, "usage_events", rows), samples.dimensions(spark))
+    with overriding(spark, NO_AUTO_BROADCAST), spark_jobs(spark) as jobs:
+        events.replay_quarantine(lake, samples.dimensions(spark, [samples.org(), samples.org("newcomer")]))
+    assert lake[catalog.FACT_USAGE].read().count() == 2001
+    assert rows_shuffled(spark, jobs) < 200
