@@ -42,6 +42,7 @@ MERGED_EVENTS = TableSpec(
     ("event_id",),
     "ingest_date",
     sorted_by=("event_id",),
+    rebalanced=False,
 )
 BRONZE_SNAPSHOTS = {
     source.name: TableSpec(

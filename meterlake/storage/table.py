@@ -35,6 +35,7 @@ class TableSpec:
     """What a table holds. Besides its `columns`, a stored row has its `lineage`, `run_id` and time of writing.
 
     A table lies in `<zone>/<name>`, or in `<shared_folder>/zone=<zone>` if it is written together with others.
+    Without `rebalanced`, rows are written by the tasks that hold them, so each task should hold few partitions.
     """
 
     zone: str
@@ -45,6 +46,7 @@ class TableSpec:
     shared_folder: str | None = None
     lineage: dict[str, str] = field(default_factory=dict)
     sorted_by: tuple[str, ...] = ()
+    rebalanced: bool = True
 
 
 class Table:
@@ -236,7 +238,7 @@ class Table:
         seen, order = Observation(), self.spec.sorted_by
         if _WHOLE in partitions:
             rows = rows.withColumn(_WHOLE, F.lit("table"))
-        elif partitions:
+        elif partitions and self.spec.rebalanced:
             rows = rows.hint("rebalance", *partitions)
         rows = rows.observe(seen, *[F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()])
         rows = rows.sortWithinPartitions(*partitions, *order) if order else rows

@@ -45,7 +45,9 @@ def merge_batch(lake: Lake, batch: DataFrame, batch_id: int) -> int:
         rivals = materialize(rival_copies(table.read().select(*place, "ingest_date"), batch))
         displaced = rivals.where("arrival > own_arrival")
         (displaced_days,) = displaced.agg(F.collect_set(day_text("ingest_date"))).first()
-        step.rows_out = table.append(lacking_key_in(candidates, rivals.where("arrival <= own_arrival"), ["event_id"]))
+        # Candidates are unique and already dealt out by id, so a plain join needs no further shuffle of them.
+        known = rivals.where("arrival <= own_arrival").select("event_id")
+        step.rows_out = table.append(candidates.join(known, "event_id", "left_anti"))
         if displaced_days:
             table.overwrite(lacking_key_in(table.read(displaced_days), displaced, place), displaced_days)
     return step.rows_out

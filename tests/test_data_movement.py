@@ -11,6 +11,7 @@ from meterlake.jobs import events, reconciliation
 from meterlake.operators import joins
 from meterlake.queries import by_name
 from meterlake.session import overriding
+from meterlake.streaming import merge
 from meterlake.streaming.deliveries import stage_deliveries
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
@@ -113,3 +114,12 @@ def test_a_replay_does_not_shuffle_the_ids_of_silver(spark, lake):
         events.replay_quarantine(lake, samples.dimensions(spark, [samples.org(), samples.org("newcomer")]))
     assert lake[catalog.FACT_USAGE].read().count() == 2001
     assert rows_shuffled(spark, jobs) < 200
+
+
+def test_a_merged_batch_is_shuffled_once_and_written_by_several_tasks(spark, lake):
+    merged = lake[catalog.MERGED_EVENTS]
+    merged.create()
+    with overriding(spark, NO_AUTO_BROADCAST), spark_jobs(spark) as jobs:
+        assert merge.merge_batch(lake, samples.frame(spark, "usage_events", wide_events(300)), 0) == 300
+    assert len(samples.data_files(merged.location)) > 1
+    assert bytes_shuffled(spark, jobs) < 1.5 * 300 * FILLER_BYTES
