@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -116,9 +117,13 @@ def _write_silver(
     """Divide raw events between Silver and quarantine, and fail unless each of them went to exactly one."""
     with lake.log.step("silver_events", FACT_USAGE.name, batch_id) as step:
         arrivals = event_plans.flag_arrivals(events.selectExpr(*RAW_EVENT), others)
+        if dimensions.both_broadcast:
+            # No join will move the rows again, so they go to the tasks that write them while they are still narrow.
+            arrivals = arrivals.hint("rebalance", "event_date")
+        specs = [replace(spec, rebalanced=not dimensions.both_broadcast) for spec in (FACT_USAGE, REJECTED_EVENTS)]
         rows = event_plans.facts_and_rejects(event_plans.judge(arrivals, dimensions, lake.settings))
         (step.rows_out, step.rows_quarantine), step.rows_in = side_by_side(
-            lake.spark, [lambda: write([lake[FACT_USAGE], lake[REJECTED_EVENTS]], rows), events.count]
+            lake.spark, [lambda: write([lake[spec] for spec in specs], rows), events.count]
         )
         if step.rows_in != step.rows_out + step.rows_quarantine:
             raise CheckFailedError(f"Silver and its quarantine do not add up to their input: {step}")

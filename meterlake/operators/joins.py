@@ -77,6 +77,7 @@ def broadcast_within_memory(tables: Sequence[DataFrame]) -> list[DataFrame]:
     """The tables, of which as many are marked for broadcast as fit BROADCAST_HEAP_SHARE together, smallest first.
 
     Their size is measured beforehand, because Spark learns it only once the large side of a join is being shuffled.
+    A table that does not fit is returned as the very object that was given.
     """
 
     def measure(table: DataFrame) -> DataFrame:

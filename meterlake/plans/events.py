@@ -30,6 +30,7 @@ class Dimensions:
 
     orgs: DataFrame
     resources: DataFrame
+    both_broadcast: bool = False
 
     @classmethod
     def from_snapshots(cls, orgs: DataFrame, resources: DataFrame, settings: Settings = DEFAULTS) -> Dimensions:
@@ -38,7 +39,9 @@ class Dimensions:
     def for_lookups(self) -> Dimensions:
         """Just the rows and columns that events are joined with, measured now and broadcast as far as they fit."""
         orgs = self.orgs.where("is_current").select(*_ORG_COLUMNS, "is_current")
-        return Dimensions(*broadcast_within_memory([orgs, self.resources.select(*_RESOURCE_COLUMNS)]))
+        resources = self.resources.select(*_RESOURCE_COLUMNS)
+        marked_orgs, marked_resources = broadcast_within_memory([orgs, resources])
+        return Dimensions(marked_orgs, marked_resources, marked_orgs is not orgs and marked_resources is not resources)
 
 
 def own_unit() -> Column:

@@ -49,6 +49,7 @@ def test_one_date_of_a_bronze_batch_can_be_read_by_several_tasks(spark, lake):
         ("lake_evidence_export", 1),
         ("run_log", 1),
         ("gold_daily_usage", 1),
+        ("silver_usage_events", 1),
     ],
 )
 def test_whole_events_are_shuffled_once_for_each_table_that_stores_them(spark, tmp_path, query, tables):
