@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.catalog import BRONZE_EVENTS, DAILY_USAGE, FACT_USAGE, RAW_EVENT, REJECTED_EVENTS
+from meterlake.catalog import BRONZE_EVENTS, DAILY_USAGE, FACT_USAGE, REJECTED_EVENTS
 from meterlake.functions.dates import day_text, days_between, is_before, on_dates
 from meterlake.jobs import CheckFailedError
 from meterlake.lake import Lake
@@ -106,6 +106,7 @@ def _rebuildable(lake: Lake, dates: Dates) -> Dates:
     return [day for day in (bronze.stored_dates() if dates is None else dates) if not is_before(day, cutoff)]
 
 
+@intermediates()
 def _write_silver(
     lake: Lake,
     events: DataFrame,
@@ -116,12 +117,8 @@ def _write_silver(
 ) -> None:
     """Divide raw events between Silver and quarantine, and fail unless each of them went to exactly one."""
     with lake.log.step("silver_events", FACT_USAGE.name, batch_id) as step:
-        arrivals = event_plans.flag_arrivals(events.selectExpr(*RAW_EVENT), others)
-        if dimensions.both_broadcast:
-            # No join will move the rows again, so they go to the tasks that write them while they are still narrow.
-            arrivals = arrivals.hint("rebalance", "event_date")
-        specs = [replace(spec, rebalanced=not dimensions.both_broadcast) for spec in (FACT_USAGE, REJECTED_EVENTS)]
-        rows = event_plans.facts_and_rejects(event_plans.judge(arrivals, dimensions, lake.settings))
+        specs = [replace(spec, rebalanced=False) for spec in (FACT_USAGE, REJECTED_EVENTS)]
+        rows = event_plans.facts_and_rejects(event_plans.judge_for_storage(events, others, dimensions, lake.settings))
         (step.rows_out, step.rows_quarantine), step.rows_in = side_by_side(
             lake.spark, [lambda: write([lake[spec] for spec in specs], rows), events.count]
         )

@@ -12,6 +12,7 @@ from meterlake.functions.parsing import parse_number
 from meterlake.functions.text import normalised
 from meterlake.operators.dedup import flag_first, keep_first
 from meterlake.operators.joins import broadcast_within_memory, join_on, narrowed_to
+from meterlake.operators.lookups import look_up_by_period
 from meterlake.operators.rules import Rule, accepted, apply_rules, rejected
 from meterlake.plans import masters
 from meterlake.settings import DEFAULTS, Settings
@@ -78,20 +79,24 @@ def judge(arrivals: DataFrame, dimensions: Dimensions, settings: Settings = DEFA
     Arrival is settled before quality, so a faulty first copy is not replaced by a later, better one: what Silver holds
     for an id then never changes as more copies land.
     """
-    orgs = dimensions.orgs.where("is_current").selectExpr(*_ORG_COLUMNS, "true AS org_known")
-    resources = dimensions.resources.selectExpr(*_RESOURCE_COLUMNS, "true AS resource_known")
-    rules = [
-        Rule("Q01", "null_event_id", F.isnull("event_id")),
-        Rule("Q01", LATER_COPY, F.expr("NOT is_first")),
-        Rule("Q00", "invalid_time", F.isnull("event_ts")),
-        Rule(COST_RULE, "cost_below_floor", F.col("cost_usd_increment") < settings.cost_floor),
-        Rule(COST_RULE, "missing_cost", F.isnull("cost_usd_increment")),
-        Rule(MASTER_DATA_RULE, "unknown_org", F.isnull("org_known")),
-        Rule(MASTER_DATA_RULE, "unknown_resource", F.isnull("resource_known")),
-    ]
+    orgs, resources = _known(dimensions)
     enriched = join_on(join_on(arrivals, resources, ["resource_id"], "left"), orgs, ["org_id"], "left")
-    judged = apply_rules(enriched, rules).drop("is_first", "org_known", "resource_known")
-    return judged.withColumn("flag_cost_anomaly", F.col("rule_id") == COST_RULE)
+    return _with_verdict(enriched, settings)
+
+
+def judge_for_storage(
+    events: DataFrame, others: DataFrame | None, dimensions: Dimensions, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Flag and judge raw events so that each task ends up with few dates, however large the master data is.
+
+    The events go to those tasks in one shuffle, while they are still narrow.
+    """
+    arrivals = flag_arrivals(events.selectExpr(*RAW_EVENT), others)
+    if dimensions.both_broadcast:
+        return judge(arrivals.hint("rebalance", "event_date"), dimensions, settings)
+    orgs, resources = _known(dimensions)
+    tables, week = {"org_id": orgs, "resource_id": resources}, F.floor(F.unix_date("event_date") / 7)
+    return _with_verdict(look_up_by_period(arrivals, tables, week, EVENT_ARRIVAL, census=events), settings)
 
 
 def usage_facts(judged: DataFrame) -> DataFrame:
@@ -126,6 +131,25 @@ def judge_again(quarantined: DataFrame, dimensions: Dimensions, settings: Settin
     return judge(orphans.selectExpr(*RAW_EVENT, "reason AS first_reason", "true AS is_first"), dimensions, settings)
 
 
+def _known(dimensions: Dimensions) -> tuple[DataFrame, DataFrame]:
+    orgs = dimensions.orgs.where("is_current").selectExpr(*_ORG_COLUMNS, "true AS org_known")
+    return orgs, dimensions.resources.selectExpr(*_RESOURCE_COLUMNS, "true AS resource_known")
+
+
+def _with_verdict(enriched: DataFrame, settings: Settings) -> DataFrame:
+    rules = [
+        Rule("Q01", "null_event_id", F.isnull("event_id")),
+        Rule("Q01", LATER_COPY, F.expr("NOT is_first")),
+        Rule("Q00", "invalid_time", F.isnull("event_ts")),
+        Rule(COST_RULE, "cost_below_floor", F.col("cost_usd_increment") < settings.cost_floor),
+        Rule(COST_RULE, "missing_cost", F.isnull("cost_usd_increment")),
+        Rule(MASTER_DATA_RULE, "unknown_org", F.isnull("org_known")),
+        Rule(MASTER_DATA_RULE, "unknown_resource", F.isnull("resource_known")),
+    ]
+    judged = apply_rules(enriched, rules).drop("is_first", "org_known", "resource_known")
+    return judged.withColumn("flag_cost_anomaly", F.col("rule_id") == COST_RULE)
+
+
 def _corrected(events: DataFrame) -> DataFrame:
     """Both schema versions in one shape. No correction drops a row, and each guess leaves a flag."""
     cleaned = events.withColumns(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake import catalog
 from meterlake.jobs import events, reconciliation
-from meterlake.operators import joins
+from meterlake.operators import joins, lookups
 from meterlake.queries import by_name
 from meterlake.session import overriding
 from meterlake.streaming import merge
@@ -124,3 +124,31 @@ def test_a_merged_batch_is_shuffled_once_and_written_by_several_tasks(spark, lak
         assert merge.merge_batch(lake, samples.frame(spark, "usage_events", wide_events(300)), 0) == 300
     assert len(samples.data_files(merged.location)) > 1
     assert bytes_shuffled(spark, jobs) < 1.5 * 300 * FILLER_BYTES
+
+
+def test_whole_events_are_shuffled_once_when_no_master_data_can_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "smallest_heap_bytes", lambda _: 0)
+    masters = {"customer_orgs": [samples.org()], "cloud_resources": [samples.resource()]}
+    faulty = [samples.event("e0"), samples.event("a", None), samples.event("b", org_id=None)]
+    folder = samples.write_landing(tmp_path, usage_events=[*wide_events(300), *faulty], **masters)
+    with overriding(spark, NO_AUTO_BROADCAST), spark_jobs(spark) as jobs:
+        sizes = dict(rows_of(by_name()["lake_evidence_export"](spark, folder).select("report", "row_count")))
+    assert (sizes["silver_event_quarantine"], sizes["top_cost_days"]) == (3, 1)
+    assert bytes_shuffled(spark, jobs) < 1.5 * 300 * FILLER_BYTES
+
+
+@pytest.mark.parametrize("count", [0, 6000])
+def test_lookups_by_period_equal_plain_joins_and_spread_a_frequent_key(spark, monkeypatch, count):
+    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 400)
+    rows = spark.range(count).selectExpr(
+        "id DIV 2 AS place", "nullif(place % 3, 0) AS week",
+        "IF(place % 5 > 0, 1, nullif(place % 41, 0)) AS shop", "IF(place % 5 > 0, 1, nullif(place % 7, 0)) AS item",
+    )
+    shops = spark.range(30).selectExpr("id AS shop", "nullif(id, 2) AS floor")
+    items = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "item bigint, label string")
+    found = lookups.look_up_by_period(rows, {"shop": shops, "item": items}, F.col("week"), ["place"], census=rows)
+    joined = joins.join_on(joins.join_on(rows, shops, ["shop"], "left"), items, ["item"], "left")
+    assert_same_rows(rows_of(found), rows_of(joined))
+    tasks = rows_of(found.groupBy(F.spark_partition_id(), "week").count())
+    assert len({task for task, _, _ in tasks}) == len(tasks)
+    assert all(size < 600 for _, _, size in tasks)
