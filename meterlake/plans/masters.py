@@ -31,6 +31,9 @@ def org_history(snapshots: DataFrame, stored: DataFrame | None = None, settings:
             "flag_plan_incoherent": (plan_tier == "enterprise") != F.col("is_enterprise"),
         }
     )
+    if stored is None:
+        # The merge reuses this shuffle, which the hash, being random text, would nearly double.
+        cleaned = cleaned.repartition(*ORGS.key)
     history = merge_history(stored, cleaned.withColumn("record_hash", record_hash(attributes)), ORGS.key)
     return history.withColumn("ingest_date", F.col("valid_from"))
 

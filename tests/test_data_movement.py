@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from meterlake import catalog
 from meterlake.jobs import events, reconciliation
 from meterlake.operators import joins, lookups
+from meterlake.operators.snapshots import admitted
+from meterlake.plans.masters import org_history
 from meterlake.queries import by_name
 from meterlake.session import overriding
 from meterlake.streaming import merge
@@ -152,3 +154,12 @@ def test_lookups_by_period_equal_plain_joins_and_spread_a_frequent_key(spark, mo
     tasks = rows_of(found.groupBy(F.spark_partition_id(), "week").count())
     assert len({task for task, _, _ in tasks}) == len(tasks)
     assert all(size < 600 for _, _, size in tasks)
+
+
+def test_a_new_organisation_history_does_not_shuffle_its_hashes(spark):
+    rows = samples.frame(spark, "customer_orgs", [samples.org(str(number)) for number in range(20_000)])
+    with spark_jobs(spark) as admitting:
+        assert len(admitted(rows, ["org_id"]).collect()) == 20_000
+    with spark_jobs(spark) as merging:
+        assert len(org_history(rows).collect()) == 20_000
+    assert bytes_shuffled(spark, merging) < 2.5 * bytes_shuffled(spark, admitting)
