@@ -24,12 +24,14 @@ from meterlake.storage.scratch import intermediates, materialize
 from meterlake.storage.table import Dates, Table
 
 
+@intermediates()
 def rebuild(
     lake: Lake, events: DataFrame, dimensions: Dimensions, dates: Dates = None, batch_id: int | None = None
 ) -> None:
     """Rebuild Silver, its quarantine and the daily mart from all raw events: for every date, or only those given."""
+    dimensions = dimensions.for_lookups()
     dates = rebuild_silver(lake, events, dimensions, dates, batch_id)
-    _write_mart(lake, dates, batch_id)
+    _write_mart(lake, dates, batch_id, names_from=dimensions if dimensions.both_broadcast else None)
 
 
 def rebuild_from_bronze(lake: Lake, dimensions: Dimensions, dates: Dates, batch_id: int | None = None) -> None:
@@ -62,6 +64,7 @@ def rebuild_silver(
     return dates
 
 
+@intermediates()
 def extend(
     lake: Lake, fresh: DataFrame, earlier: DataFrame, dimensions: Dimensions, dates: Dates, batch_id: int | None = None
 ) -> None:
@@ -129,12 +132,16 @@ def _write_silver(
 def _write_mart(lake: Lake, dates: Dates, batch_id: int | None = None, names_from: Dimensions | None = None) -> None:
     """Sum the stored events of some dates. If they were enriched at different times, `names_from` must settle it."""
     with lake.log.step("gold_usage", DAILY_USAGE.name, batch_id) as step:
-        events = lake[FACT_USAGE].read(dates)
+        events, spec = lake[FACT_USAGE].read(dates), DAILY_USAGE
         if names_from is None:
             mart = daily_usage(events)
         else:
             orgs = names_from.orgs.where("is_current").select("org_id", "org_name", "plan_tier")
-            mart = join_on(daily_usage(events, org_attributes=()), orgs, ["org_id"], "left")
+            sums = daily_usage(events, org_attributes=())
+            if names_from.both_broadcast:
+                # The join moves no rows, so the names can wait until the sums are in the tasks that write them.
+                sums, spec = sums.hint("rebalance", spec.partition), replace(spec, rebalanced=False)
+            mart = join_on(sums, orgs, ["org_id"], "left")
         step.rows_out, step.rows_in = side_by_side(
-            lake.spark, [lambda: lake[DAILY_USAGE].overwrite(mart, dates), events.count]
+            lake.spark, [lambda: lake[spec].overwrite(mart, dates), events.count]
         )

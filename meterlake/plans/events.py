@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from meterlake.operators.joins import broadcast_within_memory, join_on, narrowed
 from meterlake.operators.lookups import look_up_by_period
 from meterlake.operators.rules import Rule, accepted, apply_rules, rejected
 from meterlake.plans import masters
+from meterlake.session import side_by_side
 from meterlake.settings import DEFAULTS, Settings
 from meterlake.sources.schemas import EVENT_ARRIVAL, METRIC_UNITS
+from meterlake.storage.scratch import materialize
 
 COST_RULE = "Q02"
 MASTER_DATA_RULE = "Q05"
@@ -32,17 +35,24 @@ class Dimensions:
     orgs: DataFrame
     resources: DataFrame
     both_broadcast: bool = False
+    stored: bool = True
+    measured: bool = False
 
     @classmethod
     def from_snapshots(cls, orgs: DataFrame, resources: DataFrame, settings: Settings = DEFAULTS) -> Dimensions:
-        return cls(masters.org_history(orgs, settings=settings), masters.resources(resources))
+        return cls(masters.org_history(orgs, settings=settings), masters.resources(resources), stored=False)
 
     def for_lookups(self) -> Dimensions:
         """Just the rows and columns that events are joined with, measured now and broadcast as far as they fit."""
+        if self.measured:
+            return self
         orgs = self.orgs.where("is_current").select(*_ORG_COLUMNS, "is_current")
         resources = self.resources.select(*_RESOURCE_COLUMNS)
+        if not self.stored:
+            orgs, resources = side_by_side(orgs.sparkSession, [partial(materialize, one) for one in (orgs, resources)])
         marked_orgs, marked_resources = broadcast_within_memory([orgs, resources])
-        return Dimensions(marked_orgs, marked_resources, marked_orgs is not orgs and marked_resources is not resources)
+        both_broadcast = marked_orgs is not orgs and marked_resources is not resources
+        return Dimensions(marked_orgs, marked_resources, both_broadcast, measured=True)
 
 
 def own_unit() -> Column:

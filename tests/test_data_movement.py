@@ -163,3 +163,14 @@ def test_a_new_organisation_history_does_not_shuffle_its_hashes(spark):
     with spark_jobs(spark) as merging:
         assert len(org_history(rows).collect()) == 20_000
     assert bytes_shuffled(spark, merging) < 2.5 * bytes_shuffled(spark, admitting)
+
+
+def test_organisation_names_are_only_shuffled_to_build_their_history_once(spark, tmp_path):
+    orgs = [samples.org(str(number), org_name=filler(number)) for number in range(100)]
+    rows = [samples.event(f"e{number}", org_id=str(number)) for number in range(100)]
+    masters = {"customer_orgs": orgs, "cloud_resources": [samples.resource()]}
+    folder = samples.write_landing(tmp_path, usage_events=rows, **masters)
+    with overriding(spark, NO_AUTO_BROADCAST), spark_jobs(spark) as jobs:
+        names = rows_of(by_name()["gold_daily_usage"](spark, folder).select("org_id", "org_name"))
+    assert_same_rows(names, [(org["org_id"], org["org_name"]) for org in orgs])
+    assert bytes_shuffled(spark, jobs) < 2.5 * 100 * FILLER_BYTES
