@@ -25,7 +25,9 @@ JUDGED_EVENTS = "judged_events"
 
 # Landing and Bronze
 
-INBOX_LINES = BatchTableSpec("landing", "usage_lines", schemas.USAGE_LINES, ("source_file", "line_no"))
+INBOX_LINES = BatchTableSpec(
+    "landing", "usage_lines", schemas.USAGE_LINES, ("source_file", "line_no"), row_group_bytes=2**20
+)
 INBOX_EVENTS = BatchTableSpec("landing", "usage_events", RAW_EVENT)
 INGESTED_FILES = BatchTableSpec("landing", "ingested_files", columns("ingest_ts timestamp, source_file string"))
 LOADED_FILES = BatchTableSpec(

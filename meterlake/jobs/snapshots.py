@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -22,6 +23,7 @@ from meterlake.storage.scratch import cached, intermediates, materialize
 from meterlake.storage.table import Table
 
 STAGE = "bronze_batch"
+_FEW_SNAPSHOTS = 3
 
 
 def ingest_csv_lines(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -39,7 +41,9 @@ def ingest_csv_lines(lake: Lake, lines: DataFrame) -> DataFrame:
 
     def load(source: Source) -> DataFrame:
         records = admission.records_of(judged, source)
-        _store(lake, source, records, {day: count for name, day, count in sizes if name == source.name})
+        snapshot_sizes = {day: count for name, day, count in sizes if name == source.name}
+        # Gathering a few snapshots by date would save hardly any files, and leave the writing to as few tasks.
+        _store(lake, source, records, snapshot_sizes, rebalanced=len(snapshot_sizes) > _FEW_SNAPSHOTS)
         return records.select("source_name", *SNAPSHOT_ARRIVAL, "natural_key", "rule_id", "reason", "record_hash")
 
     return union_all(side_by_side(lake.spark, [partial(load, source) for source in SOURCES]))
@@ -58,9 +62,12 @@ def stored_snapshots(lake: Lake, source: Source) -> DataFrame:
     return lake[BRONZE_SNAPSHOTS[source.name]].read()
 
 
-def _store(lake: Lake, source: Source, judged: DataFrame, snapshot_sizes: Mapping[date, int]) -> None:
+def _store(
+    lake: Lake, source: Source, judged: DataFrame, snapshot_sizes: Mapping[date, int], rebalanced: bool = True
+) -> None:
     """Replace the snapshots being loaded or, in a table kept by period, the periods that they state."""
-    bronze, quarantine = lake[BRONZE_SNAPSHOTS[source.name]], lake[REJECTED_RECORDS[source.name]]
+    bronze = lake[replace(BRONZE_SNAPSHOTS[source.name], rebalanced=rebalanced)]
+    quarantine = lake[REJECTED_RECORDS[source.name]]
     dates = list(snapshot_sizes)
     if bronze.spec.partition == "ingest_date":
         admit = partial(bronze.overwrite, accepted(judged), dates)

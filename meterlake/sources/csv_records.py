@@ -50,7 +50,10 @@ def split_fields(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataF
         schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
         # Spark's parser fails on a line with very many fields, so all surplus fields are reduced to one empty field.
         declared = F.regexp_replace("line_text", rf"(?s)\A((?:{_FIELD},){{{len(names)}}}).*+", "$1")
-        return F.when(F.col("source_name") == source.name, F.from_csv(declared, schema, _DIALECT))
+        # The pattern is slow, and most lines have too few commas to match it.
+        may_have_surplus = F.substring_index("line_text", ",", len(names)) != F.col("line_text")
+        text = F.when(may_have_surplus, declared).otherwise(F.col("line_text"))
+        return F.when(F.col("source_name") == source.name, F.from_csv(text, schema, _DIALECT))
 
     def listed(source: Source) -> Column:
         fields = ", ".join(f"{source.name}.field_{position}" for position in range(len(source.fields)))

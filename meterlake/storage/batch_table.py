@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,9 +28,11 @@ class BatchTableSpec(TableSpec):
     """A table laid out as `batch=<label>/<partition>=<date>/`.
 
     The `indexed` columns are stored once more in each batch, in a few files that are sorted by the first of them.
+    Rows that are costly to process need smaller `row_group_bytes` to be shared evenly between tasks.
     """
 
     indexed: tuple[str, ...] = ()
+    row_group_bytes: int = _ROW_GROUP_BYTES
 
 
 class BatchTable(Table):
@@ -40,11 +42,10 @@ class BatchTable(Table):
     covers and for any older copy. Copies stay hidden from streams, which have seen those rows already.
     """
 
-    _file_options: Mapping[str, object] = {**Table._file_options, "parquet.block.size": _ROW_GROUP_BYTES}
-
     def __init__(self, spec: BatchTableSpec, root: Location, run_id: str):
         super().__init__(spec, root, run_id)
         self.types |= {"batch": "string"}
+        self._file_options = {**Table._file_options, "parquet.block.size": spec.row_group_bytes}
         self._partitions = [spec.partition] if spec.partition else []
         self._copies = self.location / "_compacted"
 

@@ -28,7 +28,7 @@ from meterlake.lake import Lake
 from meterlake.operators.joins import narrowed_to
 from meterlake.plans.completeness import delivery_of
 from meterlake.plans.events import first_arrivals
-from meterlake.session import side_by_side
+from meterlake.session import overriding, side_by_side
 from meterlake.sources import text_files
 from meterlake.sources.json_events import is_keyed, parse_events
 from meterlake.sources.landing import Landing
@@ -41,6 +41,7 @@ from meterlake.streaming.running import AT_ONCE, RunningStream, stored_progress
 
 STAGE = "bronze_stream"
 _STATE_STAGE = "bronze_state"
+_SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
 _LEDGER_COLUMNS = columns("""batch_no int, landed_micros bigint, file string, newest_micros bigint, late_rows bigint,
     stored_at double""")
 
@@ -58,7 +59,9 @@ def ingest_lines(lake: Lake, lines: DataFrame) -> None:
     inbox = lake[INBOX_LINES]
     with lake.log.step(STAGE, BRONZE_EVENTS.name) as step:
         staged = stage_deliveries(inbox, lines, passed=lake[INGESTED_FILES])
-        with start_ingest(lake, AT_ONCE) as stream:
+        # Lines compress so well that Spark's smallest split takes seconds to parse, while other cores have none.
+        small_splits = {_SMALLEST_SPLIT: lake.spark.conf.get(_SMALLEST_SPLIT, None) or "256k"}
+        with overriding(lake.spark, small_splits), start_ingest(lake, AT_ONCE) as stream:
             replay(stream, inbox, staged)
         _retire_inbox(lake)
         step.rows_in, step.rows_out = stream.rows_read, stream.rows_written
